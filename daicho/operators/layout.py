@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from daicho.schemas import ADDRESSES, Layout
 
-STATISTICS = ("null_count", "min_value", "max_value", "distinct_estimate")
-
 
 def arrange_by_key(master: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
     """Give each file its own sorted range of keys, so that Parquet's bounds rule out the others.
@@ -19,7 +17,11 @@ def arrange_by_key(master: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
 
 
 def column_statistics(name: str) -> Column:
-    """An aggregate that gives the ``STATISTICS`` of a column, in that order, with its bounds as text."""
+    """An aggregate that describes one column. Its bounds are found in its own order and given as text."""
     # Hashing first lets the sketch count the empty string, which it would otherwise skip.
-    distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name}))))"
-    return F.expr(f"struct(count_if({name} IS NULL), string(min({name})), string(max({name})), {distinct})")
+    sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})))"
+    return F.expr(
+        f"""struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+                   string(min({name})) AS min_value, string(max({name})) AS max_value,
+                   hll_sketch_estimate({sketch}) AS distinct_estimate)"""
+    )

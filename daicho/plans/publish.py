@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daicho.operators.ids import fresh_id
-from daicho.operators.layout import STATISTICS, arrange_by_key, column_statistics
+from daicho.operators.layout import arrange_by_key, column_statistics
 from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, fold_months, merge_delta
 from daicho.schemas import ADDRESS, KEY, LONG, READINGS, TEXT, optional, required
 from daicho.session import concurrently, local_rows
@@ -77,19 +78,14 @@ def report_refusals(store: Store, delta: StagedDelta) -> None:
 
 def build_arranged(table: Table, master: DataFrame) -> Version:
     """Write ``master`` laid out for key lookups, taking its column statistics in the same pass."""
-    statistics = F.struct(*map(column_statistics, table.spec.columns))
-    return table.build(arrange_by_key(master), {"statistics": statistics})
+    return table.build(arrange_by_key(master), {"statistics": _statistics_json(table)})
 
 
 def read_statistics(table: Table) -> DataFrame:
     """One row of statistics per column of the live version: the stored ones, or else freshly taken."""
-    live, names = table.live, table.spec.columns
-    statistics = live.facts.get("statistics") or table.read(live).agg(*map(column_statistics, names)).first()
-    rows = [
-        {"column_name": name, "row_count": live.rows, **dict(zip(STATISTICS, values, strict=True))}
-        for name, values in zip(names, statistics, strict=True)
-    ]
-    return local_rows(table.spark, rows, _PROFILE)
+    live = table.live
+    statistics = live.facts.get("statistics") or table.read(live).agg(_statistics_json(table)).first()[0]
+    return local_rows(table.spark, json.loads(statistics), _PROFILE)
 
 
 def build_full(table: Table, addresses: DataFrame, row_count: int, run_id: int | None = None) -> Version:
@@ -144,3 +140,7 @@ def publish_each_month(
             version = build_merged(store.master, StagedDelta(rows, [month], staged.adds, 0), order)
             switch(version.noting(version_date=month))
         report_refusals(store, staged)
+
+
+def _statistics_json(table: Table) -> Column:
+    return F.to_json(F.array(*map(column_statistics, table.spec.columns)))

@@ -6,3 +6,36 @@ store something do so in a fresh store in the cluster's shared folder; the data
 A constant ending in ``_SQL`` states the same result in plain SQL (DuckDB's dialect), without any
 regard for scale. The tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daicho.queries import (
+    deliveries,
+    estimates,
+    history,
+    ledger,
+    lines,
+    merging,
+    quality,
+    serving,
+    streams,
+    syncing,
+    versions,
+)
+
+TOPICS = (syncing, versions, deliveries, lines, quality, merging, serving, history, ledger, streams, estimates)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the topics, by name."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
