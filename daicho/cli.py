@@ -16,18 +16,20 @@ from daicho.functions.times import as_utc
 from daicho.operators.lookups import find_addresses
 from daicho.operators.merge import Order
 from daicho.plans.feeds import ArchiveFeed, CsvFeed, Feed
+from daicho.plans.intake import land_lines
 from daicho.plans.outputs import publish_views
 from daicho.plans.sync import SyncOptions, sync
 from daicho.queries import all_queries
 from daicho.schemas import DELIVERIES, KEY, SUCCEEDED
 from daicho.session import start_session
 from daicho.sources.archives import read_archive_folder, watch_archive_folder
+from daicho.sources.csv_files import read_csv_lines
 from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable
 from daicho.storage.folders import Folder
 from daicho.storage.store import KEEP_BACKUPS, Store
 from daicho.streaming.archives import ArchiveSync
 
-DOWNLOADS, STORE = "downloads", "store"
+DOWNLOADS, STORE, LINES = "downloads", "store", "lines"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -61,7 +63,7 @@ def _parser(common: argparse.ArgumentParser, settings: dict) -> argparse.Argumen
     parser = argparse.ArgumentParser(prog="daicho", description="Keep an address master in step with its feed.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_sync, _watch, _init, _reset, _status, _restore, _find, _export, _report):
+    for command in (_sync, _watch, _land, _init, _reset, _status, _restore, _find, _export, _report):
         parents = [common if command is _report else stored]
         commands[command] = subparsers.add_parser(command.__name__[1:], help=command.__doc__, parents=parents)
 
@@ -81,6 +83,7 @@ def _parser(common: argparse.ArgumentParser, settings: dict) -> argparse.Argumen
     add("--archives", help=f"folder to watch; WORKDIR/{DOWNLOADS} by default")
     add("--every", help='keep polling at an interval such as "5 minutes" instead of stopping when caught up')
 
+    commands[_land].add_argument("folder", help="folder of CSV files")
     commands[_init].add_argument("--no-ledger", action="store_true", help="leave out the run and file tables")
     commands[_restore].add_argument("--backup", help="name of the backup; the newest by default")
     commands[_export].add_argument("--append", action="store_true", help="add rows instead of replacing them")
@@ -114,6 +117,12 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.statuses().groupBy("status", "problem").count().show(truncate=False)
 
 
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the good lines of loose CSV files for inspection, and set the others aside."""
+    for table in land_lines(read_csv_lines(spark, arguments.folder), f"{arguments.workdir}/{LINES}"):
+        print(f"{table.live.rows} rows in {', '.join(table.locations(table.live))}")
+
+
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Create the tables that are missing."""
     _store(spark, arguments).set_up(ledger=not arguments.no_ledger)

@@ -3,12 +3,12 @@
 A field either holds no double quote or is wrapped in them, with a doubled quote for one inside.
 Spark's CSV reader repairs lines that break this rule, and it cannot tell a quoted empty field (an
 empty string) from an unquoted one (a null), so lines are judged and split with patterns instead.
-All repeats in the patterns are possessive, which keeps matching linear however long a field is.
+The patterns never back up into a field, which keeps matching linear however long it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daicho.schemas import CODE_LENGTH, FEED_FLAGS, LANDED, READINGS, TOWN
@@ -18,12 +18,12 @@ ENCODING_FAULT = "encoding"
 # The publisher wraps fields 2 to 9 in quotes.
 QUOTED_COLUMNS = ("old_zip_code5", "zip_code7", *READINGS, *TOWN)
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_ANY_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^",]*+)'
-_FILLED_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^",]++)'
+_INSIDE_QUOTES = '(?>[^"]*)(?:""[^"]*)*+'
+_ANY_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^",]*)'
+_FILLED_FIELD = f'(?>"{_INSIDE_QUOTES}"|[^",]+)'
 _FLAG_FIELD = '(?:[01]|"[01]")'
 _CODE_FIELD = f'(?:"(?:[^"]|""){{{CODE_LENGTH}}}"|[^",]{{{CODE_LENGTH}}})'
-_FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|[^",]++)"?+,?+'
+_FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|[^",]+)"?,?'
 
 
 def _line_of(field: str, **special: str) -> str:
@@ -56,19 +56,21 @@ def line_fault(line: Column) -> Column:
     return fault
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a loadable line without their outer quotes; ``typed_fields`` finishes them."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_CONTENT), 1)
-
-
-def typed_fields(fields: str) -> list[Column]:
-    """The feed columns from the column called ``fields``, which ``split_fields`` filled."""
-    return [
-        F.expr(f"{fields}[{position}] = '1' AS {name}")
-        if name in FEED_FLAGS
-        else F.expr(f"""replace({fields}[{position}], '""', '"') AS {name}""")
-        for position, name in enumerate(LANDED.columns)
-    ]
+def split_lines(lines: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns and the typed feed columns in ``line_text``, which must be loadable.
+
+    Most lines can simply lose their quotes and be cut at the commas. Only those with a comma or a
+    quote inside a value take the slower pattern.
+    """
+    line = F.col("line_text")
+    cut = lines.withColumn("_plain", F.split(F.replace(line, F.lit('"')), ","))
+    needs_care = (F.size("_plain") != len(LANDED.columns)) | line.contains('""')
+    cut = cut.withColumn("_careful", F.when(needs_care, F.regexp_extract_all(line, F.lit(_FIELD_CONTENT), 1)))
+    columns = []
+    for place, name in enumerate(LANDED.columns):
+        value = f"""coalesce(replace(_careful[{place}], '""', '"'), _plain[{place}])"""
+        columns.append(f"{value} = '1' AS {name}" if name in FEED_FLAGS else f"{value} AS {name}")
+    return cut.selectExpr(*carried, *columns)
 
 
 def format_line() -> Column:

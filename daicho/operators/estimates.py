@@ -50,22 +50,21 @@ def estimate_durations(runs: DataFrame) -> DataFrame:
 def estimate_hot_codes(lookups: DataFrame, hot_share: float, cold_share: float) -> DataFrame:
     """Every postal code with ``hot_share`` of the traffic or more, and none with less than ``cold_share``.
 
-    Each task keeps one frequent-items sketch, so no codes are shuffled. A sketch of ``m`` items errs
-    by at most 3.5 / m of all rows; it is sized for half the gap between the shares, and the cut lies in
-    the middle of that gap. Sketches are merged in two steps so that no task has to take them all.
+    Each task keeps one frequent-items sketch, so the codes themselves are not shuffled. The sketches are
+    merged in groups, so that no task has to take them all, and the groups' estimates are added up.
+    A sketch of ``m`` items misses or miscounts a code by at most 7 / m of its rows. It is sized for half
+    the gap between the two shares, and the cut lies in the middle of that gap.
     """
     margin = (hot_share - cold_share) / 2
-    most_hot = math.ceil(1 / cold_share)
-    tracked = max(most_hot, math.ceil(3.5 / margin))
-    merged = (
-        lookups.where("postal_code IS NOT NULL")
-        .select("postal_code", (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(postal_code, {tracked}) AS sketch"), F.count("*").alias("seen"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("seen").alias("total_rows"))
-    )
+    tracked = math.ceil(7 / margin)
+    codes = lookups.select("postal_code").dropna()
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_hot}))", "total_rows")
-        .toDF("postal_code", "estimated_rows", "total_rows")
+        codes.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(postal_code, {tracked}, {tracked}) AS frequent"))
+        .select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("postal_code"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", codes.agg(F.count("*")).scalar())
         .where(F.col("estimated_rows") >= F.col("total_rows") * (cold_share + margin))
     )

@@ -24,7 +24,8 @@ def key_states(master: DataFrame, delta: DataFrame) -> DataFrame:
     """
     start = master.groupBy(*KEY).agg(F.min_by(F.struct(*READINGS), "id").alias("state"))
     months = delta.where(DECIDES).selectExpr(*KEY, "version_date", f"{_STATE_AFTER_MONTH} AS state")
-    return months.unionByName(start, allowMissingColumns=True)
+    # With both halves partitioned by key, grouping the union by key needs no further shuffle.
+    return months.repartition(*KEY).unionByName(start, allowMissingColumns=True)
 
 
 def build_periods(master: DataFrame, delta: DataFrame) -> DataFrame:

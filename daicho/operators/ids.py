@@ -1,4 +1,4 @@
-"""Identity values that come out the same when a task, or the whole job, runs again."""
+"""Identity values for new rows. None of them needs a global sort in one task, and a retried task repeats its own."""
 
 from __future__ import annotations
 
@@ -14,13 +14,16 @@ from daicho.storage.scratch import materialize
 
 LANE_ROWS = 20_000
 
+# Spark's increasing id holds a row's position within its partition in the low 33 bits.
+_POSITION_IN_PARTITION = 2**33 - 1
+
 
 def fresh_id(identity: Sequence[str], last_id: int, expected_rows: int) -> Column:
     """Distinct ids above ``last_id``, for about ``expected_rows`` rows told apart by ``identity``.
 
     Rows are hashed into lanes of bounded size, and the lanes take turns: lane ``k`` of ``n`` issues
     every ``n``-th id from ``k`` on. No lane waits for another's count, at the price of a few gaps
-    at the end.
+    at the end. The same rows get the same ids however they are partitioned.
     """
     lanes = max(1, math.ceil(expected_rows / LANE_ROWS))
     lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
@@ -28,6 +31,15 @@ def fresh_id(identity: Sequence[str], last_id: int, expected_rows: int) -> Colum
     return turn * lanes + lane + (last_id + 1)
 
 
+def positional_id(last_id: int, partitions: int) -> Column:
+    """Like ``fresh_id`` for rows that already lie sorted in at most ``partitions`` partitions.
+
+    The partitions serve as the lanes, which saves a shuffle of all rows.
+    """
+    turn = F.monotonically_increasing_id().bitwiseAND(_POSITION_IN_PARTITION)
+    return turn * partitions + F.spark_partition_id() + (last_id + 1)
+
+
 def assign_ids(rows: DataFrame, master: DataFrame, last_id: int, layout: Layout = ADDRESSES) -> DataFrame:
     """One ``id`` per distinct key of ``rows``.
 

@@ -16,11 +16,25 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Spark broadcasts the summary if it is small, and otherwise splits a hot key over several tasks.
     It can split only when both sides come straight from a shuffle, though, and an aggregate on the
-    join keys would be joined in place. Joining on a derived column as well gives the summary the
-    shuffle that it needs.
+    join keys would be joined in place. Joining on one more column gives the summary the shuffle that
+    it needs. The same column spreads the rows with a null key, which match nothing wherever they go.
     """
-    tag = F.hash(keys[0])
-    return rows.withColumn("_tag", tag).join(summary.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    tag = f"hash({keys[0]})"
+    spread = tag if how in ("inner", "left_semi") else f"IF({complete}, {tag}, spark_partition_id())"
+    tagged = rows.withColumn("_tag", F.expr(spread))
+    return tagged.join(summary.withColumn("_tag", F.expr(tag)), [*keys, "_tag"], how).drop("_tag")
+
+
+def count_among(rows: DataFrame, columns: Sequence[str], wanted: DataFrame, name: str) -> DataFrame:
+    """Count ``rows`` per combination of ``columns``, keeping those that agree with a row of ``wanted``.
+
+    Counting is written first on purpose. Spark moves the filter ahead of it when ``wanted`` is small
+    enough to broadcast, and then shuffles few rows. Otherwise a hot key has shrunk to one row per
+    task before anything is shuffled.
+    """
+    counts = rows.groupBy(*columns).agg(F.count("*").alias(name))
+    return counts.join(wanted, wanted.columns, "left_semi")
 
 
 def join_tiled(

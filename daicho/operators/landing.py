@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daicho.functions.csv_dialect import is_loadable, line_fault, split_fields, typed_fields
+from daicho.functions.csv_dialect import is_loadable, line_fault, split_lines
 from daicho.functions.error_documents import LOAD, errors_json
 from daicho.operators.ordered import slices_of, with_running
 from daicho.schemas import FAILED, SUCCEEDED
@@ -15,9 +15,7 @@ LINE_ENDING_BYTES = len(b"\r\n")
 
 def parse_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """The 15 typed feed columns of each loadable ``line_text``, after the ``carried`` columns."""
-    text = F.col("line_text")
-    fields = lines.where(is_loadable(text)).select(*carried, split_fields(text).alias("fields"))
-    return fields.select(*carried, *typed_fields("fields"))
+    return split_lines(lines.where(is_loadable(F.col("line_text"))), *carried)
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:

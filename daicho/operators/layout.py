@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daicho.schemas import ADDRESSES, Layout
 
+FEWEST_FILE_ROWS, MOST_FILE_ROWS = 10_000, 3_000_000
+
+
+def count_files(spark: SparkSession, rows: int) -> int:
+    """How many files ``rows`` rows go into: enough to busy the cluster, yet neither tiny nor huge ones."""
+    busy = min(spark.sparkContext.defaultParallelism, rows // FEWEST_FILE_ROWS)
+    return max(1, busy, math.ceil(rows / MOST_FILE_ROWS))
+
 
-def arrange_by_key(master: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
-    """Give each file its own sorted range of keys, so that Parquet's bounds rule out the others.
+def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES) -> DataFrame:
+    """Give each of ``files`` partitions its own sorted range of keys, so that Parquet's bounds rule out the others.
 
-    The id takes part in the ranges, which lets a heavily repeated key span several files.
+    The partition that a row comes from takes part in the ranges, which lets a heavily repeated key, or
+    even row, span several files.
     """
-    return master.repartitionByRange(*layout.key, "id").sortWithinPartitions(*layout.key, "id")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *layout.key, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*layout.columns)
 
 
 def column_statistics(name: str) -> Column:

@@ -112,16 +112,20 @@ def count_errors(runs: DataFrame) -> DataFrame:
 def find_republished_files(files: DataFrame, runs: DataFrame) -> DataFrame:
     """URIs that gave different bytes to runs of the same data month."""
     dated = runs.select("run_id", "version_date").dropna()
-    digest = F.lower("hash_sha256")
-    return (
+    fetch = F.struct("file_id", "size_bytes")
+    contents = (
         files.join(dated, "run_id")
-        .groupBy("source_uri", "version_date")
+        .groupBy("source_uri", "version_date", F.lower("hash_sha256").alias("digest"))
+        .agg(F.count("*").alias("fetches"), F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+    )
+    return (
+        contents.groupBy("source_uri", "version_date")
         .agg(
-            F.count("*").alias("fetches"),
-            F.count_distinct(digest).alias("digests"),
-            F.min_by(digest, "file_id").alias("first_hash"),
-            F.max_by(digest, "file_id").alias("last_hash"),
-            (F.max_by("size_bytes", "file_id") - F.min_by("size_bytes", "file_id")).alias("size_change"),
+            F.sum("fetches").alias("fetches"),
+            F.count("*").alias("digests"),
+            F.min_by("digest", "first").alias("first_hash"),
+            F.max_by("digest", "last").alias("last_hash"),
+            (F.max("last")["size_bytes"] - F.min("first")["size_bytes"]).alias("size_change"),
         )
         .where("digests > 1")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daicho.functions.text import clean_code, clean_name
 from daicho.functions.times import month_start
 from daicho.operators.history import key_states
-from daicho.operators.joins import join_summary, join_tiled
+from daicho.operators.joins import count_among, join_summary, join_tiled
 from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN
 
 
@@ -60,15 +60,11 @@ def answer_by_key(lookups: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def count_matches(lookups: DataFrame, master: DataFrame) -> DataFrame:
-    """Add the number of master rows with each lookup's code (``code_rows``) and whole key (``key_rows``).
-
-    The master is first cut down to the codes asked for, so a small batch shuffles little of it.
-    """
-    asked = lookups.select("postal_code").distinct()
-    relevant = join_summary(master.select(*KEY), asked, ["postal_code"], "left_semi")
-    keys = relevant.groupBy(*KEY).agg(F.count("*").alias("key_rows"))
-    codes = keys.groupBy("postal_code").agg(F.sum("key_rows").alias("code_rows"))
-    matched = join_summary(join_summary(lookups, keys, KEY), codes, ["postal_code"])
+    """Add the number of master rows with each lookup's code (``code_rows``) and whole key (``key_rows``)."""
+    matched = lookups
+    for name, columns in {"key_rows": KEY, "code_rows": ["postal_code"]}.items():
+        counts = count_among(master, columns, lookups.select(*columns).distinct(), name)
+        matched = join_summary(matched, counts, columns)
     return matched.select(*lookups.columns, "code_rows", "key_rows").fillna(0, ["code_rows", "key_rows"])
 
 

@@ -17,7 +17,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daicho.operators.joins import join_summary
+from daicho.operators.joins import count_among, join_summary
 from daicho.schemas import ADD, ADDRESS, ADDRESSES, DEL, Layout
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
@@ -85,8 +85,8 @@ def merge_delta(
     or inserts one row whose id comes from ``new_id``. Rows that were inserted or really changed get
     ``run_id``, if one is given.
 
-    The master is only ever on the streamed side of a join, so it is not shuffled while the delta is
-    small enough to broadcast.
+    The master is not shuffled while the delta is small enough to broadcast, and its rows then stay in
+    the order they were stored in. Otherwise the join itself sorts them by key.
     """
     key = list(layout.key)
     stamp = "CAST(NULL AS BIGINT)" if run_id is None else f"{run_id}L"
@@ -105,9 +105,9 @@ def merge_delta(
     )
 
     adds = delta.where("added IS NOT NULL")
-    met = join_summary(master.select(*key), adds.where(meets_old_rows).select(*key), key, "left_semi")
+    met = count_among(master, key, adds.where(meets_old_rows).select(*key), "held")
     new_rows = (
-        adds.join(met.distinct(), key, "left_anti")
+        adds.join(met, key, "left_anti")
         .withColumn("id", F.lit(None).cast("long") if new_id is None else new_id)
         .selectExpr(
             "id",
@@ -117,6 +117,7 @@ def merge_delta(
             f"'{INSERTED}' AS action",
             f"{'del_rows > 0' if order is Order.ADD_FIRST else 'false'} AS deleted",
         )
+        .sortWithinPartitions(*key)
     )
     return old_rows.unionByName(new_rows)
 

@@ -14,7 +14,7 @@ from daicho.functions.error_documents import DOWNLOAD, UNZIP
 from daicho.functions.names import csv_name, file_kind
 from daicho.operators.deliveries import FILE, MISSING, expected_deliveries, pick_deliveries, with_digest
 from daicho.plans.runs import RunFailure
-from daicho.sources.archives import CORRUPT, EMPTY, block_lines, read_archive_folder, spread_blocks, unzip
+from daicho.sources.archives import BLOCK_FILE_OPTIONS, CORRUPT, EMPTY, block_lines, read_archive_folder, unzip
 from daicho.sources.csv_files import read_csv_lines
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize_measured
@@ -63,7 +63,7 @@ class ArchiveFeed:
             "unsound": F.expr("count(problem)"),
             "first_unsound": F.expr("min(IF(problem IS NULL, NULL, source_uri))"),
         }
-        blocks, found = materialize_measured(spread_blocks(unzip(archives)), measures, scratch)
+        blocks, found = materialize_measured(unzip(archives), measures, scratch, **BLOCK_FILE_OPTIONS)
         if found["unsound"]:
             raise RunFailure(
                 {"stage": UNZIP, "file": found["first_unsound"], "count": found["unsound"], "message": CORRUPT}
@@ -77,7 +77,7 @@ class ArchiveFeed:
 
 
 class CsvFeed:
-    """Files such as ``utf_add_2508.csv`` in one folder. Each may itself be a folder of ``*.csv`` parts."""
+    """Files such as ``utf_add_2508.csv`` in one folder. Each may itself be a folder of parts."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -92,12 +92,11 @@ class CsvFeed:
             for name in expected
         ]
         # A CSV file without bytes is simply a month without changes.
-        files = reduce(DataFrame.union, parts).withColumn("content", F.coalesce("content", F.lit(b"")))
-        return with_digest(files).withColumn("problem", F.lit(None).cast("string"))
+        return with_digest(reduce(DataFrame.union, parts)).withColumn("problem", F.lit(None).cast("string"))
 
     def extract(self, names: Mapping[str, str], fetched: DataFrame, scratch: Folder) -> Extracted:
         parts = [
-            read_csv_lines(self._spark, self._folder.path_of(csv_name(name)), scratch).withColumn("kind", F.lit(kind))
+            read_csv_lines(self._spark, self._folder.path_of(csv_name(name)), "*", scratch).withColumn("kind", F.lit(kind))
             for kind, name in names.items()
         ]
         measures = {"lines": F.expr("count(*)"), "members": F.expr("count_if(line_no = 1)")}

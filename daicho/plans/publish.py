@@ -5,20 +5,20 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daicho.operators.ids import fresh_id
-from daicho.operators.layout import arrange_by_key, column_statistics
+from daicho.operators.ids import fresh_id, positional_id
+from daicho.operators.layout import arrange_by_key, column_statistics, count_files
 from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, fold_months, merge_delta
-from daicho.schemas import ADDRESS, KEY, LONG, READINGS, TEXT, optional, required
+from daicho.schemas import ADDRESS, KEY, LONG, TEXT, optional, required
 from daicho.session import concurrently, local_rows
 from daicho.storage.folders import Folder
-from daicho.storage.scratch import materialize_measured, passing_folder
+from daicho.storage.scratch import materialize, materialize_measured, passing_folder
 from daicho.storage.store import Store
 from daicho.storage.table import Table, Version
 
@@ -76,9 +76,10 @@ def report_refusals(store: Store, delta: StagedDelta) -> None:
         store.refused.extend(refusals)
 
 
-def build_arranged(table: Table, master: DataFrame) -> Version:
-    """Write ``master`` laid out for key lookups, taking its column statistics in the same pass."""
-    return table.build(arrange_by_key(master), {"statistics": _statistics_json(table)})
+def build_arranged(table: Table, master: DataFrame, row_count: int) -> Version:
+    """Write a master of about ``row_count`` rows laid out for key lookups, taking statistics in the same pass."""
+    arranged = arrange_by_key(master, count_files(table.spark, row_count))
+    return table.build(arranged, {"statistics": _statistics_json(table)})
 
 
 def read_statistics(table: Table) -> DataFrame:
@@ -89,35 +90,33 @@ def read_statistics(table: Table) -> DataFrame:
 
 
 def build_full(table: Table, addresses: DataFrame, row_count: int, run_id: int | None = None) -> Version:
-    """Build a master of about ``row_count`` ``addresses``. Repeats are kept and nothing old carries over."""
-    # Copies of a row are told apart by the split they came from, or they would all be numbered by one task.
-    new_id = fresh_id([*KEY, *READINGS, "split"], table.last_id, row_count)
-    numbered = addresses.withColumn("split", F.spark_partition_id()).select(
-        new_id.alias("id"), *ADDRESS, F.lit(run_id).alias("run_id")
+    """Like ``build_arranged`` for addresses that need ids. Repeats are kept and nothing old carries over."""
+    files = count_files(table.spark, row_count)
+    master = arrange_by_key(addresses, files).select(
+        positional_id(table.last_id, files).alias("id"), *ADDRESS, F.lit(run_id).alias("run_id")
     )
-    return build_arranged(table, numbered)
+    return table.build(master, {"statistics": _statistics_json(table)})
 
 
 def build_merged(
     table: Table, delta: StagedDelta, order: Order = Order.ADD_FIRST, run_id: int | None = None
 ) -> Version:
-    """Build the live master with all months of ``delta`` applied, in one pass however many they are."""
-    net = delta.rows
-    if len(delta.months) > 1:
-        net, order = fold_months(net, order), Order.DELETE_FIRST
+    """Build the live master with a ``delta`` of one row per key applied."""
     new_id = fresh_id(KEY, table.last_id, delta.adds)
-    merged = merge_delta(table.read(), net, order, new_id=new_id, run_id=run_id)
+    merged = merge_delta(table.read(), delta.rows, order, new_id=new_id, run_id=run_id)
     counts = {name: F.expr(f"count_if({condition})") for name, condition in MERGE_COUNTS.items()}
-    # Sorting each file keeps lookups selective without shuffling the master into new ranges.
-    return table.build(merged.sortWithinPartitions(*KEY), counts, keep="NOT deleted")
+    return table.build(merged, counts, keep="NOT deleted")
 
 
 def publish_delta(store: Store, delta: DataFrame, order: Order = Order.ADD_FIRST) -> Version:
-    """Apply one month, or a whole backlog, to the live master as one new version."""
+    """Apply one month, or a whole backlog, to the live master in one pass and as one new version."""
     with passing_folder(store.spark, "delta") as folder:
-        staged = stage_delta(delta, folder)
+        staged = net = stage_delta(delta, folder)
+        if len(staged.months) > 1:
+            net = replace(staged, rows=materialize(fold_months(staged.rows, order), folder))
+            order = Order.DELETE_FIRST
         version, _ = concurrently(
-            store.spark, lambda: build_merged(store.master, staged, order), lambda: report_refusals(store, staged)
+            store.spark, lambda: build_merged(store.master, net, order), lambda: report_refusals(store, staged)
         )
     return store.master.switch(version.noting(version_date=max(staged.months, default=None)))
 
@@ -136,9 +135,8 @@ def publish_each_month(
     with passing_folder(store.spark, "delta") as folder:
         staged = stage_delta(delta, folder)
         for month in staged.months:
-            rows = staged.rows.where(F.col("version_date") == month)
-            version = build_merged(store.master, StagedDelta(rows, [month], staged.adds, 0), order)
-            switch(version.noting(version_date=month))
+            one_month = replace(staged, rows=staged.rows.where(F.col("version_date") == month))
+            switch(build_merged(store.master, one_month, order).noting(version_date=month))
         report_refusals(store, staged)
 
 

@@ -91,6 +91,8 @@ def sync(
     store.fetched.truncate()
     if run.errors or not options.keep_landed:
         store.landed.truncate()
+    for table in store.tables():
+        table.discard_unpublished()
     return run
 
 
@@ -144,11 +146,8 @@ def _carry_out(
         else:
             version, refusals = _build_month(store, run, landed, order, scratch)
     with _failing_at(SWITCH):
-        try:
-            reached(Milestone.BUILT)
-            _switch(store, run, version)
-        finally:
-            store.master.discard(version)
+        reached(Milestone.BUILT)
+        _switch(store, run, version)
     if refusals:
         store.refused.extend(refusals)
     reached(Milestone.SWITCHED)

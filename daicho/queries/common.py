@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from daicho.sources.tables import read_table
 from daicho.storage.scratch import scratch_folder
 from daicho.storage.store import Store
 
+# The first month that the data folder's master lacks.
+FIRST_MONTH = date(2025, 8, 1)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """A fresh place for the tables that one query stores."""
@@ -27,7 +31,7 @@ def store_with(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     return store
 
 
-def first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed changes of the earliest month. As a constant, the month reaches the file scan."""
     changes = read_table(spark, data_dir, CHANGES)
     return changes.where(F.col("version_date") == F.lit(changes.agg(F.min("version_date")).first()[0]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daicho.operators.backlog import find_problems, judge_arrivals, monthly_deliveries
 from daicho.operators.deliveries import (
     build_manifest,
     classify_deliveries,
@@ -12,8 +13,11 @@ from daicho.operators.deliveries import (
     judge_deliveries,
 )
 from daicho.operators.requests import list_needed_files, plan_requests
+from daicho.queries.common import FIRST_MONTH
 from daicho.schemas import DELIVERIES, MASTER, REQUESTS, RUNS
+from daicho.sources.archives import spread_blocks, unzip
 from daicho.sources.tables import read_table, read_tables
+from daicho.storage.scratch import materialize
 
 FEED_BASE_URI = "https://feed.example/"
 
@@ -63,6 +67,12 @@ def landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_landed(read_table(spark, data_dir, DELIVERIES))
 
 
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each add and del delivery whether it is ready to apply, waits for another, or is of no use."""
+    blocks = spread_blocks(unzip(monthly_deliveries(read_table(spark, data_dir, DELIVERIES))))
+    return judge_arrivals(materialize(find_problems(blocks)), FIRST_MONTH)
+
+
 def plan_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every call of the job to its mode, data month and version date."""
     planned = plan_requests(*read_tables(spark, data_dir, REQUESTS, MASTER, RUNS))

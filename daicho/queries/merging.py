@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from daicho.operators import compare, merge
 from daicho.operators.ids import fresh_id
 from daicho.operators.merge import Order, landed_delta, project_addresses
+from daicho.plans.feeds import CsvFeed
 from daicho.plans.outputs import write_delta_files
 from daicho.plans.publish import publish_delta, report_refusals, stage_delta
+from daicho.plans.sync import SyncOptions, sync
 from daicho.queries.common import (
     SQL_ADDRESS,
     SQL_KEY,
     SQL_READINGS,
     WITH_CHANGES,
     WITH_MASTERS,
-    first_month,
+    earliest_changes,
     scratch_root,
     store_with,
     with_old_id,
@@ -26,6 +28,7 @@ from daicho.queries.common import (
 from daicho.schemas import ADD, ADDRESS, CHANGES, DEL, KEY, MASTER, SNAPSHOT
 from daicho.session import concurrently
 from daicho.sources.tables import read_table, read_tables
+from daicho.storage.scratch import materialize
 from daicho.storage.store import Store
 from daicho.storage.table import replace_table
 
@@ -34,15 +37,17 @@ SNAPSHOT_VERSION = date(2026, 7, 1)
 
 def apply_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the earliest landed month, adds first, and return the addresses of the stored master."""
-    return _published(spark, data_dir, first_month(spark, data_dir), Order.ADD_FIRST).select(*ADDRESS)
+    return _published(spark, data_dir, earliest_changes(spark, data_dir), Order.ADD_FIRST).select(*ADDRESS)
 
 
-MASTER_AFTER_MONTH_SQL = f"{WITH_MASTERS} SELECT {SQL_ADDRESS} FROM masters WHERE step = (SELECT count(*) > 0 FROM changes)::INT"
+MASTER_AFTER_MONTH_SQL = f"""{WITH_MASTERS}
+SELECT {SQL_ADDRESS} FROM masters WHERE step = (SELECT coalesce(min(step), 0) FROM changes)
+"""
 
 
 def apply_month_delete_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the earliest landed month with deletes first, so that a del plus an add keeps its address."""
-    return _published(spark, data_dir, first_month(spark, data_dir), Order.DELETE_FIRST)
+    return _published(spark, data_dir, earliest_changes(spark, data_dir), Order.DELETE_FIRST)
 
 
 def catch_up_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def upsert_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     master, store = read_table(spark, data_dir, MASTER), Store(spark, scratch_root(spark)).set_up(ledger=False)
     delta, last_old_id = concurrently(
         spark,
-        lambda: stage_delta(landed_delta(first_month(spark, data_dir).where(F.col("kind") == ADD))),
+        lambda: stage_delta(landed_delta(earliest_changes(spark, data_dir).where(F.col("kind") == ADD))),
         lambda: master.agg(F.max("id")).first()[0] or 0,
     )
     rows = merge.merge_delta(master, delta.rows, new_id=fresh_id(KEY, last_old_id, delta.adds))
@@ -67,7 +72,7 @@ def upsert_adds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the keys in the earliest month's dels from the master, and return it as stored."""
-    dels = project_addresses(first_month(spark, data_dir).where(F.col("kind") == DEL))
+    dels = project_addresses(earliest_changes(spark, data_dir).where(F.col("kind") == DEL))
     remaining = merge.delete_by_key(read_table(spark, data_dir, MASTER), dels)
     return replace_table(scratch_root(spark), MASTER, remaining).read()
 
@@ -79,7 +84,7 @@ SELECT * FROM postal_codes ANTI JOIN (FROM dels WHERE step = 1) USING ({SQL_KEY}
 
 def delta_effect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview per prefecture what the earliest landed month would do, without changing anything."""
-    delta = landed_delta(first_month(spark, data_dir))
+    delta = landed_delta(earliest_changes(spark, data_dir))
     return merge.count_effects(read_table(spark, data_dir, MASTER), delta, by="prefecture")
 
 
@@ -155,6 +160,23 @@ UNION ALL SELECT 'del', * FROM oldest ANTI JOIN snapshot USING ({SQL_KEY})
 """
 
 
+def sync_derived_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level the master with the snapshot by running the job on derived files. Unlike a full load, this keeps ids."""
+    store = store_with(spark, data_dir, MASTER)
+    last_old_id, folder = store.master.last_id, scratch_root(spark)
+    snapshot = project_addresses(read_table(spark, data_dir, SNAPSHOT))
+    write_delta_files(materialize(compare.derive_changes(store.master.read(), snapshot)), folder, SNAPSHOT_VERSION)
+    run = sync(store, CsvFeed(spark, folder), SyncOptions(yymm=f"{SNAPSHOT_VERSION:%y%m}"))
+    return with_old_id(store.master.read(), last_old_id).drop("id").withColumn("status", F.lit(run.status))
+
+
+LEVELLED_MASTER_SQL = f"""{WITH_CHANGES}
+SELECT id AS old_id, {SQL_ADDRESS}, 'Succeeded' AS status
+FROM (SELECT DISTINCT ON ({SQL_KEY}) {SQL_ADDRESS} FROM snapshot ORDER BY {SQL_READINGS})
+LEFT JOIN (SELECT id, {SQL_KEY} FROM postal_codes) USING ({SQL_KEY})
+"""
+
+
 def _published(spark: SparkSession, data_dir: str, changes: DataFrame, order: Order) -> DataFrame:
     store = store_with(spark, data_dir, MASTER)
     last_old_id = store.master.last_id

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,16 @@ from pyspark.sql import functions as F
 from daicho.functions.times import month_start
 from daicho.operators.merge import landed_delta
 from daicho.plans.publish import publish_each_month
-from daicho.queries.common import SQL_ADDRESS, SQL_KEY, WITH_CHANGES, WITH_LINES, WITH_MASTERS, scratch_root, store_with
+from daicho.queries.common import (
+    FIRST_MONTH,
+    SQL_ADDRESS,
+    SQL_KEY,
+    WITH_CHANGES,
+    WITH_LINES,
+    WITH_MASTERS,
+    scratch_root,
+    store_with,
+)
 from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, LINES, LOOKUPS, MASTER, RUNS
 from daicho.sources.tables import read_table, read_tables
 from daicho.storage.table import Version
@@ -22,8 +30,6 @@ from daicho.streaming.lookups import HitRates, LiveAnswers
 from daicho.streaming.monitors import MonthPairs, RunHealth
 from daicho.streaming.replay import Replay, replay_through
 
-FIRST_MONTH = date(2025, 8, 1)
-
 
 def stream_sync_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each source's months from August 2025 as their archives arrive, and return the final master."""

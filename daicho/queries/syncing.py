@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daicho.operators.compare import compare_snapshots
+from daicho.operators.compare import count_sides
 from daicho.operators.deliveries import delivered_months
 from daicho.plans.feeds import ArchiveFeed
 from daicho.plans.runs import RunFailure, record_run, with_measurements
@@ -20,8 +20,8 @@ from daicho.schemas import ADDRESS, DELIVERIES, FILES, MASTER, RUNS, SUCCEEDED
 from daicho.sources.tables import read_table
 from daicho.storage.store import Store
 
-SNAPSHOT_MONTH = SyncOptions(full=True, yymm="2507")
-FIRST_MONTH = SyncOptions(yymm="2508")
+JULY_SNAPSHOT = SyncOptions(full=True, yymm="2507")
+AUGUST_DELTA = SyncOptions(yymm="2508")
 
 
 class Stopped(BaseException):
@@ -39,7 +39,7 @@ def sync_monthly_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the add and del archives of August 2025, and return the stored master with the run's status."""
     store = store_with(spark, data_dir, MASTER, RUNS)
     last_old_id = store.master.last_id
-    run = sync(store, _feed(spark, data_dir), FIRST_MONTH)
+    run = sync(store, _feed(spark, data_dir), AUGUST_DELTA)
     return with_old_id(store.master.read(), last_old_id, "run_id").withColumn("status", F.lit(run.status))
 
 
@@ -56,15 +56,15 @@ def sync_rerun_same_month(spark: SparkSession, data_dir: str) -> DataFrame:
     store, feed = store_with(spark, data_dir, MASTER), _feed(spark, data_dir)
     attempts = []
     for attempt in (1, 2):
-        before = store.master.live
-        run = sync(store, feed, FIRST_MONTH)
+        before = store.master.read()
+        run = sync(store, feed, AUGUST_DELTA)
         attempts.append(
-            compare_snapshots(store.master.read(before), store.master.read()).select(
+            count_sides(before, store.master.read(), ADDRESS).select(
                 F.lit(attempt).alias("attempt"),
                 F.lit(run.status).alias("status"),
                 F.lit(run.landed_rows).cast("long").alias("landed_rows"),
-                F.lit(before.rows).cast("long").alias("rows_before"),
-                F.lit(store.master.live.rows).cast("long").alias("rows_after"),
+                F.expr("nvl(sum(master_rows), 0) AS rows_before"),
+                F.expr("nvl(sum(snapshot_rows), 0) AS rows_after"),
                 F.expr("nvl(sum(greatest(snapshot_rows - master_rows, 0)), 0) AS rows_gained"),
                 F.expr("nvl(sum(greatest(master_rows - snapshot_rows, 0)), 0) AS rows_lost"),
             )
@@ -106,7 +106,7 @@ def sync_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot and every delivered month, and read from the ledger which runs failed and where."""
     store, deliveries = store_with(spark, data_dir, MASTER), read_table(spark, data_dir, DELIVERIES)
     months = [SyncOptions(yymm=f"{month:%y%m}") for month in delivered_months(deliveries)]
-    for options in (SNAPSHOT_MONTH, *months):
+    for options in (JULY_SNAPSHOT, *months):
         sync(store, ArchiveFeed(deliveries), options)
     return with_measurements(store.runs.read()).select(
         "run_id", "mode", "version_date", "status", "failed_stage", "landed_rows", "master_rows"
@@ -117,7 +117,7 @@ def sync_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the archives of August 2025, record them under a run that is still open, and return the file ledger."""
     store = store_with(spark, data_dir, RUNS, FILES)
     last_old_id = store.files.last_id
-    run = open_run(store, FIRST_MONTH)
+    run = open_run(store, AUGUST_DELTA)
     try:
         fetch_files(store, _feed(spark, data_dir), run)
     except RunFailure as failure:
@@ -133,7 +133,7 @@ def sync_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Of a failed run only the fetch is shown, as nothing after it had any effect.
     """
     store = store_with(spark, data_dir, MASTER)
-    sync(store, _feed(spark, data_dir), FIRST_MONTH)
+    sync(store, _feed(spark, data_dir), AUGUST_DELTA)
     stages = with_measurements(store.runs.read()).select("status", F.inline("stages"))
     return stages.where(f"stage = 'fetch' OR status = '{SUCCEEDED}' AND stage != 'switch'").drop("status")
 

@@ -12,10 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A run compiles more than the default hundred classes, and the next month needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression takes longer than planning the jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

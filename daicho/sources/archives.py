@@ -23,6 +23,9 @@ EMPTY, CORRUPT = "empty", "corrupt"
 BLOCK_BYTES = 256 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
 
+# Blocks that are written down go into small row groups, so that many tasks can read one huge archive's.
+BLOCK_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.page.size.row.check.min": "8"}
+
 _BLOCK = pa.schema(
     [
         ("member", pa.string()),
@@ -45,7 +48,7 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(listing, StructType([StructField("uri", StringType())]))
     scanned = _with_uri(files)
     skipped = listed.select(_plain_uri(F.col("uri")).alias("source_uri")).join(scanned, "source_uri", "left_anti")
-    return _as_deliveries(scanned.unionByName(skipped, allowMissingColumns=True))
+    return _as_deliveries(scanned.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True))
 
 
 def watch_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +84,7 @@ def unzip(archives: DataFrame) -> DataFrame:
 
 
 def spread_blocks(blocks: DataFrame) -> DataFrame:
-    """Deal blocks out evenly, so that the lines of a huge archive are not left to one task."""
+    """Deal out blocks that are not written down, so that a huge archive's lines are not left to one task."""
     return blocks.repartition("archive_id", "member", "first_line")
 
 

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daicho.functions.csv_dialect import format_line, is_loadable
 from daicho.operators.ordered import with_running
 from daicho.storage.folders import Folder
-from daicho.storage.scratch import materialize
+from daicho.storage.scratch import materialize, observe
 
 CSV_FILES = "*.[cC][sS][vV]"
 
 
-def read_csv_lines(spark: SparkSession, path: str, scratch: Folder | None = None) -> DataFrame:
-    """The lines of the ``*.csv`` files at ``path``: ``file_path``, ``line_no``, ``byte_offset``, ``line_text``.
+def read_csv_lines(spark: SparkSession, path: str, names: str = CSV_FILES, scratch: Folder | None = None) -> DataFrame:
+    """``file_path``, ``line_no``, ``byte_offset`` and ``line_text`` of the files at ``path`` that match ``names``.
 
     Lines end in CRLF or LF. The text is null where the bytes are not UTF-8. Each split of a file
     numbers its own lines, and the totals of the splits before it are added afterwards. The lines are
     written down in between, because another scan might split the files elsewhere.
     """
-    raw = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_FILES).text(path)
+    raw = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names).text(path)
     scanned = materialize(
         raw.select(
             F.col("_metadata.file_path").alias("file_path"),
@@ -42,17 +42,13 @@ def read_csv_lines(spark: SparkSession, path: str, scratch: Folder | None = None
 
 
 def write_csv_files(rows: DataFrame, path: str) -> int:
-    """Write rows with the feed columns as the publisher would, into a new folder of ``*.csv`` parts.
+    """Write rows with the feed columns as the publisher would, into a new folder of parts.
 
     Returns the number of rows that will not load again, such as those with a line break in a name.
     """
     line = F.col("line")
-    observation = Observation()
-    lines = rows.select(format_line().alias("line")).observe(
-        observation, F.count_if(~is_loadable(line) | line.contains("\n")).alias("unloadable")
-    )
-    # Each line is finished text. The writer only adds the ending and must neither quote nor trim it.
-    lines.write.options(
-        lineSep="\r\n", sep="\x01", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).csv(path)
+    unloadable = F.count_if(~is_loadable(line) | line.contains("\n"))
+    lines, observation = observe(rows.select(format_line().alias("line")), {"unloadable": unloadable})
+    # Spark's CSV writer cannot quote some columns and not others, so finished lines are written as text.
+    lines.write.text(path, lineSep="\r\n")
     return observation.get["unloadable"]

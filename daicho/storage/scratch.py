@@ -50,20 +50,20 @@ def observe(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame,
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
-def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back.
+def materialize(rows: DataFrame, folder: Folder | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once, write them as Parquet with ``options``, and read them back.
 
     This cuts the lineage, and it tells the planner the true size, so that a later join broadcasts
     the rows only if they really are small.
     """
     path = (folder or scratch_folder(rows.sparkSession, "rows")).path_of(uuid.uuid4().hex)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
-    rows: DataFrame, measures: Mapping[str, Column], folder: Folder | None = None
+    rows: DataFrame, measures: Mapping[str, Column], folder: Folder | None = None, **options: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates taken while writing."""
     observed, observation = observe(rows, measures)
-    return materialize(observed, folder), observation.get
+    return materialize(observed, folder, **options), observation.get

@@ -170,14 +170,14 @@ class Table:
         return self.switch(self.backup(name), f"{self.spec.name}_withdrawn")
 
     def extend(self, part: Version) -> Version:
-        """Add built rows to the live ones."""
+        """Add built rows to the live ones. Facts about those no longer hold, so the part's replace them."""
         current = self._current()
         live = current.live
         extended = Version(
             folders=live.folders + part.folders,
             rows=live.rows + part.rows,
             highest_id=_highest(live.highest_id, part.highest_id),
-            facts=live.facts | part.facts,
+            facts=part.facts,
             number=current.next_number,
         )
         return self._advance(current, extended, current.backups)
@@ -199,9 +199,9 @@ class Table:
         if current.live.folders:
             self._advance(current, Version(number=current.next_number), current.backups)
 
-    def discard(self, version: Version) -> None:
-        """Give up built rows, unless they have gone live."""
-        self._release(set(version.folders) - self._current().folders)
+    def discard_unpublished(self) -> None:
+        """Remove the rows that were built here but never went live."""
+        self._release(set(self._written) - self._current().folders)
 
     def leftovers(self) -> list[str]:
         """Folders that no version uses. Earlier runs wrote them, so removing them is left to the owner."""

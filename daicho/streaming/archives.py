@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daicho.functions.names import file_kind, file_month, version_date
-from daicho.functions.times import months_apart
-from daicho.operators.deliveries import ARRIVAL, count_lines
+from daicho.operators.backlog import READY, find_problems, judge_arrivals, monthly_deliveries
 from daicho.operators.ids import fresh_id
 from daicho.operators.joins import join_summary
 from daicho.operators.landing import parse_lines
 from daicho.operators.merge import INSERTED, Order, fold_months, merge_delta, project_addresses, summarize_changes
 from daicho.schemas import ADDRESS, DATE, KEY, LONG, MASTER, TEXT, TIME, TableSpec, optional, required
 from daicho.session import concurrently
-from daicho.sources.archives import block_lines, spread_blocks, unzip
+from daicho.sources.archives import BLOCK_FILE_OPTIONS, block_lines, unzip
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize, materialize_measured, passing_folder
 from daicho.storage.store import Store
 from daicho.storage.table import Table
 from daicho.streaming.base import StreamJob
 
-APPLIED, WAITING, SUPERSEDED, UNUSABLE, TOO_OLD = "applied", "waiting", "superseded", "unusable", "too_old"
-
 _ARCHIVE = required(LONG, "archive_id") + required(DATE, "version_date") + required(TEXT, "kind")
 _DELIVERY = _ARCHIVE + required(TEXT, "source_system", "file_name") + required(TIME, "delivered_at")
 
@@ -59,7 +55,7 @@ class ArchiveSync(StreamJob):
         return self._master.read()
 
     def statuses(self) -> DataFrame:
-        """Every add and del delivery so far with its ``status``, and the ``problem`` of an unusable one."""
+        """Every add and del delivery so far with its ``status``. Those that are ready have been applied."""
         return self._statuses.read()
 
     def absorb(self, deliveries: DataFrame, batch_id: int) -> None:
@@ -76,18 +72,12 @@ class ArchiveSync(StreamJob):
 
     def _hold(self, deliveries: DataFrame, batch_id: int, scratch: Folder) -> None:
         """Unzip the batch once, and keep a verdict on each archive and the rows in it."""
-        name = F.col("file_name")
-        described = deliveries.withColumns({"version_date": version_date(file_month(name)), "kind": file_kind(name)})
-        delivery, archive = [column.name for column in _DELIVERY], [column.name for column in _ARCHIVE]
-        monthly = described.where("version_date IS NOT NULL").select(*delivery, "content")
-        blocks = materialize(spread_blocks(unzip(monthly)), scratch)
-        verdicts = count_lines(blocks, delivery).withColumn(
-            "problem", F.expr("IF(faulty_lines > 0, 'faulty_lines', problem)")
-        )
+        blocks = materialize(unzip(monthly_deliveries(deliveries)), scratch, **BLOCK_FILE_OPTIONS)
+        archive = [column.name for column in _ARCHIVE]
         rows = project_addresses(parse_lines(block_lines(blocks), *archive), *archive)
         concurrently(
             self.spark,
-            lambda: self._arrivals.append_once(verdicts, batch_id),
+            lambda: self._arrivals.append_once(find_problems(blocks), batch_id),
             lambda: self._rows.append_once(rows, batch_id),
         )
 
@@ -121,25 +111,5 @@ class ArchiveSync(StreamJob):
         self._master.switch(self._master.build(master.sortWithinPartitions(*key)))
 
 
-def judge_arrivals(arrivals: DataFrame, first_month: date) -> DataFrame:
-    """Add each delivery's ``status``.
-
-    The earliest usable delivery of a file counts. It is applied if its source has both files of every
-    month from ``first_month`` up to its own, and waits otherwise.
-    """
-    in_range = F.col("version_date") >= first_month
-    counting = (
-        arrivals.where(F.isnull("problem") & in_range)
-        .groupBy("source_system", "version_date", "kind")
-        .agg(F.min(F.struct(*ARRIVAL))["archive_id"].alias("archive_id"))
-    )
-    # By now a source has at most two rows per month, so the window is small.
-    files_so_far = F.count("*").over(Window.partitionBy("source_system").orderBy("version_date"))
-    files_due = 2 * (months_apart(F.lit(first_month), F.col("version_date")) + 1)
-    judged = counting.select("archive_id", F.when(files_so_far == files_due, APPLIED).otherwise(WAITING).alias("status"))
-    otherwise = F.when(F.isnotnull("problem"), UNUSABLE).when(in_range, SUPERSEDED).otherwise(TOO_OLD)
-    return arrivals.join(judged, "archive_id", "left").withColumn("status", F.coalesce("status", otherwise))
-
-
 def _applied(statuses: DataFrame) -> DataFrame:
-    return statuses.where(F.col("status") == APPLIED).select("archive_id")
+    return statuses.where(F.col("status") == READY).select("archive_id")

@@ -75,6 +75,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def spoilt_tables(seed: int) -> dict[str, list[dict]]:
+    """The same, with one source's snapshot and August adds cut short."""
+    tables = awkward_tables(seed)
+    for row in tables["feed_archives"]:
+        if row["source_system"] == "south" and row["file_name"] in ("utf_ken_all.zip", "utf_add_2508.zip"):
+            row["content"] = b"PK"
+    return tables
+
+
 def _address(draw):
     code = draw.choice(CODES) if draw.random() < 0.9 else f"55500{draw.randrange(30):02d}"
     town = draw.choice(TOWNS) if code in CODES else f"島{draw.randrange(4)}"

@@ -1,25 +1,27 @@
 """One Spark session for all tests, and the data folders that the queries run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from daicho.session import start_session
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, spoilt_tables
 from tests.support import DataFolder, write_tables
 
+# The tests are many tiny jobs, for which the JVM's optimising compiler never pays off.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # The tests are many tiny jobs, for which the JVM's optimising compiler never pays off.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Dderby.system.home={home}"
     session = start_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -37,18 +39,44 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def realistic(data_root):
-    return DataFolder(data_root / "sf0.01")
+def folders(data_root, tmp_path_factory):
+    made = {"awkward": awkward_tables(seed=7), "spoilt": spoilt_tables(seed=7), "empty": {}}
+    return {
+        "realistic": DataFolder(data_root / "sf0.01"),
+        "larger": DataFolder(data_root / "sf0.1"),
+        **{name: write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in made.items()},
+    }
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
+def awkward(folders):
+    return folders["awkward"]
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, folders):
+    """The queries of the module's selected tests, started side by side because each leaves most cores idle."""
+
+    def run(query, folder):
+        return query(spark, folders[folder].path).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "case" in test.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session", params=["realistic", "awkward"])
-def data(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def data(case, folders):
+    """The data folder of a test marked with ``running``."""
+    return folders[case.folder]
+
+
+@pytest.fixture
+def result(case, running_queries):
+    """The query's result, as an Arrow table, for a test marked with ``running``."""
+    return running_queries[case].result()
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -10,6 +11,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daicho import schemas
@@ -29,6 +31,17 @@ INPUT_TABLES = (
 )
 
 
+class Case(NamedTuple):
+    query: Callable
+    folder: str
+
+
+def running(*queries, on=("realistic", "awkward")):
+    """Repeat a test for each query and data folder. It gets the fixtures ``case``, ``data`` and ``result``."""
+    cases = [Case(query, folder) for query in queries for folder in on]
+    return pytest.mark.parametrize("case", cases, ids=lambda case: f"{case.query.__name__}-{case.folder}")
+
+
 class Address(NamedTuple):
     postal_code: str
     prefecture_katakana: str
@@ -92,16 +105,19 @@ def master_of(spark, *addresses):
     return frame(spark, schemas.MASTER, rows)
 
 
-def records(result) -> list[dict]:
-    return result.toArrow().to_pylist()
+def as_table(rows) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
+def records(rows) -> list[dict]:
+    return as_table(rows).to_pylist()
 
 
 def bag(rows) -> Counter:
     """The rows of a DataFrame or an Arrow table with repeats counted, and floats cut to 12 digits."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return Counter(
         tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
-        for row in zip(*(column.to_pylist() for column in table.columns), strict=True)
+        for row in zip(*(column.to_pylist() for column in as_table(rows).columns), strict=True)
     )
 
 

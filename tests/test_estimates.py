@@ -14,16 +14,11 @@ from daicho.plans.summaries import add_to_summaries
 from daicho.queries import estimates, versions
 from daicho.schemas import CHANGES, LOOKUPS, MASTER, RUNS
 from daicho.sources.tables import read_table
-from tests.support import Address, DataFolder, bag, frame, records
+from tests.support import Address, bag, frame, records, running
 
 CUTOFF = estimates.LEARN_UNTIL
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def ledger(request, data_root):
-    return DataFolder(data_root / request.param)
-
-
 def seconds_of(run):
     if run["status"] == "Succeeded" and run["started_at"] and run["finished_at"]:
         return (run["finished_at"] - run["started_at"]).total_seconds()
@@ -52,9 +47,10 @@ def assert_hot_codes(reported, counts):
         assert abs(estimate - counts[code]) <= 0.001 * total
 
 
-def test_column_statistics(spark, data):
+@running(versions.arrange_and_profile_master)
+def test_column_statistics(data, result):
     rows = data.rows(MASTER)
-    profile = records(versions.arrange_and_profile_master(spark, data.path))
+    profile = records(result)
     assert [column["column_name"] for column in profile] == MASTER.columns
     for column in profile:
         values = [row[column["column_name"]] for row in rows if row[column["column_name"]] is not None]
@@ -63,14 +59,15 @@ def test_column_statistics(spark, data):
         assert column["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.05)
 
 
-def test_changed_addresses(spark, data):
+@running(estimates.approx_changed_addresses, on=["realistic", "awkward", "empty"])
+def test_changed_addresses(data, result):
     keys = defaultdict(list)
     for row in data.rows(CHANGES):
         keys[row["prefecture"], row["version_date"]].append(Address.of(row).key)
-    result = sorted(bag(estimates.approx_changed_addresses(spark, data.path)).elements())
-    assert [row[:2] for row in result] == sorted(keys)
+    rows = sorted(bag(result).elements())
+    assert [row[:2] for row in rows] == sorted(keys)
     so_far = defaultdict(set)
-    for prefecture, month, row_count, month_estimate, running_estimate in result:
+    for prefecture, month, row_count, month_estimate, running_estimate in rows:
         so_far[prefecture].update(keys[prefecture, month])
         assert row_count == len(keys[prefecture, month])
         assert month_estimate == pytest.approx(len(set(keys[prefecture, month])), rel=0.05, abs=2)
@@ -85,14 +82,15 @@ def test_summaries_take_late_rows_and_ignore_a_repeated_batch(spark, awkward, tm
     assert bag(stepwise) == bag(estimates.approx_changed_addresses(spark, awkward.path))
 
 
-def test_duration_quantiles(spark, data):
+@running(estimates.approx_run_durations, on=["realistic", "awkward", "empty"])
+def test_duration_quantiles(data, result):
     groups = defaultdict(list)
     for run in data.rows(RUNS):
         if seconds_of(run) >= 0:
             groups[run["mode"], run["started_at"].year].append(seconds_of(run))
-    result = records(estimates.approx_run_durations(spark, data.path))
-    assert len(result) == len(groups)
-    for row in result:
+    rows = records(result)
+    assert len(rows) == len(groups)
+    for row in rows:
         ranked = sorted(groups[row["mode"], row["run_year"]])
         assert row["runs"] == len(ranked)
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
@@ -100,9 +98,10 @@ def test_duration_quantiles(spark, data):
             assert ranked[max(low, 1) - 1] <= row[name] <= ranked[high - 1]
 
 
-def test_hot_codes(spark, data):
+@running(estimates.approx_hot_postal_codes, on=["realistic", "awkward", "empty"])
+def test_hot_codes(data, result):
     counts = Counter(row["postal_code"] for row in data.rows(LOOKUPS) if row["postal_code"] is not None)
-    assert_hot_codes(bag(estimates.approx_hot_postal_codes(spark, data.path)), counts)
+    assert_hot_codes(bag(result), counts)
 
 
 def test_hot_codes_among_far_more_codes_than_a_sketch_holds(spark):
@@ -114,19 +113,21 @@ def test_hot_codes_among_far_more_codes_than_a_sketch_holds(spark):
     assert_hot_codes(reported, counts)
 
 
-def test_durations_are_predicted_better_than_by_the_mean(spark, ledger):
-    timed = [run for run in ledger.rows(RUNS) if seconds_of(run) > 0]
+@running(estimates.predict_run_duration, on=["realistic", "larger"])
+def test_durations_are_predicted_better_than_by_the_mean(data, result):
+    timed = [run for run in data.rows(RUNS) if seconds_of(run) > 0]
     guess = mean(seconds_of(run) for run in timed if run["started_at"] < CUTOFF)
     actual = {run["run_id"]: seconds_of(run) for run in timed if run["started_at"] >= CUTOFF}
-    result = records(estimates.predict_run_duration(spark, ledger.path))
-    assert sorted((row["run_id"], row["actual_seconds"]) for row in result) == sorted(actual.items())
-    error = mean(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in result)
+    rows = records(result)
+    assert sorted((row["run_id"], row["actual_seconds"]) for row in rows) == sorted(actual.items())
+    error = mean(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in rows)
     assert error <= 0.4 * mean(abs(seconds - guess) for seconds in actual.values())
 
 
-def test_failures_rank_above_successes(spark, ledger):
-    result = records(estimates.predict_run_failure(spark, ledger.path))
-    failed, succeeded = ([row["risk"] for row in result if row["failed"] is outcome] for outcome in (True, False))
+@running(estimates.predict_run_failure, on=["realistic", "larger"])
+def test_failures_rank_above_successes(data, result):
+    rows = records(result)
+    failed, succeeded = ([row["risk"] for row in rows if row["failed"] is outcome] for outcome in (True, False))
     wins = sum((bad > good) + (bad == good) / 2 for bad in failed for good in succeeded)
     assert wins / (len(failed) * len(succeeded)) >= 0.7
 

@@ -7,28 +7,12 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import count, takewhile
 
-import pytest
-
 from daicho.queries import deliveries, merging, serving, streams, syncing
 from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, LOOKUPS, MASTER, RUNS, TOWN
 from tests import plain
-from tests.awkward import awkward_tables
-from tests.support import bag, records, write_tables
-
-
-@pytest.fixture(scope="module")
-def spoilt(tmp_path_factory):
-    """The awkward tables, with one source's snapshot and August adds cut short for the test."""
-    tables = awkward_tables(seed=7)
-    for row in tables["feed_archives"]:
-        if row["source_system"] == "south" and row["file_name"] in ("utf_ken_all.zip", "utf_add_2508.zip"):
-            row["content"] = b"PK"
-    return write_tables(tmp_path_factory.mktemp("spoilt"), tables)
+from tests.support import bag, records, running
 
-
-@pytest.fixture(params=["realistic", "awkward", "spoilt"])
-def any_feed(request):
-    return request.getfixturevalue(request.param)
+EVERY_FEED = ("realistic", "awkward", "spoilt")
 
 
 def start_of(data):
@@ -47,54 +31,56 @@ def assert_ids_are_kept_or_new(result, old_ids, identity="id"):
 
 
 def assert_master_is(result, expected, data):
-    assert bag(result.select("old_id", *ADDRESS)) == Counter((row.old_id, *row.address) for row in expected)
+    assert bag(result.select(["old_id", *ADDRESS])) == Counter((row.old_id, *row.address) for row in expected)
     assert_ids_are_kept_or_new(result, [row["id"] for row in data.rows(MASTER)])
 
 
-def test_full_snapshot(spark, any_feed):
-    outcome = plain.run_job(*start_of(any_feed), run_id=new_run_id(any_feed))
-    result = syncing.sync_full_snapshot(spark, any_feed.path)
-    assert bag(result.drop("id")) == Counter((*row.address, row.run_id, outcome.status) for row in outcome.master)
-    assert result.select("id").dropna().distinct().count() == len(outcome.master)
+@running(syncing.sync_full_snapshot, on=EVERY_FEED)
+def test_full_snapshot(data, result):
+    outcome = plain.run_job(*start_of(data), run_id=new_run_id(data))
+    assert bag(result.drop_columns("id")) == Counter((*row.address, row.run_id, outcome.status) for row in outcome.master)
+    assert len(result["id"].drop_null().unique()) == len(outcome.master)
 
 
-def test_monthly_delta(spark, any_feed):
-    outcome = plain.run_job(*start_of(any_feed), "2508", new_run_id(any_feed))
-    result = syncing.sync_monthly_delta(spark, any_feed.path)
-    assert_master_is(result, outcome.master, any_feed)
+@running(syncing.sync_monthly_delta, on=EVERY_FEED)
+def test_monthly_delta(data, result):
+    outcome = plain.run_job(*start_of(data), "2508", new_run_id(data))
+    assert_master_is(result, outcome.master, data)
     expected = Counter((row.old_id, *row.address, row.run_id, outcome.status) for row in outcome.master)
-    assert bag(result.drop("id")) == expected
+    assert bag(result.drop_columns("id")) == expected
 
 
-def test_auto_mode(spark, awkward):
+@running(syncing.sync_auto_mode, on=["awkward"])
+def test_auto_mode(data, result):
     master, calls = [], {1: ("full", date(2025, 7, 1)), 2: ("diff", date(2025, 8, 1)), 3: ("diff", date(2025, 9, 1))}
     for run_id, yymm in enumerate([None, "2508", "2509"], start=1):
-        master = plain.run_job(master, awkward.rows(DELIVERIES), yymm, run_id).master
+        master = plain.run_job(master, data.rows(DELIVERIES), yymm, run_id).master
     expected = Counter((*row.address, *calls[row.run_id]) for row in master)
-    assert bag(syncing.sync_auto_mode(spark, awkward.path)) == expected
+    assert bag(result) == expected
 
 
-def test_rerun_of_a_month(spark, awkward):
-    master, archives = start_of(awkward)
+@running(syncing.sync_rerun_same_month, on=["awkward"])
+def test_rerun_of_a_month(data, result):
+    master, archives = start_of(data)
     outcome = plain.run_job(master, archives, "2508")
     before, after = (Counter(row.address for row in rows) for rows in (master, outcome.master))
     gained, lost = (after - before).total(), (before - after).total()
-    assert sorted(bag(syncing.sync_rerun_same_month(spark, awkward.path))) == [
+    assert sorted(bag(result)) == [
         (1, "Succeeded", outcome.landed_rows, before.total(), after.total(), gained, lost),
         (2, "Succeeded", outcome.landed_rows, after.total(), after.total(), 0, 0),
     ]
 
 
-def test_restart_after_stop(spark, awkward):
-    master, archives = start_of(awkward)
+@running(syncing.sync_restart_after_stop, on=["awkward"])
+def test_restart_after_stop(data, result):
+    master, archives = start_of(data)
     for yymm in ("2508", "2509", "2510"):
         master = plain.run_job(master, archives, yymm).master
-    assert_master_is(syncing.sync_restart_after_stop(spark, awkward.path), master, awkward)
+    assert_master_is(result, master, data)
 
 
-@pytest.mark.parametrize("folder", ["awkward", "spoilt"])
-def test_switch_retry(spark, request, folder):
-    data = request.getfixturevalue(folder)
+@running(syncing.sync_full_switch_retry, on=["awkward", "spoilt"])
+def test_switch_retry(data, result):
     master, archives = start_of(data)
     outcome = plain.run_job(master, archives)
     seen = {"live_after_failure": master, "live_after_retry": outcome.master}
@@ -105,10 +91,11 @@ def test_switch_retry(spark, request, folder):
         for row in rows:
             codes[name, row.address.prefecture].append(row.address.postal_code)
     expected = Counter((*group, len(found), len(set(found))) for group, found in codes.items())
-    assert bag(syncing.sync_full_switch_retry(spark, data.path)) == expected
+    assert bag(result) == expected
 
 
-def test_run_ledger(spark, data):
+@running(syncing.sync_run_ledger)
+def test_run_ledger(data, result):
     master, archives = start_of(data)
     expected = []
     for yymm in [None, *plain.delivered_months(archives)]:
@@ -117,22 +104,23 @@ def test_run_ledger(spark, data):
         call = ("diff", date(2000 + int(yymm[:2]), int(yymm[2:]), 1)) if yymm else ("full", date(2025, 7, 1))
         expected.append((*call, outcome.status, outcome.failed_stage, outcome.landed_rows, len(master)))
     assert {row[3] for row in expected} == {None, "download", "unzip", "load"}
-    assert [row[1:] for row in sorted(bag(syncing.sync_run_ledger(spark, data.path)))] == expected
+    assert [row[1:] for row in sorted(bag(result))] == expected
 
 
-def test_file_ledger(spark, any_feed):
-    old, run_id = any_feed.rows(FILES), new_run_id(any_feed)
+@running(syncing.sync_file_ledger, on=EVERY_FEED)
+def test_file_ledger(data, result):
+    old, run_id = data.rows(FILES), new_run_id(data)
     expected = Counter(tuple(row.values()) for row in old)
-    for row in plain.run_job(*start_of(any_feed), "2508").fetched:
+    for row in plain.run_job(*start_of(data), "2508").fetched:
         digest = hashlib.sha256(row["content"]).hexdigest()
         expected[None, run_id, row["source_uri"], row["file_name"], len(row["content"]), digest] += 1
-    result = syncing.sync_file_ledger(spark, any_feed.path)
-    assert bag(result.drop("file_id")) == expected
+    assert bag(result.drop_columns("file_id")) == expected
     assert_ids_are_kept_or_new(result, [row["file_id"] for row in old], "file_id")
 
 
-def test_stage_metrics(spark, any_feed):
-    master, archives = start_of(any_feed)
+@running(syncing.sync_stage_metrics, on=EVERY_FEED)
+def test_stage_metrics(data, result):
+    master, archives = start_of(data)
     outcome = plain.run_job(master, archives, "2508")
     expected = [("fetch", len(outcome.fetched), sum(len(row["content"]) for row in outcome.fetched))]
     if not outcome.failed_stage:
@@ -145,12 +133,12 @@ def test_stage_metrics(spark, any_feed):
             ("upsert", sum(row.address.key in counting for row in upserted), None),
             ("delete", len(upserted) - len(outcome.master), None),
         ]
-    result = syncing.sync_stage_metrics(spark, any_feed.path)
-    assert bag(result.drop("seconds")) == Counter(expected)
+    assert bag(result.drop_columns("seconds")) == Counter(expected)
     assert all(row["seconds"] > 0 for row in records(result))
 
 
-def test_extracted_lines(spark, data):
+@running(deliveries.extract_archives)
+def test_extracted_lines(data, result):
     expected = Counter()
     for row in data.rows(DELIVERIES):
         members = plain.csv_members(row["content"])
@@ -159,10 +147,11 @@ def test_extracted_lines(spark, data):
         for name, content in members or []:
             for line_no, (offset, text) in enumerate(plain.member_lines(content), start=1):
                 expected[row["archive_id"], name, line_no, offset, text, "encoding" if text is None else None] += 1
-    assert bag(deliveries.extract_archives(spark, data.path)) == expected
+    assert bag(result) == expected
 
 
-def test_delivery_verdicts(spark, data):
+@running(deliveries.validate_deliveries)
+def test_delivery_verdicts(data, result):
     rows = data.rows(DELIVERIES)
     current, sent = plain.current_deliveries(rows), Counter((row["source_system"], row["file_name"]) for row in rows)
     names = [f"utf_{kind}_{yymm}.zip" for yymm in plain.delivered_months(rows) for kind in ("add", "del")]
@@ -173,10 +162,11 @@ def test_delivery_verdicts(spark, data):
             expected[*file, row["archive_id"], verdict, sent[file]] += 1
         else:
             expected[*file, None, "missing", 0] += 1
-    assert bag(deliveries.validate_deliveries(spark, data.path)) == expected
+    assert bag(result) == expected
 
 
-def test_landed_counts(spark, data):
+@running(deliveries.landed_counts)
+def test_landed_counts(data, result):
     counted, totals = [], Counter()
     for (source, name), row in plain.current_deliveries(data.rows(DELIVERIES)).items():
         if batch := "full" if name == "utf_ken_all.zip" else plain.month_in_name(name):
@@ -186,10 +176,11 @@ def test_landed_counts(spark, data):
                 lines, faulty = len(faults), len(faults) - faults.count(None)
             counted.append((row["archive_id"], source, name, batch, lines, faulty, lines if faulty == 0 else 0))
             totals[batch] += counted[-1][-1]
-    assert bag(deliveries.landed_counts(spark, data.path)) == Counter((*row, totals[row[3]]) for row in counted)
+    assert bag(result) == Counter((*row, totals[row[3]]) for row in counted)
 
 
-def test_upsert(spark, data):
+@running(merging.upsert_adds)
+def test_upsert(data, result):
     master = plain.master_rows(data.rows(MASTER))
     adds, _ = next(plain.months_of(data.rows(CHANGES)))
     before, counting = {row.old_id: row.address for row in master}, plain.counting_adds(adds)
@@ -201,25 +192,28 @@ def test_upsert(spark, data):
             return "untouched"
         return "unchanged" if row.address == before[row.old_id] else "updated"
 
-    expected, result = plain.upsert(master, adds), merging.upsert_adds(spark, data.path)
+    expected = plain.upsert(master, adds)
     assert_master_is(result, expected, data)
-    assert bag(result.drop("id")) == Counter((row.old_id, *row.address, action(row)) for row in expected)
+    assert bag(result.drop_columns("id")) == Counter((row.old_id, *row.address, action(row)) for row in expected)
 
 
-def test_month_with_deletes_first(spark, data):
+@running(merging.apply_month_delete_first)
+def test_month_with_deletes_first(data, result):
     adds, dels = next(plain.months_of(data.rows(CHANGES)))
     expected = plain.upsert(plain.delete(plain.master_rows(data.rows(MASTER)), dels), adds)
-    assert_master_is(merging.apply_month_delete_first(spark, data.path), expected, data)
+    assert_master_is(result, expected, data)
 
 
-def test_backlog_equals_month_by_month(spark, data):
+@running(merging.catch_up_months)
+def test_backlog_equals_month_by_month(data, result):
     master = plain.master_rows(data.rows(MASTER))
     for adds, dels in plain.months_of(data.rows(CHANGES)):
         master = plain.delete(plain.upsert(master, adds), dels)
-    assert_master_is(merging.catch_up_months(spark, data.path), master, data)
+    assert_master_is(result, master, data)
 
 
-def test_address_verification(spark, data):
+@running(serving.verify_addresses)
+def test_address_verification(data, result):
     def cleaned(row):
         code, *names = (row[name] and unicodedata.normalize("NFKC", row[name]) for name in ("postal_code", *TOWN))
         return re.sub("[^0-9]", "", code or ""), tuple(name and name.strip(" ") for name in names)
@@ -238,22 +232,40 @@ def test_address_verification(spark, data):
         else:
             answer = "code_only" if code in all_codes else "unknown", None
         expected.add((row["lookup_id"], code, *answer))
-    assert bag(serving.verify_addresses(spark, data.path)) == Counter(expected)
+    assert bag(result) == Counter(expected)
 
 
-def test_streamed_archives_equal_months_in_order(spark, data):
-    master, archives = start_of(data)
-    earliest = {}
-    for row in plain.in_arrival_order(archives):
-        if plain.is_usable(row["content"]):
-            earliest.setdefault((row["source_system"], row["file_name"]), plain.archive_addresses(row["content"]))
-    months = defaultdict(lambda: ([], []))
+def earliest_usable(archives):
+    usable = [row for row in plain.in_arrival_order(archives) if plain.is_usable(row["content"])]
+    return {(row["source_system"], row["file_name"]): row for row in reversed(usable)}
+
+
+def ready_months(archives):
+    """Each source's unbroken run of months from August 2025: the month's place, its add and its del."""
+    earliest = earliest_usable(archives)
     for source in {row["source_system"] for row in archives}:
         calendar = (f"{25 + month // 12}{month % 12 + 1:02d}" for month in count(7))
         pairs = ([earliest.get((source, f"utf_{kind}_{yymm}.zip")) for kind in ("add", "del")] for yymm in calendar)
-        for place, (adds, dels) in enumerate(takewhile(lambda pair: None not in pair, pairs)):
-            months[place][0].extend(adds)
-            months[place][1].extend(dels)
-    for _, (adds, dels) in sorted(months.items()):
-        master = plain.delete(plain.upsert(master, adds), dels)
-    assert bag(streams.stream_sync_archives(spark, data.path)) == Counter(row.address for row in master)
+        for place, pair in enumerate(takewhile(all, pairs)):
+            yield place, *pair
+
+
+@running(deliveries.delivery_backlog)
+def test_delivery_backlog(data, result):
+    archives = [row for row in data.rows(DELIVERIES) if plain.month_in_name(row["file_name"])]
+    expected = {row["archive_id"]: "superseded" if plain.is_usable(row["content"]) else "unusable" for row in archives}
+    expected |= {row["archive_id"]: "waiting" for row in earliest_usable(archives).values()}
+    expected |= {row["archive_id"]: "ready" for _, *pair in ready_months(archives) for row in pair}
+    assert bag(result.select(["archive_id", "status"])) == Counter(expected.items())
+
+
+@running(streams.stream_sync_archives)
+def test_streamed_archives_equal_months_in_order(data, result):
+    master, archives = start_of(data)
+    adds, dels = defaultdict(list), defaultdict(list)
+    for place, add_file, del_file in ready_months(archives):
+        adds[place] += plain.archive_addresses(add_file["content"])
+        dels[place] += plain.archive_addresses(del_file["content"])
+    for place in sorted(adds):
+        master = plain.delete(plain.upsert(master, adds[place]), dels[place])
+    assert bag(result) == Counter(row.address for row in master)
