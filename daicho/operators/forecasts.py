@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -22,6 +22,9 @@ PRIOR_RUNS = 4
 PRIOR_FAILURE_RATE = 0.2
 RIDGE = 1e-3
 
+# Far beyond the sizes it has seen, the fitted curve could otherwise overflow.
+LONGEST_PREDICTION = timedelta(days=365)
+
 
 def predict_durations(runs: DataFrame, cutoff: datetime) -> DataFrame:
     """``actual_seconds`` and ``predicted_seconds`` of the successful runs started from ``cutoff`` on.
@@ -47,8 +50,9 @@ def predict_durations(runs: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy(*SOURCE)
         .agg((F.percentile_approx(F.col("label") - F.col("prediction"), 0.5) * trust).alias("slowness"))
     )
+    predicted = f"least(exp(prediction + nvl(slowness, 0)), {LONGEST_PREDICTION.total_seconds()})"
     return join_summary(fitted.where("NOT is_past"), speeds, SOURCE).selectExpr(
-        "run_id", "actual_seconds", "exp(prediction + coalesce(slowness, 0)) AS predicted_seconds"
+        "run_id", "actual_seconds", f"{predicted} AS predicted_seconds"
     )
 
 

@@ -95,9 +95,10 @@ class CsvFeed:
         return with_digest(reduce(DataFrame.union, parts)).withColumn("problem", F.lit(None).cast("string"))
 
     def extract(self, names: Mapping[str, str], fetched: DataFrame, scratch: Folder) -> Extracted:
+        paths = {kind: self._folder.path_of(csv_name(name)) for kind, name in names.items()}
         parts = [
-            read_csv_lines(self._spark, self._folder.path_of(csv_name(name)), "*", scratch).withColumn("kind", F.lit(kind))
-            for kind, name in names.items()
+            read_csv_lines(self._spark, path, "*", scratch).withColumn("kind", F.lit(kind))
+            for kind, path in paths.items()
         ]
         measures = {"lines": F.expr("count(*)"), "members": F.expr("count_if(line_no = 1)")}
         lines, found = materialize_measured(reduce(DataFrame.union, parts), measures, scratch)

@@ -83,7 +83,7 @@ SELECT * FROM postal_codes ANTI JOIN (FROM dels WHERE step = 1) USING ({SQL_KEY}
 
 
 def delta_effect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview per prefecture what the earliest landed month would do, without changing anything."""
+    """Count per prefecture what the earliest landed month would do, without changing anything."""
     delta = landed_delta(earliest_changes(spark, data_dir))
     return merge.count_effects(read_table(spark, data_dir, MASTER), delta, by="prefecture")
 
@@ -128,8 +128,10 @@ def delta_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DRIFT_SQL = f"""{WITH_MASTERS},
-ours AS (SELECT {SQL_KEY}, count(*) AS m, list_sort(list(DISTINCT [{SQL_READINGS}])) AS mv FROM caught_up GROUP BY ALL),
-theirs AS (SELECT {SQL_KEY}, count(*) AS s, list_sort(list(DISTINCT [{SQL_READINGS}])) AS sv FROM snapshot GROUP BY ALL),
+ours AS (
+    SELECT {SQL_KEY}, count(*) AS m, list_sort(list(DISTINCT [{SQL_READINGS}])) AS mv FROM caught_up GROUP BY ALL),
+theirs AS (
+    SELECT {SQL_KEY}, count(*) AS s, list_sort(list(DISTINCT [{SQL_READINGS}])) AS sv FROM snapshot GROUP BY ALL),
 touched AS (SELECT {SQL_KEY}, max(version_date) AS last_change FROM changes GROUP BY ALL)
 SELECT {SQL_KEY},
     CASE WHEN m IS NULL THEN 'missing' WHEN s IS NULL THEN 'surplus'

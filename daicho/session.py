@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` on top of the library's own."""
@@ -38,3 +42,16 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the number."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        configured = int(spark.conf.get(setting))
+        spark.conf.set(setting, min(configured, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, configured)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from daicho.schemas import ADDRESS
@@ -14,9 +16,6 @@ from daicho.schemas import ADDRESS
 SETTINGS_PREFIX = "spark.daicho.jdbc."
 DEFAULT_OPTIONS = {"dbtable": "postal_codes", "batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
 
-# Derby's longest VARCHAR. Left to itself, Spark would create far slower CLOB columns there.
-_DERBY_COLUMNS = ", ".join(f"{name} VARCHAR(32672)" for name in ADDRESS)
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -35,15 +34,6 @@ class DatabaseTable:
         }
         return cls(spark, DEFAULT_OPTIONS | given) if "url" in given else None
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> DatabaseTable:
-        """A table in a new in-memory Derby database, for trials. Only a one-process session can share it."""
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
-            raise RuntimeError(f"executors cannot reach an embedded database: set {SETTINGS_PREFIX}url")
-        url = f"jdbc:derby:memory:daicho_{uuid.uuid4().hex};create=true"
-        return cls(spark, DEFAULT_OPTIONS | {"url": url, "createTableColumnTypes": _DERBY_COLUMNS})
-
     def append(self, addresses: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
         addresses.select(*ADDRESS).write.format("jdbc").options(**self.options).mode("append").save()
@@ -67,6 +57,26 @@ class DatabaseTable:
         return self.spark.read.jdbc(url, table, predicates=ranges, properties=options).select(*ADDRESS)
 
 
+@contextmanager
+def embedded_table(spark: SparkSession) -> Iterator[DatabaseTable]:
+    """A table in an in-memory Derby database that lasts for the block. It suits trials in a one-process session."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"executors cannot reach an embedded database: set {SETTINGS_PREFIX}url")
+    java = spark._jvm.java
+    # Derby would otherwise leave a log file in the working directory.
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    database = f"jdbc:derby:memory:daicho_{uuid.uuid4().hex}"
+    # Spark creates text as CLOB there, which takes any length but cannot be compared.
+    options = {"url": f"{database};create=true", "createTableColumnTypes": "postal_code VARCHAR(32672)"}
+    try:
+        yield DatabaseTable(spark, DEFAULT_OPTIONS | options)
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{database};drop=true")
+
+
 def _code_range(low: str | None, high: str | None) -> str:
     bounds = [f'"postal_code" {test} {code}' for test, code in ((">=", low), ("<", high)) if code]
     return " AND ".join(bounds) or "1 = 1"

@@ -6,13 +6,17 @@ row per source and month. Each batch stores only the rows that it changed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from abc import abstractmethod
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daicho.functions.names import file_kind, file_month
 from daicho.functions.times import month_start, publisher_date, whole_seconds_between
 from daicho.schemas import ADD, DATE, DEL, FAILED, FLAG, LONG, SUCCEEDED, TEXT, TIME, TableSpec, optional, required
+from daicho.session import at_most_shuffle_partitions
 from daicho.streaming.base import KeyedTable, StreamJob
 
 MONTH_PAIRS = TableSpec(
@@ -36,73 +40,74 @@ RUN_HEALTH = TableSpec(
 )
 
 
-class MonthPairs(StreamJob):
-    """From a stream of deliveries, when each source's month had both its add and its del file."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._pairs = KeyedTable(spark, self.root, MONTH_PAIRS, ["source_system", "yymm"])
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {MONTH_PAIRS.name: _updating(self._pairs, pair_months(stream))}
-
-    def result(self) -> DataFrame:
-        return self._pairs.read()
-
+class Monitor(StreamJob):
+    """Keeps the table ``spec``, whose rows are unique by ``key``, equal to ``aggregate`` of the whole stream."""
 
-class RunHealth(StreamJob):
-    """From a stream of ledger rows, each source's runs per month and whether the last one needs attention."""
+    spec: ClassVar[TableSpec]
+    key: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._months = KeyedTable(spark, self.root, RUN_HEALTH, ["source_system", "run_month"])
+        self._table = KeyedTable(spark, self.root, self.spec, self.key)
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame: ...
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {RUN_HEALTH.name: _updating(self._months, summarize_months(stream))}
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        return {self.spec.name: changes.foreachBatch(lambda changed, _: self._table.upsert(changed))}
 
     def result(self) -> DataFrame:
-        return self._months.read()
-
-
-def pair_months(deliveries: DataFrame) -> DataFrame:
-    """Per source and month, when the first add and the first del with any content came, and the wait between."""
-    name = F.col("file_name")
-
-    def first_arrival(kind: str) -> Column:
-        return F.min(F.when(file_kind(name) == kind, F.col("delivered_at")))
-
-    add_at, del_at = first_arrival(ADD), first_arrival(DEL)
-    ready_at = F.when(add_at.isNotNull() & del_at.isNotNull(), F.greatest(add_at, del_at))
-    return (
-        deliveries.withColumn("yymm", file_month(name))
-        .where("yymm IS NOT NULL AND octet_length(content) > 0")
-        .groupBy("source_system", "yymm")
-        .agg(
-            add_at.alias("add_at"),
-            del_at.alias("del_at"),
-            ready_at.alias("ready_at"),
-            whole_seconds_between(F.least(add_at, del_at), ready_at).alias("wait_seconds"),
-            F.count("*").alias("deliveries"),
-        )
-    )
-
-
-def summarize_months(runs: DataFrame) -> DataFrame:
-    """Per source and month of the publisher's calendar, its runs and an ``alert`` unless the last succeeded."""
-    succeeded = F.col("status") == SUCCEEDED
-    last = F.max(F.struct("started_at", "run_id", succeeded.alias("succeeded")))
-    return (
-        runs.where("started_at IS NOT NULL")
-        .groupBy("source_system", month_start(publisher_date(F.col("started_at"))).alias("run_month"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(F.col("status") == FAILED).alias("failed"),
-            F.sum(F.when(succeeded, F.col("landed_rows")).otherwise(0)).alias("landed_rows"),
-            last["run_id"].alias("last_run_id"),
-            (~last["succeeded"]).alias("alert"),
+        return self._table.read()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        # Spark never coalesces state, and saves every partition of it in every batch. A number of
+        # partitions that suits the large shuffles of the same session is far too high for this state.
+        session = stream.sparkSession
+        with at_most_shuffle_partitions(session, session.sparkContext.defaultParallelism):
+            return super().start(stream, every)
+
+
+class MonthPairs(Monitor):
+    """From deliveries: when a source's first add and first del of a month with any content came."""
+
+    spec, key = MONTH_PAIRS, ("source_system", "yymm")
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        name = F.col("file_name")
+        add_at, del_at = (F.min(F.when(F.col("kind") == kind, F.col("delivered_at"))) for kind in (ADD, DEL))
+        ready_at = F.when(add_at.isNotNull() & del_at.isNotNull(), F.greatest(add_at, del_at))
+        return (
+            stream.withColumns({"yymm": file_month(name), "kind": file_kind(name)})
+            .where("yymm IS NOT NULL AND octet_length(content) > 0")
+            .groupBy(*self.key)
+            .agg(
+                add_at.alias("add_at"),
+                del_at.alias("del_at"),
+                ready_at.alias("ready_at"),
+                whole_seconds_between(F.least(add_at, del_at), ready_at).alias("wait_seconds"),
+                F.count("*").alias("deliveries"),
+            )
         )
-    )
 
 
-def _updating(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+class RunHealth(Monitor):
+    """From ledger rows: a source's runs in each of the publisher's months, with an alert unless the last succeeded."""
+
+    spec, key = RUN_HEALTH, ("source_system", "run_month")
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        succeeded = F.col("status") == SUCCEEDED
+        last = F.max(F.struct("started_at", "run_id", succeeded.alias("succeeded")))
+        return (
+            stream.where("started_at IS NOT NULL")
+            .withColumn("run_month", month_start(publisher_date(F.col("started_at"))))
+            .groupBy(*self.key)
+            .agg(
+                F.count("*").alias("runs"),
+                F.count_if(F.col("status") == FAILED).alias("failed"),
+                F.sum(F.when(succeeded, F.col("landed_rows")).otherwise(0)).alias("landed_rows"),
+                last["run_id"].alias("last_run_id"),
+                (~last["succeeded"]).alias("alert"),
+            )
+        )

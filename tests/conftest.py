@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from daicho.session import start_session
+from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable, embedded_table
 from tests.awkward import awkward_tables, spoilt_tables
 from tests.support import DataFolder, write_tables
 
@@ -16,14 +17,13 @@ JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
     session = start_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -95,3 +95,11 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def database(spark, settings):
+    """An embedded database table that the session's settings point to."""
+    with embedded_table(spark) as table:
+        settings({SETTINGS_PREFIX + name: value for name, value in table.options.items()})
+        yield DatabaseTable.from_settings(spark)

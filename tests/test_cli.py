@@ -10,9 +10,8 @@ import pytest
 
 from daicho.cli import main, parse_arguments
 from daicho.operators.merge import Order
-from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable
 from daicho.storage.store import Store
-from tests.support import address, addresses_in, archive_of
+from tests.support import address, addresses_in, archive_of, csv_bytes
 
 EAST, WEST, NEW = address("0010001", "東町"), address("0010002", "西町"), address("0010003", "新町")
 
@@ -50,12 +49,19 @@ def test_load_update_look_up_restore_and_reset(spark, workdir, daicho, capsys):
     assert live_addresses(spark, workdir) == Counter()
 
 
-def test_watching_a_folder_and_exporting(spark, daicho, settings):
-    assert (daicho("init", "--no-ledger"), daicho("watch", "--first-month", "2508"), daicho("export")) == (0, 0, 2)
-    target = DatabaseTable.embedded(spark)
-    settings({SETTINGS_PREFIX + name: value for name, value in target.options.items()})
-    assert daicho("export") == 0
-    assert addresses_in(target.read()) == Counter([NEW])
+def test_watching_a_folder_and_exporting(daicho, database):
+    assert (daicho("init", "--no-ledger"), daicho("watch", "--first-month", "2508"), daicho("export")) == (0, 0, 0)
+    assert addresses_in(database.read()) == Counter([NEW])
+
+
+def test_exporting_needs_a_database_in_the_settings(daicho):
+    assert daicho("export") == 2
+
+
+def test_loose_csv_files_are_landed(workdir, daicho, capsys):
+    (workdir / "downloads" / "loose.csv").write_bytes(csv_bytes([EAST, "a line made up to be faulty", WEST]))
+    assert daicho("land", str(workdir / "downloads")) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["2", "1"]
 
 
 def test_a_report_is_written_whole(spark, awkward, tmp_path):

@@ -105,7 +105,8 @@ def test_hot_codes(data, result):
 
 
 def test_hot_codes_among_far_more_codes_than_a_sketch_holds(spark):
-    code = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 1500 IN (1, 2, 4) THEN 'hot' WHEN id % 1200 = 5 THEN 'cold' ELSE string(id) END"
+    code = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 1500 IN (1, 2, 4) THEN 'hot'
+                   WHEN id % 1200 = 5 THEN 'cold' ELSE string(id) END"""
     lookups = spark.range(0, 300_000, 1, 12).select(F.expr(code).alias("postal_code"))
     counts = Counter(row["postal_code"] for row in records(lookups))
     reported = bag(estimate_hot_codes(lookups, 0.002, 0.001))

@@ -99,7 +99,8 @@ def test_random_lines_are_judged_and_split_as_by_a_character_scanner(spark):
         texts.append(",".join(fields))
     lines = lines_of(spark, texts)
 
-    assert bag(lines.select("line_no", line_fault(F.col("line_text")))) == Counter(enumerate(map(plain.fault_of, texts)))
+    faults = lines.select("line_no", line_fault(F.col("line_text")))
+    assert bag(faults) == Counter(enumerate(map(plain.fault_of, texts)))
     loadable = {number: plain.split_line(text) for number, text in enumerate(texts) if not plain.fault_of(text)}
     assert bag(parse_lines(lines, "line_no")) == Counter(
         (number, *fields[:9], *(flag == "1" for flag in fields[9:13]), *fields[13:])

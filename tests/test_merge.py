@@ -14,7 +14,9 @@ from tests.support import bag, executed_plan, frame
 
 PRICES = Layout(key=("sku",), values=("price",))
 CATALOG = TableSpec("catalog", optional(LONG, "id", "sku", "price", "run_id"))
-PRICE_CHANGES = TableSpec("changes", optional(DATE, "version_date") + optional(TEXT, "kind") + optional(LONG, "sku", "price"))
+PRICE_CHANGES = TableSpec(
+    "changes", optional(DATE, "version_date") + optional(TEXT, "kind") + optional(LONG, "sku", "price")
+)
 MONTHS = [date(2025, month, 1) for month in (8, 9, 10)]
 
 # Every way a key can start (its prices), and all that a month can send for it (added prices, deleted or not).

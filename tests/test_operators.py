@@ -42,7 +42,8 @@ def largest_share(rows):
 @pytest.mark.parametrize("sliced", ["by_sampling", "by_position"])
 def test_running_totals_equal_a_plain_window(skewed, sliced):
     order, slices = ([F.desc("moment"), "id"], None) if sliced == "by_sampling" else (["id"], slices_of("id"))
-    amount, before = F.col("amount"), Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    amount = F.col("amount")
+    before = Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.coalesce(F.sum(amount).over(before), F.lit(0)), F.max(amount).over(before))
     result = with_running(skewed, ["source"], order, sums={"total": amount}, maxima={"peak": amount}, slices=slices)
     assert bag(result) == bag(expected)
@@ -138,7 +139,7 @@ def test_chains_of_steps_may_be_long_and_come_back(spark):
 
 
 def test_omitted_columns_take_defaults_but_nulls_do_not(spark):
-    offered = spark.sql("SELECT * FROM VALUES ('01901', '0010001'), ('01901', NULL) AS t(local_government_code, zip_code7)")
+    offered = spark.sql("VALUES ('01901', '0010001'), ('01901', NULL)").toDF("local_government_code", "zip_code7")
     checked = enforce_schema(offered, LANDED).select("zip_code7", "town", "is_chome", "violations")
     assert bag(checked) == Counter([("0010001", "", False, ""), (None, "", False, "null_zip_code7")])
     with pytest.raises(ValueError, match="no default for local_government_code"):

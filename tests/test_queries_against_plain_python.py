@@ -38,7 +38,8 @@ def assert_master_is(result, expected, data):
 @running(syncing.sync_full_snapshot, on=EVERY_FEED)
 def test_full_snapshot(data, result):
     outcome = plain.run_job(*start_of(data), run_id=new_run_id(data))
-    assert bag(result.drop_columns("id")) == Counter((*row.address, row.run_id, outcome.status) for row in outcome.master)
+    expected = Counter((*row.address, row.run_id, outcome.status) for row in outcome.master)
+    assert bag(result.drop_columns("id")) == expected
     assert len(result["id"].drop_null().unique()) == len(outcome.master)
 
 

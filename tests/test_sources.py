@@ -12,7 +12,6 @@ from daicho.plans.sync import SyncOptions, sync
 from daicho.schemas import DELIVERIES
 from daicho.sources.archives import BATCH_BYTES, read_archive_folder, unzip
 from daicho.sources.csv_files import read_csv_lines
-from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable
 from daicho.storage.store import Store
 from tests import plain
 from tests.support import address, addresses_in, bag, csv_bytes, delivery, frame, master_of, records, zipped
@@ -31,7 +30,8 @@ def test_every_file_in_a_folder_is_a_delivery_of_its_subfolder(spark, tmp_path):
 
 
 def test_a_large_member_comes_out_whole_in_many_blocks(spark):
-    content = b"".join(b"%d" % number + b"x" * (number % 997) + b"\r\n"[number % 2 :] for number in range(40_000)) + b"end\r"
+    endings = [b"\r\n", b"\n"]
+    content = b"".join(b"%d" % n + b"x" * (n % 997) + endings[n % 2] for n in range(40_000)) + b"end\r"
     assert len(content) > BATCH_BYTES
     archives = frame(spark, DELIVERIES, [delivery(1, "big.zip", zipped({"big.csv": content}))])
     expected = Counter((number, *line) for number, line in enumerate(plain.member_lines(content), start=1))
@@ -80,19 +80,15 @@ def test_derived_files_are_in_the_publishers_format(spark, tmp_path):
     assert written == {"add": line, "del": ""}
 
 
-def test_a_reload_keeps_the_database_table_and_its_index(spark, settings):
-    assert DatabaseTable.from_settings(spark) is None
-    embedded = DatabaseTable.embedded(spark).options
-    settings({SETTINGS_PREFIX + name: value for name, value in {**embedded, "dbtable": "served"}.items()})
-    target = DatabaseTable.from_settings(spark)
-    target.append(master_of(spark, address("0010001", "東町")))
-    target.append(master_of(spark, address("0010001", "東町")))
-    assert target.count() == 2
-    statement = spark._jvm.java.sql.DriverManager.getConnection(embedded["url"]).createStatement()
-    statement.execute('CREATE INDEX by_code ON served ("postal_code")')
+def test_a_reload_keeps_the_database_table_and_its_index(spark, database):
+    database.append(master_of(spark, address("0010001", "東町")))
+    database.append(master_of(spark, address("0010001", "東町")))
+    assert database.count() == 2
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.options["url"]).createStatement()
+    statement.execute('CREATE INDEX by_code ON postal_codes ("postal_code")')
 
-    rows = [address(code, town) for code, town in [("0000000", ""), ("500    ", "𠮷 "), ("ＡＢＣ", "町" * 5000)]]
-    target.reload(master_of(spark, *rows))
+    rows = [address(code, town) for code, town in [("0000000", ""), ("500    ", "𠮷 "), ("ＡＢＣ", "町" * 50_000)]]
+    database.reload(master_of(spark, *rows))
 
-    assert addresses_in(target.read()) == Counter(rows)
+    assert addresses_in(database.read()) == Counter(rows)
     statement.execute("DROP INDEX by_code")

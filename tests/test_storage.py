@@ -135,7 +135,7 @@ def test_an_arranged_master_lets_a_lookup_skip_most_files(spark, data_root, tmp_
     assert len(codes) > 1
     assert [code for part in codes for code in part] == sorted(code for part in codes for code in part)
     assert bag(master.read()) == bag(rows)
-    assert f"EqualTo(postal_code,{codes[0][0]})" in executed_plan(find_addresses(master.read(), postal_code=codes[0][0]))
+    assert "EqualTo(postal_code,0010001)" in executed_plan(find_addresses(master.read(), postal_code="0010001"))
 
 
 def test_statistics_follow_the_live_rows(spark, tmp_path):
