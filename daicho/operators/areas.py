@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daicho.functions.text import sorted_list
 from daicho.operators.components import connected_components
 from daicho.operators.joins import join_summary
-from daicho.schemas import KEY, TOWN
+from daicho.schemas import KEY, TOWN, TOWN_FIRST
 from daicho.storage.scratch import materialize
 
 
@@ -57,8 +57,8 @@ def cluster_codes(master: DataFrame) -> DataFrame:
     all pairs would. The town is counted under that code.
     """
     pairs = master.select(*KEY).distinct()
-    anchors = pairs.groupBy(*TOWN).agg(F.min("postal_code").alias("anchor"))
-    links = materialize(join_summary(pairs, anchors, TOWN, "inner").groupBy("postal_code", "anchor").count())
+    anchors = pairs.groupBy(*TOWN_FIRST).agg(F.min("postal_code").alias("anchor"))
+    links = materialize(join_summary(pairs, anchors, TOWN_FIRST, "inner").groupBy("postal_code", "anchor").count())
     components = connected_components(links.where("postal_code != anchor").select("anchor", "postal_code"))
     codes = (
         links.groupBy("postal_code")

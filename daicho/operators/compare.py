@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daicho.operators.joins import join_summary
-from daicho.operators.merge import apply_months
+from daicho.operators.merge import fold_months
 from daicho.schemas import ADD, ADDRESS, ADDRESSES, DEL, Layout
 
 
@@ -29,25 +29,34 @@ def compare_snapshots(master: DataFrame, snapshot: DataFrame, columns: Sequence[
 
 
 def find_drift(master: DataFrame, delta: DataFrame, snapshot: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
-    """The keys on which ``master``, brought up to date with ``delta``, disagrees with ``snapshot``."""
+    """The keys on which ``master``, brought up to date with ``delta``, disagrees with ``snapshot``.
+
+    The updated master is never built. A key that no month decides is compared as it stands; any other
+    ends up absent, or with rows that all have the values last added.
+    """
     key = list(layout.key)
-    variants = count_sides(apply_months(master, delta, layout=layout), snapshot, layout.columns)
-    drift = """CASE WHEN master_rows = 0 AND snapshot_rows > 0 THEN 'missing'
-                    WHEN snapshot_rows = 0 AND master_rows > 0 THEN 'surplus'
-                    WHEN one_sided_variant THEN 'readings'
-                    WHEN master_rows != snapshot_rows THEN 'repeats' END"""
-    return (
-        variants.unionByName(delta.select(*key, "version_date"), allowMissingColumns=True)
+    spelling = F.when(F.col("snapshot_rows") > 0, F.struct(*layout.values))
+    keys = (
+        count_sides(master, snapshot, layout.columns)
+        .unionByName(fold_months(delta, layout=layout), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.expr("bool_or(master_rows = 0 OR snapshot_rows = 0) AS one_sided_variant"),
-            F.sum("master_rows").alias("master_rows"),
-            F.sum("snapshot_rows").alias("snapshot_rows"),
+            F.expr("nvl(sum(master_rows), 0) AS held"),
+            F.expr("nvl(sum(snapshot_rows), 0) AS snapshot_rows"),
+            F.expr("bool_or(master_rows = 0 OR snapshot_rows = 0) AS differs_as_held"),
+            ((F.min(spelling) != F.max("added")) | (F.max(spelling) != F.max("added"))).alias("differs_as_added"),
+            F.expr("count(added) > 0 AS is_added"),
+            F.expr("max(del_rows) > 0 AS was_deleted"),
             F.max("version_date").alias("last_change"),
         )
-        .selectExpr(*key, f"{drift} AS drift", "master_rows", "snapshot_rows", "last_change")
-        .where("drift IS NOT NULL")
+        .withColumn("master_rows", F.expr("greatest(IF(was_deleted, 0, held), int(is_added))"))
     )
+    drift = """CASE WHEN master_rows = 0 THEN IF(snapshot_rows > 0, 'missing', NULL)
+                    WHEN snapshot_rows = 0 THEN 'surplus'
+                    WHEN IF(is_added, differs_as_added, differs_as_held) THEN 'readings'
+                    WHEN master_rows != snapshot_rows THEN 'repeats' END"""
+    judged = keys.selectExpr(*key, f"{drift} AS drift", "master_rows", "snapshot_rows", "last_change")
+    return judged.where("drift IS NOT NULL")
 
 
 def derive_changes(master: DataFrame, snapshot: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:

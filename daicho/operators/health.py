@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from daicho.functions.times import month_start, months_apart, whole_seconds_between
 from daicho.operators.joins import join_summary
-from daicho.operators.ordered import slices_of, with_running
+from daicho.operators.ordered import with_running
 from daicho.schemas import DIFF, FAILED, FULL, SUCCEEDED
+from daicho.storage.scratch import materialize
 
 SOURCE = ["source_system"]
 BY_START = ["started_at", "run_id"]
@@ -23,20 +24,22 @@ def measure_freshness(runs: DataFrame) -> DataFrame:
     """Per source, its newest data, how far that lags behind the freshest source, and how its runs ended."""
     succeeded = F.col("status") == SUCCEEDED
     version = F.when(succeeded, F.col("version_date"))
-    sources = runs.groupBy(*SOURCE).agg(
-        F.max(version).alias("latest_version"),
-        F.max(F.when(F.col("mode") == FULL, version)).alias("latest_full_version"),
-        F.max("run_id").alias("last_run_id"),
-        F.max_by("status", "run_id").alias("last_status"),
+    sources = materialize(
+        runs.groupBy(*SOURCE).agg(
+            F.max(version).alias("latest_version"),
+            F.max(F.when(F.col("mode") == FULL, version)).alias("latest_full_version"),
+            F.max("run_id").alias("last_run_id"),
+            F.max_by("status", "run_id").alias("last_status"),
+            F.max(F.when(succeeded, F.col("run_id"))).alias("last_success"),
+        )
     )
-    successes = runs.where(succeeded).groupBy(*SOURCE).agg(F.max("run_id").alias("last_success"))
     failures = (
-        join_summary(runs.where(F.col("status") == FAILED), successes, SOURCE)
+        join_summary(runs.where(F.col("status") == FAILED), sources, SOURCE, "inner")
         .where("last_success IS NULL OR run_id > last_success")
         .groupBy(*SOURCE)
         .count()
     )
-    freshest = runs.agg(F.max(version)).scalar()
+    freshest = sources.agg(F.max("latest_version")).scalar()
     return sources.join(failures, SOURCE, "left").select(
         *SOURCE,
         "latest_version",
@@ -131,9 +134,8 @@ def _started_during_another(runs: DataFrame) -> DataFrame:
 
 
 def _applied_after_newer_data(succeeded: DataFrame) -> DataFrame:
-    reached = with_running(
-        succeeded, SOURCE, ["run_id"], maxima={"reached": F.col("version_date")}, slices=slices_of("run_id")
-    )
+    dated = succeeded.where("version_date IS NOT NULL").select(*SOURCE, "run_id", "mode", "version_date")
+    reached = with_running(dated, SOURCE, ["run_id"], maxima={"reached": F.col("version_date")})
     return reached.where((F.col("mode") == DIFF) & (F.col("version_date") < F.col("reached")))
 
 

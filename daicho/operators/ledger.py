@@ -115,7 +115,7 @@ def find_republished_files(files: DataFrame, runs: DataFrame) -> DataFrame:
     fetch = F.struct("file_id", "size_bytes")
     contents = (
         files.join(dated, "run_id")
-        .groupBy("source_uri", "version_date", F.lower("hash_sha256").alias("digest"))
+        .groupBy(F.lower("hash_sha256").alias("digest"), "source_uri", "version_date")
         .agg(F.count("*").alias("fetches"), F.min(fetch).alias("first"), F.max(fetch).alias("last"))
     )
     return (

@@ -9,7 +9,8 @@ from daicho.functions.text import clean_code, clean_name
 from daicho.functions.times import month_start
 from daicho.operators.history import key_states
 from daicho.operators.joins import count_among, join_summary, join_tiled
-from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN
+from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN, TOWN_FIRST
+from daicho.storage.scratch import materialize
 
 
 def find_addresses(master: DataFrame, **wanted: str | None) -> DataFrame:
@@ -33,7 +34,7 @@ def answer_by_code(lookups: DataFrame, master: DataFrame) -> DataFrame:
 
 def answer_by_area(lookups: DataFrame, master: DataFrame) -> DataFrame:
     """The master rows of each prefecture or city asked for, once per area however often it was asked."""
-    areas = (
+    areas = materialize(
         lookups.where("prefecture IS NOT NULL AND postal_code IS NULL AND town IS NULL")
         .groupBy("prefecture", "city")
         .agg(F.count_distinct("lookup_id").alias("lookups"))
@@ -70,8 +71,8 @@ def count_matches(lookups: DataFrame, master: DataFrame) -> DataFrame:
 
 def verify(lookups: DataFrame, master: DataFrame) -> DataFrame:
     """Judge typed addresses whatever their width and punctuation, and suggest a code if the names settle it."""
-    known = _cleaned(master).distinct()
-    by_names = known.groupBy(*TOWN).agg(
+    known = materialize(_cleaned(master).distinct())
+    by_names = known.groupBy(*TOWN_FIRST).agg(
         F.count("*").alias("codes_of_town"), F.min("clean_code").alias("code_of_town")
     )
     by_code = known.select("clean_code").distinct()
@@ -80,7 +81,7 @@ def verify(lookups: DataFrame, master: DataFrame) -> DataFrame:
         "clean_code", F.when(F.length("clean_code") == CODE_LENGTH, F.col("clean_code"))
     )
     typed = join_summary(typed, known.withColumn("is_confirmed", F.lit(True)), ["clean_code", *TOWN])
-    typed = join_summary(typed, by_names, TOWN)
+    typed = join_summary(typed, by_names, TOWN_FIRST)
     typed = join_summary(typed, by_code.withColumn("code_is_known", F.lit(True)), ["clean_code"])
     verdict = """CASE WHEN is_confirmed THEN 'confirmed'
                       WHEN codes_of_town > 0 THEN 'names_only'

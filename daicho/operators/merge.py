@@ -41,7 +41,7 @@ def project_addresses(landed: DataFrame, *carried: str) -> DataFrame:
 def summarize_changes(changes: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
     """The delta of rows that have a ``version_date``, a ``kind`` and the layout's columns."""
     offered = f"IF(kind = '{ADD}', {_values(layout)}, NULL)"
-    return changes.groupBy("version_date", *layout.key).agg(
+    return changes.groupBy(*layout.key, "version_date").agg(
         F.expr(f"count_if(kind = '{ADD}') AS add_rows"),
         F.expr(f"count_if(kind = '{DEL}') AS del_rows"),
         F.expr(f"IF(min({offered}) = max({offered}), min({offered}), NULL) AS added"),
@@ -62,10 +62,10 @@ def fold_months(delta: DataFrame, order: Order = Order.ADD_FIRST, layout: Layout
     one pass over the master.
     """
     left_standing = "added" if order is Order.DELETE_FIRST else "IF(del_rows = 0, added, NULL)"
-    return (
-        delta.where(DECIDES)
-        .groupBy(*layout.key)
-        .agg(F.expr("sum(del_rows) AS del_rows"), F.expr(f"max_by({left_standing}, version_date) AS added"))
+    return delta.groupBy(*layout.key).agg(
+        F.expr("max(version_date) AS version_date"),
+        F.expr("sum(del_rows) AS del_rows"),
+        F.expr(f"max_by({left_standing}, IF({DECIDES}, version_date, NULL)) AS added"),
     )
 
 
@@ -122,14 +122,6 @@ def merge_delta(
     return old_rows.unionByName(new_rows)
 
 
-def apply_months(
-    master: DataFrame, delta: DataFrame, order: Order = Order.ADD_FIRST, layout: Layout = ADDRESSES
-) -> DataFrame:
-    """The keys and values that the master holds after all months of ``delta``."""
-    merged = merge_delta(master, fold_months(delta, order, layout), Order.DELETE_FIRST, layout=layout)
-    return merged.where("NOT deleted").select(*layout.columns)
-
-
 def delete_by_key(master: DataFrame, dels: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
     """The master without the keys of ``dels``. Unknown and repeated keys do nothing."""
     keys = dels.select(*layout.key).distinct()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daicho.operators.joins import join_summary
-from daicho.schemas import ADD, ADDRESSES, DEL, KEY, READINGS, TOWN, Layout, TableSpec
+from daicho.schemas import ADD, ADDRESSES, DEL, KEY, READINGS, TOWN, TOWN_FIRST, Layout, TableSpec
+from daicho.session import concurrently
+from daicho.storage.scratch import materialize
 
 # The formats that the publisher documents, each for the whole value. Readings are full-width.
 FEED_FORMATS = {
@@ -54,8 +57,9 @@ def find_format_breaks(landed: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def find_wrong_flags(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows whose several-codes or several-towns flag is not what the snapshot itself shows."""
-    pairs = snapshot.select("zip_code7", *TOWN).distinct()
-    expectations = {"expected_multi_zip": TOWN, "expected_multi_town": ("zip_code7",)}
+    # Each join below would add a null filter of its own; one common filter lets them share this shuffle.
+    pairs = snapshot.select("zip_code7", *TOWN).dropna().distinct()
+    expectations = {"expected_multi_zip": TOWN_FIRST, "expected_multi_town": ("zip_code7",)}
     checked = snapshot
     for name, columns in expectations.items():
         several = pairs.groupBy(*columns).agg((F.count("*") > 1).alias(name)).where(name)
@@ -119,30 +123,23 @@ def find_overlaps(changes: DataFrame) -> DataFrame:
 
 def find_unusual_readings(master: DataFrame) -> DataFrame:
     """Master rows whose reading of a prefecture, city or town is not the one most of its rows have."""
-    levels = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *(F.col(name) if name in TOWN[:depth] else F.lit("").alias(name) for name in TOWN),
-            F.col(reading).alias("reading"),
-        )
-        for depth, (level, reading) in enumerate(zip(TOWN, READINGS, strict=True), start=1)
-    ]
-    place = [*TOWN, "level"]
-    readings = master.select("id", F.inline(F.array(*levels)))
-    commonest = F.min(F.struct((-F.col("count")).alias("rank"), "reading"))
-    disputed = (
+    levels = [partial(_unusual_at_level, master, TOWN[:depth], name) for depth, name in enumerate(READINGS, start=1)]
+    return reduce(DataFrame.union, concurrently(master.sparkSession, *levels))
+
+
+def _unusual_at_level(master: DataFrame, names: Sequence[str], reading: str) -> DataFrame:
+    place = list(reversed(names))
+    readings = master.select("id", *place, F.col(reading).alias("reading"))
+    commonest = F.min(F.struct((-F.col("count")).alias("rank"), "reading"))["reading"]
+    disputed = materialize(
         readings.groupBy(*place, "reading")
         .count()
         .groupBy(*place)
-        .agg(
-            commonest["reading"].alias("usual_reading"),
-            F.max("count").alias("usual_rows"),
-            F.count("*").alias("variants"),
-        )
+        .agg(commonest.alias("usual_reading"), F.max("count").alias("usual_rows"), F.count("*").alias("variants"))
         .where("variants > 1")
     )
     return (
         join_summary(readings, disputed, place, "inner")
         .where("reading != usual_reading")
-        .select("id", "level", "reading", "usual_reading", "usual_rows")
+        .select("id", F.lit(place[0]).alias("level"), "reading", "usual_reading", "usual_rows")
     )

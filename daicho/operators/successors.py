@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daicho.functions.text import sorted_list
 from daicho.functions.update_codes import MUNICIPAL_REORGANISATION
 from daicho.operators.joins import join_summary
-from daicho.schemas import ADD, DEL, TOWN
+from daicho.schemas import ADD, DEL, TOWN, TOWN_FIRST
 from daicho.storage.scratch import materialize_measured
 
 
@@ -36,7 +36,7 @@ def find_renumbered_towns(changes: DataFrame) -> DataFrame:
 
 def trace_postal_codes(changes: DataFrame) -> DataFrame:
     """Each replaced postal code with the code that took over, and where later renumberings lead."""
-    return follow_steps(find_steps(changes, TOWN, "zip_code7")).selectExpr(
+    return follow_steps(find_steps(changes, TOWN_FIRST, "zip_code7")).selectExpr(
         "version_date", "old AS old_code", "next AS next_code", "final AS final_code", "final_date", "hops"
     )
 
@@ -63,7 +63,7 @@ def find_steps(changes: DataFrame, mover: Sequence[str], value: str, scope: Sequ
 
     most_taken = F.min(F.struct((-F.col("count")).alias("rank"), "next"))["next"]
     return (
-        changes.groupBy("version_date", *scope, *mover)
+        changes.groupBy(*mover, *scope, "version_date")
         .agg(only_value(DEL).alias("old"), only_value(ADD).alias("next"))
         .where("old != next")
         .groupBy("version_date", *scope, "old", "next")

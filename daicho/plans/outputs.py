@@ -13,6 +13,7 @@ from daicho.functions.names import csv_name, run_file_names
 from daicho.schemas import ADD, DEL, DIFF, LANDED
 from daicho.session import concurrently
 from daicho.sources.csv_files import write_csv_files
+from daicho.storage.folders import Folder
 from daicho.storage.store import Store
 from daicho.storage.table import Table, Version
 
@@ -58,7 +59,8 @@ def publish_views(store: Store, namespace: str) -> None:
 
 def _select_all(table: Table, version: Version) -> str:
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.spec.fields)
-    parts = [f"SELECT * FROM parquet.{_quoted(location)}" for location in table.locations(version)]
+    locations = [Folder(table.spark, location).absolute for location in table.locations(version)]
+    parts = [f"SELECT * FROM parquet.{_quoted(location)}" for location in locations]
     return " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
 
 

@@ -221,6 +221,6 @@ def _failing_at(stage: str) -> Iterator[None]:
     except RunFailure:
         raise
     except Exception as error:
-        log.debug("error at stage %s", stage, exc_info=True)
-        summary = str(error).partition("\n")[0]
+        log.exception("error at stage %s", stage)
+        summary = " ".join(str(error).splitlines()[:2])
         raise RunFailure({"stage": stage, "message": f"{type(error).__name__}: {summary}"}) from error

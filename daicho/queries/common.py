@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from daicho.schemas import ADDRESS, CHANGES, KEY, READINGS, TOWN, TableSpec
 from daicho.session import concurrently
-from daicho.sources.tables import read_table
+from daicho.sources.tables import read_table, spread_out
 from daicho.storage.scratch import scratch_folder
 from daicho.storage.store import Store
+from daicho.storage.table import Table
 
 # The first month that the data folder's master lacks.
 FIRST_MONTH = date(2025, 8, 1)
@@ -26,8 +27,13 @@ def scratch_root(spark: SparkSession) -> str:
 def store_with(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A fresh store in which the tables ``specs`` are copies of the data folder's."""
     store = Store(spark, scratch_root(spark)).set_up()
-    copied = [table for table in store.tables() if table.spec in specs]
-    concurrently(spark, *(partial(table.append, read_table(spark, data_dir, table.spec)) for table in copied))
+
+    def copy(table: Table) -> None:
+        rows = read_table(spark, data_dir, table.spec)
+        # A merge keeps the master's files as they are, so their number decides how parallel every run is.
+        table.append(spread_out(rows, "id") if table is store.master else rows)
+
+    concurrently(spark, *(partial(copy, table) for table in store.tables() if table.spec in specs))
     return store
 
 

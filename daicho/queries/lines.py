@@ -8,12 +8,13 @@ from daicho.operators.landing import summarize_load_errors
 from daicho.plans.intake import land_lines, set_aside
 from daicho.queries.common import WITH_LINES, scratch_root
 from daicho.schemas import FEED_FLAGS, LANDED, LINES
-from daicho.sources.tables import read_table
+from daicho.sources.tables import read_table, spread_out
 
 
 def land_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every loadable line into a typed table, text unchanged, and set the others aside."""
-    landed, _ = land_lines(read_table(spark, data_dir, LINES), scratch_root(spark))
+    lines = spread_out(read_table(spark, data_dir, LINES), "file_path", "line_no")
+    landed, _ = land_lines(lines, scratch_root(spark))
     return landed.read()
 
 

@@ -28,6 +28,9 @@ ADDRESS = ("postal_code", *READINGS, *TOWN)
 FEED_FLAGS = ("is_multi_zip", "is_koaza", "is_chome", "is_multi_town")
 CODE_LENGTH = 7
 
+# For joins and aggregates that sort: that is much faster with the most varied column leading.
+TOWN_FIRST = TOWN[::-1]
+
 # What a feed file holds, how a run treats the master, and how a run ends.
 ADD, DEL = "add", "del"
 FULL, DIFF = "full", "diff"

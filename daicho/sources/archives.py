@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from daicho.storage.folders import Folder
+
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +42,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as a delivery of the source that its own folder is named after."""
+    """Read every file under ``folder`` as a delivery, made when the file was last modified.
+
+    Each subfolder is a source, however deep in it a file lies. Files outside any belong to ``folder`` itself.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     # Scans skip zero-byte files. They are put back from the scan's own listing, or else a source
     # that delivered nothing but such a file would silently drop out of a full load.
@@ -48,13 +53,14 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(listing, StructType([StructField("uri", StringType())]))
     scanned = _with_uri(files)
     skipped = listed.select(_plain_uri(F.col("uri")).alias("source_uri")).join(scanned, "source_uri", "left_anti")
-    return _as_deliveries(scanned.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True))
+    every_file = scanned.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return _as_deliveries(every_file, Folder(spark, folder))
 
 
 def watch_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_archive_folder`` as a stream. Each path is read once, so a file sent again needs a new one."""
+    """``read_archive_folder`` as a stream. Each path is read once, so put a file sent again into a deeper folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_deliveries(_with_uri(reader.load(folder)))
+    return _as_deliveries(_with_uri(reader.load(folder)), Folder(spark, folder))
 
 
 def archive_problem(content: Column) -> Column:
@@ -112,12 +118,13 @@ def _with_uri(files: DataFrame) -> DataFrame:
     return files.select(_plain_uri(F.col("_metadata.file_path")).alias("source_uri"), "modificationTime", "content")
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    steps = F.split(F.url_decode(F.replace("source_uri", F.lit("+"), F.lit("%2B"))), "/")
+def _as_deliveries(files: DataFrame, root: Folder) -> DataFrame:
+    path = F.parse_url("source_uri", F.lit("PATH"))
+    steps = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
     since_epoch = "make_dt_interval(0, 0, 0, CAST(coalesce(unix_millis(modificationTime), 0) AS DECIMAL(15)) / 1000)"
     return files.select(
         F.xxhash64("source_uri").alias("archive_id"),
-        F.element_at(steps, -2).alias("source_system"),
+        F.get(steps, F.least(F.lit(root.depth + 1), F.size(steps) - 2)).alias("source_system"),
         F.element_at(steps, -1).alias("file_name"),
         "source_uri",
         F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}").alias("delivered_at"),

@@ -17,6 +17,16 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system, valid from any working directory."""
+        return self._fs.makeQualified(self._location).toString()
+
+    @property
+    def depth(self) -> int:
+        """How many steps below the root of its file system the folder lies."""
+        return self._fs.makeQualified(self._location).depth()
+
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 

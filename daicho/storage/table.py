@@ -26,23 +26,27 @@ from daicho.storage.scratch import observe
 log = logging.getLogger(__name__)
 
 DATA_PREFIX = "data"
+MOST_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class Version:
     """Rows that never change once written, with whatever their writer noted about them in ``facts``.
 
-    ``number`` counts a table's versions from 0 and is given when the rows go live. ``name`` is given
-    when they become a backup.
+    ``folders`` gives the number of rows in each folder. ``number`` counts a table's versions from 0 and
+    is given when the rows go live. ``name`` is given when they become a backup.
     """
 
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
     highest_id: int | None = None
     facts: dict[str, Any] = field(default_factory=dict)
     number: int | None = None
     name: str | None = None
 
+    @property
+    def rows(self) -> int:
+        return sum(self.folders.values())
+
     def noting(self, **facts: Any) -> Version:
         """The same rows with more facts. They are stored as JSON, dates and times as text."""
         return replace(self, facts=self.facts | facts)
@@ -152,7 +156,7 @@ class Table:
             folder.remove()
             raise
         self._written[folder.name] = folder
-        return Version([folder.name], facts.pop("_rows"), facts.pop("_highest_id"), facts)
+        return Version({folder.name: facts.pop("_rows")}, facts.pop("_highest_id"), facts)
 
     def switch(self, version: Version, backup_name: str | None = None) -> Version:
         """Make ``version`` live. The rows that it replaces become the newest backup."""
@@ -174,12 +178,13 @@ class Table:
         current = self._current()
         live = current.live
         extended = Version(
-            folders=live.folders + part.folders,
-            rows=live.rows + part.rows,
+            folders=live.folders | part.folders,
             highest_id=_highest(live.highest_id, part.highest_id),
             facts=part.facts,
             number=current.next_number,
         )
+        if len(extended.folders) > MOST_FOLDERS:
+            extended = self._gather_smallest(extended, spare=part)
         return self._advance(current, extended, current.backups)
 
     def append(self, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Version:
@@ -209,6 +214,13 @@ class Table:
         folder = Folder(self.spark, self.path)
         return [folder.path_of(n) for n in folder.names() if n.startswith(DATA_PREFIX) and n not in used]
 
+    def _gather_smallest(self, version: Version, spare: Version) -> Version:
+        """Rewrite the smaller half of the folders as one, so that endless appends leave few yet rarely move a row."""
+        candidates = sorted(version.folders.keys() - spare.folders.keys(), key=version.folders.get)
+        small = {name: version.folders[name] for name in candidates[: MOST_FOLDERS // 2]}
+        others = {name: rows for name, rows in version.folders.items() if name not in small}
+        return replace(version, folders=others | self.build(self.read(Version(small))).folders)
+
     def _advance(self, current: _Commit, live: Version, backups: list[Version]) -> Version:
         commit = replace(
             current,

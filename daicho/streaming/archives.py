@@ -25,10 +25,10 @@ from daicho.streaming.base import StreamJob
 _ARCHIVE = required(LONG, "archive_id") + required(DATE, "version_date") + required(TEXT, "kind")
 _DELIVERY = _ARCHIVE + required(TEXT, "source_system", "file_name") + required(TIME, "delivered_at")
 
-BASELINE = TableSpec("stream_baseline", MASTER.fields, identity="id")
-ARRIVALS = TableSpec("stream_arrivals", _DELIVERY + optional(TEXT, "problem"))
-STATUSES = TableSpec("stream_statuses", ARRIVALS.fields + required(TEXT, "status"))
-HELD_ROWS = TableSpec("stream_rows", _ARCHIVE + required(TEXT, *ADDRESS))
+BASELINE = TableSpec("baseline", MASTER.fields, identity="id")
+ARRIVALS = TableSpec("arrivals", _DELIVERY + optional(TEXT, "problem"))
+STATUSES = TableSpec("statuses", ARRIVALS.fields + required(TEXT, "status"))
+HELD_ROWS = TableSpec("held_rows", _ARCHIVE + required(TEXT, *ADDRESS))
 
 
 class ArchiveSync(StreamJob):
@@ -37,11 +37,13 @@ class ArchiveSync(StreamJob):
     Sources may name the same keys, and one's August can come after another's September. To end up as
     if all months had been applied in order, the job keeps the master it started from and the rows of
     every archive. A batch works out afresh just those keys that its newly complete months name.
-    The stream must be the only writer of the store's master.
+
+    The stream must be the only writer of the master. After a full load, start one with a later first month.
     """
 
     def __init__(self, store: Store, first_month: date):
-        super().__init__(store.spark, store.root)
+        self._name = f"stream_from_{first_month:%y%m}"
+        super().__init__(store.spark, f"{store.root}/{self._name}")
         self._master = store.master.create()
         self._first_month = first_month
         self._baseline, self._arrivals, self._statuses, self._rows = (
@@ -67,8 +69,12 @@ class ArchiveSync(StreamJob):
         self._statuses.switch(statuses)
 
     def _keep_baseline(self) -> None:
+        """Copy the master at the first batch, and make sure later on that the copy still underlies it."""
+        live = self._master.live
         if not self._baseline.live.folders:
-            self._baseline.append(self._master.read())
+            self._baseline.switch(self._baseline.build(self._master.read(live)).noting(copy_of=live.number))
+        elif live.number != self._baseline.live.facts["copy_of"] and live.facts.get("stream") != self._name:
+            raise RuntimeError("another job has changed the master; start a stream from the first month it lacks")
 
     def _hold(self, deliveries: DataFrame, batch_id: int, scratch: Folder) -> None:
         """Unzip the batch once, and keep a verdict on each archive and the rows in it."""
@@ -83,8 +89,8 @@ class ArchiveSync(StreamJob):
 
     def _restate(self, applied_before: DataFrame, applied: DataFrame, scratch: Folder) -> None:
         """Publish the master with the keys of the archives that began or ceased to count worked out anew."""
-        turned = applied.union(applied_before).groupBy("archive_id").count().where("count = 1")
         held = self._rows.read()
+        turned = applied.union(applied_before).groupBy("archive_id").count().where("count = 1")
         touched, found = materialize_measured(
             join_summary(held, turned, ["archive_id"], "left_semi").select(*KEY).distinct(),
             {"keys": F.count("*")},
@@ -92,23 +98,26 @@ class ArchiveSync(StreamJob):
         )
         if not found["keys"]:
             return
-        key, live = list(KEY), self._master.read()
-        changes = held.join(applied, "archive_id", "left_semi")
-        restated = merge_delta(
-            self._baseline.read().join(touched, key, "left_semi"),
-            materialize(fold_months(summarize_changes(join_summary(changes, touched, key, "left_semi"))), scratch),
+        changes = held.join(applied, "archive_id", "left_semi").join(touched, list(KEY), "left_semi")
+        net = materialize(fold_months(summarize_changes(changes)), scratch)
+        untouched = self._master.read().join(touched, list(KEY), "left_anti")
+        master = untouched.unionByName(self._from_baseline(touched, net, found["keys"]))
+        self._master.switch(self._master.build(master).noting(stream=self._name))
+
+    def _from_baseline(self, keys: DataFrame, net: DataFrame, key_count: int) -> DataFrame:
+        """The rows of ``keys`` after their ``net`` changes. One that an earlier batch inserted keeps its id."""
+        merged = merge_delta(
+            self._baseline.read().join(keys, list(KEY), "left_semi"),
+            net,
             Order.DELETE_FIRST,
-            new_id=fresh_id(key, self._master.last_id, found["keys"]),
+            new_id=fresh_id(KEY, self._master.last_id, key_count),
         )
-        # A row that an earlier batch inserted keeps the id that readers have seen.
-        issued = live.where(F.col("id") > self._baseline.last_id).select(*key, F.col("id").alias("issued_id"))
-        renewed = (
-            restated.where("NOT deleted")
-            .join(issued, key, "left")
-            .withColumn("id", F.expr(f"IF(action = '{INSERTED}', coalesce(issued_id, id), id)"))
+        inserted_before = self._master.read().where(F.col("id") > self._baseline.last_id)
+        return (
+            join_summary(merged.where("NOT deleted"), inserted_before.selectExpr(*KEY, "id AS seen_id"), KEY)
+            .withColumn("id", F.expr(f"IF(action = '{INSERTED}', coalesce(seen_id, id), id)"))
+            .select(*MASTER.columns)
         )
-        master = live.join(touched, key, "left_anti").unionByName(renewed.select(*MASTER.columns))
-        self._master.switch(self._master.build(master.sortWithinPartitions(*key)))
 
 
 def _applied(statuses: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ class HitRates(StreamJob):
         dated = lookups.where("asked_at IS NOT NULL").selectExpr("date(asked_at) AS asked_on", "lookup_id", *KEY)
         with passing_folder(self.spark, "lookups") as folder:
             arrived, found = materialize_measured(dated.distinct(), {"days": F.collect_set("asked_on")}, folder)
-            on_those_days = F.col("asked_on").isin(found["days"])
+            if not found["days"]:
+                return
+            on_those_days = "asked_on IN ({})".format(", ".join(f"DATE '{day}'" for day in found["days"]))
             unseen = arrived.join(self._checked.read().where(on_those_days), "lookup_id", "left_anti")
             checked = count_matches(unseen, self._master).selectExpr(
                 "asked_on",

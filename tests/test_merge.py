@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from daicho.operators.merge import Order, apply_months, merge_delta, summarize_changes
+from daicho.operators.merge import Order, fold_months, merge_delta, summarize_changes
 from daicho.schemas import DATE, LONG, TEXT, Layout, TableSpec, optional
 from daicho.storage.scratch import materialize
 from tests.support import bag, executed_plan, frame
@@ -73,7 +73,8 @@ def test_months_one_by_one_and_each_twice(master, delta, order):
 
 @pytest.mark.parametrize("order", Order)
 def test_a_backlog_in_one_pass_equals_months_one_by_one(master, delta, order):
-    assert bag(apply_months(master, delta, order, PRICES)) == prices_after(len(MONTHS), order)
+    merged = merge_delta(master, fold_months(delta, order, PRICES), Order.DELETE_FIRST, layout=PRICES)
+    assert bag(merged.where("NOT deleted").select("sku", "price")) == prices_after(len(MONTHS), order)
 
 
 def test_only_rows_that_really_change_get_the_run_id(master, delta):

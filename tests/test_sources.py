@@ -1,7 +1,8 @@
 """Archives and CSV files in folders, and the database table. Damaged inputs are made up for the tests."""
 
+import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 from daicho.operators.compare import derive_changes
 from daicho.operators.deliveries import extract_lines
@@ -18,15 +19,19 @@ from tests.support import address, addresses_in, bag, csv_bytes, delivery, frame
 
 
 def test_every_file_in_a_folder_is_a_delivery_of_its_subfolder(spark, tmp_path):
-    files = {("north 1+1", "utf_add_2508 (100%).zip"): b"PK", ("南", "utf_ken_all.zip"): b""}
-    for (source, name), content in files.items():
-        (tmp_path / source).mkdir()
-        (tmp_path / source / name).write_bytes(content)
+    files = {"north 1+1/a (100%).zip": b"PK", "南/again/b.zip": b"", "c.zip": b"c"}
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    os.utime(tmp_path / "c.zip", (0, 86_400.5))
     deliveries = read_archive_folder(spark, str(tmp_path))
     assert deliveries.dtypes == frame(spark, DELIVERIES, []).dtypes
-    assert sorted(bag(deliveries.select("source_system", "file_name", "content"))) == [
-        (*file, content) for file, content in files.items()
+    assert sorted(bag(deliveries.select("file_name", "source_system", "content"))) == [
+        ("a (100%).zip", "north 1+1", b"PK"),
+        ("b.zip", "南", b""),
+        ("c.zip", tmp_path.name, b"c"),
     ]
+    assert deliveries.where("file_name = 'c.zip'").first().delivered_at == datetime(1970, 1, 2, 0, 0, 0, 500_000)
 
 
 def test_a_large_member_comes_out_whole_in_many_blocks(spark):

@@ -88,6 +88,17 @@ def test_folders_of_earlier_runs_are_listed_but_never_removed(open_table):
     assert expired in data_folders(later)
 
 
+def test_many_appends_end_up_in_few_folders(spark, open_table, monkeypatch):
+    monkeypatch.setattr("daicho.storage.table.MOST_FOLDERS", 4)
+    table = open_table()
+    (large,) = table.locations(table.append(spark.range(100, 200)))
+    for batch_id in range(7):
+        table.append_once(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == [*range(7), *range(100, 200)]
+    assert (table.live.rows, len(data_folders(table))) == (107, 4)
+    assert large in data_folders(table)
+
+
 def test_a_restore_can_be_undone_and_reissues_no_id(open_table):
     table = open_table()
     publish(table, 2)

@@ -98,6 +98,10 @@ def test_months_wait_for_their_pair_and_late_sources_fall_into_place(spark, tmp_
         assert sorted(bag(master.select("id", "town")).elements()) == [(1, "東町"), (3, "新町")]
         assert (len(statuses), statuses[6], statuses[7]) == (9, "superseded", "ready")
 
+    Store(spark, tmp_path).master.truncate()
+    with pytest.raises(RuntimeError, match="another job"):
+        absorb(3)
+
 
 def test_a_switch_in_the_middle_of_a_batch_does_not_mix_versions(spark, tmp_path, monkeypatch):
     master = Store(spark, tmp_path).master.create()
