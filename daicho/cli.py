@@ -22,9 +22,9 @@ from daicho.plans.sync import SyncOptions, sync
 from daicho.queries import all_queries
 from daicho.schemas import DELIVERIES, KEY, SUCCEEDED
 from daicho.session import start_session
-from daicho.sources.archives import read_archive_folder, watch_archive_folder
 from daicho.sources.csv_files import read_csv_lines
 from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable
+from daicho.sources.folder_feed import read_archive_folder, watch_archive_folder
 from daicho.storage.folders import Folder
 from daicho.storage.store import KEEP_BACKUPS, Store
 from daicho.streaming.archives import ArchiveSync

@@ -3,7 +3,7 @@
 A field either holds no double quote or is wrapped in them, with a doubled quote for one inside.
 Spark's CSV reader repairs lines that break this rule, and it cannot tell a quoted empty field (an
 empty string) from an unquoted one (a null), so lines are judged and split with patterns instead.
-The patterns never back up into a field, which keeps matching linear however long it is.
+A field can match in only one way, which keeps matching linear however long the line is.
 """
 
 from __future__ import annotations
@@ -31,7 +31,11 @@ def _line_of(field: str, **special: str) -> str:
 
 
 _FLAGS = dict.fromkeys(FEED_FLAGS, _FLAG_FIELD)
-_LOADABLE = _line_of(_FILLED_FIELD, zip_code7=_CODE_FIELD, **_FLAGS)
+
+# Nearly all lines have the publisher's usual form. It has no alternatives, so it is twice as quick to match.
+_USUAL_FIELDS = dict.fromkeys(QUOTED_COLUMNS, '"[^"]*"') | dict.fromkeys(FEED_FLAGS, "[01]")
+_USUAL = _line_of("[0-9]+", **_USUAL_FIELDS | {"zip_code7": f'"[0-9]{{{CODE_LENGTH}}}"'})
+_LOADABLE = _USUAL + "|" + _line_of(_FILLED_FIELD, zip_code7=_CODE_FIELD, **_FLAGS)
 
 # Each pattern is stricter than the one before, so the first that a line fails names its fault.
 _FAULTS = {

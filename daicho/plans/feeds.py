@@ -14,8 +14,9 @@ from daicho.functions.error_documents import DOWNLOAD, UNZIP
 from daicho.functions.names import csv_name, file_kind
 from daicho.operators.deliveries import FILE, MISSING, expected_deliveries, pick_deliveries, with_digest
 from daicho.plans.runs import RunFailure
-from daicho.sources.archives import BLOCK_FILE_OPTIONS, CORRUPT, EMPTY, block_lines, read_archive_folder, unzip
+from daicho.sources.archives import BLOCK_FILE_OPTIONS, CORRUPT, EMPTY, block_lines, unzip
 from daicho.sources.csv_files import read_csv_lines
+from daicho.sources.folder_feed import read_archive_folder
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize_measured
 
@@ -57,9 +58,9 @@ class ArchiveFeed:
             "archive_id", file_kind(F.col("file_name")).alias("kind"), "source_uri", "content"
         )
         measures = {
-            "lines": F.expr("nvl(sum(array_size(lines)), 0)"),
+            "lines": F.expr("nvl(sum(array_size(offsets)), 0)"),
             "members": F.expr("count_if(first_line = 1)"),
-            "size_bytes": F.expr("sum(block_bytes)"),
+            "size_bytes": F.expr("sum(octet_length(data))"),
             "unsound": F.expr("count(problem)"),
             "first_unsound": F.expr("min(IF(problem IS NULL, NULL, source_uri))"),
         }

@@ -119,8 +119,9 @@ def stream_lookups_during_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = store_with(spark, data_dir, MASTER)
     lookups, changes = read_tables(spark, data_dir, LOOKUPS, CHANGES)
-    months = F.lit([month for (month,) in changes.select("version_date").distinct().collect()]).cast("array<date>")
-    replay = Replay(lookups, F.size(F.filter(months, lambda month: month < month_start(F.col("asked_at")))))
+    months = changes.agg(F.collect_set("version_date")).scalar()
+    versions_before = F.size(F.filter("months", lambda month: month < month_start(F.col("asked_at"))))
+    replay = Replay(lookups.withColumn("months", months).withColumn("wave", versions_before).drop("months"))
     job = LiveAnswers(spark, store.root, store.master)
     (query,) = job.start(replay.stream, every="0 seconds")
 

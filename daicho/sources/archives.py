@@ -1,78 +1,65 @@
-"""ZIP archives: finding them in a folder and unzipping them on the executors."""
+"""Unzipping archives on the executors.
+
+An archive is sound if it is a ZIP file with at least one ``*.csv`` member, and all such members extract
+with the right checksum. A member's lines end in CRLF or LF; the last may lack the ending.
+"""
 
 from __future__ import annotations
 
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
-
-from daicho.storage.folders import Folder
+from pyspark.sql.types import StructType
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EMPTY, CORRUPT = "empty", "corrupt"
 
-BLOCK_BYTES = 256 * 1024
-BATCH_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 64 * 1024
+BATCH_BYTES = 1024 * 1024
+MOST_HELD_BYTES = 16 * 1024 * 1024
 
 # Blocks that are written down go into small row groups, so that many tasks can read one huge archive's.
-BLOCK_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.page.size.row.check.min": "8"}
+BLOCK_FILE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.enable.dictionary": "false"}
 
+# ``offsets`` has an entry for each line in ``data``. So has ``garbled``, but only if some line is not UTF-8.
 _BLOCK = pa.schema(
     [
         ("member", pa.string()),
+        ("problem", pa.string()),
         ("first_line", pa.int64()),
-        ("block_bytes", pa.int64()),
         ("offsets", pa.list_(pa.int64())),
-        ("lines", pa.list_(pa.binary())),
-        ("problem", pa.string()),
+        ("garbled", pa.list_(pa.bool_())),
+        ("data", pa.binary()),
     ]
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as a delivery, made when the file was last modified.
 
-    Each subfolder is a source, however deep in it a file lies. Files outside any belong to ``folder`` itself.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Scans skip zero-byte files. They are put back from the scan's own listing, or else a source
-    # that delivered nothing but such a file would silently drop out of a full load.
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(listing, StructType([StructField("uri", StringType())]))
-    scanned = _with_uri(files)
-    skipped = listed.select(_plain_uri(F.col("uri")).alias("source_uri")).join(scanned, "source_uri", "left_anti")
-    every_file = scanned.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return _as_deliveries(every_file, Folder(spark, folder))
 
+class _Piece(NamedTuple):
+    """Whole lines of a member, starting at the byte ``start``."""
 
-def watch_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_archive_folder`` as a stream. Each path is read once, so put a file sent again into a deeper folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_deliveries(_with_uri(reader.load(folder)), Folder(spark, folder))
+    member: str
+    start: int
+    data: bytes
 
 
 def archive_problem(content: Column) -> Column:
-    """``empty`` or ``corrupt`` for the bytes of an archive, or null if it is sound.
-
-    A sound archive is a ZIP file with at least one ``*.csv`` member, all of which extract with the
-    right checksum.
-    """
+    """``empty`` or ``corrupt`` for the bytes of an archive, or null if it is sound."""
 
     @F.arrow_udf("string")
     def problems(contents: pa.Array) -> pa.Array:
-        return pa.array([_problem(item.as_py()) for item in contents], pa.string())
+        return pa.array([_open(item.as_py())[0] for item in contents], pa.string())
 
     return problems(content)
 
@@ -99,88 +86,73 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
     A block without lines stays as one row whose ``line_no`` is null.
     """
-    carried = [name for name in blocks.columns if name not in ("first_line", "block_bytes", "offsets", "lines")]
-    numbered = F.posexplode_outer(F.arrays_zip("offsets", "lines")).alias("position", "line")
-    return blocks.select(*carried, "first_line", numbered).selectExpr(
+    carried = blocks.drop("first_line", "offsets", "garbled", "data").columns
+    texts = F.expr(r"slice(split(replace(string(data), '\r\n', '\n'), '\n'), 1, array_size(offsets))")
+    lines = F.arrays_zip(texts.alias("text"), "offsets", "garbled")
+    return blocks.select(*carried, "first_line", F.posexplode_outer(lines).alias("position", "line")).selectExpr(
         *carried,
         "first_line + position AS line_no",
         "line.offsets AS byte_offset",
-        "try_validate_utf8(CAST(line.lines AS STRING)) AS line_text",
+        "IF(line.garbled, NULL, line.text) AS line_text",
     )
 
 
-def _plain_uri(uri: Column) -> Column:
-    """Listings write ``file:///a`` where scans write ``file:/a``."""
-    return F.regexp_replace(uri, r"\A([^:/]+):///", "$1:/")
-
-
-def _with_uri(files: DataFrame) -> DataFrame:
-    return files.select(_plain_uri(F.col("_metadata.file_path")).alias("source_uri"), "modificationTime", "content")
-
+def _open(content: bytes | None) -> tuple[str | None, Iterable[_Piece]]:
+    """The archive's problem, or else its pieces.
 
-def _as_deliveries(files: DataFrame, root: Folder) -> DataFrame:
-    path = F.parse_url("source_uri", F.lit("PATH"))
-    steps = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    since_epoch = "make_dt_interval(0, 0, 0, CAST(coalesce(unix_millis(modificationTime), 0) AS DECIMAL(15)) / 1000)"
-    return files.select(
-        F.xxhash64("source_uri").alias("archive_id"),
-        F.get(steps, F.least(F.lit(root.depth + 1), F.size(steps) - 2)).alias("source_system"),
-        F.element_at(steps, -1).alias("file_name"),
-        "source_uri",
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}").alias("delivered_at"),
-        "content",
-    )
-
-
-def _csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
-
-
-def _problem(content: bytes | None) -> str | None:
+    A checksum is known only at a member's end, so everything is read before anything is handed out.
+    An archive that is too large to hold meanwhile is inflated a second time.
+    """
     if not content:
-        return EMPTY
+        return EMPTY, []
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = _csv_members(archive)
-            for member in members:
-                with archive.open(member) as stream:
-                    while stream.read(BLOCK_BYTES):
-                        pass
+        pieces = _inflate(content)
+        held = list(islice(pieces, MOST_HELD_BYTES // BLOCK_BYTES))
+        not_held = sum(1 for _ in pieces)
     except MemoryError:
         raise
     except Exception:
         # Damaged bytes surface as many unrelated errors, depending on the codec and the place.
-        return CORRUPT
-    return None if members else CORRUPT
+        return CORRUPT, []
+    if not held:
+        return CORRUPT, []
+    return None, _inflate(content) if not_held else held
 
 
-def _blocks(content: bytes | None) -> Iterator[dict]:
-    # A checksum is known only at a member's end. Testing first lets the lines stream out afterwards
-    # instead of being held in memory until then.
-    if problem := _problem(content):
-        yield {"problem": problem, "block_bytes": 0}
-        return
+def _inflate(content: bytes) -> Iterator[_Piece]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in _csv_members(archive):
-            with io.BufferedReader(archive.open(member)) as stream:
-                yield from _member_blocks(member.filename, stream)
-
-
-def _member_blocks(name: str, stream: io.BufferedReader) -> Iterator[dict]:
-    first_line, start = 1, 0
-    while True:
-        raw = stream.readlines(BLOCK_BYTES)
-        *offsets, end = accumulate(map(len, raw), initial=start)
-        yield {
-            "member": name,
-            "first_line": first_line,
-            "block_bytes": end - start,
-            "offsets": offsets,
-            "lines": [line.removesuffix(b"\r\n").removesuffix(b"\n") for line in raw],
-        }
-        if not stream.peek(1):
-            return
-        first_line, start = first_line + len(raw), end
+        for member in archive.infolist():
+            if not member.filename.lower().endswith(".csv"):
+                continue
+            with archive.open(member) as stream:
+                start = 0
+                while data := stream.read(BLOCK_BYTES) + stream.readline():
+                    yield _Piece(member.filename, start, data)
+                    start += len(data)
+                if not start:
+                    yield _Piece(member.filename, 0, b"")
+
+
+def _blocks(content: bytes | None) -> Iterator[dict]:
+    problem, pieces = _open(content)
+    if problem:
+        yield {"problem": problem, "data": b""}
+    next_line = 1
+    for member, start, data in pieces:
+        first_line = next_line if start else 1
+        follows_a_break = np.frombuffer(b"\n" + data, np.uint8)[:-1] == ord("\n")
+        offsets = start + np.flatnonzero(follows_a_break)
+        garbled = [] if _is_utf8(data) else [not _is_utf8(line) for line in io.BytesIO(data)]
+        yield {"member": member, "first_line": first_line, "offsets": offsets, "garbled": garbled, "data": data}
+        next_line = first_line + len(offsets)
+
+
+def _is_utf8(data: bytes) -> bool:
+    try:
+        data.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +163,7 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for block in _blocks(content.as_py()):
                 owners.append(owner)
                 blocks.append(block)
-                held_bytes += block["block_bytes"]
+                held_bytes += len(block["data"])
                 if held_bytes >= BATCH_BYTES:
                     yield _block_batch(carried, owners, blocks)
                     owners, blocks, held_bytes = [], [], 0

@@ -15,11 +15,16 @@ from daicho.schemas import ADDRESS
 
 SETTINGS_PREFIX = "spark.daicho.jdbc."
 DEFAULT_OPTIONS = {"dbtable": "postal_codes", "batchsize": "10000", "fetchsize": "10000", "numPartitions": "8"}
+RELOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """``options`` are those of Spark's JDBC source; ``numPartitions`` bounds the open connections."""
+    """``options`` are those of Spark's JDBC source; ``numPartitions`` bounds the open connections.
+
+    Each task commits by itself. If its executor is lost just afterwards, Spark runs the task again and
+    its rows arrive twice, so every write is checked against the table's size.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
@@ -36,12 +41,20 @@ class DatabaseTable:
 
     def append(self, addresses: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        addresses.select(*ADDRESS).write.format("jdbc").options(**self.options).mode("append").save()
+        self._write(addresses.limit(0), "append")
+        expected = self.count() + addresses.count()
+        self._write(addresses, "append")
+        if self.count() != expected:
+            raise RuntimeError(f"{self.options['dbtable']} should have {expected} rows now; reload it")
 
     def reload(self, addresses: DataFrame) -> None:
         """Replace all rows but not the table, so that its indexes, grants and other definitions survive."""
-        writer = addresses.select(*ADDRESS).write.format("jdbc").options(**self.options)
-        writer.option("truncate", True).mode("overwrite").save()
+        expected = addresses.count()
+        for _ in range(RELOAD_ATTEMPTS):
+            self._write(addresses, "overwrite")
+            if self.count() == expected:
+                return
+        raise RuntimeError(f"{self.options['dbtable']} does not have the {expected} rows that were written")
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
@@ -56,6 +69,9 @@ class DatabaseTable:
         ranges = [_code_range(low, high) for low, high in pairwise(cuts)]
         return self.spark.read.jdbc(url, table, predicates=ranges, properties=options).select(*ADDRESS)
 
+    def _write(self, addresses: DataFrame, mode: str) -> None:
+        addresses.select(*ADDRESS).write.format("jdbc").options(**self.options).save(mode=mode, truncate=True)
+
 
 @contextmanager
 def embedded_table(spark: SparkSession) -> Iterator[DatabaseTable]:

@@ -21,6 +21,7 @@ def spread_out(table: DataFrame, *identity: str) -> DataFrame:
 
     Such a file is often a single row group, which only one task can read. Any other table is left as it is.
     """
-    if len(table.inputFiles()) >= table.sparkSession.sparkContext.defaultParallelism:
+    # The files are counted in the JVM, because fetching a large table's list into Python is slow.
+    if len(table._jdf.inputFiles()) >= table.sparkSession.sparkContext.defaultParallelism:
         return table
     return table.repartition(*identity)

@@ -1,8 +1,9 @@
 """A Parquet table whose contents change in one step.
 
-Rows are always written to a new folder beside the live ones. They become visible when a small
+Spark cannot overwrite a folder that it is reading, and its catalog cannot swap two names at once. So
+rows are always written to a new folder beside the live ones. They become visible when a small
 numbered file under ``_commits`` names that folder; readers follow the highest number. A job that
-stops before then has changed nothing. A table has one writer at a time.
+stops before then has changed nothing. A table is meant to have one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
-from itertools import count
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +35,14 @@ class Version:
     """Rows that never change once written, with whatever their writer noted about them in ``facts``.
 
     ``folders`` gives the number of rows in each folder. ``number`` counts a table's versions from 0 and
-    is given when the rows go live. ``name`` is given when they become a backup.
+    is given when the rows go live; ``follows`` is the number that was live when they were built.
+    ``name`` is given when they become a backup.
     """
 
     folders: dict[str, int] = field(default_factory=dict)
     highest_id: int | None = None
     facts: dict[str, Any] = field(default_factory=dict)
+    follows: int | None = None
     number: int | None = None
     name: str | None = None
 
@@ -137,7 +140,7 @@ class Table:
         ``measures`` are aggregates over all of ``rows``, taken during the write; they become the
         version's facts. A null in a required column refuses the whole write.
         """
-        spec = self.spec
+        spec, follows = self.spec, self.live.number
         any_null = " OR ".join(["false", *(f"{f.name} IS NULL" for f in spec.fields if not f.nullable)])
         checks = {
             "_rows": F.expr(f"count_if({keep})"),
@@ -156,12 +159,14 @@ class Table:
             folder.remove()
             raise
         self._written[folder.name] = folder
-        return Version({folder.name: facts.pop("_rows")}, facts.pop("_highest_id"), facts)
+        return Version({folder.name: facts.pop("_rows")}, facts.pop("_highest_id"), facts, follows)
 
     def switch(self, version: Version, backup_name: str | None = None) -> Version:
         """Make ``version`` live. The rows that it replaces become the newest backup."""
         current = self._current()
         if version.number is None:
+            if version.follows != current.live.number:
+                raise RuntimeError(f"another job changed {self.spec.name} while this version was being built")
             version = replace(version, number=current.next_number)
         backups = [backup for backup in current.backups if backup.number != version.number]
         if current.live.folders:
@@ -187,9 +192,9 @@ class Table:
             extended = self._gather_smallest(extended, spare=part)
         return self._advance(current, extended, current.backups)
 
-    def append(self, rows: DataFrame, measures: Mapping[str, Column] | None = None) -> Version:
+    def append(self, rows: DataFrame) -> Version:
         """Build ``rows`` and add them to the live ones. Returns the added part alone."""
-        part = self.build(rows, measures)
+        part = self.build(rows)
         self.extend(part)
         return part
 
@@ -275,4 +280,5 @@ def _highest(*ids: int | None) -> int | None:
 
 def _free_name(name: str, backups: list[Version]) -> str:
     taken = {backup.name for backup in backups}
-    return next(free for n in count(1) if (free := name if n == 1 else f"{name}_{n}") not in taken)
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate not in taken)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +15,14 @@ WAVES = 3
 
 
 class Replay:
-    """Holds all ``rows`` back, and lets them into a file stream one numbered ``wave`` at a time."""
+    """Holds all ``rows`` back, and lets them into a file stream by the number in their column ``wave``."""
 
-    def __init__(self, rows: DataFrame, wave: Column):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "replay")
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._folder.path_of("held"))
+        rows.write.partitionBy("wave").parquet(self._folder.path_of("held"))
         self._folder.make("inbox")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(rows.drop("wave").schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._folder.path_of("inbox"))
 
     def release(self, wave: int) -> None:
@@ -42,7 +42,7 @@ def replay_through(open_job: Callable[[], StreamJob], rows: DataFrame, *scatter_
 
     The job is stopped after each wave and opened anew, so all that it carries over is what it stored.
     """
-    replay = Replay(rows, F.pmod(F.xxhash64(*scatter_by), F.lit(WAVES)))
+    replay = Replay(rows.withColumn("wave", F.pmod(F.xxhash64(*scatter_by), F.lit(WAVES))))
     for wave in range(WAVES):
         replay.release(wave)
         open_job().catch_up(replay.stream)

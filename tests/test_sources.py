@@ -4,6 +4,8 @@ import os
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
+
 from daicho.operators.compare import derive_changes
 from daicho.operators.deliveries import extract_lines
 from daicho.operators.landing import locate_faults
@@ -11,8 +13,10 @@ from daicho.plans.feeds import CsvFeed
 from daicho.plans.outputs import write_delta_files
 from daicho.plans.sync import SyncOptions, sync
 from daicho.schemas import DELIVERIES
-from daicho.sources.archives import BATCH_BYTES, read_archive_folder, unzip
+from daicho.sources.archives import MOST_HELD_BYTES, unzip
 from daicho.sources.csv_files import read_csv_lines
+from daicho.sources.database import DatabaseTable
+from daicho.sources.folder_feed import read_archive_folder
 from daicho.storage.store import Store
 from tests import plain
 from tests.support import address, addresses_in, bag, csv_bytes, delivery, frame, master_of, records, zipped
@@ -37,13 +41,25 @@ def test_every_file_in_a_folder_is_a_delivery_of_its_subfolder(spark, tmp_path):
 def test_a_large_member_comes_out_whole_in_many_blocks(spark):
     endings = [b"\r\n", b"\n"]
     content = b"".join(b"%d" % n + b"x" * (n % 997) + endings[n % 2] for n in range(40_000)) + b"end\r"
-    assert len(content) > BATCH_BYTES
+    assert len(content) > MOST_HELD_BYTES
     archives = frame(spark, DELIVERIES, [delivery(1, "big.zip", zipped({"big.csv": content}))])
     expected = Counter((number, *line) for number, line in enumerate(plain.member_lines(content), start=1))
     assert bag(extract_lines(archives).select("line_no", "byte_offset", "line_text")) == expected
     assert unzip(archives).count() > 50
 
 
+def test_odd_members_keep_their_lines_and_offsets(spark):
+    contents = [b"", b"\n", b"\r", b"\r\n\r\n", b"a\r\r\n\n"]
+    contents += [b"\xef\xbb\xbfa\x00\x0b\xc2\x85", b"\xe6\x9d\n\xb1\n\xef\xbf\xbd"]
+    members = {f"{number}.csv": content for number, content in enumerate(contents)}
+    lines = extract_lines(frame(spark, DELIVERIES, [delivery(1, "odd.zip", zipped(members))]))
+    assert bag(lines.select("member", "line_no", "byte_offset", "line_text")) == Counter(
+        (name, number, *line)
+        for name, content in members.items()
+        for number, line in enumerate(plain.member_lines(content), start=1)
+    )
+
+
 def test_csv_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
     good = csv_bytes(address(f"{number:07d}", "町" * (number % 9)) for number in range(500))
@@ -97,3 +113,15 @@ def test_a_reload_keeps_the_database_table_and_its_index(spark, database):
 
     assert addresses_in(database.read()) == Counter(rows)
     statement.execute("DROP INDEX by_code")
+
+
+def test_rows_that_a_repeated_task_writes_twice_are_noticed(spark, database, monkeypatch):
+    rows, write = master_of(spark, address("0010001", "東町")), DatabaseTable._write
+    doubled = iter([False, True, True, False])
+    monkeypatch.setattr(
+        DatabaseTable, "_write", lambda self, part, mode: write(self, part.union(part) if next(doubled) else part, mode)
+    )
+    with pytest.raises(RuntimeError, match="reload it"):
+        database.append(rows)
+    database.reload(rows)
+    assert database.count() == 1

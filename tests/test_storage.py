@@ -60,6 +60,15 @@ def test_a_switch_that_cannot_be_written_changes_nothing(spark, open_table, monk
     assert open_table().read().count() == 7
 
 
+def test_a_version_cannot_replace_one_that_its_job_never_saw(spark, open_table):
+    slow, fast = open_table(), open_table()
+    outdated = slow.build(spark.range(5))
+    publish(fast, 2)
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.switch(outdated)
+    assert slow.read().count() == 2
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")

@@ -44,7 +44,7 @@ def forget_last_batch(root):
 )
 def test_a_crash_and_copies_in_different_batches_change_nothing(spark, awkward, tmp_path, job, table, statement):
     open_job = partial(job, spark, tmp_path, *([read_table(spark, awkward.path, MASTER)] if job is HitRates else []))
-    replay = Replay(read_table(spark, awkward.path, table), F.monotonically_increasing_id() % 2)
+    replay = Replay(read_table(spark, awkward.path, table).withColumn("wave", F.monotonically_increasing_id() % 2))
     replay.release(0)
     open_job().catch_up(replay.stream)
     forget_last_batch(tmp_path)
