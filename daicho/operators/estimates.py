@@ -57,7 +57,7 @@ def estimate_hot_codes(lookups: DataFrame, hot_share: float, cold_share: float)
     """
     margin = (hot_share - cold_share) / 2
     tracked = math.ceil(7 / margin)
-    codes = lookups.select("postal_code").dropna()
+    codes = lookups.select("postal_code").where("postal_code IS NOT NULL")
     return (
         codes.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("merger")

@@ -11,17 +11,21 @@ TILE_ROWS = 2_000
 MOST_TILED_KEYS = 10_000
 
 
+def all_given(*columns: str) -> str:
+    """A condition that none of ``columns`` is null. Unlike ``dropna``, it reaches the file scan."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``summary`` that has at most one row per key.
 
     Spark broadcasts the summary if it is small, and otherwise splits a hot key over several tasks.
-    It can split only when both sides come straight from a shuffle, though, and an aggregate on the
-    join keys would be joined in place. Joining on one more column gives the summary the shuffle that
-    it needs. The same column spreads the rows with a null key, which match nothing wherever they go.
+    It will not split, though, if an aggregate on the join keys directly before or after the join could
+    share the join's shuffle. Joining on one more column rules that out. The same column spreads the
+    rows with a null key, which match nothing wherever they go.
     """
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     tag = f"hash({keys[0]})"
-    spread = tag if how in ("inner", "left_semi") else f"IF({complete}, {tag}, spark_partition_id())"
+    spread = tag if how in ("inner", "left_semi") else f"IF({all_given(*keys)}, {tag}, spark_partition_id())"
     tagged = rows.withColumn("_tag", F.expr(spread))
     return tagged.join(summary.withColumn("_tag", F.expr(tag)), [*keys, "_tag"], how).drop("_tag")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daicho.functions.text import clean_code, clean_name
 from daicho.functions.times import month_start
 from daicho.operators.history import key_states
-from daicho.operators.joins import count_among, join_summary, join_tiled
+from daicho.operators.joins import all_given, count_among, join_summary, join_tiled
 from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN, TOWN_FIRST
 from daicho.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ def find_addresses(master: DataFrame, **wanted: str | None) -> DataFrame:
 
 def answer_by_code(lookups: DataFrame, master: DataFrame) -> DataFrame:
     """All master rows under each lookup's postal code, and how many ``matches`` that makes."""
-    asked = lookups.select("lookup_id", "postal_code").dropna().distinct()
+    asked = lookups.where(all_given("postal_code")).select("lookup_id", "postal_code").distinct()
     held = master.groupBy("postal_code").agg(F.count("*").alias("right_rows"))
     sizes = asked.groupBy("postal_code").agg(F.count("*").alias("left_rows")).join(held, "postal_code")
     answers = join_summary(master.select("postal_code", "id", *TOWN, "town_katakana"), held, ["postal_code"])
@@ -53,7 +53,7 @@ def answer_by_area(lookups: DataFrame, master: DataFrame) -> DataFrame:
 def answer_by_key(lookups: DataFrame, master: DataFrame) -> DataFrame:
     """The master rows whose whole key was asked for, with how often and when last."""
     demand = (
-        lookups.dropna(subset=KEY)
+        lookups.where(all_given(*KEY))
         .groupBy(*KEY)
         .agg(F.count_distinct("lookup_id").alias("lookups"), F.max("asked_at").alias("last_asked_at"))
     )
@@ -102,7 +102,8 @@ def answer_as_of(lookups: DataFrame, master: DataFrame, delta: DataFrame) -> Dat
     """
     state = F.struct("version_date", F.col("state.town_katakana").alias("reading"))
     timelines = key_states(master, delta).groupBy(*KEY).agg(F.collect_list(state).alias("timeline"))
-    asked = lookups.select("lookup_id", month_start(F.col("asked_at")).alias("month"), *KEY).dropna().distinct()
+    complete = lookups.where(all_given("asked_at", *KEY))
+    asked = complete.select("lookup_id", month_start(F.col("asked_at")).alias("month"), *KEY).distinct()
     in_force = "array_max(filter(timeline, state -> state.version_date IS NULL OR state.version_date < month))"
     return (
         join_summary(asked, timelines, KEY)

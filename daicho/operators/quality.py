@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daicho.operators.joins import join_summary
+from daicho.operators.joins import all_given, join_summary
 from daicho.schemas import ADD, ADDRESSES, DEL, KEY, READINGS, TOWN, TOWN_FIRST, Layout, TableSpec
 from daicho.session import concurrently
 from daicho.storage.scratch import materialize
@@ -58,7 +58,7 @@ def find_format_breaks(landed: DataFrame, carried: Sequence[str]) -> DataFrame:
 def find_wrong_flags(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows whose several-codes or several-towns flag is not what the snapshot itself shows."""
     # Each join below would add a null filter of its own; one common filter lets them share this shuffle.
-    pairs = snapshot.select("zip_code7", *TOWN).dropna().distinct()
+    pairs = snapshot.select("zip_code7", *TOWN).where(all_given("zip_code7", *TOWN)).distinct()
     expectations = {"expected_multi_zip": TOWN_FIRST, "expected_multi_town": ("zip_code7",)}
     checked = snapshot
     for name, columns in expectations.items():

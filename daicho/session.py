@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one hot key compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.ui.enabled": "false",
     # A run compiles more than the default hundred classes, and the next month needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -98,7 +98,7 @@ class ArchiveSync(StreamJob):
         )
         if not found["keys"]:
             return
-        changes = held.join(applied, "archive_id", "left_semi").join(touched, list(KEY), "left_semi")
+        changes = join_summary(held.join(applied, "archive_id", "left_semi"), touched, KEY, "left_semi")
         net = materialize(fold_months(summarize_changes(changes)), scratch)
         untouched = self._master.read().join(touched, list(KEY), "left_anti")
         master = untouched.unionByName(self._from_baseline(touched, net, found["keys"]))
@@ -107,7 +107,7 @@ class ArchiveSync(StreamJob):
     def _from_baseline(self, keys: DataFrame, net: DataFrame, key_count: int) -> DataFrame:
         """The rows of ``keys`` after their ``net`` changes. One that an earlier batch inserted keeps its id."""
         merged = merge_delta(
-            self._baseline.read().join(keys, list(KEY), "left_semi"),
+            join_summary(self._baseline.read(), keys, KEY, "left_semi"),
             net,
             Order.DELETE_FIRST,
             new_id=fresh_id(KEY, self._master.last_id, key_count),

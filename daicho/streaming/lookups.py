@@ -59,15 +59,15 @@ class HitRates(StreamJob):
             if not found["days"]:
                 return
             on_those_days = "asked_on IN ({})".format(", ".join(f"DATE '{day}'" for day in found["days"]))
-            unseen = arrived.join(self._checked.read().where(on_those_days), "lookup_id", "left_anti")
-            checked = count_matches(unseen, self._master).selectExpr(
+            checked = count_matches(arrived, self._master).selectExpr(
                 "asked_on",
                 "lookup_id",
                 "postal_code IS NOT NULL AS with_code",
                 "code_rows > 0 AS code_hits",
                 "key_rows > 0 AS key_hits",
             )
-            self._checked.append(checked.sortWithinPartitions("asked_on"))
+            unseen = checked.join(self._checked.read().where(on_those_days), "lookup_id", "left_anti")
+            self._checked.append(unseen.sortWithinPartitions("asked_on"))
         days = self._checked.read().where(on_those_days).groupBy("asked_on")
         self._daily.upsert(days.agg(F.count("*").alias("lookups"), *(F.count_if(n).alias(n) for n in HIT_COUNTS)))
 
