@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them changes a stored table. Those that need a result twice write it to scratch space when called.
+"""

@@ -1,4 +1,4 @@
-"""Identity values for new rows. None of them needs a global sort in one task, and a retried task repeats its own."""
+"""Ids for new rows. No single task numbers them all, and a task that is run again issues the same ids."""
 
 from __future__ import annotations
 
@@ -40,20 +40,27 @@ def positional_id(last_id: int, partitions: int) -> Column:
     return turn * partitions + F.spark_partition_id() + (last_id + 1)
 
 
-def assign_ids(rows: DataFrame, master: DataFrame, last_id: int, layout: Layout = ADDRESSES) -> DataFrame:
+def assign_ids(
+    rows: DataFrame, master: DataFrame, issued: DataFrame, last_id: int, layout: Layout = ADDRESSES
+) -> DataFrame:
     """One ``id`` per distinct key of ``rows``.
 
-    A key that the master knows keeps its smallest id there. The others are marked ``is_new`` and
-    numbered in key order, without gaps, from ``last_id`` plus 1.
+    A key that the master knows keeps its smallest id there. Any other is marked ``is_new``. It keeps an
+    id that was ``issued`` to it before, or is numbered in key order, without gaps, from ``last_id`` plus 1.
     """
     key = list(layout.key)
-    offered = rows.select(*key).withColumn("id", F.lit(None).cast("long"))
     keys = materialize(
-        offered.unionByName(master.select(*key, "id"))
+        rows.selectExpr(*key, "true AS offered")
+        .unionByName(master.selectExpr(*key, "id AS held_id"), allowMissingColumns=True)
+        .unionByName(issued.selectExpr(*key, "id AS issued_id"), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.min("id").alias("id"), F.bool_or(F.isnull("id")).alias("offered"))
+        .agg(
+            F.expr("coalesce(min(held_id), min(issued_id)) AS id"),
+            F.expr("min(held_id) IS NULL AS is_new"),
+            F.expr("bool_or(offered) AS offered"),
+        )
         .where("offered")
-        .select("id", *key, F.isnull("id").alias("is_new"))
+        .select("id", *key, "is_new")
     )
-    numbered = with_rank(keys.where("is_new").drop("id"), ["is_new"], key, "id")
-    return keys.where("NOT is_new").unionByName(numbered.withColumn("id", F.col("id") + last_id))
+    numbered = with_rank(keys.where("id IS NULL").drop("id"), ["is_new"], key, "id")
+    return keys.where("id IS NOT NULL").unionByName(numbered.withColumn("id", F.col("id") + last_id))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from daicho.operators.joins import count_among, join_summary
 from daicho.schemas import ADD, ADDRESS, ADDRESSES, DEL, Layout
+from daicho.storage.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED, UNTOUCHED = "inserted", "updated", "unchanged", "untouched"
 
@@ -61,7 +62,7 @@ def fold_months(delta: DataFrame, order: Order = Order.ADD_FIRST, layout: Layout
     deleted and leaves whatever the key's last deciding month says. So a backlog of any length takes
     one pass over the master.
     """
-    left_standing = "added" if order is Order.DELETE_FIRST else "IF(del_rows = 0, added, NULL)"
+    left_standing = "added" if Order(order) is Order.DELETE_FIRST else "IF(del_rows = 0, added, NULL)"
     return delta.groupBy(*layout.key).agg(
         F.expr("max(version_date) AS version_date"),
         F.expr("sum(del_rows) AS del_rows"),
@@ -88,9 +89,9 @@ def merge_delta(
     The master is not shuffled while the delta is small enough to broadcast, and its rows then stay in
     the order they were stored in. Otherwise the join itself sorts them by key.
     """
-    key = list(layout.key)
+    key, adds_first = list(layout.key), Order(order) is Order.ADD_FIRST
     stamp = "CAST(NULL AS BIGINT)" if run_id is None else f"{run_id}L"
-    meets_old_rows = "true" if order is Order.ADD_FIRST else "del_rows = 0"
+    meets_old_rows = "true" if adds_first else "del_rows = 0"
 
     changes = delta.where(DECIDES).selectExpr(*key, f"IF({meets_old_rows}, added, NULL) AS added", "del_rows")
     action = f"""CASE WHEN added IS NULL THEN '{UNTOUCHED}'
@@ -115,7 +116,7 @@ def merge_delta(
             "added.*",
             f"{stamp} AS run_id",
             f"'{INSERTED}' AS action",
-            f"{'del_rows > 0' if order is Order.ADD_FIRST else 'false'} AS deleted",
+            "del_rows > 0 AS deleted" if adds_first else "false AS deleted",
         )
         .sortWithinPartitions(*key)
     )
@@ -124,13 +125,13 @@ def merge_delta(
 
 def delete_by_key(master: DataFrame, dels: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
     """The master without the keys of ``dels``. Unknown and repeated keys do nothing."""
-    keys = dels.select(*layout.key).distinct()
+    keys = materialize(dels.select(*layout.key).distinct())
     return join_summary(master, keys, layout.key, "left_anti").select(*master.columns)
 
 
 def count_effects(master: DataFrame, delta: DataFrame, by: str, layout: Layout = ADDRESSES) -> DataFrame:
     """What one month's ``delta`` would do with adds first, counted per value of the key column ``by``."""
-    key = list(layout.key)
+    key, delta = list(layout.key), materialize(delta)
     held = (
         join_summary(master, delta.select(*key, "added"), key, "inner")
         .groupBy(*key)

@@ -10,7 +10,6 @@ from daicho.operators.landing import locate_faults, parse_lines
 from daicho.operators.quality import enforce_schema
 from daicho.schemas import FEED_FIELDS, FLAG, KEY, LONG, TEXT, TableSpec, required
 from daicho.session import concurrently
-from daicho.storage.scratch import materialize, passing_folder
 from daicho.storage.store import REJECTED
 from daicho.storage.table import Table, replace_table
 
@@ -41,25 +40,24 @@ def set_aside(lines: DataFrame, root: str) -> Table:
 
 def screen_rows(rows: DataFrame, spec: TableSpec, root: str) -> tuple[Table, Table]:
     """Check rows offered for the table ``spec``, and store the accepted and the refused ones apart."""
-    with passing_folder(rows.sparkSession, "screening") as folder:
-        checked = materialize(enforce_schema(rows, spec), folder)
-        accepted, refused = concurrently(
-            rows.sparkSession,
-            lambda: replace_table(root, f"{spec.name}_accepted", checked.where("accepted")),
-            lambda: replace_table(root, f"{spec.name}_refused", checked.where("NOT accepted")),
-        )
+    checked = enforce_schema(rows, spec)
+    accepted, refused = concurrently(
+        rows.sparkSession,
+        lambda: replace_table(root, f"{spec.name}_accepted", checked.where("accepted")),
+        lambda: replace_table(root, f"{spec.name}_refused", checked.where("NOT accepted")),
+    )
     return accepted, refused
 
 
 def register_ids(snapshot: DataFrame, master: DataFrame, root: str) -> Table:
     """Store an id for each key of ``snapshot``.
 
-    The table remembers the highest id issued, so a later call never gives it to another address, even
-    if the master has lost that row by then.
+    A key keeps the id that the master or the previous call has for it. The table also remembers the
+    highest id issued, so a later call never gives the id of a vanished key to another.
     """
     table = Table(master.sparkSession, root, ADDRESS_IDS).create()
     marks = [master.agg(F.max("id")).first()[0], table.live.facts.get("last_id")]
     last_id = max((mark for mark in marks if mark is not None), default=0)
-    version = table.build(assign_ids(snapshot, master, last_id))
+    version = table.build(assign_ids(snapshot, master, table.read(), last_id))
     table.switch(version.noting(last_id=max(last_id, version.highest_id or last_id)))
     return table

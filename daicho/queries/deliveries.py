@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daicho.operators.backlog import find_problems, judge_arrivals, monthly_deliveries
@@ -67,10 +69,10 @@ def landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_landed(read_table(spark, data_dir, DELIVERIES))
 
 
-def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_backlog(spark: SparkSession, data_dir: str, *, first_month: date = FIRST_MONTH) -> DataFrame:
     """Tell for each add and del delivery whether it is ready to apply, waits for another, or is of no use."""
     blocks = spread_blocks(unzip(monthly_deliveries(read_table(spark, data_dir, DELIVERIES))))
-    return judge_arrivals(materialize(find_problems(blocks)), FIRST_MONTH)
+    return judge_arrivals(materialize(find_problems(blocks)), first_month)
 
 
 def plan_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +93,10 @@ FROM (SELECT *, coalesce(yymm, strftime(requested_at + INTERVAL 9 HOUR - INTERVA
 """
 
 
-def expected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_files(spark: SparkSession, data_dir: str, *, base_uri: str = FEED_BASE_URI) -> DataFrame:
     """List the archives that each call needs, and which delivery of each it would have found."""
     planned = plan_requests(*read_tables(spark, data_dir, REQUESTS, MASTER, RUNS))
-    return list_needed_files(planned, read_table(spark, data_dir, DELIVERIES), FEED_BASE_URI)
+    return list_needed_files(planned, read_table(spark, data_dir, DELIVERIES), base_uri)
 
 
 NEEDED_FILES_SQL = f"""

@@ -32,11 +32,11 @@ def approx_hot_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_hot_codes(read_table(spark, data_dir, LOOKUPS), HOT_SHARE, COLD_SHARE)
 
 
-def predict_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the runs before 2024 how long a run should take, and hold the later ones against that."""
-    return predict_durations(read_table(spark, data_dir, RUNS), LEARN_UNTIL)
+def predict_run_duration(spark: SparkSession, data_dir: str, *, cutoff: datetime = LEARN_UNTIL) -> DataFrame:
+    """Learn from the runs before ``cutoff`` how long a run should take, and hold the later ones against that."""
+    return predict_durations(read_table(spark, data_dir, RUNS), cutoff)
 
 
-def predict_run_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the runs before 2024 which runs tend to fail, and give each later one its risk."""
-    return predict_failures(read_table(spark, data_dir, RUNS), LEARN_UNTIL)
+def predict_run_failure(spark: SparkSession, data_dir: str, *, cutoff: datetime = LEARN_UNTIL) -> DataFrame:
+    """Learn from the runs before ``cutoff`` which runs tend to fail, and give each later one its risk."""
+    return predict_failures(read_table(spark, data_dir, RUNS), cutoff)

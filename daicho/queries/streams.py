@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ from daicho.streaming.monitors import MonthPairs, RunHealth
 from daicho.streaming.replay import Replay, replay_through
 
 
-def stream_sync_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each source's months from August 2025 as their archives arrive, and return the final master."""
-    job = partial(ArchiveSync, store_with(spark, data_dir, MASTER), FIRST_MONTH)
+def stream_sync_archives(spark: SparkSession, data_dir: str, *, first_month: date = FIRST_MONTH) -> DataFrame:
+    """Apply each source's months from ``first_month`` on as their archives arrive, and return the final master."""
+    job = partial(ArchiveSync, store_with(spark, data_dir, MASTER), first_month)
     return replay_through(job, read_table(spark, data_dir, DELIVERIES), "archive_id").select(*ADDRESS)
 
 

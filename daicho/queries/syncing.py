@@ -20,8 +20,8 @@ from daicho.schemas import ADDRESS, DELIVERIES, FILES, MASTER, RUNS, SUCCEEDED
 from daicho.sources.tables import read_table
 from daicho.storage.store import Store
 
-JULY_SNAPSHOT = SyncOptions(full=True, yymm="2507")
-AUGUST_DELTA = SyncOptions(yymm="2508")
+# The month of the delivered snapshots, and the first month after them.
+JULY, AUGUST = "2507", "2508"
 
 
 class Stopped(BaseException):
@@ -35,11 +35,11 @@ def sync_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.master.read().withColumn("status", F.lit(run.status))
 
 
-def sync_monthly_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the add and del archives of August 2025, and return the stored master with the run's status."""
+def sync_monthly_delta(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST) -> DataFrame:
+    """Apply one month's add and del archives, and return the stored master with the run's status."""
     store = store_with(spark, data_dir, MASTER, RUNS)
     last_old_id = store.master.last_id
-    run = sync(store, _feed(spark, data_dir), AUGUST_DELTA)
+    run = sync(store, _feed(spark, data_dir), SyncOptions(yymm=yymm))
     return with_old_id(store.master.read(), last_old_id, "run_id").withColumn("status", F.lit(run.status))
 
 
@@ -51,13 +51,13 @@ def sync_auto_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.master.read().join(store.runs.read(), "run_id").select(*ADDRESS, "mode", "version_date")
 
 
-def sync_rerun_same_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_rerun_same_month(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST) -> DataFrame:
     """Run one month twice and count what each attempt changed, which for the second is nothing."""
     store, feed = store_with(spark, data_dir, MASTER), _feed(spark, data_dir)
     attempts = []
     for attempt in (1, 2):
         before = store.master.read()
-        run = sync(store, feed, AUGUST_DELTA)
+        run = sync(store, feed, SyncOptions(yymm=yymm))
         attempts.append(
             count_sides(before, store.master.read(), ADDRESS).select(
                 F.lit(attempt).alias("attempt"),
@@ -106,18 +106,18 @@ def sync_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot and every delivered month, and read from the ledger which runs failed and where."""
     store, deliveries = store_with(spark, data_dir, MASTER), read_table(spark, data_dir, DELIVERIES)
     months = [SyncOptions(yymm=f"{month:%y%m}") for month in delivered_months(deliveries)]
-    for options in (JULY_SNAPSHOT, *months):
+    for options in (SyncOptions(full=True, yymm=JULY), *months):
         sync(store, ArchiveFeed(deliveries), options)
     return with_measurements(store.runs.read()).select(
         "run_id", "mode", "version_date", "status", "failed_stage", "landed_rows", "master_rows"
     )
 
 
-def sync_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the archives of August 2025, record them under a run that is still open, and return the file ledger."""
+def sync_file_ledger(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST) -> DataFrame:
+    """Fetch one month's archives, record them under a run that is still open, and return the file ledger."""
     store = store_with(spark, data_dir, RUNS, FILES)
     last_old_id = store.files.last_id
-    run = open_run(store, AUGUST_DELTA)
+    run = open_run(store, SyncOptions(yymm=yymm))
     try:
         fetch_files(store, _feed(spark, data_dir), run)
     except RunFailure as failure:
@@ -127,13 +127,13 @@ def sync_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.files.read().select("file_id", old_file_id.alias("old_file_id"), *FILES.columns[1:])
 
 
-def sync_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run August 2025 and read from the ledger what each stage handled and how long it took.
+def sync_stage_metrics(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST) -> DataFrame:
+    """Run one month and read from the ledger what each stage handled and how long it took.
 
     Of a failed run only the fetch is shown, as nothing after it had any effect.
     """
     store = store_with(spark, data_dir, MASTER)
-    sync(store, _feed(spark, data_dir), AUGUST_DELTA)
+    sync(store, _feed(spark, data_dir), SyncOptions(yymm=yymm))
     stages = with_measurements(store.runs.read()).select("status", F.inline("stages"))
     return stages.where(f"stage = 'fetch' OR status = '{SUCCEEDED}' AND stage != 'switch'").drop("status")
 

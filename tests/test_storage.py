@@ -166,12 +166,13 @@ def test_statistics_follow_the_live_rows(spark, tmp_path):
     assert ("town", 2, 0, "", "西町", 2) in bag(read_statistics(master))
 
 
-def test_ids_of_vanished_rows_are_not_issued_again(spark, tmp_path):
+def test_ids_are_repeatable_and_those_of_vanished_rows_are_not_issued_again(spark, tmp_path):
     old, gone, new = address("0010001", "東町"), address("0010002", "西町"), address("0010003", "新町")
     master = master_of(spark, old)
     register_ids(master_of(spark, old, gone), master, str(tmp_path))
-    ids = register_ids(master_of(spark, old, new), master, str(tmp_path)).read()
-    assert sorted(bag(ids.select("id", "town", "is_new"))) == [(1, "東町", False), (3, "新町", True)]
+    for _ in range(2):
+        ids = register_ids(master_of(spark, old, new), master, str(tmp_path)).read()
+        assert sorted(bag(ids.select("id", "town", "is_new"))) == [(1, "東町", False), (3, "新町", True)]
 
 
 def test_landing_again_doubles_nothing(spark, awkward, tmp_path):
