@@ -36,13 +36,8 @@ SNAPSHOT_VERSION = date(2026, 7, 1)
 
 
 def apply_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the earliest landed month, adds first, and return the addresses of the stored master."""
-    return _published(spark, data_dir, earliest_changes(spark, data_dir), Order.ADD_FIRST).select(*ADDRESS)
-
-
-MASTER_AFTER_MONTH_SQL = f"""{WITH_MASTERS}
-SELECT {SQL_ADDRESS} FROM masters WHERE step = (SELECT coalesce(min(step), 0) FROM changes)
-"""
+    """Apply the earliest landed month, adds first, and return the stored master."""
+    return _published(spark, data_dir, earliest_changes(spark, data_dir), Order.ADD_FIRST)
 
 
 def apply_month_delete_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,14 +164,7 @@ def sync_derived_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = project_addresses(read_table(spark, data_dir, SNAPSHOT))
     write_delta_files(materialize(compare.derive_changes(store.master.read(), snapshot)), folder, SNAPSHOT_VERSION)
     run = sync(store, CsvFeed(spark, folder), SyncOptions(yymm=f"{SNAPSHOT_VERSION:%y%m}"))
-    return with_old_id(store.master.read(), last_old_id).drop("id").withColumn("status", F.lit(run.status))
-
-
-LEVELLED_MASTER_SQL = f"""{WITH_CHANGES}
-SELECT id AS old_id, {SQL_ADDRESS}, 'Succeeded' AS status
-FROM (SELECT DISTINCT ON ({SQL_KEY}) {SQL_ADDRESS} FROM snapshot ORDER BY {SQL_READINGS})
-LEFT JOIN (SELECT id, {SQL_KEY} FROM postal_codes) USING ({SQL_KEY})
-"""
+    return with_old_id(store.master.read(), last_old_id).withColumn("status", F.lit(run.status))
 
 
 def _published(spark: SparkSession, data_dir: str, changes: DataFrame, order: Order) -> DataFrame:

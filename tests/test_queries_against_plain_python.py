@@ -8,9 +8,9 @@ from datetime import date
 from itertools import count, takewhile
 
 from daicho.queries import deliveries, merging, serving, streams, syncing
-from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, LOOKUPS, MASTER, RUNS, TOWN
+from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, LOOKUPS, MASTER, RUNS, SNAPSHOT, TOWN
 from tests import plain
-from tests.support import bag, records, running
+from tests.support import Address, bag, records, running
 
 EVERY_FEED = ("realistic", "awkward", "spoilt")
 
@@ -198,6 +198,13 @@ def test_upsert(data, result):
     assert bag(result.drop_columns("id")) == Counter((row.old_id, *row.address, action(row)) for row in expected)
 
 
+@running(merging.apply_month)
+def test_month_with_adds_first(data, result):
+    adds, dels = next(plain.months_of(data.rows(CHANGES)))
+    expected = plain.delete(plain.upsert(plain.master_rows(data.rows(MASTER)), adds), dels)
+    assert_master_is(result, expected, data)
+
+
 @running(merging.apply_month_delete_first)
 def test_month_with_deletes_first(data, result):
     adds, dels = next(plain.months_of(data.rows(CHANGES)))
@@ -213,6 +220,15 @@ def test_backlog_equals_month_by_month(data, result):
     assert_master_is(result, master, data)
 
 
+@running(merging.sync_derived_delta)
+def test_derived_files_level_the_master_with_the_snapshot(data, result):
+    master = plain.master_rows(data.rows(MASTER))
+    smallest = {row.key: row for row in sorted(map(Address.of, data.rows(SNAPSHOT)), reverse=True)}
+    expected = plain.upsert([row for row in master if row.address.key in smallest], smallest.values())
+    assert_master_is(result, expected, data)
+    assert result["status"].unique().to_pylist() == ["Succeeded"]
+
+
 @running(serving.verify_addresses)
 def test_address_verification(data, result):
     def cleaned(row):
