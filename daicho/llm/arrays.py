@@ -84,8 +84,9 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends.buffers()[1], data])
 
 
-def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
+    """One list for each sequence of ``values``, or null where it is ``missing``."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=missing)
 
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,21 @@ states a result, or the columns of it that SQL can state, in DuckDB's dialect an
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daicho.llm.language_id import identify_languages, train_language_model
+from daicho.llm.licenses import scan_licenses
 from daicho.llm.line_dedup import drop_common_lines
 from daicho.llm.ngram_model import score_documents, train_ngram_model
+from daicho.llm.pieces import load_piece_model, sample_pieces
+from daicho.llm.token_files import read_token_files, write_token_files
+from daicho.llm.tokenizing import ID_TYPE, tokenize
+from daicho.storage.scratch import scratch_folder
+
+PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -20,6 +30,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a file in ``tokenizer_dir``, or else in the folder that the variable TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
 def _held_out(folds: int, fold: int = 2) -> Column:
     """Whether a document is in the fold that no model learns from. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -75,3 +93,38 @@ SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
 FROM lines LEFT JOIN common USING (key)
 GROUP BY doc_id
 """
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the license texts and notices in every document, and name the best supported license."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document with a network fitted on three quarters of the labelled ones."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4)
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    encoded = sample_pieces(docs, load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    return encoded.withColumn("n_pieces", F.zeroifnull(F.array_size("piece_ids")).cast("long"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Draw a segmentation of every document, seeded by its id, and check that it decodes to the text."""
+    return encode_pieces(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to coded files, and describe each document as read back from them."""
+    path = scratch_folder(spark, "token-files").path
+    tokens = tokenize(read_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=2)
+    write_token_files(tokens, path)
+    return read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
