@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PIECES_PER_PARTITION = 4
 TILE_ROWS = 2_000
 MOST_TILED_KEYS = 10_000
 
@@ -30,6 +31,44 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return tagged.join(summary.withColumn("_tag", F.expr(tag)), [*keys, "_tag"], how).drop("_tag")
 
 
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    salt: str,
+    how: str = "left",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``join_summary``, but splits hot keys by counting rows, whatever the session's settings.
+
+    The rows of a hot key are dealt out to lanes by the column ``salt``, and its summary goes to each lane.
+    Counting reads ``rows`` once more, or instead ``counted``, if that has the same keys and is cheaper to read.
+    """
+    counted = rows if counted is None else counted
+    counts = counted.where(all_given(*keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = _heavy(counts, F.col("_rows")).select(*keys, "_pieces")
+    lanes = F.coalesce("_pieces", F.lit(1))
+    # A row with a null key matches nothing wherever it goes.
+    lane = F.when(F.expr(all_given(*keys)), F.pmod(F.xxhash64(salt), lanes)).otherwise(F.xxhash64(salt))
+    dealt = rows.join(hot, [*keys], "left").withColumn("_lane", lane)
+    copied = summary.join(hot, [*keys], "left").withColumn("_lane", _each_below(lanes))
+    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_lane"], how).drop("_lane")
+
+
+def _heavy(sizes: DataFrame, work: Column) -> DataFrame:
+    """The rows whose ``work`` is more than one piece, a fixed part of a partition's share, with their ``_pieces``.
+
+    There cannot be more such rows than pieces in all, which bounds the broadcast by the number of partitions.
+    """
+    pieces = PIECES_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = sizes.agg(F.greatest(F.sum(work) / pieces, F.lit(1))).scalar()
+    return F.broadcast(sizes.withColumn("_pieces", F.ceil(work / piece)).where("_pieces > 1"))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
 def count_among(rows: DataFrame, columns: Sequence[str], wanted: DataFrame, name: str) -> DataFrame:
     """Count ``rows`` per combination of ``columns``, keeping those that agree with a row of ``wanted``.
 
