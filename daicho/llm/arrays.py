@@ -89,6 +89,11 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray, missing: pa.
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=missing)
 
 
+def null_unless(given: np.ndarray | pa.Array, values: pa.Array) -> pa.Array:
+    """The ``values`` where they are ``given``. Arrow's ``if_else`` with a null garbles a slice of a text column."""
+    return values.take(pa.array(np.arange(len(values)), mask=~np.asarray(given)))
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of a list column and the offsets of its lists. A null list is empty."""
     if isinstance(lists, pa.ChunkedArray):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from daicho.llm.arrays import flat_bytes, hash_spans, list_column, offsets_of, sums_by
+from daicho.llm.arrays import flat_bytes, hash_spans, list_column, null_unless, offsets_of, sums_by
 from daicho.llm.counting import count_keys, shards_for, text_bytes
 from daicho.llm.perfect_hash import HIGHEST_COUNT, build_table, probe_counts
 from daicho.llm.sharded_index import BROADCAST_BYTES, ShardedIndex, store_index
@@ -56,9 +56,19 @@ def drop_common_lines(
     all its lines becomes empty. Each repeat of a row counts as a document. The counts are those of ``docs``
     unless the ``index`` of another corpus is given.
     """
+    docs = docs.drop(*_FIGURES)
+    return _clean(docs, min_documents, index, broadcast_bytes).toDF(*docs.columns, *_FIGURES)
+
+
+def without_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+    """Like ``drop_common_lines``, with exactly the columns of ``docs``."""
+    return _clean(docs, min_documents, None, BROADCAST_BYTES).drop(*_FIGURES).toDF(*docs.columns)
+
+
+def _clean(docs: DataFrame, min_documents: int, index: ShardedIndex | None, broadcast_bytes: int) -> DataFrame:
+    """The columns of ``docs`` under names that cannot clash, then the figures."""
     if not 1 <= min_documents <= HIGHEST_COUNT:
         raise ValueError(f"min_documents must be between 1 and {HIGHEST_COUNT}")
-    docs = docs.drop(*_FIGURES)
     rows = docs.toDF(*("text" if name.lower() == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
 
     def finish(chunk: pa.RecordBatch, lines: _Lines, counts: np.ndarray) -> pa.RecordBatch:
@@ -67,7 +77,7 @@ def drop_common_lines(
         n_lines, n_kept = np.diff(lines.offsets), sums_by(stays, lines.offsets)
         kept = pc.binary_join(list_column(lines.lines.filter(stays), offsets_of(n_kept)), "\n")
         columns = dict(zip(chunk.column_names, chunk.columns, strict=True))
-        columns["text"] = pc.if_else(chunk["text"].is_valid(), kept, None)
+        columns["text"] = null_unless(chunk["text"].is_valid(), kept)
         return pa.record_batch({**columns, "n_lines": n_lines, "n_dropped": n_lines - n_kept})
 
     def ask(chunk: pa.RecordBatch) -> tuple[np.ndarray, Callable[[np.ndarray], pa.RecordBatch]]:
@@ -75,8 +85,7 @@ def drop_common_lines(
         return lines.keys, partial(finish, chunk, lines)
 
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL("n_lines long, n_dropped long")])
-    cleaned = (index or index_lines(docs)).answer(rows, ask, schema, broadcast_bytes)
-    return cleaned.toDF(*docs.columns, *_FIGURES)
+    return (index or index_lines(docs)).answer(rows, ask, schema, broadcast_bytes)
 
 
 class _Lines:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from daicho.llm.arrays import flat_bytes, flat_lists, list_column
+from daicho.llm.arrays import flat_bytes, flat_lists, list_column, null_unless
 from daicho.llm.piece_lattice import PieceTable
 from daicho.llm.tasks import id_and_text, map_chunks, per_worker
 
@@ -96,7 +96,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode(chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = _decode(table(), *flat_lists(chunk["ids"]), leading_space)
-        return pa.record_batch({"doc_id": chunk["doc_id"], "text": pc.if_else(chunk["ids"].is_valid(), texts, None)})
+        return pa.record_batch({"doc_id": chunk["doc_id"], "text": null_unless(chunk["ids"].is_valid(), texts)})
 
     known = F.filter("piece_ids", lambda piece: piece.between(0, len(model.surfaces) - 1))
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), known.alias("ids"))

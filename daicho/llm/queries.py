@@ -11,16 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daicho.llm.jaccard import group_similar
 from daicho.llm.language_id import identify_languages, train_language_model
 from daicho.llm.licenses import scan_licenses
 from daicho.llm.line_dedup import drop_common_lines
+from daicho.llm.mixing import Mix, plan_mix
+from daicho.llm.neighbours import build_index, search
 from daicho.llm.ngram_model import score_documents, train_ngram_model
 from daicho.llm.pieces import load_piece_model, sample_pieces
+from daicho.llm.quality import judge_quality
 from daicho.llm.token_files import read_token_files, write_token_files
 from daicho.llm.tokenizing import ID_TYPE, tokenize
 from daicho.storage.scratch import scratch_folder
 
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
+TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.5, most_copies=2)
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -128,3 +133,61 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others for each one whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix of one and a half times the corpus, in which no document comes more than twice."""
+    plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "expected_copies")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the fixed rules, and against the others of its language and source."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
+BASE_RULES_SQL = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, {_WORD})] AS lines
+    FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS eight FROM words),
+repeated AS (
+    SELECT doc_id, place FROM windows WHERE place >= 8 QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place - back) AS covered FROM repeated, range(8) AS steps(back) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that links lead between, where a link is 80% of five-word shingles in common."""
+    return group_similar(read_documents(spark, data_dir))
+
+
+SHINGLE_COMPONENTS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM words QUALIFY place >= least(n, 5)),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)),
+reached AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
