@@ -29,6 +29,10 @@ TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.5, most_copies=2)
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+# CRC-32 of the id's digits, bit by bit; the first constant is its reflected polynomial.
+_ID_CRC32 = """xor(list_reduce(
+    flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295), 4294967295)"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIGRAM_SCORES_SQL = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+    SELECT doc_id, {_ID_CRC32} % 7 = 2 AS held_out,
            unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' ')) AS token
     FROM documents),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
