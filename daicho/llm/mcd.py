@@ -3,8 +3,9 @@
 A concentration step (Rousseeuw and Van Driessen, 1999) refits the mean and covariance to the points nearest under
 the current estimate, which never raises the determinant. Here a step is one aggregate: moments are summed in
 narrow bands of distance, and the nearest bands are added up. No group is ever sorted or gathered, and a hot one
-shrinks to a few hundred rows in each task. Steps run from two starts, the quartiles and the plain moments. The one
-that ends with the lower determinant is refitted once to all points that it does not find outlying.
+shrinks to a few hundred rows in each task. Many starts take their first steps side by side: one from the quartiles,
+the others from a few points drawn by hash. The start with the lowest determinant goes on until it settles, and is
+then refitted once to all points that it does not find outlying.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from daicho.operators.joins import join_summary
 from daicho.storage.scratch import materialize, materialize_measured
 
 BANDS_PER_DOUBLING = 32
-MOST_STEPS = 20
+DRAWN_STARTS, TRIAL_STEPS, MOST_STEPS = 15, 2, 20
 # Steps end when no group's log determinant falls by more than this.
 TOLERANCE = 0.05
 REFIT_SHARE = 0.975
@@ -66,14 +67,16 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One estimate for each ``group`` of ``points``, whose coordinates are ``on_grid``. They are read often."""
-        estimates = materialize(self._starts(points))
+        estimates = self._quartile_start(points).unionByName(self._drawn_starts(points).drop("earlier"))
+        for _ in range(TRIAL_STEPS):
+            estimates = self._concentrate(points, materialize(estimates))
+        place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
+        estimates = estimates.withColumn("place", place).where("place = 1").drop("place")
         for _ in range(MOST_STEPS):
-            gain = {"gain": F.max(F.col("earlier") - F.col("log_det"))}
-            estimates, measured = materialize_measured(self._concentrate(points, estimates), gain)
+            best, measured = materialize_measured(estimates, {"gain": F.max(F.col("earlier") - F.col("log_det"))})
             if (measured["gain"] or 0) <= TOLERANCE:
                 break
-        place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
-        best = materialize(estimates.withColumn("place", place).where("place = 1"))
+            estimates = self._concentrate(points, best)
         inliers = self.distances(points, best).where(F.col("distance") <= self.cutoff(REFIT_SHARE))
         return materialize(self._estimate(self._sum_moments(inliers), REFIT_SHARE))
 
@@ -87,19 +90,26 @@ class RobustCovariance:
         """The squared distance within which this share of normally distributed points lies."""
         return chi_squared_quantile(share, len(self.names))
 
-    def _starts(self, points: DataFrame) -> DataFrame:
-        """Start 1 has the medians and the spread of the quartiles. Under start 0 all points are equally near."""
-        quartiles = points.groupBy("group").agg(*(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in self.names))
+    def _quartile_start(self, points: DataFrame) -> DataFrame:
+        quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in self.names]
         # The quartiles of a normal distribution are 1.349 standard deviations apart.
         variances = [f"pow(({name}[2] - {name}[0]) / 1.349D, 2)" for name in self.names]
-        return quartiles.withColumn("start", F.expr("explode(array(0, 1))")).selectExpr(
+        return points.groupBy("group").agg(*quartiles).selectExpr(
             "`group`",
-            "start",
-            "double('inf') AS log_det",
+            "0 AS start",
+            "0D AS log_det",
             *(f"{name}[1] AS mean_{i}" for i, name in enumerate(self.names)),
-            *(f"{int(i == j)} * start / ({variances[i]} + {self._ridge(i, i)}) AS {_cell(i, j)}" for i, j in self._pairs),
+            *(f"{int(i == j)} / ({variances[i]} + {self._ridge(i, i)}) AS {_cell(i, j)}" for i, j in self._pairs),
         )
 
+    def _drawn_starts(self, points: DataFrame) -> DataFrame:
+        """Estimates from as few points as span the space, so that some draws are likely to hold no outlier."""
+        entered = points.selectExpr("*", "0D AS log_det", f"explode(sequence(1, {DRAWN_STARTS})) AS start")
+        entered = entered.withColumn("draw", F.xxhash64("start", *self.names))
+        place = F.row_number().over(Window.partitionBy("group", "start").orderBy("draw"))
+        drawn = entered.withColumn("place", place).where(F.col("place") <= len(self.names) + 1)
+        return self._estimate(self._sum_moments(drawn), self.support)
+
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         band = F.floor(BANDS_PER_DOUBLING * F.log2(F.col("distance") + 0.01)).alias("band")
         bands = self._sum_moments(self.distances(points, estimates), band)

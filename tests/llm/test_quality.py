@@ -110,5 +110,8 @@ def test_the_query_matches_its_sql_and_the_labels_without_python_on_executors(sp
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
     expected = sql_by_id(corpus, queries.BASE_RULES_SQL)
     assert {key: {name: row[name] for name in expected[key]} for key, row in found.items()} == expected
-    agree = [found[row["doc_id"]]["kept"] == row["quality"] for row in read_rows(data_root / "sf0.01", "labels")]
-    assert sum(agree) > 0.99 * len(agree) > 0
+    # The labels do not hold shortness against a text, but the fixed rules do.
+    labels = read_rows(data_root / "sf0.01", "labels")
+    good = {row["doc_id"]: row["quality"] == 1 and expected[row["doc_id"]]["n_words"] >= 20 for row in labels}
+    assert {key: found[key]["kept"] for key in good} == good
+    assert any(not (row["kept"] or row["base_failed"]) for row in found.values())
