@@ -95,11 +95,15 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep of each group the document with the smallest ``doc_id``, with all its columns and any repeats of its row."""
-    copies = _group(docs, similarity, BROADCAST_BYTES).where("NOT doc_id <=> component_id")
-    copies = materialize(copies.select("doc_id", "text_hash"))
-    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
-    return docs.join(copies, same, "left_anti")
+    """Keep of each group the document with the smallest ``doc_id``, with all its columns, once if it is repeated."""
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
+    grouped = _group(docs, similarity, BROADCAST_BYTES).where("n_shingles > 0")
+    surplus = materialize(grouped.groupBy("doc_id", "text_hash", leads).count().where("NOT leads OR count > 1"))
+    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (F.xxhash64(docs["text"]) == surplus["text_hash"])
+    kept, repeated = docs.join(surplus, same, "left_anti"), surplus.where("leads")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _group(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> DataFrame:

@@ -119,7 +119,7 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 def test_the_first_document_of_each_group_stays_with_its_columns(spark):
     text = run_of("w", 0, 100)
     rows = [*as_rows(["other", text, f"{text} more", None, None, ""]), {"doc_id": 2, "text": f"{text} more"}, {"text": text}]
-    docs = with_clashes(documents(spark, [*rows, {"text": "no id"}]))
+    docs = with_clashes(documents(spark, [*rows, rows[1], {"text": "no id"}]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(0, "other"), (1, text), (3, None), (4, None), (5, ""), (None, "no id")]
