@@ -13,6 +13,9 @@ NO_ERRORS = "{}"
 # The stages at which a run can fail.
 DOWNLOAD, UNZIP, LOAD, APPLY, SWITCH = "download", "unzip", "load", "apply", "switch"
 
+_ENTRY = "struct<stage:string,message:string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def errors_json(entries: Column) -> Column:
     """The document for an array of error structs."""
@@ -30,6 +33,8 @@ def error_entries(document: Column) -> Column:
     """The stage and message of each object in a document's list; null for any other shape or text."""
     # The parser stops after the first value, so text after it is caught by reading it as a list's only item.
     is_one_value = F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1
-    parsed = F.try_parse_json(F.when(is_one_value, document))
-    items = F.try_variant_get(parsed, "$.errors", "array<struct<stage:string,message:string>>")
-    return F.array_compact(items)
+    whole = F.when(is_one_value, document)
+    items = F.try_variant_get(F.try_parse_json(whole), "$.errors", f"array<{_ENTRY}>")
+    # That parser refuses an object that repeats a key, so such a document is read item by item.
+    texts = F.filter(F.from_json(whole, "errors array<string>", _STRICT)["errors"], lambda text: text.startswith("{"))
+    return F.array_compact(F.coalesce(items, F.transform(texts, lambda text: F.from_json(text, _ENTRY, _STRICT))))

@@ -74,11 +74,12 @@ def classify_deliveries(deliveries: DataFrame) -> DataFrame:
 def build_manifest(deliveries: DataFrame) -> DataFrame:
     """Size and digest of each delivery, and how it relates to the file's last one that had content."""
     digests = materialize(with_digest(deliveries))
+    hours = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '2000-01-01 00:00:00', delivered_at)")
     with_content = F.when(F.isnotnull("hash_sha256"), F.struct(*ARRIVAL, "hash_sha256"))
     novelty = """CASE WHEN hash_sha256 IS NULL THEN 'none'
                       WHEN previous IS NULL THEN 'first'
                       WHEN previous.hash_sha256 = hash_sha256 THEN 'repeat' ELSE 'changed' END"""
-    return with_running(digests, FILE, ARRIVAL, maxima={"previous": with_content}).selectExpr(
+    return with_running(digests, FILE, ARRIVAL, maxima={"previous": with_content}, slices=hours).selectExpr(
         "archive_id", "source_uri", "file_name", "size_bytes", "hash_sha256", f"{novelty} AS novelty"
     )
 
@@ -96,14 +97,12 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     """A verdict on each source's snapshot, and on its files of every month that any source delivered."""
     months = delivered_months(deliveries)
     names = [FULL_FILE, *(name for month in months for name in run_file_names(DIFF, month).values())]
-    named = _feed_files(deliveries)
-    opened = pick_deliveries(named, current_deliveries(named)).select(
-        *FILE, archive_problem(F.col("content")).alias("problem")
-    )
+    # Few deliveries are superseded, so opening them too costs less than shuffling the bytes of all.
+    opened = _feed_files(deliveries).select(*FILE, "archive_id", archive_problem(F.col("content")).alias("problem"))
     verdict = F.when(F.isnull("archive_id"), MISSING).otherwise(F.coalesce("problem", F.lit(OK)))
     return (
         expected_deliveries(deliveries, names)
-        .join(opened, FILE, "left")
+        .join(opened, [*FILE, "archive_id"], "left")
         .select(*FILE, "archive_id", verdict.alias("verdict"), "deliveries")
     )
 
@@ -125,9 +124,10 @@ def count_landed(deliveries: DataFrame) -> DataFrame:
     A file loads whole or not at all, so one faulty line makes its count 0.
     """
     named = _feed_files(deliveries)
-    current = pick_deliveries(named, current_deliveries(named)).select("archive_id", *FILE, "content")
+    every = count_lines(spread_blocks(unzip(named.select(*FILE, *ARRIVAL, "content"))), [*FILE, *ARRIVAL])
+    current = every.groupBy(*FILE).agg(F.max(F.struct(*ARRIVAL, "line_count", "faulty_lines")).alias("latest"))
     counted = materialize(
-        count_lines(spread_blocks(unzip(current)), ["archive_id", *FILE]).select(
+        current.select(*FILE, "latest.*").select(
             "archive_id",
             *FILE,
             F.coalesce(file_month(F.col("file_name")), F.lit(FULL)).alias("batch"),

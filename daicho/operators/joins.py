@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECES_PER_PARTITION = 4
-TILE_ROWS = 2_000
-MOST_TILED_KEYS = 10_000
+# Pieces fall on partitions by hash, so it takes this many for the partitions to come out even.
+PIECES_PER_PARTITION = 16
 
 
 def all_given(*columns: str) -> str:
@@ -55,20 +54,6 @@ def join_salted(
     return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _heavy(sizes: DataFrame, work: Column) -> DataFrame:
-    """The rows whose ``work`` is more than one piece, a fixed part of a partition's share, with their ``_pieces``.
-
-    There cannot be more such rows than pieces in all, which bounds the broadcast by the number of partitions.
-    """
-    pieces = PIECES_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = sizes.agg(F.greatest(F.sum(work) / pieces, F.lit(1))).scalar()
-    return F.broadcast(sizes.withColumn("_pieces", F.ceil(work / piece)).where("_pieces > 1"))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-
 def count_among(rows: DataFrame, columns: Sequence[str], wanted: DataFrame, name: str) -> DataFrame:
     """Count ``rows`` per combination of ``columns``, keeping those that agree with a row of ``wanted``.
 
@@ -80,25 +65,17 @@ def count_among(rows: DataFrame, columns: Sequence[str], wanted: DataFrame, name
     return counts.join(wanted, wanted.columns, "left_semi")
 
 
-def join_tiled(
-    left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def join_tiled(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
     """Left-join two sides that may both repeat ``key``.
 
     Spark judges skew by a task's input, so it misses a key whose modest input multiplies into a huge
-    output. Such keys are cut into tiles of about ``tile_rows`` rows a side, each joined by itself.
-    ``sizes`` gives ``left_rows`` and ``right_rows`` for the keys that both sides have. The heaviest
-    are tiled, which bounds the broadcast; all others are joined whole, with the same result.
+    output. Such keys are cut into nearly square tiles, each joined by itself. Their number, and so that
+    of a row's copies, follows the number of partitions and not the data. ``sizes`` gives ``left_rows``
+    and ``right_rows`` for the keys that both sides have.
     """
-    tiled = F.broadcast(
-        sizes.where(F.greatest("left_rows", "right_rows") > tile_rows)
-        .orderBy((F.col("left_rows").cast("double") * F.col("right_rows")).desc(), key)
-        .limit(MOST_TILED_KEYS)
-        .select(
-            key,
-            F.ceil(F.col("left_rows") / tile_rows).alias("_across"),
-            F.ceil(F.col("right_rows") / tile_rows).alias("_down"),
-        )
+    across = "least(ceil(sqrt(_pieces * (left_rows / right_rows))), _pieces, left_rows)"
+    tiled = _heavy(sizes, F.col("left_rows").cast("double") * F.col("right_rows")).selectExpr(
+        key, f"{across} AS _across", f"ceil(_pieces / {across}) AS _down"
     )
 
     def tiles(count: str) -> Column:
@@ -108,7 +85,7 @@ def join_tiled(
         return side.join(tiled, key, "left").select(
             "*",
             F.pmod(F.xxhash64(*side.columns), tiles(own)).alias(f"{own}_no"),
-            F.explode(F.sequence(F.lit(0).cast("long"), tiles(other) - 1)).alias(f"{other}_no"),
+            _each_below(tiles(other)).alias(f"{other}_no"),
         )
 
     joined = placed(left, "_across", "_down").join(
@@ -118,3 +95,17 @@ def join_tiled(
     )
     # A tiled key has partners, so a tile that happens to hold none of them must not report a miss.
     return joined.where("_matched OR _down IS NULL").drop("_across", "_down", "_across_no", "_down_no", "_matched")
+
+
+def _heavy(sizes: DataFrame, work: Column) -> DataFrame:
+    """The rows whose ``work`` is more than one piece, a fixed part of a partition's share, with their ``_pieces``.
+
+    There cannot be more such rows than pieces in all, which bounds the broadcast by the number of partitions.
+    """
+    pieces = PIECES_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = sizes.agg(F.greatest(F.sum(work) / pieces, F.lit(1))).scalar()
+    return F.broadcast(sizes.withColumn("_pieces", F.ceil(work / piece)).where("_pieces > 1"))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))

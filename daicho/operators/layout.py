@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daicho.schemas import ADDRESSES, Layout
 
-FEWEST_FILE_ROWS, MOST_FILE_ROWS = 10_000, 3_000_000
+FEWEST_FILES, MOST_FILE_ROWS = 8, 1_000_000
+MOST_CODE_RANGES = 32
+ODD_AREA = -1
 
 
-def count_files(spark: SparkSession, rows: int) -> int:
-    """How many files ``rows`` rows go into: enough to busy the cluster, yet neither tiny nor huge ones."""
-    busy = min(spark.sparkContext.defaultParallelism, rows // FEWEST_FILE_ROWS)
-    return max(1, busy, math.ceil(rows / MOST_FILE_ROWS))
+def count_files(rows: int) -> int:
+    """How many files ``rows`` rows go into: always several, so that a lookup can skip most, and never huge ones."""
+    return max(FEWEST_FILES, math.ceil(rows / MOST_FILE_ROWS))
 
 
 def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES) -> DataFrame:
@@ -28,12 +31,35 @@ def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES) -> D
     return ranged.drop("_origin").sortWithinPartitions(*layout.columns)
 
 
-def column_statistics(name: str) -> Column:
-    """An aggregate that describes one column. Its bounds are found in its own order and given as text."""
+def code_area() -> Column:
+    """The first three digits of ``postal_code`` as a number, or ``ODD_AREA`` if it starts in any other way."""
+    return F.expr(f"IF(postal_code RLIKE '^[0-9]{{3}}', int(left(postal_code, 3)), {ODD_AREA})")
+
+
+def in_areas(areas: Iterable[int]) -> str:
+    """A condition that holds for all codes in ``areas``, and for few others.
+
+    It names ranges of codes, so that of a table arranged by key only the parts near these areas are read.
+    """
+    areas = sorted(set(areas))
+    if ODD_AREA in areas:
+        return "true"
+    widest_gaps = sorted(range(1, len(areas)), key=lambda place: areas[place - 1] - areas[place])
+    cuts = sorted({0, *widest_gaps[: MOST_CODE_RANGES - 1], len(areas)})
+    ranges = []
+    for start, end in pairwise(cuts):
+        low, last = f"{areas[start]:03d}", f"{areas[end - 1]:03d}"
+        ranges.append(f"postal_code >= '{low}' AND postal_code < '{last[:2]}{chr(ord(last[2]) + 1)}'")
+    return " OR ".join(ranges) or "false"
+
+
+def column_statistics(name: str, counted: str = "true") -> Column:
+    """An aggregate that describes one column in the ``counted`` rows. Its bounds are in its own order, as text."""
+    rows, value = f"count_if({counted})", f"IF({counted}, {name}, NULL)"
     # Hashing first lets the sketch count the empty string, which it would otherwise skip.
-    sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})))"
+    sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({name})))"
     return F.expr(
-        f"""struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-                   string(min({name})) AS min_value, string(max({name})) AS max_value,
+        f"""struct('{name}' AS column_name, {rows} AS row_count, {rows} - count({value}) AS null_count,
+                   string(min({value})) AS min_value, string(max({value})) AS max_value,
                    hll_sketch_estimate({sketch}) AS distinct_estimate)"""
     )

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daicho.functions.text import clean_code, clean_name
 from daicho.functions.times import month_start
 from daicho.operators.history import key_states
-from daicho.operators.joins import all_given, count_among, join_summary, join_tiled
+from daicho.operators.joins import all_given, count_among, join_salted, join_summary, join_tiled
 from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN, TOWN_FIRST
+from daicho.session import concurrently
 from daicho.storage.scratch import materialize
 
 
 def find_addresses(master: DataFrame, **wanted: str | None) -> DataFrame:
-    """The master rows that have the given values in key columns. The filter reaches the file scan."""
+    """The master rows that have the given values in the named columns. The filter reaches the file scan."""
     for name, value in wanted.items():
         if value is not None:
             master = master.where(F.col(name) == value)
@@ -65,33 +68,39 @@ def count_matches(lookups: DataFrame, master: DataFrame) -> DataFrame:
     matched = lookups
     for name, columns in {"key_rows": KEY, "code_rows": ["postal_code"]}.items():
         counts = count_among(master, columns, lookups.select(*columns).distinct(), name)
-        matched = join_summary(matched, counts, columns)
+        matched = join_salted(matched, counts, columns, "lookup_id", counted=lookups)
     return matched.select(*lookups.columns, "code_rows", "key_rows").fillna(0, ["code_rows", "key_rows"])
 
 
 def verify(lookups: DataFrame, master: DataFrame) -> DataFrame:
-    """Judge typed addresses whatever their width and punctuation, and suggest a code if the names settle it."""
-    known = materialize(_cleaned(master).distinct())
+    """Judge typed addresses whatever their width and punctuation, and suggest a code if the names settle it.
+
+    Each distinct address is cleaned and judged once, however many readers typed it.
+    """
+    asked = lookups.select("lookup_id", F.struct(*KEY).alias("typed"))
+    typed = _cleaned(asked.select("typed").distinct().select("typed", "typed.*"), "typed").withColumn(
+        "clean_code", F.when(F.length("clean_code") == CODE_LENGTH, F.col("clean_code"))
+    )
+    typed, known = concurrently(
+        lookups.sparkSession, partial(materialize, typed), partial(materialize, _cleaned(master).distinct())
+    )
     by_names = known.groupBy(*TOWN_FIRST).agg(
         F.count("*").alias("codes_of_town"), F.min("clean_code").alias("code_of_town")
     )
-    by_code = known.select("clean_code").distinct()
+    by_code = known.select("clean_code").distinct().withColumn("code_is_known", F.lit(True))
 
-    typed = _cleaned(lookups.select("lookup_id", *KEY).distinct(), "lookup_id").withColumn(
-        "clean_code", F.when(F.length("clean_code") == CODE_LENGTH, F.col("clean_code"))
-    )
-    typed = join_summary(typed, known.withColumn("is_confirmed", F.lit(True)), ["clean_code", *TOWN])
-    typed = join_summary(typed, by_names, TOWN_FIRST)
-    typed = join_summary(typed, by_code.withColumn("code_is_known", F.lit(True)), ["clean_code"])
+    judged = join_salted(typed, by_code, ["clean_code"], "typed")
+    judged = join_summary(judged, known.withColumn("is_confirmed", F.lit(True)), ["clean_code", *TOWN])
     verdict = """CASE WHEN is_confirmed THEN 'confirmed'
                       WHEN codes_of_town > 0 THEN 'names_only'
                       WHEN code_is_known THEN 'code_only' ELSE 'unknown' END"""
-    return typed.selectExpr(
-        "lookup_id",
+    verdicts = join_salted(judged, by_names, TOWN_FIRST, "typed", counted=typed).selectExpr(
+        "typed",
         "clean_code",
         f"{verdict} AS verdict",
         "IF(is_confirmed IS NULL AND codes_of_town = 1, code_of_town, NULL) AS suggested_code",
     )
+    return join_salted(asked, verdicts, ["typed"], "lookup_id", "inner").drop("typed").distinct()
 
 
 def answer_as_of(lookups: DataFrame, master: DataFrame, delta: DataFrame) -> DataFrame:

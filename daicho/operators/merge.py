@@ -4,7 +4,8 @@ Change rows are first boiled down to a *delta*: one row per month and key, with
 
 - ``add_rows`` and ``del_rows``: how many rows of each kind named the key;
 - ``added``: the values that all its adds agree on, or null;
-- ``refused``: whether its adds disagree, in which case none of them counts.
+- ``refused``: whether its adds disagree, in which case none of them counts;
+- ``disputed``: the different values that its adds offer if they disagree, or null.
 
 A delta has no repeated keys within a month, so joining it to the master never multiplies rows,
 however often a key was sent or is held.
@@ -39,14 +40,16 @@ def project_addresses(landed: DataFrame, *carried: str) -> DataFrame:
     return landed.withColumnRenamed("zip_code7", "postal_code").select(*carried, *ADDRESS)
 
 
-def summarize_changes(changes: DataFrame, layout: Layout = ADDRESSES) -> DataFrame:
-    """The delta of rows that have a ``version_date``, a ``kind`` and the layout's columns."""
+def summarize_changes(changes: DataFrame, layout: Layout = ADDRESSES, *more: Column) -> DataFrame:
+    """The delta of rows that have a ``version_date``, a ``kind`` and the layout's columns, with ``more`` aggregates."""
     offered = f"IF(kind = '{ADD}', {_values(layout)}, NULL)"
     return changes.groupBy(*layout.key, "version_date").agg(
         F.expr(f"count_if(kind = '{ADD}') AS add_rows"),
         F.expr(f"count_if(kind = '{DEL}') AS del_rows"),
         F.expr(f"IF(min({offered}) = max({offered}), min({offered}), NULL) AS added"),
         F.expr(f"NOT min({offered}) <=> max({offered}) AS refused"),
+        F.expr(f"IF(min({offered}) != max({offered}), collect_set({offered}), NULL) AS disputed"),
+        *more,
     )
 
 
@@ -84,10 +87,7 @@ def merge_delta(
     ``action`` tells what the adds did to a row, and ``deleted`` whether the dels removed it; the new
     master is the rows that are not deleted. An add overwrites the values of all rows with its key,
     or inserts one row whose id comes from ``new_id``. Rows that were inserted or really changed get
-    ``run_id``, if one is given.
-
-    The master is not shuffled while the delta is small enough to broadcast, and its rows then stay in
-    the order they were stored in. Otherwise the join itself sorts them by key.
+    ``run_id``, if one is given. The rows come in no particular order.
     """
     key, adds_first = list(layout.key), Order(order) is Order.ADD_FIRST
     stamp = "CAST(NULL AS BIGINT)" if run_id is None else f"{run_id}L"
@@ -118,7 +118,6 @@ def merge_delta(
             f"'{INSERTED}' AS action",
             "del_rows > 0 AS deleted" if adds_first else "false AS deleted",
         )
-        .sortWithinPartitions(*key)
     )
     return old_rows.unionByName(new_rows)
 
@@ -131,7 +130,7 @@ def delete_by_key(master: DataFrame, dels: DataFrame, layout: Layout = ADDRESSES
 
 def count_effects(master: DataFrame, delta: DataFrame, by: str, layout: Layout = ADDRESSES) -> DataFrame:
     """What one month's ``delta`` would do with adds first, counted per value of the key column ``by``."""
-    key, delta = list(layout.key), materialize(delta)
+    key, delta = list(layout.key), materialize(delta.drop("disputed"))
     held = (
         join_summary(master, delta.select(*key, "added"), key, "inner")
         .groupBy(*key)

@@ -10,6 +10,7 @@ from daicho.operators.landing import locate_faults, parse_lines
 from daicho.operators.quality import enforce_schema
 from daicho.schemas import FEED_FIELDS, FLAG, KEY, LONG, TEXT, TableSpec, required
 from daicho.session import concurrently
+from daicho.storage.scratch import materialize, passing_folder
 from daicho.storage.store import REJECTED
 from daicho.storage.table import Table, replace_table
 
@@ -40,12 +41,14 @@ def set_aside(lines: DataFrame, root: str) -> Table:
 
 def screen_rows(rows: DataFrame, spec: TableSpec, root: str) -> tuple[Table, Table]:
     """Check rows offered for the table ``spec``, and store the accepted and the refused ones apart."""
-    checked = enforce_schema(rows, spec)
-    accepted, refused = concurrently(
-        rows.sparkSession,
-        lambda: replace_table(root, f"{spec.name}_accepted", checked.where("accepted")),
-        lambda: replace_table(root, f"{spec.name}_refused", checked.where("NOT accepted")),
-    )
+    with passing_folder(rows.sparkSession, "screening") as folder:
+        # Sorted like this, each of the two tables reads only its own part.
+        checked = materialize(enforce_schema(rows, spec).sortWithinPartitions("accepted"), folder)
+        accepted, refused = concurrently(
+            rows.sparkSession,
+            lambda: replace_table(root, f"{spec.name}_accepted", checked.where("accepted")),
+            lambda: replace_table(root, f"{spec.name}_refused", checked.where("NOT accepted")),
+        )
     return accepted, refused
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from daicho.operators.ids import fresh_id, positional_id
 from daicho.operators.layout import arrange_by_key, column_statistics, count_files
 from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, fold_months, merge_delta
-from daicho.schemas import ADDRESS, KEY, LONG, TEXT, optional, required
+from daicho.schemas import ADDRESS, KEY, LONG, READINGS, TEXT, optional, required
 from daicho.session import concurrently, local_rows
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize, materialize_measured, passing_folder
@@ -33,6 +33,8 @@ MERGE_COUNTS = {
     "net_changes": f"IF(deleted, action != '{INSERTED}', action IN ('{INSERTED}', '{UPDATED}'))",
 }
 
+_STAYS = "NOT deleted"
+
 _PROFILE = StructType(
     [
         *required(TEXT, "column_name"),
@@ -67,7 +69,17 @@ def build_refusals(table: Table, delta: StagedDelta, run_id: int | None = None)
     if not delta.refused:
         return None
     log.warning("the adds of %d keys disagree and are not applied; see %s", delta.refused, table.path)
-    return table.build(delta.rows.where("refused").withColumn("run_id", F.lit(run_id)))
+    return table.build(describe_refusals(delta.rows).withColumn("run_id", F.lit(run_id)))
+
+
+def describe_refusals(delta: DataFrame) -> DataFrame:
+    """The refused keys of a delta, with the number of ``variants`` in dispute and their ``readings`` as one text."""
+    written = f"concat_ws('/', {', '.join(f'offer.{name}' for name in READINGS)})"
+    return delta.where("refused").selectExpr(
+        "*",
+        "size(disputed) AS variants",
+        f"array_join(sort_array(transform(disputed, offer -> {written})), '|') AS readings",
+    )
 
 
 def report_refusals(store: Store, delta: StagedDelta) -> None:
@@ -78,7 +90,7 @@ def report_refusals(store: Store, delta: StagedDelta) -> None:
 
 def build_arranged(table: Table, master: DataFrame, row_count: int) -> Version:
     """Write a master of about ``row_count`` rows laid out for key lookups, taking statistics in the same pass."""
-    arranged = arrange_by_key(master, count_files(table.spark, row_count))
+    arranged = arrange_by_key(master, count_files(row_count))
     return table.build(arranged, {"statistics": _statistics_json(table)})
 
 
@@ -91,7 +103,7 @@ def read_statistics(table: Table) -> DataFrame:
 
 def build_full(table: Table, addresses: DataFrame, row_count: int, run_id: int | None = None) -> Version:
     """Like ``build_arranged`` for addresses that need ids. Repeats are kept and nothing old carries over."""
-    files = count_files(table.spark, row_count)
+    files = count_files(row_count)
     master = arrange_by_key(addresses, files).select(
         positional_id(table.last_id, files).alias("id"), *ADDRESS, F.lit(run_id).alias("run_id")
     )
@@ -101,11 +113,12 @@ def build_full(table: Table, addresses: DataFrame, row_count: int, run_id: int |
 def build_merged(
     table: Table, delta: StagedDelta, order: Order = Order.ADD_FIRST, run_id: int | None = None
 ) -> Version:
-    """Build the live master with a ``delta`` of one row per key applied."""
+    """Build the live master with a ``delta`` of one row per key applied, laid out like ``build_arranged``."""
     new_id = fresh_id(KEY, table.last_id, delta.adds)
     merged = merge_delta(table.read(), delta.rows, order, new_id=new_id, run_id=run_id)
     counts = {name: F.expr(f"count_if({condition})") for name, condition in MERGE_COUNTS.items()}
-    return table.build(merged, counts, keep="NOT deleted")
+    arranged = arrange_by_key(merged, count_files(table.live.rows + delta.adds))
+    return table.build(arranged, {**counts, "statistics": _statistics_json(table, _STAYS)}, keep=_STAYS)
 
 
 def publish_delta(store: Store, delta: DataFrame, order: Order = Order.ADD_FIRST) -> Version:
@@ -140,5 +153,5 @@ def publish_each_month(
         report_refusals(store, staged)
 
 
-def _statistics_json(table: Table) -> Column:
-    return F.to_json(F.array(*map(column_statistics, table.spec.columns)))
+def _statistics_json(table: Table, counted: str = "true") -> Column:
+    return F.to_json(F.array(*(column_statistics(name, counted) for name in table.spec.columns)))

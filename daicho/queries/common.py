@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daicho.schemas import ADDRESS, CHANGES, KEY, READINGS, TOWN, TableSpec
 from daicho.session import concurrently
-from daicho.sources.tables import read_table, spread_out
+from daicho.sources.tables import read_table
 from daicho.storage.scratch import scratch_folder
 from daicho.storage.store import Store
 from daicho.storage.table import Table
@@ -29,9 +29,7 @@ def store_with(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     store = Store(spark, scratch_root(spark)).set_up()
 
     def copy(table: Table) -> None:
-        rows = read_table(spark, data_dir, table.spec)
-        # A merge keeps the master's files as they are, so their number decides how parallel every run is.
-        table.append(spread_out(rows, "id") if table is store.master else rows)
+        table.append(read_table(spark, data_dir, table.spec))
 
     concurrently(spark, *(partial(copy, table) for table in store.tables() if table.spec in specs))
     return store

@@ -66,13 +66,17 @@ class FixedLength:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its identity column, defaults for omitted columns and fixed text lengths."""
+    """A table's columns, its identity column, defaults for omitted columns and fixed text lengths.
+
+    ``searched`` names the columns that readers look values up in although the rows are not sorted by them.
+    """
 
     name: str
     fields: tuple[StructField, ...]
     identity: str | None = None
     defaults: Mapping[str, object] = field(default_factory=dict)
     lengths: tuple[FixedLength, ...] = ()
+    searched: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -113,6 +117,7 @@ MASTER = TableSpec(
     identity="id",
     defaults=dict.fromkeys(ADDRESS, ""),
     lengths=(FixedLength("postal_code", CODE_LENGTH, "code_length"),),
+    searched=("city", "run_id"),
 )
 
 RUNS = TableSpec(

@@ -14,14 +14,3 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, data_dir, spec) for spec in specs]
-
-
-def spread_out(table: DataFrame, *identity: str) -> DataFrame:
-    """Deal out by ``identity`` the rows of a table that has too few files to occupy the cluster.
-
-    Such a file is often a single row group, which only one task can read. Any other table is left as it is.
-    """
-    # The files are counted in the JVM, because fetching a large table's list into Python is slow.
-    if len(table._jdf.inputFiles()) >= table.sparkSession.sparkContext.defaultParallelism:
-        return table
-    return table.repartition(*identity)

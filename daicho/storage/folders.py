@@ -39,6 +39,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files inside, however deep."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

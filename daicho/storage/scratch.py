@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,8 @@ from daicho.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_BLOCK: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may leave it unset."""
@@ -31,9 +34,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder that lasts as long as the application, since lazy results may still read it."""
     folder = OwnFolder(spark, shared_folder(spark), f"daicho-{purpose}")
     folder.remove_at_exit()
+    _MADE_IN_BLOCK.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block at its end, when no result needs them."""
+    token = _MADE_IN_BLOCK.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def passing_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
     """A fresh folder that is removed when the block ends."""

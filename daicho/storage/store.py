@@ -26,7 +26,7 @@ FETCHED = TableSpec(
     (
         *required(TEXT, "source_system", "file_name"),
         *optional(LONG, "archive_id", "size_bytes"),
-        *optional(TEXT, "source_uri", "hash_sha256"),
+        *optional(TEXT, "source_uri", "hash_sha256", "problem"),
     ),
 )
 
@@ -43,7 +43,24 @@ REJECTED = TableSpec(
 
 REFUSED = TableSpec(
     "refused_adds",
-    optional(LONG, "run_id") + required(DATE, "version_date") + required(TEXT, *KEY) + required(LONG, "add_rows"),
+    (
+        *optional(LONG, "run_id"),
+        *required(DATE, "version_date"),
+        *required(TEXT, *KEY),
+        *required(LONG, "add_rows", "variants"),
+        *required(TEXT, "readings"),
+    ),
+)
+
+FAILURES = TableSpec(
+    "failure_details",
+    (
+        *required(LONG, "run_id"),
+        *required(DATE, "version_date"),
+        *required(TEXT, "stage", "source_system", "file_name", "reason"),
+        *optional(TEXT, "member"),
+        *optional(LONG, "line_count", "line_no", "byte_offset"),
+    ),
 )
 
 
@@ -52,7 +69,8 @@ class Store:
 
     ``master`` serves readers. ``landed`` and ``fetched`` hold the rows and the files of the run in
     progress. ``rejected`` and ``refused`` keep the lines that could not be loaded and the adds that
-    disagreed. ``runs`` and ``files`` are the ledger, which a store may do without.
+    disagreed, and ``failures`` what must be repaired for each failed run. ``runs`` and ``files`` are the
+    ledger, which a store may do without.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_backups: int = KEEP_BACKUPS):
@@ -63,9 +81,10 @@ class Store:
         self.fetched = Table(spark, self.root, FETCHED)
         self.rejected = Table(spark, self.root, REJECTED)
         self.refused = Table(spark, self.root, REFUSED)
+        self.failures = Table(spark, self.root, FAILURES)
         self.runs = Table(spark, self.root, RUNS)
         self.files = Table(spark, self.root, FILES)
-        self._required = (self.master, self.landed, self.fetched, self.rejected, self.refused)
+        self._required = (self.master, self.landed, self.fetched, self.rejected, self.refused, self.failures)
         self._ledger = (self.runs, self.files)
 
     def tables(self) -> list[Table]:
@@ -78,6 +97,10 @@ class Store:
             table.create()
         return self
 
+    def unused_bytes(self) -> int:
+        """What expired versions still take up, because the run that let them go had not written them."""
+        return sum(table.unused_bytes() for table in self.tables())
+
     def reset(self) -> None:
         """Empty every table but keep its definition. Files go before runs, so that none is orphaned."""
         for table in reversed(self.tables()):

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 DATA_PREFIX = "data"
 MOST_FOLDERS = 32
+SEARCHED_VALUES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -91,9 +92,12 @@ class Table:
         return self._newest is not None or self._commits.has(_commit_name(0))
 
     def create(self) -> Table:
-        """Define the table, empty, unless it exists."""
+        """Define the table, empty, unless it exists. Columns that it lacks are added, null in the rows it has."""
         if not self.exists():
             self._publish(_Commit(0, self.spec.schema.jsonValue()))
+        current = self._current()
+        if set(self.spec.columns) > set(StructType.fromJson(current.schema).names):
+            self._publish(replace(current, sequence=current.sequence + 1, schema=self.spec.schema.jsonValue()))
         return self
 
     @property
@@ -151,7 +155,7 @@ class Table:
         casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.fields]
         folder = OwnFolder(self.spark, self.path, DATA_PREFIX)
         try:
-            observed.where(keep).selectExpr(*casts).write.parquet(folder.path)
+            observed.where(keep).selectExpr(*casts).write.options(**_search_options(spec)).parquet(folder.path)
             facts = observation.get
             if incomplete := facts.pop("_incomplete"):
                 raise ValueError(f"{incomplete} rows for {spec.name} have a null in a required column")
@@ -219,6 +223,10 @@ class Table:
         folder = Folder(self.spark, self.path)
         return [folder.path_of(n) for n in folder.names() if n.startswith(DATA_PREFIX) and n not in used]
 
+    def unused_bytes(self) -> int:
+        """What the ``leftovers`` take up."""
+        return sum(Folder(self.spark, path).size() for path in self.leftovers())
+
     def _gather_smallest(self, version: Version, spare: Version) -> Version:
         """Rewrite the smaller half of the folders as one, so that endless appends leave few yet rarely move a row."""
         candidates = sorted(version.folders.keys() - spare.folders.keys(), key=version.folders.get)
@@ -252,13 +260,19 @@ class Table:
                 log.info("%s/%s was written by an earlier run and is no longer used", self.path, name)
 
     def _current(self) -> _Commit:
-        newest = self._newest
-        if newest is None or self._commits.has(_commit_name(newest.sequence + 1)):
-            names = [name for name in self._commits.names() if name.endswith(".json")]
-            if not names:
-                raise FileNotFoundError(f"there is no table at {self.path}")
-            newest = self._newest = _Commit.parse(self._commits.read_text(names[-1]))
-        return newest
+        """The newest commit. Commits have no gaps, so it is found in growing strides without listing them."""
+        known = sequence = self._newest.sequence if self._newest else -1
+        stride = 1
+        while stride:
+            if self._commits.has(_commit_name(sequence + stride)):
+                sequence, stride = sequence + stride, stride * 2
+            else:
+                stride //= 2
+        if sequence < 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        if sequence > known:
+            self._newest = _Commit.parse(self._commits.read_text(_commit_name(sequence)))
+        return self._newest
 
 
 def replace_table(root: str, spec: TableSpec | str, rows: DataFrame) -> Table:
@@ -270,6 +284,11 @@ def replace_table(root: str, spec: TableSpec | str, rows: DataFrame) -> Table:
     return table
 
 
+def _search_options(spec: TableSpec) -> dict[str, str]:
+    """A file can be ruled out by a column's dictionary. Where there is none, Parquet is to write a Bloom filter."""
+    return {f"parquet.bloom.filter.expected.ndv#{name}": str(SEARCHED_VALUES_PER_FILE) for name in spec.searched}
+
+
 def _commit_name(sequence: int) -> str:
     return f"{sequence:010d}.json"
 

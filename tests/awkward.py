@@ -51,6 +51,8 @@ ERROR_DOCUMENTS = [
     '{"errors": [1, null, "text", [{"stage": "x"}]]}',
     '{"errors": [{"stage": "load", "message": "a \\"b\\" \\u6587"}, 7, {"stage": null}, {}, {"Stage": "x"}]}',
     '{"errors": [{"stage": "load", "message": ""}, {"stage": "load", "message": ""}, {"message": 404}]}',
+    '{"errors": [{"stage": "a", "message": "m", "line": 1, "line": 2}, 7, {"stage": "b", "message": "n"}]}',
+    "{'errors': [{'stage': 'load'}]}",
 ]
 
 

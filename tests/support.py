@@ -105,6 +105,14 @@ def master_of(spark, *addresses):
     return frame(spark, schemas.MASTER, rows)
 
 
+def numbered_master(spark, rows):
+    """A master whose codes are spread evenly over all areas, in a scattered order."""
+    code = f"lpad(string(id * 7919 % {rows} * {10**7 // rows}), 7, '0')"
+    texts = {**address("", "")._asdict(), "postal_code": None}
+    columns = [f"{code if value is None else repr(value)} AS {name}" for name, value in texts.items()]
+    return spark.range(1, rows + 1).selectExpr("id", *columns, "bigint(NULL) AS run_id")
+
+
 def as_table(rows) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
@@ -131,6 +139,28 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark, action) -> list:
+    """Spark's record of each stage that ``action`` sets off, in whichever thread."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def next_stage_id():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return store.jobsList(None).head().stageIds().head()
+
+    first = next_stage_id() + 1
+    action()
+    # Stages that were skipped may be forgotten already.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage_id()))
+    return [store.lastStageAttempt(stage_id) for stage_id in known]
+
+
+def largest_scan(spark, action) -> int:
+    """The most rows that any one stage of ``action`` reads from files."""
+    return max(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 class DataFolder:
     def __init__(self, path):
         self.path = str(path)

@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daicho.operators import components, ids
-from daicho.operators.joins import count_among, join_summary, join_tiled
-from daicho.operators.layout import arrange_by_key
+from daicho.operators.joins import count_among, join_salted, join_summary, join_tiled
+from daicho.operators.layout import arrange_by_key, code_area, in_areas
 from daicho.operators.ledger import list_run_files, search_runs
 from daicho.operators.ordered import slices_of, with_rank, with_running
 from daicho.operators.quality import enforce_schema
@@ -69,6 +69,25 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, settings):
     assert bag(joined) == bag(plainly)
 
 
+@pytest.mark.parametrize("hot_value", ["'hot'", "NULL"])
+def test_a_salted_join_equals_a_left_join_and_spreads_a_hot_key_without_any_setting(skewed, hot_value):
+    rows = skewed.withColumn("source", F.expr(f"IF(source = 'hot', {hot_value}, source)"))
+    totals = rows.groupBy("source").count().where("source != '3'")
+    joined = join_salted(rows, totals, ["source"], "id")
+    assert bag(joined) == bag(rows.join(totals, "source", "left"))
+    assert largest_share(joined.where("count > 0 OR count IS NULL")) < 0.3
+
+
+def test_the_ranges_of_some_areas_hold_all_their_codes_and_few_others(spark):
+    codes = spark.range(10_000).selectExpr("concat(lpad(string(id), 4, '0'), '𠮷00') AS postal_code")
+    codes = codes.withColumn("area", code_area())
+    for areas, most in [([], 0), ([9, 10, 999], 3), (range(0, 400, 2), 400)]:
+        kept = {row.area for row in codes.where(in_areas(areas)).collect()}
+        assert kept >= set(areas) and len(kept) <= most
+    odd = spark.sql("SELECT '０010001' AS postal_code")
+    assert odd.where(in_areas(odd.select(code_area()).first())).count() == 1
+
+
 def test_rows_without_a_key_are_kept_and_spread(skewed):
     rows = skewed.withColumn("source", F.expr("nullif(source, 'hot')"))
     joined = join_summary(rows, rows.groupBy("source").count(), ["source"])
@@ -90,7 +109,7 @@ def test_a_tiled_join_equals_a_left_join_and_spreads_its_output(spark, settings)
     right = spark.range(200).selectExpr("IF(id < 100, 0, id % 40) AS code", "id AS held")
     sizes = left.groupBy("code").agg(F.count("*").alias("left_rows"))
     sizes = sizes.join(right.groupBy("code").agg(F.count("*").alias("right_rows")), "code")
-    joined = join_tiled(left, right, "code", sizes, tile_rows=2)
+    joined = join_tiled(left, right, "code", sizes)
     assert bag(joined) == bag(left.join(right, "code", "left"))
     assert largest_share(joined) < 0.25
 

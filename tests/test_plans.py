@@ -1,11 +1,15 @@
 """Queries read only the columns they need, push their filters to the files, and shuffle no more than they must."""
 
 import re
+from statistics import median
 
 import pytest
 
+from daicho.operators.lookups import answer_by_code, count_matches, verify
 from daicho.queries import deliveries, history, ledger, merging, quality, serving
-from tests.support import executed_plan
+from daicho.schemas import LOOKUPS, TOWN
+from daicho.storage.scratch import materialize
+from tests.support import executed_plan, numbered_master, stages_of
 
 
 @pytest.fixture
@@ -55,3 +59,45 @@ def test_lineage_reads_three_columns_of_the_master(plan_of):
 
 def test_both_flag_checks_share_one_pass_over_the_keys(plan_of):
     assert len(scans_of(plan_of(quality.check_multiplicity_flags), "landed_full")) == 2
+
+
+@pytest.mark.parametrize("query", [deliveries.validate_deliveries, deliveries.landed_counts], ids=lambda q: q.__name__)
+def test_no_shuffle_carries_the_bytes_of_archives(spark, folders, settings, monkeypatch, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("daicho.operators.deliveries.materialize", lambda rows: rows)
+    execution = query(spark, folders["realistic"].path)._jdf.queryExecution()
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+    assert shuffled and not any("content#" in columns for columns in shuffled)
+
+
+def test_screening_shuffles_the_lookups_once(spark, folders):
+    stages = stages_of(spark, lambda: quality.enforce_master_schema(spark, folders["realistic"].path))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= len(folders["realistic"].rows(LOOKUPS))
+
+
+@pytest.mark.parametrize("operator", [answer_by_code, count_matches, verify])
+def test_no_task_gets_much_more_than_its_share_of_a_hot_code(spark, settings, operator):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.shuffle.partitions": "48",
+        }
+    )
+    master = materialize(numbered_master(spark, 50_000))
+    typed = master.selectExpr(
+        "id AS lookup_id",
+        "IF(id % 5 = 0, '0000200', postal_code) AS postal_code",
+        *TOWN[:2],
+        "IF(id % 10 = 0, string(id), town) AS town",
+    )
+    lookups = materialize(typed)
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = stages_of(spark, lambda: operator(lookups, master).toArrow())
+    stages = [stage for stage in stages if stage.shuffleReadRecords() > 10_000]
+    assert stages
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), 0, 100)
+        rows = [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
+        assert max(rows) < 2 * median(rows)
