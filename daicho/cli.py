@@ -7,8 +7,11 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from daicho.functions.names import data_month
@@ -18,19 +21,23 @@ from daicho.operators.merge import Order
 from daicho.plans.feeds import ArchiveFeed, CsvFeed, Feed
 from daicho.plans.intake import land_lines
 from daicho.plans.outputs import publish_views
+from daicho.plans.reports import STORE_REPORTS
 from daicho.plans.sync import SyncOptions, sync
 from daicho.queries import all_queries
 from daicho.schemas import DELIVERIES, KEY, SUCCEEDED
 from daicho.session import start_session
 from daicho.sources.csv_files import read_csv_lines
 from daicho.sources.database import SETTINGS_PREFIX, DatabaseTable
-from daicho.sources.folder_feed import read_archive_folder, watch_archive_folder
+from daicho.sources.folder_feed import read_archive_folder
 from daicho.storage.folders import Folder
 from daicho.storage.store import KEEP_BACKUPS, Store
 from daicho.streaming.archives import ArchiveSync
+from daicho.streaming.inbox import ArchiveInbox
 
 DOWNLOADS, STORE, LINES = "downloads", "store", "lines"
 
+RUN_SEARCH = {"source": str, "status": str, "since": datetime.fromisoformat, "until": datetime.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse_arguments(sys.argv[1:] if argv is None else argv)
@@ -38,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("daicho").setLevel(logging.INFO)
     spark = start_session(arguments.spark)
     exit_code = arguments.command(spark, arguments) or 0
-    if getattr(arguments, "namespace", None):
-        publish_views(_store(spark, arguments), arguments.namespace)
+    if arguments.command is not _report:
+        _refresh_views(spark, arguments)
     return exit_code
 
 
@@ -51,7 +58,17 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
     settings = {"spark": {}, **(json.loads(path.read_text()) if path else {})}
     if not argv or (argv[0].startswith("-") and argv[0] not in ("-h", "--help")):
         argv = ["sync", *argv]
-    return _parser(common, settings).parse_args(argv)
+    parser = _parser(common, settings)
+    arguments = parser.parse_args(argv)
+    if arguments.command is _report:
+        if arguments.workdir != settings.get("workdir"):
+            arguments.data = None
+        on_offer = all_queries() if arguments.data else STORE_REPORTS if arguments.workdir else ()
+        if arguments.name not in on_offer:
+            parser.error(f"{arguments.name} needs {'--workdir' if arguments.name in STORE_REPORTS else '--data'}")
+        if _run_search(arguments) and arguments.name != "run_history":
+            parser.error("only run_history takes conditions")
+    return arguments
 
 
 def _parser(common: argparse.ArgumentParser, settings: dict) -> argparse.ArgumentParser:
@@ -81,7 +98,8 @@ def _parser(common: argparse.ArgumentParser, settings: dict) -> argparse.Argumen
     add = commands[_watch].add_argument
     add("--first-month", type=_month, required="first_month" not in settings, help="first YYMM the master lacks")
     add("--archives", help=f"folder to watch; WORKDIR/{DOWNLOADS} by default")
-    add("--every", help='keep polling at an interval such as "5 minutes" instead of stopping when caught up')
+    add("--every", type=pd.Timedelta, help='keep polling at an interval such as "5 minutes" instead of stopping')
+    add("--source-system", default=SyncOptions.source_system, help="the feed's name in the ledger")
 
     commands[_land].add_argument("folder", help="folder of CSV files")
     commands[_init].add_argument("--no-ledger", action="store_true", help="leave out the run and file tables")
@@ -89,8 +107,14 @@ def _parser(common: argparse.ArgumentParser, settings: dict) -> argparse.Argumen
     commands[_export].add_argument("--append", action="store_true", help="add rows instead of replacing them")
     for name in KEY:
         commands[_find].add_argument(f"--{name.replace('_', '-')}")
-    commands[_report].add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    commands[_report].add_argument("--data", required="data" not in settings, help="folder of Parquet tables")
+    commands[_find].add_argument("--run-id", type=int, help="the run that last wrote the rows")
+
+    add = commands[_report].add_argument
+    add("name", choices=sorted({*all_queries(), *STORE_REPORTS}), metavar="NAME")
+    add("--data", help="folder of Parquet tables to run a query on")
+    add("--workdir", help=f"report on its store instead: {', '.join(STORE_REPORTS)}")
+    for name, kind in RUN_SEARCH.items():
+        add(f"--{name}", type=kind, help="a condition for run_history")
     for command in (_find, _report):
         commands[command].add_argument("--output", help="new folder for the whole result; else its start is shown")
 
@@ -104,16 +128,18 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = SyncOptions(
         arguments.full, arguments.yymm, arguments.order, arguments.keep_landed, arguments.source_system
     )
-    run = sync(_store(spark, arguments), _feed(spark, arguments), options)
+    store = _store(spark, arguments)
+    run = sync(store, _feed(spark, arguments), options)
     print(f"run {run.run_id} ({run.mode}, {run.version_date}): {run.status}, {run.master_rows} master rows")
+    print(f"{store.unused_bytes()} bytes are in folders that nothing uses any more; status lists them")
     return 0 if run.status == SUCCEEDED else 1
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply months as their archives arrive."""
-    job = ArchiveSync(_store(spark, arguments), data_month(as_utc(), arguments.first_month))
-    for query in job.start(watch_archive_folder(spark, _archive_folder(spark, arguments)), arguments.every):
-        query.awaitTermination()
+    first_month, refresh = data_month(as_utc(), arguments.first_month), partial(_refresh_views, spark, arguments)
+    job = ArchiveSync(_store(spark, arguments), first_month, arguments.source_system, on_applied=refresh)
+    ArchiveInbox(spark, _archive_folder(spark, arguments), job.root).feed(job, arguments.every)
     job.statuses().groupBy("status", "problem").count().show(truncate=False)
 
 
@@ -134,13 +160,13 @@ def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """List the tables, the backups, and the folders that nothing uses any more."""
+    """List the tables and backups with their rows, and the folders that nothing uses with their bytes."""
     for table in _store(spark, arguments).tables():
         print(f"table\t{table.spec.name}\t{table.live.rows}")
         for backup in table.backups:
             print(f"backup\t{backup.name}\t{backup.rows}")
         for folder in table.leftovers():
-            print(f"unused\t{folder}")
+            print(f"unused\t{folder}\t{Folder(spark, folder).size()}")
 
 
 def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -150,7 +176,7 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _find(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Look addresses up in the live master."""
-    wanted = {name: getattr(arguments, name) for name in KEY}
+    wanted = {name: getattr(arguments, name) for name in (*KEY, "run_id")}
     _hand_over(find_addresses(_store(spark, arguments).master.read(), **wanted), arguments.output)
 
 
@@ -166,8 +192,21 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run one of the ready-made queries on a data folder."""
-    _hand_over(all_queries()[arguments.name](spark, arguments.data), arguments.output)
+    """Report on the job's own store, or run one of the ready-made queries on a data folder."""
+    if arguments.data:
+        result = all_queries()[arguments.name](spark, arguments.data, **_run_search(arguments))
+    else:
+        result = STORE_REPORTS[arguments.name](Store(spark, f"{arguments.workdir}/{STORE}"), **_run_search(arguments))
+    _hand_over(result, arguments.output)
+
+
+def _run_search(arguments: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in RUN_SEARCH if (value := getattr(arguments, name)) is not None}
+
+
+def _refresh_views(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.namespace:
+        publish_views(_store(spark, arguments), arguments.namespace)
 
 
 def _month(yymm: str) -> str:

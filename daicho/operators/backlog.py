@@ -26,7 +26,7 @@ def monthly_deliveries(deliveries: DataFrame) -> DataFrame:
 def find_problems(blocks: DataFrame) -> DataFrame:
     """From unzipped monthly deliveries, one row for each with the ``problem`` that makes it unusable, if any."""
     problem = "IF(faulty_lines > 0, 'faulty_lines', problem) AS problem"
-    return count_lines(blocks, _DELIVERY).selectExpr(*_DELIVERY, problem)
+    return count_lines(blocks, _DELIVERY).selectExpr(*_DELIVERY, "line_count", problem)
 
 
 def judge_arrivals(arrivals: DataFrame, first_month: date) -> DataFrame:

@@ -14,16 +14,19 @@ from daicho.functions.error_documents import DOWNLOAD, UNZIP
 from daicho.functions.names import csv_name, file_kind
 from daicho.operators.deliveries import FILE, MISSING, expected_deliveries, pick_deliveries, with_digest
 from daicho.plans.runs import RunFailure
-from daicho.sources.archives import BLOCK_FILE_OPTIONS, CORRUPT, EMPTY, block_lines, unzip
+from daicho.sources.archives import BLOCK_FILE_OPTIONS, EMPTY, block_lines, unzip
 from daicho.sources.csv_files import read_csv_lines
-from daicho.sources.folder_feed import read_archive_folder
+from daicho.sources.folder_feed import describe_text_folder
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
 class Extracted:
-    """``lines`` has ``kind``, ``file_path``, ``line_no``, ``byte_offset`` and ``line_text``."""
+    """``lines`` has ``kind``, ``file_path``, ``line_no``, ``byte_offset`` and ``line_text``.
+
+    It also tells where each line came from, by ``source_system``, ``file_name`` and ``member``.
+    """
 
     lines: DataFrame
     line_count: int
@@ -55,20 +58,17 @@ class ArchiveFeed:
 
     def extract(self, names: Mapping[str, str], fetched: DataFrame, scratch: Folder) -> Extracted:
         archives = pick_deliveries(self._named(names), fetched).select(
-            "archive_id", file_kind(F.col("file_name")).alias("kind"), "source_uri", "content"
+            "archive_id", *FILE, file_kind(F.col("file_name")).alias("kind"), "source_uri", "content"
         )
         measures = {
             "lines": F.expr("nvl(sum(array_size(offsets)), 0)"),
             "members": F.expr("count_if(first_line = 1)"),
             "size_bytes": F.expr("sum(octet_length(data))"),
             "unsound": F.expr("count(problem)"),
-            "first_unsound": F.expr("min(IF(problem IS NULL, NULL, source_uri))"),
         }
         blocks, found = materialize_measured(unzip(archives), measures, scratch, **BLOCK_FILE_OPTIONS)
         if found["unsound"]:
-            raise RunFailure(
-                {"stage": UNZIP, "file": found["first_unsound"], "count": found["unsound"], "message": CORRUPT}
-            )
+            raise RunFailure.of_files(UNZIP, blocks.where("problem IS NOT NULL"))
         named = blocks.withColumn("file_path", F.concat_ws("!", "source_uri", "member"))
         lines = block_lines(named).where("line_no IS NOT NULL")
         return Extracted(lines, found["lines"], found["members"], found["size_bytes"])
@@ -89,17 +89,22 @@ class CsvFeed:
         if absent := [name for name in expected if not self._folder.has(name)]:
             raise RunFailure({"stage": DOWNLOAD, "file": absent[0], "count": len(absent), "message": MISSING})
         parts = [
-            read_archive_folder(self._spark, self._folder.path_of(name)).withColumn("file_name", F.lit(name))
+            describe_text_folder(self._spark, self._folder.path_of(name)).withColumn("file_name", F.lit(name))
             for name in expected
         ]
         # A CSV file without bytes is simply a month without changes.
-        return with_digest(reduce(DataFrame.union, parts)).withColumn("problem", F.lit(None).cast("string"))
+        return reduce(DataFrame.union, parts).withColumn("problem", F.lit(None).cast("string"))
 
     def extract(self, names: Mapping[str, str], fetched: DataFrame, scratch: Folder) -> Extracted:
-        paths = {kind: self._folder.path_of(csv_name(name)) for kind, name in names.items()}
+        origin = {
+            "source_system": F.lit(self._folder.path.rpartition("/")[2]),
+            "member": F.substring_index("file_path", "/", -1),
+        }
         parts = [
-            read_csv_lines(self._spark, path, "*", scratch).withColumn("kind", F.lit(kind))
-            for kind, path in paths.items()
+            read_csv_lines(self._spark, self._folder.path_of(csv_name(name)), "*", scratch).withColumns(
+                {"kind": F.lit(kind), "file_name": F.lit(csv_name(name)), **origin}
+            )
+            for kind, name in names.items()
         ]
         measures = {"lines": F.expr("count(*)"), "members": F.expr("count_if(line_no = 1)")}
         lines, found = materialize_measured(reduce(DataFrame.union, parts), measures, scratch)

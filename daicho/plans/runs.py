@@ -26,11 +26,22 @@ _NOTES = """master_rows bigint, refused_adds bigint,
 
 
 class RunFailure(Exception):
-    """The input cannot be used. ``errors`` are the entries for the run's error document."""
+    """The input cannot be used. ``errors`` are the entries for the run's error document, one per kind of fault.
 
-    def __init__(self, *errors: dict[str, Any]):
+    ``details`` has a row for everything that must be repaired, with some of the columns of the store's failures.
+    """
+
+    def __init__(self, *errors: dict[str, Any], details: DataFrame | None = None):
         super().__init__(errors_text(errors))
         self.errors = list(errors)
+        self.details = details
+
+    @classmethod
+    def of_files(cls, stage: str, files: DataFrame) -> RunFailure:
+        """The failure of ``stage`` for ``files``, which have a source, a name, a ``problem`` and its ``reason``."""
+        first = F.min(F.concat_ws("/", "source_system", "file_name")).alias("file")
+        kinds = files.groupBy(F.col("problem").alias("message"), "reason").agg(first, F.count("*").alias("count"))
+        return cls(*({"stage": stage, **kind.asDict()} for kind in sorted(kinds.collect())), details=files)
 
 
 @dataclass(frozen=True)
@@ -104,7 +115,7 @@ class Run:
 def next_run_id(store: Store) -> int:
     """One more than any run that the ledger, or else a version of the master, knows of."""
     versions = [store.master.live, *store.master.backups]
-    known = [version.facts["run"]["run_id"] for version in versions if "run" in version.facts]
+    known = [version.facts.get("run", version.facts).get("run_id", 0) for version in versions]
     return max([store.runs.last_id if store.runs.exists() else 0, *known]) + 1
 
 

@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 from daicho.functions.error_documents import APPLY, DOWNLOAD, LOAD, SWITCH, UNZIP
 from daicho.functions.names import backup_name, data_month, run_file_names
 from daicho.functions.times import as_utc
-from daicho.operators.deliveries import MISSING
+from daicho.operators.compare import compare_snapshots
+from daicho.operators.deliveries import FILE
 from daicho.operators.landing import faulty_lines, parse_lines
 from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, landed_delta, project_addresses
 from daicho.plans.feeds import Extracted, Feed
-from daicho.plans.publish import build_full, build_merged, build_refusals, stage_delta
+from daicho.plans.publish import StagedDelta, build_full, build_merged, build_refusals, stage_delta
 from daicho.plans.runs import Run, RunFailure, complete_ledger, next_run_id, record_run
 from daicho.schemas import DIFF, FULL
 from daicho.session import concurrently
-from daicho.sources.archives import EMPTY
 from daicho.storage.folders import Folder
-from daicho.storage.scratch import passing_folder
-from daicho.storage.store import Store
-from daicho.storage.table import Version
+from daicho.storage.scratch import materialize, passing_folder
+from daicho.storage.store import FAILURES, Store
+from daicho.storage.table import Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +78,15 @@ def sync(
     store.fetched.truncate()
 
     run = open_run(store, options, called_at)
-    try:
-        with passing_folder(store.spark, "run") as scratch:
+    with passing_folder(store.spark, "run") as scratch:
+        try:
             _carry_out(store, feed, run, options.order, scratch, on_milestone)
-    except RunFailure as failure:
-        log.error("run %d failed: %s", run.run_id, failure)
-        run.finish(store.master.live.rows, failure)
-    else:
-        run.finish(store.master.live.rows)
+        except RunFailure as failure:
+            log.error("run %d failed: %s", run.run_id, failure)
+            _keep_details(store, run, failure)
+            run.finish(store.master.live.rows, failure)
+        else:
+            run.finish(store.master.live.rows)
     record_run(store, run)
 
     store.fetched.truncate()
@@ -96,6 +97,28 @@ def sync(
     return run
 
 
+def sync_landed_months(store: Store, changes: DataFrame, options: SyncOptions = SyncOptions()) -> list[Run]:
+    """Apply add and del rows that were landed elsewhere, each month in a recorded run of its own."""
+    store.set_up(ledger=not store.master.exists())
+    complete_ledger(store)
+    runs = []
+    with passing_folder(store.spark, "months") as scratch:
+        delta = materialize(landed_delta(changes).sortWithinPartitions("version_date"), scratch)
+        sizes = F.expr("sum(add_rows + del_rows)"), F.count("added"), F.count_if("refused")
+        for month, landed_rows, adds, refused in sorted(delta.groupBy("version_date").agg(*sizes).collect()):
+            run = Run(next_run_id(store), options.source_system, DIFF, month, as_utc(), landed_rows=landed_rows)
+            staged = StagedDelta(delta.where(F.col("version_date") == month), [month], adds, refused)
+            version, refusals = _build_month(store, run, staged, options.order)
+            _switch(store, run, version)
+            if refusals:
+                store.refused.extend(refusals)
+            run.finish(store.master.live.rows)
+            record_run(store, run)
+            runs.append(run)
+    store.master.discard_unpublished()
+    return runs
+
+
 def choose_mode(options: SyncOptions, master_rows: int) -> str:
     """Forcing a full load wins, then naming a month asks for its delta. Else an empty master is filled."""
     if options.full or (options.yymm is None and not master_rows):
@@ -112,10 +135,11 @@ def open_run(store: Store, options: SyncOptions, called_at: datetime | None = No
 
 def fetch_files(store: Store, feed: Feed, run: Run) -> None:
     """Note the run's files with size and digest in the store, and fail unless all of them arrived."""
-    measures = {"files": F.expr("count(size_bytes)"), "size_bytes": F.expr("nvl(sum(size_bytes), 0)")}
-    for problem in (MISSING, EMPTY):
-        affected = f"IF(problem = '{problem}', concat(source_system, '/', file_name), NULL)"
-        measures[problem] = F.expr(f"struct(min({affected}) AS file, count({affected}) AS count)")
+    measures = {
+        "files": F.expr("count(size_bytes)"),
+        "size_bytes": F.expr("nvl(sum(size_bytes), 0)"),
+        "problems": F.expr("count(problem)"),
+    }
     manifest = feed.manifest(run_file_names(run.mode, run.version_date))
     fetched = store.fetched.build(manifest, measures).noting(run_id=run.run_id)
     store.fetched.switch(fetched)
@@ -124,8 +148,9 @@ def fetch_files(store: Store, feed: Feed, run: Run) -> None:
     run.note_stages(found["size_bytes"], fetch=found["files"])
     if not fetched.rows:
         raise RunFailure({"stage": DOWNLOAD, "message": "nothing was delivered"})
-    if problems := [problem for problem in (MISSING, EMPTY) if found[problem]["count"]]:
-        raise RunFailure(*({"stage": DOWNLOAD, **found[name].asDict(), "message": name} for name in problems))
+    if found["problems"]:
+        failed = store.fetched.read(fetched).where("problem IS NOT NULL")
+        raise RunFailure.of_files(DOWNLOAD, failed.withColumn("reason", F.col("problem")))
 
 
 def _carry_out(
@@ -138,13 +163,16 @@ def _carry_out(
         extracted = feed.extract(names, store.fetched.read(), scratch)
         run.note_stages(extracted.size_bytes, unzip=extracted.members)
     with _failing_at(LOAD):
-        landed = _land(store, run, extracted, list(names))
+        landed = _land(store, run, extracted, list(names), scratch)
         reached(Milestone.LANDED)
-    with _failing_at(APPLY):
-        if run.mode == FULL:
+    if run.mode == FULL:
+        with _failing_at(APPLY, statement="build the new master", count=run.landed_rows):
             version, refusals = _build_replacement(store, run, landed[FULL]), None
-        else:
-            version, refusals = _build_month(store, run, landed, order, scratch)
+    else:
+        with _failing_at(APPLY, statement="sum up the changes by key", count=run.landed_rows):
+            delta = _stage_month(run, landed, scratch)
+        with _failing_at(APPLY, statement="upsert and delete", count=run.landed_rows):
+            version, refusals = _build_month(store, run, delta, order)
     with _failing_at(SWITCH):
         reached(Milestone.BUILT)
         _switch(store, run, version)
@@ -153,7 +181,7 @@ def _carry_out(
     reached(Milestone.SWITCHED)
 
 
-def _land(store: Store, run: Run, extracted: Extracted, kinds: list[str]) -> dict[str, DataFrame]:
+def _land(store: Store, run: Run, extracted: Extracted, kinds: list[str], scratch: Folder) -> dict[str, DataFrame]:
     """Land each kind of line as its own part of the landing table. One faulty line fails the run."""
 
     def build(kind: str) -> Version:
@@ -164,21 +192,35 @@ def _land(store: Store, run: Run, extracted: Extracted, kinds: list[str]) -> dic
         store.landed.extend(part)
     run.landed_rows = store.landed.live.rows
     if run.landed_rows < extracted.line_count:
-        raise RunFailure(*_reject(store, run, extracted.lines))
+        raise _reject(store, run, extracted.lines, scratch)
     if run.mode == FULL and not run.landed_rows:
         raise RunFailure({"stage": LOAD, "message": "the snapshot has no lines"})
     run.note_stages(**{f"load_{kind}": part.rows for kind, part in parts.items()})
     return {kind: store.landed.read(part) for kind, part in parts.items()}
 
 
-def _reject(store: Store, run: Run, lines: DataFrame) -> list[dict]:
-    """Keep all faulty lines, and describe the first of each of the few kinds of fault."""
-    rejected = store.rejected.append(faulty_lines(lines).withColumn("run_id", F.lit(run.run_id)))
+def _reject(store: Store, run: Run, lines: DataFrame, scratch: Folder) -> RunFailure:
+    """Keep all faulty lines. The failure describes the first of each kind of fault, in all and in each member."""
+    faulty = materialize(faulty_lines(lines).withColumn("run_id", F.lit(run.run_id)), scratch)
+    store.rejected.append(faulty)
     first = F.expr("min(struct(file_path AS file, line_no AS line, byte_offset AS offset)) AS first")
-    faults = store.rejected.read(rejected).groupBy("fault").agg(first, F.count("*")).collect()
-    return [
-        {"stage": LOAD, **first.asDict(), "count": count, "message": fault} for fault, first, count in sorted(faults)
-    ]
+    faults = sorted(faulty.groupBy("fault").agg(first, F.count("*")).collect())
+    details = faulty.groupBy(*FILE, "member", F.col("fault").alias("reason")).agg(
+        F.count("*").alias("line_count"),
+        F.min("line_no").alias("line_no"),
+        F.min_by("byte_offset", "line_no").alias("byte_offset"),
+    )
+    errors = [{"stage": LOAD, **first.asDict(), "count": count, "message": fault} for fault, first, count in faults]
+    return RunFailure(*errors, details=details)
+
+
+def _keep_details(store: Store, run: Run, failure: RunFailure) -> None:
+    if failure.details is None:
+        return
+    unknown = dict.fromkeys(set(FAILURES.columns) - set(failure.details.columns))
+    known = {"run_id": run.run_id, "version_date": run.version_date, "stage": failure.errors[0]["stage"]}
+    constants = {name: F.lit(value) for name, value in (unknown | known).items()}
+    store.failures.append(failure.details.withColumns(constants))
 
 
 def _build_replacement(store: Store, run: Run, landed: DataFrame) -> Version:
@@ -187,11 +229,12 @@ def _build_replacement(store: Store, run: Run, landed: DataFrame) -> Version:
     return version
 
 
-def _build_month(
-    store: Store, run: Run, landed: Mapping[str, DataFrame], order: Order, scratch: Folder
-) -> tuple[Version, Version | None]:
+def _stage_month(run: Run, landed: Mapping[str, DataFrame], scratch: Folder) -> StagedDelta:
     changes = reduce(DataFrame.union, [rows.withColumn("kind", F.lit(kind)) for kind, rows in landed.items()])
-    delta = stage_delta(landed_delta(changes.withColumn("version_date", F.lit(run.version_date))), scratch)
+    return stage_delta(landed_delta(changes.withColumn("version_date", F.lit(run.version_date))), scratch)
+
+
+def _build_month(store: Store, run: Run, delta: StagedDelta, order: Order) -> tuple[Version, Version | None]:
     version, refusals = concurrently(
         store.spark,
         partial(build_merged, store.master, delta, order, run.run_id),
@@ -205,7 +248,7 @@ def _build_month(
 
 def _switch(store: Store, run: Run, version: Version) -> None:
     # A month that changes nothing, such as a repeated one, must not push a real backup out.
-    if version.facts.get("net_changes") == 0:
+    if run.mode == DIFF and _has_the_live_addresses(store.master, version):
         return
     run.finish(version.rows)
     noted = version.noting(version_date=run.version_date, run=run.ledger_row())
@@ -213,8 +256,17 @@ def _switch(store: Store, run: Run, version: Version) -> None:
     run.note_stages(switch=1)
 
 
+def _has_the_live_addresses(master: Table, merged: Version) -> bool:
+    """With deletes first, a repeated month removes rows only to insert their like. Just then are rows compared."""
+    if not merged.facts["net_changes"]:
+        return True
+    if merged.facts[UPDATED] or merged.rows != master.live.rows:
+        return False
+    return compare_snapshots(master.read(), master.read(merged)).isEmpty()
+
+
 @contextmanager
-def _failing_at(stage: str) -> Iterator[None]:
+def _failing_at(stage: str, **known: object) -> Iterator[None]:
     """Turn an unexpected error into a failure of ``stage``, so that the ledger learns of it too."""
     try:
         yield
@@ -223,4 +275,4 @@ def _failing_at(stage: str) -> Iterator[None]:
     except Exception as error:
         log.exception("error at stage %s", stage)
         summary = " ".join(str(error).splitlines()[:2])
-        raise RunFailure({"stage": stage, "message": f"{type(error).__name__}: {summary}"}) from error
+        raise RunFailure({"stage": stage, **known, "message": f"{type(error).__name__}: {summary}"}) from error

@@ -72,7 +72,7 @@ def landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_backlog(spark: SparkSession, data_dir: str, *, first_month: date = FIRST_MONTH) -> DataFrame:
     """Tell for each add and del delivery whether it is ready to apply, waits for another, or is of no use."""
     blocks = spread_blocks(unzip(monthly_deliveries(read_table(spark, data_dir, DELIVERIES))))
-    return judge_arrivals(materialize(find_problems(blocks)), first_month)
+    return judge_arrivals(materialize(find_problems(blocks).drop("line_count")), first_month)
 
 
 def plan_sync_requests(spark: SparkSession, data_dir: str) -> DataFrame:

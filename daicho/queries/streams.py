@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from daicho.queries.common import (
     scratch_root,
     store_with,
 )
-from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, LINES, LOOKUPS, MASTER, RUNS
+from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, LINES, LOOKUPS, MASTER, RUNS, SUCCEEDED
+from daicho.session import with_state_partitions
 from daicho.sources.tables import read_table, read_tables
 from daicho.storage.table import Version
 from daicho.streaming.address_state import AddressState
@@ -29,19 +31,30 @@ from daicho.streaming.archives import ArchiveSync
 from daicho.streaming.landing import LineLanding
 from daicho.streaming.lookups import HitRates, LiveAnswers
 from daicho.streaming.monitors import MonthPairs, RunHealth
-from daicho.streaming.replay import Replay, replay_through
+from daicho.streaming.replay import Replay, in_order_of, replay_through, scattered
+
+# For a state with one row per source and month.
+MONITOR_PARTITIONS = 8
 
 
 def stream_sync_archives(spark: SparkSession, data_dir: str, *, first_month: date = FIRST_MONTH) -> DataFrame:
     """Apply each source's months from ``first_month`` on as their archives arrive, and return the final master."""
     job = partial(ArchiveSync, store_with(spark, data_dir, MASTER), first_month)
-    return replay_through(job, read_table(spark, data_dir, DELIVERIES), "archive_id").select(*ADDRESS)
+    return replay_through(job, read_table(spark, data_dir, DELIVERIES), scattered("archive_id")).select(*ADDRESS)
+
+
+def stream_sync_ledger(spark: SparkSession, data_dir: str, *, first_month: date = FIRST_MONTH) -> DataFrame:
+    """Apply the deliveries as a stream in the order they came, and list each applied archive with its run."""
+    store, deliveries = store_with(spark, data_dir, MASTER), read_table(spark, data_dir, DELIVERIES)
+    replay_through(partial(ArchiveSync, store, first_month), deliveries, in_order_of("delivered_at", deliveries))
+    runs = store.runs.read().where(F.col("status") == SUCCEEDED).select("run_id", "version_date", "mode", "landed_rows")
+    return runs.join(store.files.read().drop("file_id"), "run_id")
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every changed address from rows that come late, twice and out of order."""
     job = partial(AddressState, spark, scratch_root(spark))
-    return replay_through(job, read_table(spark, data_dir, CHANGES), *CHANGES.columns)
+    return replay_through(job, read_table(spark, data_dir, CHANGES), scattered(*CHANGES.columns))
 
 
 ADDRESS_STATES_SQL = f"""{WITH_CHANGES}
@@ -53,7 +66,7 @@ FROM decisions ORDER BY version_date DESC
 def stream_land_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land lines as they arrive, and account for each in the landing table or the quarantine."""
     job = partial(LineLanding, spark, scratch_root(spark))
-    outcomes = replay_through(job, read_table(spark, data_dir, LINES), "file_path", "line_no")
+    outcomes = replay_through(job, read_table(spark, data_dir, LINES), scattered("file_path", "line_no"))
     return outcomes.select("file_path", "line_no", "outcome", "zip_code7", "town", "is_chome")
 
 
@@ -64,10 +77,10 @@ FROM lines
 """
 
 
-def stream_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_month_pairs(spark: SparkSession, data_dir: str, *, state_partitions: int = MONITOR_PARTITIONS) -> DataFrame:
     """Pair add and del deliveries as they arrive, and tell when each source's month became complete."""
-    job = partial(MonthPairs, spark, scratch_root(spark))
-    return replay_through(job, read_table(spark, data_dir, DELIVERIES), "archive_id")
+    rows = read_table(with_state_partitions(spark, state_partitions), data_dir, DELIVERIES)
+    return replay_through(partial(MonthPairs, spark, scratch_root(spark)), rows, scattered("archive_id"))
 
 
 MONTH_PAIRS_SQL = r"""
@@ -84,7 +97,9 @@ GROUP BY source_system, yymm
 def stream_lookup_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a stream of lookups against the master, and count per day how many it could answer."""
     lookups, master = read_tables(spark, data_dir, LOOKUPS, MASTER)
-    return replay_through(partial(HitRates, spark, scratch_root(spark), master), lookups, "lookup_id")
+    # Scattering by position lets the copies of a lookup arrive in different batches.
+    waves = scattered(F.monotonically_increasing_id())
+    return replay_through(partial(HitRates, spark, scratch_root(spark), master), lookups, waves)
 
 
 DAILY_HITS_SQL = f"""
@@ -95,10 +110,10 @@ LEFT JOIN (SELECT DISTINCT {SQL_KEY}, true AS hit FROM postal_codes) USING ({SQL
 """
 
 
-def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_health(spark: SparkSession, data_dir: str, *, state_partitions: int = MONITOR_PARTITIONS) -> DataFrame:
     """Watch the ledger as a stream, and flag sources whose last run of a month did not succeed."""
-    job = partial(RunHealth, spark, scratch_root(spark))
-    return replay_through(job, read_table(spark, data_dir, RUNS), "run_id")
+    rows = read_table(with_state_partitions(spark, state_partitions), data_dir, RUNS)
+    return replay_through(partial(RunHealth, spark, scratch_root(spark)), rows, scattered("run_id"))
 
 
 RUN_HEALTH_SQL = """
@@ -115,7 +130,7 @@ def stream_lookups_during_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one stream of lookups running while every landed month is published as a new master version.
 
     Lookups arrive in the month after the data that was current when they were asked (those without a
-    time arrive first), and are answered while the next version is being built. There is one row per
+    time arrive first), and the next version goes live while they are being answered. There is one row per
     lookup: the version that answered it, and how many of that version's rows have its code and its key.
     """
     store = store_with(spark, data_dir, MASTER)
@@ -123,16 +138,19 @@ def stream_lookups_during_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     months = changes.agg(F.collect_set("version_date")).scalar()
     versions_before = F.size(F.filter("months", lambda month: month < month_start(F.col("asked_at"))))
     replay = Replay(lookups.withColumn("months", months).withColumn("wave", versions_before).drop("months"))
-    job = LiveAnswers(spark, store.root, store.master)
+    batches_begun = Semaphore(0)
+    job = LiveAnswers(spark, store.root, store.master, on_batch=batches_begun.release)
     (query,) = job.start(replay.stream, every="0 seconds")
 
     def switch(version: Version) -> None:
-        replay.wait_until_processed(query)
-        replay.release(store.master.switch(version).number)
+        if replay.release(store.master.live.number):
+            while query.isActive and not batches_begun.acquire(timeout=1):
+                pass
+        store.master.switch(version)
 
     try:
-        replay.release(store.master.live.number)
         publish_each_month(store, landed_delta(changes), switch=switch)
+        replay.release(store.master.live.number)
         replay.wait_until_processed(query)
     finally:
         query.stop()

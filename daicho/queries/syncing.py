@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 from daicho.operators.compare import count_sides
 from daicho.operators.deliveries import delivered_months
 from daicho.plans.feeds import ArchiveFeed
-from daicho.plans.runs import RunFailure, record_run, with_measurements
-from daicho.plans.sync import Milestone, SyncOptions, fetch_files, open_run, sync
-from daicho.queries.common import scratch_root, store_with, with_old_id
-from daicho.schemas import ADDRESS, DELIVERIES, FILES, MASTER, RUNS, SUCCEEDED
-from daicho.sources.tables import read_table
+from daicho.plans.queue import work_off_queue
+from daicho.plans.reports import summarize_runs
+from daicho.plans.runs import with_measurements
+from daicho.plans.sync import Milestone, SyncOptions, sync, sync_landed_months
+from daicho.queries.common import (
+    SQL_ADDRESS,
+    SQL_KEY,
+    SQL_READINGS,
+    WITH_CHANGES,
+    scratch_root,
+    store_with,
+    with_old_id,
+)
+from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, MASTER, REQUESTS, RUNS, SUCCEEDED
+from daicho.sources.tables import read_table, read_tables
 from daicho.storage.store import Store
 
 # The month of the delivered snapshots, and the first month after them.
@@ -104,25 +114,18 @@ def sync_full_switch_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot and every delivered month, and read from the ledger which runs failed and where."""
-    store, deliveries = store_with(spark, data_dir, MASTER), read_table(spark, data_dir, DELIVERIES)
-    months = [SyncOptions(yymm=f"{month:%y%m}") for month in delivered_months(deliveries)]
-    for options in (SyncOptions(full=True, yymm=JULY), *months):
-        sync(store, ArchiveFeed(deliveries), options)
+    store = store_with(spark, data_dir, MASTER)
+    _run_every_month(store, data_dir, SyncOptions(full=True, yymm=JULY))
     return with_measurements(store.runs.read()).select(
         "run_id", "mode", "version_date", "status", "failed_stage", "landed_rows", "master_rows"
     )
 
 
 def sync_file_ledger(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST) -> DataFrame:
-    """Fetch one month's archives, record them under a run that is still open, and return the file ledger."""
+    """Run one month, and return the file ledger with the run's archives added."""
     store = store_with(spark, data_dir, RUNS, FILES)
     last_old_id = store.files.last_id
-    run = open_run(store, SyncOptions(yymm=yymm))
-    try:
-        fetch_files(store, _feed(spark, data_dir), run)
-    except RunFailure as failure:
-        run.finish(store.master.live.rows, failure)
-    record_run(store, run)
+    sync(store, _feed(spark, data_dir), SyncOptions(yymm=yymm))
     old_file_id = F.when(F.col("file_id") <= last_old_id, F.col("file_id"))
     return store.files.read().select("file_id", old_file_id.alias("old_file_id"), *FILES.columns[1:])
 
@@ -138,6 +141,48 @@ def sync_stage_metrics(spark: SparkSession, data_dir: str, *, yymm: str = AUGUST
     return stages.where(f"stage = 'fetch' OR status = '{SUCCEEDED}' AND stage != 'switch'").drop("status")
 
 
+def sync_failure_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every delivered month, and read from the store which archives and lines must be repaired, and why."""
+    store = store_with(spark, data_dir, MASTER)
+    _run_every_month(store, data_dir)
+    return store.failures.read().drop("run_id")
+
+
+def report_on_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty store from the snapshot and every delivered month, open it afresh, and sum up each run."""
+    root = scratch_root(spark)
+    _run_every_month(Store(spark, root), data_dir, SyncOptions(full=True, yymm=JULY))
+    return summarize_runs(Store(spark, root))
+
+
+def refused_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each landed month in a run of its own, and read the store's report of the adds that disagreed."""
+    store = store_with(spark, data_dir, MASTER, RUNS)
+    sync_landed_months(store, read_table(spark, data_dir, CHANGES))
+    return store.refused.read()
+
+
+DISPUTED_ADDS_SQL = f"""{WITH_CHANGES},
+offers AS (
+    SELECT step, version_date, {SQL_ADDRESS}, concat_ws('/', {SQL_READINGS}) AS written, count(*) AS repeats
+    FROM changes WHERE kind = 'add' GROUP BY ALL)
+SELECT step + (SELECT coalesce(max(run_id), 0) FROM ingestion_runs) AS run_id, version_date, {SQL_KEY},
+    sum(repeats)::BIGINT AS add_rows, count(*) AS variants, string_agg(written, '|' ORDER BY written) AS readings
+FROM offers GROUP BY step, version_date, {SQL_KEY} HAVING variants > 1
+"""
+
+
+def sync_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out all queued calls, each source on a master of its own, and tell how every call ended."""
+    return work_off_queue(*read_tables(spark, data_dir, REQUESTS, DELIVERIES), scratch_root(spark)).outcomes.read()
+
+
+def _run_every_month(store: Store, data_dir: str, *first: SyncOptions) -> None:
+    deliveries = read_table(store.spark, data_dir, DELIVERIES)
+    for options in (*first, *(SyncOptions(yymm=f"{month:%y%m}") for month in delivered_months(deliveries))):
+        sync(store, ArchiveFeed(deliveries), options)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> ArchiveFeed:
     return ArchiveFeed(read_table(spark, data_dir, DELIVERIES))
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` on top of the library's own."""
@@ -47,14 +43,12 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
-@contextmanager
-def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the number."""
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        configured = int(spark.conf.get(setting))
-        spark.conf.set(setting, min(configured, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, configured)
+def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session whose streams keep their state in so many ``partitions``. ``spark`` stays as it is.
+
+    Spark saves every partition of a state in every batch, and a checkpoint keeps the number for good. So a
+    small state wants far fewer than the large shuffles of the same application.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EMPTY, CORRUPT = "empty", "corrupt"
+# Why an archive is corrupt. One that was cut short has lost its directory, and so is no ZIP file.
+NOT_ZIP, NO_CSV, BAD_MEMBER = "not_zip", "no_csv", "bad_member"
 
 BLOCK_BYTES = 64 * 1024
 BATCH_BYTES = 1024 * 1024
@@ -38,6 +40,7 @@ _BLOCK = pa.schema(
     [
         ("member", pa.string()),
         ("problem", pa.string()),
+        ("reason", pa.string()),
         ("first_line", pa.int64()),
         ("offsets", pa.list_(pa.int64())),
         ("garbled", pa.list_(pa.bool_())),
@@ -59,7 +62,7 @@ def archive_problem(content: Column) -> Column:
 
     @F.arrow_udf("string")
     def problems(contents: pa.Array) -> pa.Array:
-        return pa.array([_open(item.as_py())[0] for item in contents], pa.string())
+        return pa.array([_problem(_open(item.as_py())[0]) for item in contents], pa.string())
 
     return problems(content)
 
@@ -70,7 +73,7 @@ def unzip(archives: DataFrame) -> DataFrame:
     A compressed stream cannot be split, so one task inflates each archive. It does nothing else:
     the blocks are small enough to be dealt out, and all work on single lines happens after that.
     Every member gives at least one block. An archive that is not sound gives one row, with its
-    ``problem``. The other columns of ``archives`` are repeated on each row.
+    ``problem`` and the exact ``reason``. The other columns of ``archives`` are repeated on each row.
     """
     carried = archives.drop("content").schema
     return archives.mapInArrow(_unzip_batches, StructType([*carried, *from_arrow_schema(_BLOCK)]))
@@ -98,45 +101,50 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
 
 def _open(content: bytes | None) -> tuple[str | None, Iterable[_Piece]]:
-    """The archive's problem, or else its pieces.
+    """The reason why the archive is not sound, or else its pieces.
 
     A checksum is known only at a member's end, so everything is read before anything is handed out.
     An archive that is too large to hold meanwhile is inflated a second time.
     """
     if not content:
         return EMPTY, []
+    reason = NOT_ZIP
     try:
-        pieces = _inflate(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        reason, pieces = BAD_MEMBER, _inflate(archive)
         held = list(islice(pieces, MOST_HELD_BYTES // BLOCK_BYTES))
         not_held = sum(1 for _ in pieces)
     except MemoryError:
         raise
     except Exception:
         # Damaged bytes surface as many unrelated errors, depending on the codec and the place.
-        return CORRUPT, []
+        return reason, []
     if not held:
-        return CORRUPT, []
-    return None, _inflate(content) if not_held else held
+        return NO_CSV, []
+    return None, _inflate(archive) if not_held else held
 
 
-def _inflate(content: bytes) -> Iterator[_Piece]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in archive.infolist():
-            if not member.filename.lower().endswith(".csv"):
-                continue
-            with archive.open(member) as stream:
-                start = 0
-                while data := stream.read(BLOCK_BYTES) + stream.readline():
-                    yield _Piece(member.filename, start, data)
-                    start += len(data)
-                if not start:
-                    yield _Piece(member.filename, 0, b"")
+def _problem(reason: str | None) -> str | None:
+    return reason if reason in (None, EMPTY) else CORRUPT
+
+
+def _inflate(archive: zipfile.ZipFile) -> Iterator[_Piece]:
+    for member in archive.infolist():
+        if not member.filename.lower().endswith(".csv"):
+            continue
+        with archive.open(member) as stream:
+            start = 0
+            while data := stream.read(BLOCK_BYTES) + stream.readline():
+                yield _Piece(member.filename, start, data)
+                start += len(data)
+            if not start:
+                yield _Piece(member.filename, 0, b"")
 
 
 def _blocks(content: bytes | None) -> Iterator[dict]:
-    problem, pieces = _open(content)
-    if problem:
-        yield {"problem": problem, "data": b""}
+    reason, pieces = _open(content)
+    if reason:
+        yield {"problem": _problem(reason), "reason": reason, "data": b""}
     next_line = 1
     for member, start, data in pieces:
         first_line = next_line if start else 1

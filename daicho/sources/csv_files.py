@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +19,8 @@ from daicho.storage.scratch import materialize, observe
 
 CSV_FILES = "*.[cC][sS][vV]"
 
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 
 def read_csv_lines(spark: SparkSession, path: str, names: str = CSV_FILES, scratch: Folder | None = None) -> DataFrame:
     """``file_path``, ``line_no``, ``byte_offset`` and ``line_text`` of the files at ``path`` that match ``names``.
@@ -41,6 +50,42 @@ def read_csv_lines(spark: SparkSession, path: str, names: str = CSV_FILES, scrat
     return counted.selectExpr("file_path", "lines_before + 1 AS line_no", "byte_offset", "line_text")
 
 
+def digest_text_files(lines: DataFrame) -> DataFrame:
+    """The ``hash_sha256`` of each file in a text scan that splits at line feeds, with its path, size and time.
+
+    A digest cannot be split, so a file's lines stream through one task in order, but are never held there.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_one_file in groupby(pieces(batches), key=lambda piece: piece["file_path"][0].as_py()):
+            # The scan drops a byte order mark and the last line feed. Only the file's size tells if they were there.
+            plain, marked, size, joint = hashlib.sha256(), hashlib.sha256(BOM_UTF8), 0, b""
+            for piece in of_one_file:
+                data = joint + b"\n".join(piece["line"].to_pylist())
+                plain.update(data)
+                marked.update(data)
+                size, joint = size + len(data), b"\n"
+            marks, last_feeds = divmod(piece["file_size"][0].as_py() - size, len(BOM_UTF8))
+            if {marks, last_feeds} - {0, 1}:
+                raise ValueError(f"{piece['file_path'][0]} is compressed, or changed while it was read")
+            found = marked if marks else plain
+            found.update(b"\n" * last_feeds)
+            yield piece.select(_FILE)[:1].append_column("hash_sha256", [found.hexdigest()])
+
+    placed = lines.select(
+        *(f"_metadata.{name}" for name in (*_FILE, "file_block_start")),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    ordered = placed.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "position")
+    return ordered.mapInArrow(digest, placed.select(*_FILE, F.lit("").alias("hash_sha256")).schema)
+
+
 def write_csv_files(rows: DataFrame, path: str) -> int:
     """Write rows with the feed columns as the publisher would, into a new folder of parts.
 

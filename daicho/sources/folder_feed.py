@@ -2,54 +2,77 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+import re
+from codecs import BOM_UTF8
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daicho.sources.csv_files import digest_text_files
 from daicho.storage.folders import Folder
+from daicho.storage.scratch import materialize
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_METADATA = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file under ``folder`` as a delivery, made when the file was last modified.
+def read_archive_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Read every file under ``folder``, or ``only`` those with these URIs, as a delivery made at its last change.
 
     Each subfolder is a source, however deep in it a file lies. Files outside any belong to ``folder`` itself.
+    A file whose size or time has changed is another delivery, with another id.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Scans skip zero-byte files. They are put back from the scan's own listing, or else a source
-    # that delivered nothing but such a file would silently drop out of a full load.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned = _with_uri(files)
-    skipped = listed.select(_plain_uri(F.col("uri")).alias("source_uri")).join(scanned, "source_uri", "left_anti")
-    every_file = scanned.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return _as_deliveries(every_file, Folder(spark, folder))
+    paths = [folder] if only is None else [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in only]
+    files = _scan_whole(spark, paths)
+    every_file = _with_empty_files(files.select(*_METADATA, "content"), files, content=F.lit(b""))
+    return _as_deliveries(every_file, Folder(spark, folder), "content")
 
 
-def watch_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_archive_folder`` as a stream. Each path is read once, so put a file sent again into a deeper folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_deliveries(_with_uri(reader.load(folder)), Folder(spark, folder))
+def describe_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_archive_folder`` for text files of any size: ``size_bytes`` and ``hash_sha256`` but no content."""
+    files = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(folder)
+    # A file that is nothing but a byte order mark has no lines either.
+    marks = _scan_whole(spark, [folder]).where((F.col("length") == len(BOM_UTF8)) & (F.col("content") == BOM_UTF8))
+    found = materialize(digest_text_files(files).union(marks.select(*_METADATA, F.sha2("content", 256))))
+    digests = _with_empty_files(found, files, hash_sha256=F.sha2(F.lit(b""), 256))
+    sized = digests.withColumn("size_bytes", F.zeroifnull("file_size"))
+    return _as_deliveries(sized, Folder(spark, folder), "size_bytes", "hash_sha256")
 
 
-def _plain_uri(uri: Column) -> Column:
-    """Listings write ``file:///a`` where scans write ``file:/a``."""
-    return F.regexp_replace(uri, r"\A([^:/]+):///", "$1:/")
+def _scan_whole(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 
-def _with_uri(files: DataFrame) -> DataFrame:
-    return files.select(_plain_uri(F.col("_metadata.file_path")).alias("source_uri"), "modificationTime", "content")
+def _with_empty_files(scanned: DataFrame, files: DataFrame, **values: Column) -> DataFrame:
+    """Put back the zero-byte ``files``, which scans skip, with the given ``values``.
+
+    Otherwise a source that delivered nothing but such a file would silently drop out of a full load.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    # The scan's own listing becomes a table without leaving the JVM.
+    paths = getattr(jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toSeq()
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    read = scanned.select("*", _plain_uri("file_path"))
+    skipped = listed.select(_plain_uri("value")).join(read, "source_uri", "left_anti").withColumns(values)
+    return read.unionByName(skipped, allowMissingColumns=True)
+
+
+def _plain_uri(column: str) -> Column:
+    """Listings write ``file:///a`` where scans write ``file:/a``."""
+    return F.regexp_replace(column, r"\A([^:/]+):///", "$1:/").alias("source_uri")
 
 
-def _as_deliveries(files: DataFrame, root: Folder) -> DataFrame:
+def _as_deliveries(files: DataFrame, root: Folder, *carried: str) -> DataFrame:
     path = F.parse_url("source_uri", F.lit("PATH"))
     steps = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    since_epoch = "make_dt_interval(0, 0, 0, CAST(coalesce(unix_millis(modificationTime), 0) AS DECIMAL(15)) / 1000)"
+    since_epoch = "make_dt_interval(0, 0, 0, CAST(nvl(unix_millis(file_modification_time), 0) AS DECIMAL(15)) / 1000)"
     return files.select(
-        F.xxhash64("source_uri").alias("archive_id"),
+        F.xxhash64("source_uri", "file_size", "file_modification_time").alias("archive_id"),
         F.get(steps, F.least(F.lit(root.depth + 1), F.size(steps) - 2)).alias("source_system"),
         F.element_at(steps, -1).alias("file_name"),
         "source_uri",
         F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}").alias("delivered_at"),
-        "content",
+        *carried,
     )

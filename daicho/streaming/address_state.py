@@ -2,71 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from daicho.operators.merge import project_addresses
 from daicho.schemas import ADD, ADDRESS, DATE, DEL, FLAG, KEY, READINGS, TEXT, TableSpec, optional, required
-from daicho.streaming.base import KeyedTable, StreamJob
+from daicho.streaming.base import RunningAggregate
 
 _READINGS = StructType(list(optional(TEXT, *READINGS)))
-_MONTH = StructType([*optional(DATE, "version_date"), *optional(FLAG, "deleted"), *optional(_READINGS, "low", "high")])
 
-ADDRESS_STATE = TableSpec(
-    "address_state",
+ADDRESS_MONTHS = TableSpec(
+    "address_months",
     (
         *required(TEXT, *KEY),
-        *optional(TEXT, *READINGS),
-        *optional(DATE, "version_date"),
-        *optional(FLAG, "present"),
-        *required(ArrayType(_MONTH), "months"),
+        *required(DATE, "version_date"),
+        *required(FLAG, "deleted"),
+        *optional(_READINGS, "low", "high"),
     ),
 )
 
 
-class AddressState(StreamJob):
-    """Keeps, per key, the outcome of its latest deciding month.
+class AddressState(RunningAggregate):
+    """Gives, per key, the outcome of its latest deciding month.
 
-    A late add that disagrees can undo that month, and then the one before decides again. So each key
-    also keeps a summary of every month: whether it had a del, and the lowest and highest readings
-    added. Merging such summaries gives the same in any order and however often a row comes.
+    A late add that disagrees can undo that month, and then the one before decides again. So what is kept
+    is a summary of every month of a key: whether it had a del, and the lowest and highest readings added.
+    These come out the same in any order and however often a row comes. A batch looks up and stores only
+    the summaries that it changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._state = KeyedTable(spark, self.root, ADDRESS_STATE, KEY)
+    spec, key = ADDRESS_MONTHS, (*KEY, "version_date")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        changes = project_addresses(stream, "version_date", "kind")
-        return {ADDRESS_STATE.name: changes.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))}
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        deleted, added = F.col("kind") == DEL, F.when(F.col("kind") == ADD, F.struct(*READINGS))
+        months = project_addresses(stream, "version_date", "kind").groupBy(*self.key)
+        return months.agg(F.bool_or(deleted).alias("deleted"), F.min(added).alias("low"), F.max(added).alias("high"))
 
     def result(self) -> DataFrame:
-        return self._state.read().where("version_date IS NOT NULL").select(*ADDRESS, "version_date", "present")
-
-    def absorb(self, changes: DataFrame) -> None:
-        """Restate the keys that occur in ``changes``; all others are left as stored."""
-        added = f"IF(kind = '{ADD}', struct({', '.join(READINGS)}), NULL)"
-        arrived = changes.selectExpr(
-            *KEY, "version_date", f"kind = '{DEL}' AS deleted", f"{added} AS low", f"{added} AS high"
-        )
-        known = self._state.read(changes.select(*KEY).distinct()).select(*KEY, F.inline("months"))
-        months = (
-            arrived.unionByName(known)
-            .groupBy(*KEY, "version_date")
-            .agg(F.expr("struct(version_date, any(deleted) AS deleted, min(low) AS low, max(high) AS high) AS month"))
-        )
-        keys = months.groupBy(*KEY).agg(
-            F.collect_list("month").alias("months"),
-            F.expr("max(IF(month.deleted OR month.low = month.high, month, NULL)) AS deciding"),
-        )
-        self._state.upsert(
-            keys.selectExpr(
-                *KEY,
-                *(f"IF(deciding.deleted, NULL, deciding.low.{name}) AS {name}" for name in READINGS),
-                "deciding.version_date",
-                "NOT deciding.deleted AS present",
-                "months",
-            )
-        )
+        deciding = super().result().where("deleted OR low = high")
+        latest = deciding.groupBy(*KEY).agg(F.expr("max(struct(version_date, deleted, low)) AS latest"))
+        readings = {name: F.expr(f"IF(latest.deleted, NULL, latest.low.{name})") for name in READINGS}
+        return latest.withColumns(readings).selectExpr(*ADDRESS, "latest.version_date", "NOT latest.deleted AS present")

@@ -1,34 +1,76 @@
-"""Keeping the master up to date from deliveries as they arrive."""
+"""Keeping the master and its ledger up to date from deliveries as they arrive."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
+from daicho.functions.times import as_utc
 from daicho.operators.backlog import READY, find_problems, judge_arrivals, monthly_deliveries
+from daicho.operators.deliveries import with_digest
 from daicho.operators.ids import fresh_id
 from daicho.operators.joins import join_summary
 from daicho.operators.landing import parse_lines
-from daicho.operators.merge import INSERTED, Order, fold_months, merge_delta, project_addresses, summarize_changes
-from daicho.schemas import ADDRESS, DATE, KEY, LONG, MASTER, TEXT, TIME, TableSpec, optional, required
-from daicho.session import concurrently
+from daicho.operators.layout import arrange_by_key, code_area, count_files, in_areas
+from daicho.operators.merge import (
+    DECIDES,
+    INSERTED,
+    UPDATED,
+    Order,
+    fold_months,
+    merge_delta,
+    project_addresses,
+    summarize_changes,
+)
+from daicho.plans.publish import build_arranged, describe_refusals
+from daicho.plans.runs import Run, complete_ledger, next_run_id
+from daicho.plans.sync import SyncOptions
+from daicho.schemas import (
+    ADD,
+    ADDRESS,
+    ADDRESSES,
+    DATE,
+    DIFF,
+    INT,
+    KEY,
+    LONG,
+    MASTER,
+    RUNS,
+    TEXT,
+    TIME,
+    TableSpec,
+    optional,
+    required,
+)
+from daicho.session import concurrently, local_rows
 from daicho.sources.archives import BLOCK_FILE_OPTIONS, block_lines, unzip
 from daicho.storage.folders import Folder
 from daicho.storage.scratch import materialize, materialize_measured, passing_folder
 from daicho.storage.store import Store
-from daicho.storage.table import Table
-from daicho.streaming.base import StreamJob
+from daicho.storage.table import Table, Version
+from daicho.streaming.base import KeyedTable, StreamJob
 
 _ARCHIVE = required(LONG, "archive_id") + required(DATE, "version_date") + required(TEXT, "kind")
-_DELIVERY = _ARCHIVE + required(TEXT, "source_system", "file_name") + required(TIME, "delivered_at")
 
 BASELINE = TableSpec("baseline", MASTER.fields, identity="id")
-ARRIVALS = TableSpec("arrivals", _DELIVERY + optional(TEXT, "problem"))
-STATUSES = TableSpec("statuses", ARRIVALS.fields + required(TEXT, "status"))
 HELD_ROWS = TableSpec("held_rows", _ARCHIVE + required(TEXT, *ADDRESS))
+STATUSES = TableSpec(
+    "delivery_statuses",
+    (
+        *_ARCHIVE,
+        *required(TEXT, "source_system", "file_name", "source_uri", "status"),
+        *required(TIME, "delivered_at"),
+        *optional(TEXT, "problem", "hash_sha256"),
+        *optional(LONG, "size_bytes", "line_count", "run_id"),
+        *optional(ArrayType(INT), "areas"),
+    ),
+)
 
 
 class ArchiveSync(StreamJob):
@@ -36,19 +78,29 @@ class ArchiveSync(StreamJob):
 
     Sources may name the same keys, and one's August can come after another's September. To end up as
     if all months had been applied in order, the job keeps the master it started from and the rows of
-    every archive. A batch works out afresh just those keys that its newly complete months name.
+    every usable archive, both arranged by key. A batch works out afresh just those keys that its newly
+    complete months name, and reads only the parts near them. Publishing then copies the master once.
 
-    The stream must be the only writer of the master. After a full load, start one with a later first month.
+    Each month that a batch applies, for however many sources, is one run in the ledger. ``on_applied`` is
+    called when readers can see the new master and its runs.
+
+    The stream must be the only writer of the store. After a full load, start one with a later first month.
     """
 
-    def __init__(self, store: Store, first_month: date):
+    def __init__(
+        self,
+        store: Store,
+        first_month: date,
+        source_system: str = SyncOptions.source_system,
+        on_applied: Callable[[], None] = lambda: None,
+    ):
         self._name = f"stream_from_{first_month:%y%m}"
         super().__init__(store.spark, f"{store.root}/{self._name}")
-        self._master = store.master.create()
-        self._first_month = first_month
-        self._baseline, self._arrivals, self._statuses, self._rows = (
-            Table(self.spark, self.root, spec).create() for spec in (BASELINE, ARRIVALS, STATUSES, HELD_ROWS)
-        )
+        self._store = store.set_up(ledger=not store.master.exists())
+        self._master = store.master
+        self._first_month, self._source_system, self._on_applied = first_month, source_system, on_applied
+        self._baseline, self._rows = (Table(self.spark, self.root, spec).create() for spec in (BASELINE, HELD_ROWS))
+        self._statuses = KeyedTable(self.spark, self.root, STATUSES, ["source_system", "archive_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"archive_sync": stream.writeStream.foreachBatch(self.absorb)}
@@ -57,68 +109,148 @@ class ArchiveSync(StreamJob):
         return self._master.read()
 
     def statuses(self) -> DataFrame:
-        """Every add and del delivery so far with its ``status``. Those that are ready have been applied."""
+        """Every add and del delivery so far with its ``status``. Those that are ready were applied by ``run_id``."""
         return self._statuses.read()
 
     def absorb(self, deliveries: DataFrame, batch_id: int) -> None:
         """Take in one batch. The statuses are stored last, so a batch that is cut short is redone."""
+        started_at = as_utc()
         with passing_folder(self.spark, "deliveries") as scratch:
-            concurrently(self.spark, self._keep_baseline, lambda: self._hold(deliveries, batch_id, scratch))
-            statuses = self._statuses.build(judge_arrivals(self._arrivals.read(), self._first_month))
-            self._restate(_applied(self._statuses.read()), _applied(self._statuses.read(statuses)), scratch)
-        self._statuses.switch(statuses)
+            self._keep_baseline()
+            judged, months = self._judge(self._hold(deliveries, batch_id, scratch), scratch)
+            if months:
+                turned = judged.where((F.col("status") == READY) != F.col("earlier").eqNullSafe(READY))
+                delta = self._restate(turned, max(months), scratch)
+                self._record(months, turned.where(F.col("status") == READY), delta, started_at)
+                self._on_applied()
+            self._statuses.upsert(judged)
 
     def _keep_baseline(self) -> None:
         """Copy the master at the first batch, and make sure later on that the copy still underlies it."""
         live = self._master.live
         if not self._baseline.live.folders:
-            self._baseline.switch(self._baseline.build(self._master.read(live)).noting(copy_of=live.number))
+            complete_ledger(self._store)
+            arranged = arrange_by_key(self._master.read(live), count_files(live.rows))
+            copy = self._baseline.build(arranged, {"last_run_id": F.expr("nvl(max(run_id), 0)")})
+            self._baseline.switch(copy.noting(copy_of=live.number))
         elif live.number != self._baseline.live.facts["copy_of"] and live.facts.get("stream") != self._name:
             raise RuntimeError("another job has changed the master; start a stream from the first month it lacks")
 
-    def _hold(self, deliveries: DataFrame, batch_id: int, scratch: Folder) -> None:
-        """Unzip the batch once, and keep a verdict on each archive and the rows in it."""
+    def _hold(self, deliveries: DataFrame, batch_id: int, scratch: Folder) -> DataFrame:
+        """Unzip the batch once, keep the rows of its usable archives, and return a verdict on each archive.
+
+        The batch's first run id is noted with the rows, so that redoing the batch gives its runs the same ids.
+        """
         blocks = materialize(unzip(monthly_deliveries(deliveries)), scratch, **BLOCK_FILE_OPTIONS)
-        archive = [column.name for column in _ARCHIVE]
-        rows = project_addresses(parse_lines(block_lines(blocks), *archive), *archive)
-        concurrently(
-            self.spark,
-            lambda: self._arrivals.append_once(find_problems(blocks), batch_id),
-            lambda: self._rows.append_once(rows, batch_id),
+        digests = with_digest(deliveries.select("archive_id", "source_uri", "content"))
+        arrivals, found = materialize_measured(
+            find_problems(blocks).join(digests, "archive_id"), {"lines": F.expr("nvl(sum(line_count), 0)")}, scratch
+        )
+        if batch_id > self._rows.live.facts.get("batch_id", -1):
+            usable = join_summary(blocks, arrivals.where("problem IS NOT NULL"), ["archive_id"], "left_anti")
+            archive = [column.name for column in _ARCHIVE]
+            rows = project_addresses(parse_lines(block_lines(usable), *archive), *archive)
+            held = self._rows.build(arrange_by_key(rows, count_files(found["lines"])))
+            first_run_id = max(next_run_id(self._store), self._baseline.live.facts["last_run_id"] + 1)
+            self._rows.extend(held.noting(batch_id=batch_id, first_run_id=first_run_id, newest=held.folders))
+        newest = self._rows.read(Version(self._rows.live.facts["newest"]))
+        areas = newest.groupBy("archive_id").agg(F.collect_set(code_area()).alias("areas"))
+        return materialize(arrivals.join(areas, "archive_id", "left"), scratch)
+
+    def _judge(self, arrivals: DataFrame, scratch: Folder) -> tuple[DataFrame, dict[int, date]]:
+        """The deliveries whose status is new or differs from the ``earlier`` one, and the months to apply by run id."""
+        known = self._statuses.read(arrivals.select("source_system")).withColumnRenamed("status", "earlier")
+        both = known.unionByName(arrivals.join(known, "archive_id", "left_anti"), allowMissingColumns=True)
+        judged, found = materialize_measured(
+            judge_arrivals(materialize(both, scratch), self._first_month).where("NOT status <=> earlier"),
+            {"months": F.expr(f"collect_set(IF(status = '{READY}', version_date, NULL))")},
+            scratch,
         )
+        months = dict(enumerate(sorted(found["months"]), start=self._rows.live.facts["first_run_id"]))
+        is_ready = F.col("status") == READY
+        run_ids = [F.when(is_ready & (F.col("version_date") == month), run_id) for run_id, month in months.items()]
+        return judged.withColumn("run_id", F.coalesce(*run_ids, "run_id")), months
 
-    def _restate(self, applied_before: DataFrame, applied: DataFrame, scratch: Folder) -> None:
-        """Publish the master with the keys of the archives that began or ceased to count worked out anew."""
-        held = self._rows.read()
-        turned = applied.union(applied_before).groupBy("archive_id").count().where("count = 1")
+    def _restate(self, turned: DataFrame, last_run_id: int, scratch: Folder) -> DataFrame:
+        """Publish the master with the keys of the archives that began or ceased to count worked out anew.
+
+        Returns the delta of those keys, with the first and the last run whose adds made each row of it.
+        """
+        near = in_areas(area for (area,) in turned.select(F.explode("areas")).distinct().collect())
+        held = self._rows.read().where(near)
         touched, found = materialize_measured(
             join_summary(held, turned, ["archive_id"], "left_semi").select(*KEY).distinct(),
             {"keys": F.count("*")},
             scratch,
         )
-        if not found["keys"]:
-            return
-        changes = join_summary(held.join(applied, "archive_id", "left_semi"), touched, KEY, "left_semi")
-        net = materialize(fold_months(summarize_changes(changes)), scratch)
-        untouched = self._master.read().join(touched, list(KEY), "left_anti")
-        master = untouched.unionByName(self._from_baseline(touched, net, found["keys"]))
-        self._master.switch(self._master.build(master).noting(stream=self._name))
-
-    def _from_baseline(self, keys: DataFrame, net: DataFrame, key_count: int) -> DataFrame:
-        """The rows of ``keys`` after their ``net`` changes. One that an earlier batch inserted keeps its id."""
+        statuses = self.statuses().join(turned, "archive_id", "left_anti").unionByName(turned.drop("earlier"))
+        applied = statuses.where(F.col("status") == READY).select("archive_id", "run_id")
+        changes = join_summary(join_summary(held, touched, KEY, "left_semi"), applied, ["archive_id"], "inner")
+        adding = F.when(F.col("kind") == ADD, F.col("run_id"))
+        runs = F.min(adding).alias("first_run_id"), F.max(adding).alias("run_id")
+        delta = materialize(summarize_changes(changes, ADDRESSES, *runs), scratch)
+        if found["keys"] and self._master.live.facts.get("run_id") != last_run_id:
+            restated = materialize(self._from_baseline(touched, found["keys"], delta, near), scratch)
+            master = self._master.read().join(touched, list(KEY), "left_anti").unionByName(restated)
+            version = build_arranged(self._master, master, self._master.live.rows + found["keys"])
+            self._master.switch(version.noting(stream=self._name, run_id=last_run_id))
+        return delta
+
+    def _from_baseline(self, keys: DataFrame, key_count: int, delta: DataFrame, near: str) -> DataFrame:
+        """The rows of ``keys`` after all months of ``delta``. One that an earlier batch inserted keeps its id."""
         merged = merge_delta(
-            join_summary(self._baseline.read(), keys, KEY, "left_semi"),
-            net,
+            join_summary(self._baseline.read().where(near), keys, KEY, "left_semi"),
+            fold_months(delta),
             Order.DELETE_FIRST,
             new_id=fresh_id(KEY, self._master.last_id, key_count),
         )
-        inserted_before = self._master.read().where(F.col("id") > self._baseline.last_id)
-        return (
-            join_summary(merged.where("NOT deleted"), inserted_before.selectExpr(*KEY, "id AS seen_id"), KEY)
-            .withColumn("id", F.expr(f"IF(action = '{INSERTED}', coalesce(seen_id, id), id)"))
-            .select(*MASTER.columns)
+        inserted_before = self._master.read().where(near).where(F.col("id") > self._baseline.last_id)
+        rows = join_summary(merged.where("NOT deleted"), inserted_before.selectExpr(*KEY, "id AS seen_id"), KEY)
+        return join_summary(rows, _last_writers(delta), KEY).selectExpr(
+            f"IF(action = '{INSERTED}', coalesce(seen_id, id), id) AS id",
+            *ADDRESS,
+            f"IF(action IN ('{INSERTED}', '{UPDATED}') OR wavered, writer, run_id) AS run_id",
         )
 
+    def _record(self, months: dict[int, date], files: DataFrame, delta: DataFrame, started_at: datetime) -> None:
+        """Add the batch's runs, their files and their refused adds to those tables that do not have them yet."""
+        store, last_run_id = self._store, max(months)
+        refusals = describe_refusals(delta.where(F.col("run_id") >= min(months)))
+        figures = (
+            files.selectExpr("run_id", "1 AS files", "line_count AS lines", "0 AS refused")
+            .union(refusals.selectExpr("run_id", "0", "0", "1"))
+            .groupBy("run_id")
+            .agg(*(F.sum(name).alias(name) for name in ("files", "lines", "refused")))
+            .collect()
+        )
+        # The months were applied in one step, so each run gets an equal part of its time.
+        part, rows = (as_utc() - started_at) / len(months), []
+        for place, (run_id, _, lines, refused) in enumerate(sorted(figures)):
+            times = started_at + place * part, started_at + (place + 1) * part
+            run = Run(run_id, self._source_system, DIFF, months[run_id], *times, lines, self._master.live.rows, refused)
+            rows.append(run.ledger_row())
+
+        additions = {store.refused: refusals} if any(run.refused for run in figures) else {}
+        if store.runs.exists():
+            additions[store.runs] = local_rows(self.spark, rows, RUNS.schema).coalesce(1)
+        if store.runs.exists() and store.files.exists():
+            file_id = fresh_id(["archive_id"], store.files.last_id, sum(run.files for run in figures))
+            additions[store.files] = files.withColumn("file_id", file_id)
+        if lacking := [table for table in additions if table.live.facts.get("run_id", 0) < last_run_id]:
+            built = concurrently(self.spark, *(partial(table.build, additions[table]) for table in lacking))
+            for table, addition in zip(lacking, built, strict=True):
+                table.extend(addition.noting(run_id=last_run_id))
+
 
-def _applied(statuses: DataFrame) -> DataFrame:
-    return statuses.where(F.col("status") == READY).select("archive_id")
+def _last_writers(delta: DataFrame) -> DataFrame:
+    """For each key, the run that last made its outcome a different one, and whether the outcome ever ``wavered``."""
+    outcome = F.expr("IF(del_rows > 0, NULL, added)")
+    # A key has one row for each month.
+    turns = ~outcome.eqNullSafe(F.lag(outcome).over(Window.partitionBy(*KEY).orderBy("version_date")))
+    return (
+        delta.where(DECIDES)
+        .withColumn("turns", turns)
+        .where("turns")
+        .groupBy(*KEY)
+        .agg(F.max_by("first_run_id", "version_date").alias("writer"), (F.count("*") > 1).alias("wavered"))
+    )

@@ -1,17 +1,18 @@
-"""What the streams have in common: how they start, and a table that takes updates by key."""
+"""What the streams have in common: how they start, a table that takes updates by key, and running aggregates."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daicho.schemas import LONG, TableSpec, required
-from daicho.storage.table import Table
+from daicho.storage.table import Table, Version
 
 
 class StreamJob(ABC):
@@ -52,7 +53,8 @@ class KeyedTable:
     """A table in which later rows replace earlier ones of the same ``key``.
 
     A batch writes only its own rows, and writing it twice does no harm. Readers keep the newest row
-    of each key; once there are ``most_parts`` batches, they are folded into one.
+    of each key. Once there are ``most_parts`` parts, the small ones are folded into one. A part joins in only
+    when the smaller ones have reached half its size, so small batches leave a large table alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, key: Sequence[str], most_parts: int = 16):
@@ -65,18 +67,47 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, which have no key twice."""
-        revision = F.lit(self._table.next_number)
-        self._table.append(rows.withColumn("revision", revision))
+        self._table.append(rows.withColumn("revision", F.lit(self._table.next_number)))
         if len(self._table.live.folders) >= self._most_parts:
-            self._table.switch(self._table.build(self.read().withColumn("revision", revision)))
+            self._fold_small_parts()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or only of those in ``keys``."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, or of the keys that agree with a row of ``among`` in all its columns."""
         live = self._table.live
         rows = self._table.read(live)
-        if keys is not None:
-            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
-        if len(live.folders) > 1:
-            others = F.struct(*(name for name in self._columns if name not in self._key))
-            rows = rows.groupBy(*self._key).agg(F.max_by(others, "revision").alias("newest")).select("*", "newest.*")
-        return rows.select(*self._columns)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return (self._newest(rows) if len(live.folders) > 1 else rows).select(*self._columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = F.struct(*(name for name in rows.columns if name not in self._key))
+        return rows.groupBy(*self._key).agg(F.max_by(others, "revision").alias("newest")).select(*self._key, "newest.*")
+
+    def _fold_small_parts(self) -> None:
+        live, small, large = self._table.live, {}, {}
+        for name in sorted(live.folders, key=live.folders.get):
+            rows = live.folders[name]
+            (small if len(small) < 2 or rows <= 2 * sum(small.values()) else large)[name] = rows
+        folded = self._table.build(self._newest(self._table.read(Version(small))))
+        self._table.switch(replace(folded, folders=large | folded.folders))
+
+
+class RunningAggregate(StreamJob):
+    """Keeps the table ``spec``, whose rows are unique by ``key``, equal to ``aggregate`` of the whole stream."""
+
+    spec: ClassVar[TableSpec]
+    key: ClassVar[tuple[str, ...]]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._table = KeyedTable(spark, self.root, self.spec, self.key)
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame: ...
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        changes = self.aggregate(stream).writeStream.outputMode("update")
+        return {self.spec.name: changes.foreachBatch(lambda changed, _: self._table.upsert(changed))}
+
+    def result(self) -> DataFrame:
+        return self._table.read()

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from daicho.operators.joins import join_salted
+from daicho.operators.layout import arrange_by_key, code_area, count_files, in_areas
 from daicho.operators.lookups import count_matches
-from daicho.schemas import DATE, FLAG, INT, KEY, LONG, TableSpec, optional, required
+from daicho.schemas import DATE, FLAG, INT, KEY, LONG, TEXT, Layout, TableSpec, optional, required
 from daicho.storage.scratch import materialize_measured, passing_folder
 from daicho.storage.table import Table
-from daicho.streaming.base import KeyedTable, StreamJob
+from daicho.streaming.base import StreamJob
 
 HIT_COUNTS = ("with_code", "code_hits", "key_hits")
 
 CHECKED_LOOKUPS = TableSpec(
-    "checked_lookups", required(DATE, "asked_on") + required(LONG, "lookup_id") + required(FLAG, *HIT_COUNTS)
+    "checked_lookups",
+    required(DATE, "asked_on") + required(LONG, "lookup_id", "batch_id") + required(FLAG, *HIT_COUNTS),
 )
 
+# What the master holds, under the name of the hit that it makes.
+KNOWN = {
+    "code_hits": TableSpec("known_codes", required(TEXT, "postal_code")),
+    "key_hits": TableSpec("known_keys", required(TEXT, *KEY)),
+}
+
 DAILY_HITS = TableSpec("daily_hits", required(DATE, "asked_on") + required(LONG, "lookups", *HIT_COUNTS))
 
 ANSWERS = TableSpec(
@@ -35,41 +46,55 @@ class HitRates(StreamJob):
     """Counts per day the lookups that a fixed ``master`` could answer, each lookup once.
 
     A copy may come any time later, so the ids seen cannot expire, and they would outgrow a state
-    store. They are kept in a table sorted by day instead. Copies share their day, so a batch reads
-    only the days that it touches, and recounts only those. Repeating a batch changes nothing.
+    store. They are kept in a table sorted by day and id instead. Copies share their day, so a batch reads
+    only near its own days and ids. The master's codes and keys are gathered once, and of those too a batch
+    reads only its own areas. Each batch adds its counts once, so repeating it changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, master: DataFrame):
         super().__init__(spark, root)
         self._master = master
-        self._checked = Table(spark, self.root, CHECKED_LOOKUPS).create()
-        self._daily = KeyedTable(spark, self.root, DAILY_HITS, ["asked_on"])
+        self._known = {hit: Table(spark, self.root, spec).create() for hit, spec in KNOWN.items()}
+        self._checked, self._daily = (Table(spark, self.root, spec).create() for spec in (CHECKED_LOOKUPS, DAILY_HITS))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {DAILY_HITS.name: stream.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))}
+        return {DAILY_HITS.name: stream.writeStream.foreachBatch(self.absorb)}
 
     def result(self) -> DataFrame:
-        return self._daily.read()
+        return self._daily.read().groupBy("asked_on").agg(*(F.sum(n).alias(n) for n in ("lookups", *HIT_COUNTS)))
 
-    def absorb(self, lookups: DataFrame) -> None:
-        """Check the lookups that were not seen before, and restate the days of all ``lookups``."""
+    def absorb(self, lookups: DataFrame, batch_id: int) -> None:
+        """Check the lookups that were not seen before, and add them to their days."""
         dated = lookups.where("asked_at IS NOT NULL").selectExpr("date(asked_at) AS asked_on", "lookup_id", *KEY)
+        extent = {
+            "days": F.collect_set("asked_on"),
+            "ids": F.array(F.min("lookup_id"), F.max("lookup_id")),
+            "areas": F.collect_set(F.when(F.isnotnull("postal_code"), code_area())),
+        }
         with passing_folder(self.spark, "lookups") as folder:
-            arrived, found = materialize_measured(dated.distinct(), {"days": F.collect_set("asked_on")}, folder)
+            arrived, found = materialize_measured(dated.distinct(), extent, folder)
             if not found["days"]:
                 return
             on_those_days = "asked_on IN ({})".format(", ".join(f"DATE '{day}'" for day in found["days"]))
-            checked = count_matches(arrived, self._master).selectExpr(
-                "asked_on",
-                "lookup_id",
-                "postal_code IS NOT NULL AS with_code",
-                "code_rows > 0 AS code_hits",
-                "key_rows > 0 AS key_hits",
-            )
-            unseen = checked.join(self._checked.read().where(on_those_days), "lookup_id", "left_anti")
-            self._checked.append(unseen.sortWithinPartitions("asked_on"))
-        days = self._checked.read().where(on_those_days).groupBy("asked_on")
-        self._daily.upsert(days.agg(F.count("*").alias("lookups"), *(F.count_if(n).alias(n) for n in HIT_COUNTS)))
+            seen = self._checked.read().where(on_those_days).where(F.col("lookup_id").between(*found["ids"]))
+            checked = arrived.join(seen, "lookup_id", "left_anti")
+            for hit, table in self._known.items():
+                known = self._read_known(table, found["areas"]).withColumn(hit, F.lit(True))
+                checked = join_salted(checked, known, table.spec.columns, "lookup_id", counted=arrived)
+                checked = checked.fillna({hit: False})
+            checked = checked.withColumns({"with_code": F.isnotnull("postal_code"), "batch_id": F.lit(batch_id)})
+            self._checked.append_once(checked.sortWithinPartitions("asked_on", "lookup_id"), batch_id)
+        days = self._checked.read().where(F.col("batch_id") == batch_id).groupBy("asked_on")
+        counts = days.agg(F.count("*").alias("lookups"), *(F.count_if(name).alias(name) for name in HIT_COUNTS))
+        self._daily.append_once(counts, batch_id)
+
+    def _read_known(self, table: Table, areas: list[int]) -> DataFrame:
+        if not table.live.folders:
+            distinct = self._master.select(*table.spec.columns).distinct()
+            layout = Layout(tuple(table.spec.columns), ())
+            arranged = arrange_by_key(distinct, count_files(self._master.count()), layout)
+            table.switch(table.build(arranged, {"areas": F.collect_set(code_area())}))
+        return table.read().where(in_areas(set(areas) & set(table.live.facts["areas"])))
 
 
 class LiveAnswers(StreamJob):
@@ -77,12 +102,12 @@ class LiveAnswers(StreamJob):
 
     Each batch takes the version that is live when it starts and reads nothing else, so a switch in the
     middle of a batch is harmless as long as that version is still among the backups. Every answer
-    names its version.
+    names its version. ``on_batch`` is called when a batch has taken its version and begins to work.
     """
 
-    def __init__(self, spark: SparkSession, root: str, master: Table):
+    def __init__(self, spark: SparkSession, root: str, master: Table, on_batch: Callable[[], None] = lambda: None):
         super().__init__(spark, root)
-        self._master = master
+        self._master, self._on_batch = master, on_batch
         self._answers = Table(spark, self.root, ANSWERS).create()
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -94,6 +119,7 @@ class LiveAnswers(StreamJob):
     def answer(self, lookups: DataFrame, batch_id: int) -> None:
         """Store the answers to one batch, unless they were stored before a restart."""
         version = self._master.live
+        self._on_batch()
         answers = count_matches(lookups.select("lookup_id", *KEY).distinct(), self._master.read(version))
         named = answers.withColumns(
             {"version_no": F.lit(version.number), "version_date": F.lit(version.facts.get("version_date"))}

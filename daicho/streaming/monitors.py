@@ -1,23 +1,19 @@
 """Running aggregates over deliveries and runs.
 
 There is no watermark, because a row counts however late it comes. The state stays small anyway: one
-row per source and month. Each batch stores only the rows that it changed.
+row per source and month. Each batch stores only the rows that it changed. The state has as many
+partitions as the stream's session; see ``with_state_partitions``.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from typing import ClassVar
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daicho.functions.names import file_kind, file_month
 from daicho.functions.times import month_start, publisher_date, whole_seconds_between
 from daicho.schemas import ADD, DATE, DEL, FAILED, FLAG, LONG, SUCCEEDED, TEXT, TIME, TableSpec, optional, required
-from daicho.session import at_most_shuffle_partitions
-from daicho.streaming.base import KeyedTable, StreamJob
+from daicho.streaming.base import RunningAggregate
 
 MONTH_PAIRS = TableSpec(
     "month_pairs",
@@ -40,35 +36,7 @@ RUN_HEALTH = TableSpec(
 )
 
 
-class Monitor(StreamJob):
-    """Keeps the table ``spec``, whose rows are unique by ``key``, equal to ``aggregate`` of the whole stream."""
-
-    spec: ClassVar[TableSpec]
-    key: ClassVar[tuple[str, ...]]
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._table = KeyedTable(spark, self.root, self.spec, self.key)
-
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame: ...
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        changes = self.aggregate(stream).writeStream.outputMode("update")
-        return {self.spec.name: changes.foreachBatch(lambda changed, _: self._table.upsert(changed))}
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        # Spark never coalesces state, and saves every partition of it in every batch. A number of
-        # partitions that suits the large shuffles of the same session is far too high for this state.
-        session = stream.sparkSession
-        with at_most_shuffle_partitions(session, session.sparkContext.defaultParallelism):
-            return super().start(stream, every)
-
-
-class MonthPairs(Monitor):
+class MonthPairs(RunningAggregate):
     """From deliveries: when a source's first add and first del of a month with any content came."""
 
     spec, key = MONTH_PAIRS, ("source_system", "yymm")
@@ -91,7 +59,7 @@ class MonthPairs(Monitor):
         )
 
 
-class RunHealth(Monitor):
+class RunHealth(RunningAggregate):
     """From ledger rows: a source's runs in each of the publisher's months, with an alert unless the last succeeded."""
 
     spec, key = RUN_HEALTH, ("source_system", "run_month")

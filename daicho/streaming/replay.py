@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,9 +25,11 @@ class Replay:
         reader = spark.readStream.schema(rows.drop("wave").schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._folder.path_of("inbox"))
 
-    def release(self, wave: int) -> None:
-        if self._folder.has(f"held/wave={wave}"):
+    def release(self, wave: int) -> bool:
+        """Let a wave in all at once, and tell whether it has any rows."""
+        if has_rows := self._folder.has(f"held/wave={wave}"):
             self._folder.move(f"held/wave={wave}", f"inbox/{wave}")
+        return has_rows
 
     @staticmethod
     def wait_until_processed(query: StreamingQuery) -> None:
@@ -37,13 +39,25 @@ class Replay:
         query.processAllAvailable()
 
 
-def replay_through(open_job: Callable[[], StreamJob], rows: DataFrame, *scatter_by: str) -> DataFrame:
-    """Stream all ``rows`` through a job, out of order and in several batches, and return its result.
+def scattered(*columns: str | Column) -> Column:
+    """Waves that bring the rows out of order."""
+    return F.pmod(F.xxhash64(*columns), F.lit(WAVES))
+
+
+def in_order_of(time: str, rows: DataFrame) -> Column:
+    """Waves of about equal size that bring ``rows`` in order of a time column."""
+    moment = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '2000-01-01 00:00:00', {time})")
+    cuts = rows.agg(F.percentile_approx(moment, [wave / WAVES for wave in range(1, WAVES)])).first()[0]
+    return sum(((moment > cut).cast("int") for cut in cuts or []), F.lit(0))
+
+
+def replay_through(open_job: Callable[[], StreamJob], rows: DataFrame, wave: Column) -> DataFrame:
+    """Stream all ``rows`` through a job, one batch for each ``wave``, and return its result.
 
     The job is stopped after each wave and opened anew, so all that it carries over is what it stored.
     """
-    replay = Replay(rows.withColumn("wave", F.pmod(F.xxhash64(*scatter_by), F.lit(WAVES))))
-    for wave in range(WAVES):
-        replay.release(wave)
+    replay = Replay(rows.withColumn("wave", wave))
+    for number in range(WAVES):
+        replay.release(number)
         open_job().catch_up(replay.stream)
     return open_job().result()

@@ -6,6 +6,7 @@ import zipfile
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from tests.support import Address
@@ -165,3 +166,27 @@ def run_job(master, deliveries, yymm=None, run_id=None):
     if not landed["full"]:
         return Outcome(master, "load", fetched)
     return Outcome([Row(line, None, run_id) for line in landed["full"]], None, fetched, landed)
+
+
+def first_day(yymm):
+    return date(2000 + int(yymm[:2]), int(yymm[2:]), 1)
+
+
+def run_queue(requests, deliveries):
+    """Every call in turn: how each ended, and the master that each source is left with."""
+    outcomes, masters = [], defaultdict(list)
+    for request in sorted(requests, key=lambda row: (row["requested_at"], row["request_id"])):
+        source, called_at, yymm = request["source_system"], request["requested_at"], request["yymm"]
+        full = request["force_full"] or (yymm is None and not masters[source])
+        if yymm is None:
+            yymm = f"{(called_at + timedelta(hours=9)).replace(day=1) - timedelta(days=1):%y%m}"
+        # A stray file makes the source known even if it has delivered nothing.
+        arrived = [{"source_system": source, "file_name": "", "delivered_at": called_at, "archive_id": -1}]
+        arrived += [row for row in deliveries if row["source_system"] == source and row["delivered_at"] <= called_at]
+        outcome = Outcome(masters[source], "month")
+        if month_in_name(f"utf_add_{yymm}.zip"):
+            outcome = run_job(masters[source], arrived, None if full else yymm)
+        masters[source] = outcome.master
+        call = request["request_id"], source, "full" if full else "diff"
+        outcomes.append((*call, outcome.failed_stage, outcome.landed_rows, len(outcome.master)))
+    return outcomes, masters

@@ -3,7 +3,9 @@
 import json
 import subprocess
 import sys
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ import pytest
 from daicho.cli import main, parse_arguments
 from daicho.operators.merge import Order
 from daicho.storage.store import Store
-from tests.support import address, addresses_in, archive_of, csv_bytes
+from tests.support import address, addresses_in, archive_of, bag, csv_bytes
 
 EAST, WEST, NEW = address("0010001", "東町"), address("0010002", "西町"), address("0010003", "新町")
 
@@ -54,6 +56,62 @@ def test_watching_a_folder_and_exporting(daicho, database):
     assert addresses_in(database.read()) == Counter([NEW])
 
 
+def test_a_running_watch_takes_a_repaired_archive_and_keeps_the_views_current(spark, workdir, daicho):
+    source = workdir / "downloads" / "north [1] 100%+"
+    source.mkdir()
+    # These archives are made up to be broken.
+    (source / "utf_add_2508.zip").write_bytes(b"PK")
+    (source / "utf_del_2508.zip").touch()
+
+    def wait_until_view_shows(*addresses):
+        deadline = time.monotonic() + 180
+        while not (spark.catalog.tableExists(view) and addresses_in(spark.table(view)) == Counter(addresses)):
+            assert not watching.done() and time.monotonic() < deadline, watching.done() and watching.result()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        view = "watched.postal_codes"
+        watching = pool.submit(daicho, "watch", "--first-month=2508", "--every=1 second", "--namespace=watched")
+        try:
+            wait_until_view_shows(NEW)
+            (source / "utf_add_2508.zip").write_bytes(archive_of(EAST))
+            (source / "utf_del_2508.zip").write_bytes(archive_of())
+            wait_until_view_shows(NEW, EAST)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert watching.result() == 0
+
+
+def test_reports_read_what_the_job_stored(spark, workdir, daicho, capsys):
+    (workdir / "downloads/utf_add_2508.zip").write_bytes(archive_of(NEW, EAST, EAST._replace(town_katakana="トウ")))
+    assert [daicho("--keep-backups=0", *month) for month in ([], ["--yymm=2508"], ["--yymm=2509"])] == [0, 0, 1]
+    unused = int(capsys.readouterr().out.splitlines()[-1].split()[0])
+    daicho("status")
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert unused == sum(int(size) for kind, _, size in listed if kind == "unused") > 0
+
+    def report(name, *columns, options=()):
+        assert daicho("report", name, "--output", str(workdir / name), *options) == 0
+        return sorted(bag(spark.read.parquet(str(workdir / name)).select(*columns)).elements())
+
+    assert report("run_history", "run_id", options=["--status=Succeeded", "--since=2020-01-01"]) == [(1,), (2,)]
+    assert report("row_lineage", "postal_code", "run_id", "mode") == [("0010001", 1, "full"), ("0010003", 2, "diff")]
+    assert report("refused_adds", "run_id", "town", "variants") == [(2, "東町", 2)]
+    assert report("failure_details", "run_id", "reason") == [(3, "missing")] * 2
+    assert report("run_metrics", "run_id", "file_count") == [(1, 1), (2, 2), (3, 0)]
+
+
+@pytest.mark.parametrize(
+    "call", [["run_history"], ["area_rollup", "--workdir=w"], ["run_metrics", "--workdir=w", "--status=Failed"]]
+)
+def test_a_report_without_its_input_is_a_usage_error(call):
+    with pytest.raises(SystemExit) as exit_info:
+        parse_arguments(["report", *call])
+    assert exit_info.value.code == 2
+
+
 def test_exporting_needs_a_database_in_the_settings(daicho):
     assert daicho("export") == 2
 

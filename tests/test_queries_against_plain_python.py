@@ -1,14 +1,16 @@
 """Queries that SQL cannot state, because they unzip, normalise text or issue ids, against plain Python."""
 
 import hashlib
+import io
 import re
 import unicodedata
+import zipfile
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import count, takewhile
 
 from daicho.queries import deliveries, merging, serving, streams, syncing
-from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, LOOKUPS, MASTER, RUNS, SNAPSHOT, TOWN
+from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, FILES, LOOKUPS, MASTER, REQUESTS, RUNS, SNAPSHOT, TOWN
 from tests import plain
 from tests.support import Address, bag, records, running
 
@@ -286,3 +288,68 @@ def test_streamed_archives_equal_months_in_order(data, result):
     for place in sorted(adds):
         master = plain.delete(plain.upsert(master, adds[place]), dels[place])
     assert bag(result) == Counter(row.address for row in master)
+
+
+@running(streams.stream_sync_ledger)
+def test_streamed_ledger_has_each_applied_archive_once(data, result):
+    applied = [row for _, *pair in ready_months(data.rows(DELIVERIES)) for row in pair]
+    expected, lines = Counter(), {}
+    for row in applied:
+        month, digest = plain.first_day(row["file_name"][8:12]), hashlib.sha256(row["content"]).hexdigest()
+        expected[month, "diff", row["source_uri"], row["file_name"], len(row["content"]), digest] += 1
+        lines[digest] = len(plain.archive_lines(row["content"]))
+    assert bag(result.drop_columns(["run_id", "landed_rows"])) == expected
+    landed = Counter()
+    for row in records(result):
+        landed[row["run_id"]] += lines[row["hash_sha256"]]
+    assert all(row["landed_rows"] == landed[row["run_id"]] for row in records(result))
+    assert landed.keys().isdisjoint(row["run_id"] for row in data.rows(MASTER))
+
+
+@running(syncing.report_on_store)
+def test_report_on_store(data, result):
+    master, archives, runs = [], data.rows(DELIVERIES), []
+    for run_id, yymm in enumerate([None, *plain.delivered_months(archives)], start=1):
+        outcome = plain.run_job(master, archives, yymm, run_id)
+        master, adds = outcome.master, outcome.landed.get("add", [])
+        sizes = [len(row["content"]) for row in outcome.fetched]
+        refused = len({add.key for add in adds}) - len(plain.counting_adds(adds))
+        call = "diff" if yymm else "full", plain.first_day(yymm or "2507")
+        runs.append((run_id, *call, outcome.status, len(sizes), sum(sizes), refused))
+    written = Counter(row.run_id for row in master)
+    assert bag(result) == Counter((*run, written[run[0]]) for run in runs)
+
+
+def problems_of(delivery):
+    """The stage at which a delivery fails, with the reason, member, line count, line number and offset."""
+    if not delivery or not delivery["content"]:
+        return [("download", "empty" if delivery else "missing", None, None, None, None)]
+    if not (members := plain.csv_members(content := delivery["content"])):
+        is_zip = zipfile.is_zipfile(io.BytesIO(content))
+        names = zipfile.ZipFile(io.BytesIO(content)).namelist() if is_zip else []
+        has_csv = any(name.lower().endswith(".csv") for name in names)
+        return [("unzip", "bad_member" if has_csv else "no_csv" if is_zip else "not_zip", None, None, None, None)]
+    faults = defaultdict(list)
+    for name, member in members:
+        for line_no, (offset, text) in enumerate(plain.member_lines(member), start=1):
+            faults[plain.fault_of(text), name].append((line_no, offset))
+    return [("load", fault, name, len(places), *places[0]) for (fault, name), places in faults.items() if fault]
+
+
+@running(syncing.sync_failure_details)
+def test_failure_details(data, result):
+    archives, expected = data.rows(DELIVERIES), Counter()
+    current = plain.current_deliveries(archives)
+    for yymm in plain.delivered_months(archives):
+        failed_stage = plain.run_job([], archives, yymm).failed_stage
+        for file in {(source, f"utf_{kind}_{yymm}.zip") for source, _ in current for kind in ("add", "del")}:
+            for stage, *details in problems_of(current.get(file)):
+                expected[plain.first_day(yymm), stage, *file, *details] += stage == failed_stage
+    assert {stage for _, stage, *_ in +expected} == {"download", "unzip", "load"}
+    assert bag(result) == expected
+
+
+@running(syncing.sync_request_queue, on=("realistic", "awkward", "empty"))
+def test_request_queue(data, result):
+    outcomes, _ = plain.run_queue(data.rows(REQUESTS), data.rows(DELIVERIES))
+    assert bag(result) == Counter(outcomes)

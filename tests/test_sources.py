@@ -1,5 +1,6 @@
 """Archives and CSV files in folders, and the database table. Damaged inputs are made up for the tests."""
 
+import hashlib
 import os
 from collections import Counter
 from datetime import date, datetime
@@ -16,7 +17,7 @@ from daicho.schemas import DELIVERIES
 from daicho.sources.archives import MOST_HELD_BYTES, unzip
 from daicho.sources.csv_files import read_csv_lines
 from daicho.sources.database import DatabaseTable
-from daicho.sources.folder_feed import read_archive_folder
+from daicho.sources.folder_feed import describe_text_folder, read_archive_folder
 from daicho.storage.store import Store
 from tests import plain
 from tests.support import address, addresses_in, bag, csv_bytes, delivery, frame, master_of, records, zipped
@@ -90,6 +91,26 @@ def test_the_job_takes_plain_csv_files_and_an_empty_one_changes_nothing(spark, t
     assert sorted(row["size_bytes"] for row in records(store.files.read())) == [0, len(csv_bytes(rows))]
 
 
+def test_a_csv_file_too_large_to_hold_is_loaded_with_its_true_digest(spark, tmp_path, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "200000"})
+    content = csv_bytes(address(f"{number:07d}", "町") for number in range(12_000))
+    (tmp_path / "utf_ken_all.csv").write_bytes(content)
+    store = Store(spark, tmp_path / "store")
+    assert sync(store, CsvFeed(spark, str(tmp_path))).master_rows == 12_000
+    digest = hashlib.sha256(content).hexdigest()
+    assert list(bag(store.files.read().select("size_bytes", "hash_sha256"))) == [(len(content), digest)]
+
+
+def test_digests_cover_the_bytes_that_a_text_scan_drops(spark, tmp_path):
+    bodies = [b"", b"\n", b"a", b"a\r\n", b"a\n\n\xff\rb", b"\r"]
+    contents = [mark + body for mark in (b"", b"\xef\xbb\xbf") for body in bodies]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    found = describe_text_folder(spark, str(tmp_path)).select("file_name", "size_bytes", "hash_sha256")
+    expected = [(str(n), len(data), hashlib.sha256(data).hexdigest()) for n, data in enumerate(contents)]
+    assert bag(found) == Counter(expected)
+
+
 def test_derived_files_are_in_the_publishers_format(spark, tmp_path):
     changes = derive_changes(master_of(spark), master_of(spark, address("0010001", ' 東"町,\x01\\ ')))
     write_delta_files(changes, str(tmp_path), date(2026, 7, 1))

@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from daicho.operators.lookups import find_addresses
-from daicho.plans.intake import land_lines, register_ids
+from daicho.operators.merge import landed_delta
+from daicho.plans.intake import land_lines, register_ids, screen_rows
 from daicho.plans.outputs import publish_views
-from daicho.plans.publish import build_arranged, read_statistics
-from daicho.schemas import LINES, LONG, MASTER, TableSpec, required
+from daicho.plans.publish import build_arranged, publish_delta, read_statistics
+from daicho.queries import merging, syncing
+from daicho.schemas import CHANGES, LINES, LONG, MASTER, TableSpec, required
 from daicho.sources.tables import read_table
 from daicho.storage.folders import Folder
-from daicho.storage.scratch import materialize, passing_folder, shared_folder
+from daicho.storage.scratch import materialize, passing_folder, passing_scratch, shared_folder
 from daicho.storage.store import Store
 from daicho.storage.table import Table
-from tests.support import address, bag, executed_plan, master_of
+from tests.support import address, bag, executed_plan, largest_scan, master_of, numbered_master
 
 NUMBERS = TableSpec("numbers", required(LONG, "id"), identity="id")
 
@@ -95,6 +97,24 @@ def test_folders_of_earlier_runs_are_listed_but_never_removed(open_table):
         publish(later, size)
     assert later.leftovers() == [expired]
     assert expired in data_folders(later)
+    assert later.unused_bytes() == sum(file.stat().st_size for file in Path(expired).glob("[!.]*")) > 0
+
+
+def test_the_newest_commit_is_found_without_listing_them_all(spark, open_table, monkeypatch):
+    monkeypatch.setattr(Folder, "names", None)
+    writer, reader = open_table(), open_table()
+    publish(writer, 1), publish(writer, 2)
+    for switches in (1, 2, 5, 16):
+        for _ in range(switches):
+            writer.switch(writer.backup().noting(turn=writer.live.facts.get("turn", 0) + 1))
+        assert reader.live == open_table().live == writer.live
+
+
+def test_a_table_gains_the_columns_that_its_definition_has_gained(spark, open_table, tmp_path):
+    publish(open_table(), 1)
+    wider = Table(spark, str(tmp_path), TableSpec("numbers", required(LONG, "id", "more"))).create()
+    wider.append(spark.range(2, 3).selectExpr("id", "7 AS more"))
+    assert set(bag(wider.read())) == {(1, None), (2, 7)}
 
 
 def test_many_appends_end_up_in_few_folders(spark, open_table, monkeypatch):
@@ -142,14 +162,23 @@ def test_scratch_rows_go_to_the_shared_folder_and_leave_with_their_block(spark):
     assert not folder.names()
 
 
+def test_a_block_can_take_its_intermediate_results_with_it(spark):
+    before = materialize(spark.range(3))
+    with passing_scratch():
+        within = materialize(before)
+    for rows, lasts in ((before, True), (within, False)):
+        assert {Path(file.removeprefix("file:")).exists() for file in rows.inputFiles()} == {lasts}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_arranged_master_lets_a_lookup_skip_most_files(spark, data_root, tmp_path):
-    rows, master = read_table(spark, f"{data_root}/sf0.1", MASTER), Store(spark, tmp_path).master.create()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_an_arranged_master_lets_a_lookup_skip_most_files(spark, data_root, tmp_path, size):
+    rows, master = read_table(spark, f"{data_root}/{size}", MASTER), Store(spark, tmp_path).master.create()
     master.switch(build_arranged(master, rows, rows.count()))
     codes = [pq.read_table(file)["postal_code"].to_pylist() for file in sorted(tmp_path.glob("**/*.parquet"))]
     assert len(codes) > 1
@@ -158,6 +187,47 @@ def test_an_arranged_master_lets_a_lookup_skip_most_files(spark, data_root, tmp_
     assert "EqualTo(postal_code,0010001)" in executed_plan(find_addresses(master.read(), postal_code="0010001"))
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_any_merge_leaves_the_master_arranged_and_with_statistics(spark, folders, tmp_path, settings, broadcast_up_to):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    store, data = Store(spark, tmp_path).set_up(), folders["realistic"].path
+    store.master.append(read_table(spark, data, MASTER))
+    version = publish_delta(store, landed_delta(read_table(spark, data, CHANGES)))
+    master = store.master.read()
+    code = master.agg(F.min_by("postal_code", F.xxhash64("id"))).first()[0]
+    assert 0 < largest_scan(spark, find_addresses(master, postal_code=code).collect) < version.rows / 4
+    assert "statistics" in version.facts
+    bounds = master.agg(F.min("town"), F.max("town")).first()
+    assert ("town", master.count(), 0, *bounds) in bag(read_statistics(store.master).drop("distinct_estimate"))
+
+
+@pytest.mark.parametrize("values", [40, 20_000], ids=["by_dictionary", "by_bloom_filter"])
+def test_a_lookup_of_one_city_or_run_skips_the_files_without_it(spark, tmp_path, values):
+    master, value = Store(spark, tmp_path).master.create(), F.expr(f"IF(id = 777, 31, id % {values} * 2)")
+    rows = numbered_master(spark, 20_000).withColumns({"city": value.cast("string"), "run_id": value})
+    master.switch(build_arranged(master, rows, 20_000))
+    for wanted in ({"city": "31"}, {"run_id": 31}):
+        assert 0 < largest_scan(spark, find_addresses(master.read(), **wanted).collect) < 5000
+
+
+@pytest.mark.parametrize(("query", "months"), [(merging.upsert_adds, 1), (merging.catch_up_months, 7)])
+def test_merges_outside_a_run_report_the_adds_that_they_refuse(spark, awkward, tmp_path, monkeypatch, query, months):
+    for module in ("common", "merging"):
+        monkeypatch.setattr(f"daicho.queries.{module}.scratch_root", lambda _: str(tmp_path))
+    query(spark, awkward.path)
+    disputes = sorted(bag(awkward.sql(syncing.DISPUTED_ADDS_SQL).drop_columns("run_id")))
+    applied = sorted({row["version_date"] for row in awkward.rows(CHANGES)})[:months]
+    stored = sorted(bag(Store(spark, tmp_path).refused.read().drop("run_id")).elements())
+    assert stored and stored == [row for row in disputes if row[0] in applied]
+
+
+def test_accepted_and_refused_rows_are_stored_apart(spark, tmp_path):
+    offered = master_of(spark, address("0010001", "東町"), address("001", "西町")).select("postal_code", "town")
+    accepted, refused = screen_rows(offered, MASTER, str(tmp_path))
+    assert list(bag(accepted.read().select("town", "violations"))) == [("東町", "")]
+    assert list(bag(refused.read().select("town", "violations"))) == [("西町", "code_length")]
+
+
 def test_statistics_follow_the_live_rows(spark, tmp_path):
     master = Store(spark, tmp_path).master.create()
     master.switch(build_arranged(master, master_of(spark, address("0010001", "")), 1))

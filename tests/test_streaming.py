@@ -1,16 +1,20 @@
 """Streams give the same result whatever the batches, and when a batch is repeated after a crash."""
 
 from collections import Counter
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from daicho.operators.health import audit_runs
+from daicho.plans.publish import build_arranged
 from daicho.queries import streams
 from daicho.schemas import CHANGES, DELIVERIES, KEY, LINES, LONG, LOOKUPS, MASTER, RUNS, TableSpec, required
 from daicho.sources.tables import read_table
 from daicho.storage.store import Store
+from daicho.storage.table import Table
 from daicho.streaming.address_state import AddressState
 from daicho.streaming.archives import ArchiveSync
 from daicho.streaming.base import KeyedTable
@@ -18,7 +22,19 @@ from daicho.streaming.landing import LineLanding
 from daicho.streaming.lookups import HitRates, LiveAnswers
 from daicho.streaming.monitors import MonthPairs, RunHealth
 from daicho.streaming.replay import Replay
-from tests.support import address, addresses_in, archive_of, bag, delivery, frame, master_of
+from tests.support import (
+    address,
+    addresses_in,
+    archive_of,
+    bag,
+    delivery,
+    frame,
+    largest_scan,
+    master_of,
+    numbered_master,
+    records,
+    stages_of,
+)
 
 EAST, WEST, NEW = address("0010001", "東町"), address("0010002", "西町"), address("0010003", "新町")
 
@@ -122,3 +138,108 @@ def test_a_switch_in_the_middle_of_a_batch_does_not_mix_versions(spark, tmp_path
 
     answers = job.result().select("version_no", "lookup_id", "key_rows")
     assert sorted(bag(answers).elements()) == [(0, 0, 1), (0, 1, 0), (1, 0, 0), (1, 1, 1)]
+
+
+def test_versions_go_live_while_lookups_are_being_answered(spark, awkward, monkeypatch):
+    overtaken, answer = [], LiveAnswers.answer
+
+    def watched(job, lookups, batch_id):
+        before = job._master.live.number
+        answer(job, lookups, batch_id)
+        overtaken.append(job._master.live.number > before)
+
+    monkeypatch.setattr(LiveAnswers, "answer", watched)
+    result = streams.stream_lookups_during_sync(spark, awkward.path)
+    assert overtaken and all(overtaken)
+    assert bag(result) == bag(awkward.sql(streams.VERSIONED_ANSWERS_SQL))
+
+
+@pytest.mark.parametrize("stop_before", [None, "refused_adds", "ingestion_files", "delivery_statuses"])
+def test_streamed_months_are_recorded_once_wherever_the_job_is_stopped(spark, tmp_path, monkeypatch, stop_before):
+    store = Store(spark, tmp_path).set_up()
+    store.master.append(master_of(spark, EAST, WEST).withColumn("run_id", F.lit(40)))
+    reread, disputed = (row._replace(town_katakana="ベツ") for row in (EAST, WEST))
+    files = {"add_2508": [reread, WEST, disputed], "del_2508": [], "add_2509": [reread, NEW], "del_2509": []}
+    rows = [delivery(n, f"utf_{name}.zip", archive_of(*lines)) for n, (name, lines) in enumerate(files.items())]
+    extend = Table.extend
+
+    def stopping(table, part):
+        if table.spec.name == stop_before:
+            raise KeyboardInterrupt
+        return extend(table, part)
+
+    with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+        patch.setattr(Table, "extend", stopping)
+        ArchiveSync(store, date(2025, 8, 1)).absorb(frame(spark, DELIVERIES, rows), 0)
+    ArchiveSync(Store(spark, tmp_path), date(2025, 8, 1)).absorb(frame(spark, DELIVERIES, rows), 0)
+
+    def stored(table, *columns):
+        return sorted(bag(table.read().select("run_id", *columns)).elements())
+
+    assert stored(store.master, "id", "town") == [(40, 2, "西町"), (41, 1, "東町"), (42, 3, "新町")]
+    assert stored(store.runs, "version_date", "landed_rows") == [(41, date(2025, 8, 1), 3), (42, date(2025, 9, 1), 2)]
+    assert stored(store.files, "file_name") == [(41 + n // 2, f"utf_{name}.zip") for n, name in enumerate(files)]
+    assert stored(store.refused, "town") == [(41, "西町")]
+    assert len(store.master.backups) == 1
+    assert audit_runs(store.runs.read(), store.files.read()).count() == 0
+
+
+def test_a_small_month_reads_the_master_only_to_copy_it(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path).set_up()
+    store.master.append(numbered_master(spark, 40_000))
+    everywhere = archive_of(*(address(f"{code:07d}", "広町") for code in range(0, 10**7, 250)))
+    job = ArchiveSync(store, date(2025, 8, 1))
+
+    def apply(batch_id, source, adds):
+        files = {"utf_add_2508.zip": adds, "utf_del_2508.zip": archive_of()}
+        rows = [delivery(2 * batch_id + n, *file, source) for n, file in enumerate(files.items())]
+        job.absorb(frame(spark, DELIVERIES, rows), batch_id)
+
+    def copying(*arguments):
+        spark.sparkContext.setJobDescription("copy")
+        version = build_arranged(*arguments)
+        spark.sparkContext.setJobDescription(None)
+        return version
+
+    apply(0, "north", everywhere)
+    monkeypatch.setattr("daicho.streaming.archives.build_arranged", copying)
+    stages = stages_of(spark, lambda: apply(1, "south", archive_of(NEW)))
+    assert store.master.live.rows == 80_001
+    assert max(stage.inputRecords() for stage in stages if not stage.description().contains("copy")) < 16_000
+
+
+def test_a_small_batch_of_changes_leaves_a_large_state_unread(spark, tmp_path):
+    changes = numbered_master(spark, 40_000).selectExpr(
+        "*", "DATE '2025-08-01' AS version_date", "'add' AS kind", "int(id <= 5) AS wave"
+    )
+    replay, job = Replay(changes), AddressState(spark, tmp_path)
+    replay.release(0)
+    job.catch_up(replay.stream)
+    replay.release(1)
+    assert largest_scan(spark, lambda: job.catch_up(replay.stream)) == 5
+    assert job.result().count() == 40_000
+
+
+def test_folding_small_parts_leaves_a_large_one_unread(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TableSpec("counts", required(LONG, "id", "seen")), ["id"], most_parts=3)
+    table.upsert(spark.range(10_000).withColumn("seen", F.lit(0)))
+    updates = [spark.range(5).withColumn("seen", F.lit(batch)) for batch in range(1, 5)]
+    assert largest_scan(spark, lambda: list(map(table.upsert, updates))) == 10
+    assert bag(table.read().select("seen")) == {(0,): 9995, (4,): 5}
+
+
+def test_a_small_batch_of_lookups_reads_little_of_the_master_and_of_its_day(spark, tmp_path):
+    master = numbered_master(spark, 40_000)
+    lookups = master.selectExpr("id AS lookup_id", "TIMESTAMP_NTZ '2025-09-01 12:00:00' AS asked_at", *KEY)
+    job = HitRates(spark, tmp_path, master)
+    job.absorb(lookups.where("lookup_id < 40000"), batch_id=0)
+    last = frame(spark, LOOKUPS, records(lookups.where("lookup_id = 40000")))
+    assert largest_scan(spark, lambda: job.absorb(last, batch_id=1)) < 8000
+    assert list(bag(job.result())) == [(date(2025, 9, 1), *[40_000] * 4)]
+
+
+def test_a_monitor_keeps_the_partitions_it_is_given_and_leaves_the_session_alone(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(spark.conf, "set", None)
+    streams.stream_run_health(spark, awkward.path, state_partitions=3)
+    assert len(list(tmp_path.glob("_checkpoints/*/state/0/[0-9]*"))) == 3

@@ -14,7 +14,18 @@ from daicho.plans.feeds import ArchiveFeed
 from daicho.plans.sync import Milestone, SyncOptions, choose_mode, sync
 from daicho.schemas import DELIVERIES
 from daicho.storage.store import Store
-from tests.support import address, addresses_in, archive_of, bag, csv_bytes, delivery, frame, master_of, records
+from tests.support import (
+    address,
+    addresses_in,
+    archive_of,
+    bag,
+    csv_bytes,
+    delivery,
+    frame,
+    master_of,
+    records,
+    zipped,
+)
 
 EAST, WEST, SOUTH = address("0010001", "東町"), address("0010002", "西町"), address("0010002", "南町")
 MAIN, NEW, UNKNOWN = address("1000101", "本町"), address("0010003", "新町"), address("9999999", "浦町")
@@ -83,7 +94,8 @@ def test_a_month_is_applied_recorded_and_harmless_to_repeat(store, feed):
     assert sorted(bag(store.files.read().select("run_id", "file_name", "size_bytes", "hash_sha256"))) == [
         (1, name, len(FILES[name]), hashlib.sha256(FILES[name]).hexdigest()) for name in list(FILES)[1:]
     ]
-    assert (run.refused_adds, list(bag(store.refused.read()))) == (1, [(1, date(2025, 8, 1), *WEST.key, 2)])
+    refusal = 1, date(2025, 8, 1), *WEST.key, 2, 2, "キタケン/アオイシ/サイ|キタケン/アオイシ/ヨミ"
+    assert (run.refused_adds, list(bag(store.refused.read()))) == (1, [refusal])
     assert store.landed.read().count() == 0
 
     assert sync(store, feed(), AUGUST).status == "Succeeded"
@@ -98,6 +110,21 @@ def test_deletes_can_go_first_and_landed_rows_can_be_kept(store, feed):
     assert store.landed.read().count() == 9
 
 
+@pytest.mark.parametrize("order", Order)
+def test_running_a_month_four_times_leaves_ids_rows_and_backups_as_after_the_first(store, feed, order):
+    states = []
+    for _ in range(4):
+        assert sync(store, feed(), SyncOptions(yymm="2508", order=order)).status == "Succeeded"
+        states.append((bag(store.master.read()), store.master.last_id, store.master.backups))
+    assert states == states[:1] * 4
+    assert addresses_in(store.master.read(store.master.backup())) == Counter(START)
+
+
+def test_a_month_that_swaps_one_address_for_another_is_published(store, feed):
+    sync(store, feed(add_2508=archive_of(NEW), del_2508=archive_of(MAIN)), AUGUST)
+    assert addresses_in(store.master.read()) == Counter([EAST, WEST, SOUTH, NEW])
+
+
 def test_the_id_of_a_deleted_row_is_not_used_again(store, feed):
     sync(store, feed(add_2508=archive_of(), del_2508=archive_of(MAIN)), AUGUST)
     sync(store, feed(add_2509=archive_of(NEW), del_2509=archive_of()), SyncOptions(yymm="2509"))
@@ -144,6 +171,26 @@ def test_a_failed_run_changes_nothing_and_says_why(store, feed, files, options,
     assert store.rejected.read().count() == (2 if "line" in error else 0)
 
 
+def test_every_unsound_archive_is_stored_with_its_reason(store, feed):
+    run = sync(store, feed(add_2508=FILES["utf_add_2508.zip"][:-30], del_2508=zipped({"notice.txt": b""})), AUGUST)
+    assert [error["reason"] for error in run.errors] == ["no_csv", "not_zip"]
+    assert sorted(bag(store.failures.read().select("run_id", "stage", "file_name", "reason"))) == [
+        (1, "unzip", "utf_add_2508.zip", "not_zip"),
+        (1, "unzip", "utf_del_2508.zip", "no_csv"),
+    ]
+
+
+def test_a_failure_while_applying_names_its_step_and_its_rows(store, feed, monkeypatch):
+    def refuse(*_):
+        raise OSError("no space")
+
+    monkeypatch.setattr("daicho.plans.sync.build_merged", refuse)
+    sync(store, feed(), AUGUST)
+    ((_, errors),) = ledger_of(store, "errors")
+    entry = {"stage": "apply", "statement": "upsert and delete", "count": 9, "message": "OSError: no space"}
+    assert (json.loads(errors), store.refused.live.rows) == ({"errors": [entry]}, 0)
+
+
 def test_a_failed_switch_is_recorded_and_leaves_nothing_behind(store, feed):
     before = store.master.live
     sync(store, feed(), AUGUST, on_milestone=raising(TimeoutError("no lock"), Milestone.BUILT))
