@@ -16,7 +16,7 @@ from daicho.llm.line_dedup import without_common_lines
 from daicho.llm.mixing import mix_documents
 from daicho.llm.quality import keep_good_documents
 from daicho.llm.queries import TRAINING_MIX, encode_pieces, read_documents
-from daicho.storage.scratch import materialize, scratch_folder
+from daicho.storage.scratch import materialize, passing_scratch, scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, earlier = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        docs = materialize(stage(spark, docs, sf_dir), folder)
+        with passing_scratch():
+            docs = materialize(stage(spark, docs, sf_dir), folder)
         if earlier:
             earlier.remove()
         earlier = folder
