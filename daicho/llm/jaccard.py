@@ -40,6 +40,8 @@ from daicho.storage.scratch import materialize, materialize_measured
 PAIRS_PER_POSTING = 8
 TILE_NODES = 1000
 
+_POSTING = ("node", "size", "reach", "component")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,7 +88,7 @@ def similar_pairs(
     postings, _ = _open_buckets(_index(nodes, similarity))
     links = _verify(_remaining_pairs(postings), nodes, similarity)
     for side in "ab":
-        links = join_summary(links, nodes.select(F.col("node").alias(side), F.col("first_id").alias(f"{side}_id")), [side])
+        links = join_summary(links, nodes.selectExpr(f"node AS {side}", f"first_id AS {side}_id"), [side])
     named = join_summary(members, nodes.select("node", "first_id"), ["node"])
     return (
         links.select(F.least("a_id", "b_id").alias("left_id"), F.greatest("a_id", "b_id").alias("right_id"), "jaccard"),
@@ -119,7 +121,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> t
     docs = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
     screened = materialize(_screen(docs, similarity, broadcast_bytes), compression="zstd")
     suspects = screened.where("fingerprint IS NOT NULL")
-    sets = materialize(suspects.groupBy("fingerprint").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
+    firsts = F.min("row").alias("node"), F.min("doc_id").alias("first_id")
+    sets = materialize(suspects.groupBy("fingerprint").agg(*firsts))
     members = join_summary(suspects.select("row", "fingerprint"), sets, ["fingerprint"], "inner").select("row", "node")
     nodes = suspects.select(F.col("row").alias("node"), "text", "levels").join(sets.drop("fingerprint"), "node")
     return screened.select("row", "doc_id", "text_hash", "n_shingles"), members, materialize(nodes, compression="zstd")
@@ -161,7 +164,8 @@ def _screen(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> Da
 
     shards = shards_for(expected)
     table = count_keys(docs, lambda chunk: ask(chunk)[0], shards, summarize, "cells binary")
-    schema = "doc_id long, text_hash long, n_shingles long, centrality long, fingerprint binary, text string, levels binary"
+    schema = """doc_id long, text_hash long, n_shingles long, centrality long,
+                fingerprint binary, text string, levels binary"""
     screened = store_index(table, shards, probe_levels).answer(docs, ask, schema, broadcast_bytes)
     # The highest bits of a row's number say how widely its shingles are shared: the highest row is the most central.
     number = F.shiftleft(F.col("centrality") - 512, 54) + F.monotonically_increasing_id()
@@ -233,7 +237,7 @@ def _open_buckets(postings: DataFrame) -> tuple[DataFrame, _OpenPairs]:
         F.max_by("component", F.shiftleft("nodes", 24) + F.pmod(F.xxhash64("component"), F.lit(1 << 24))).alias("home"),
         F.min("smallest").alias("smallest"),
         F.max("farthest").alias("farthest"),
-        F.struct(*(F.max_by(name, "node").alias(name) for name in ("node", "size", "reach", "component"))).alias("centre"),
+        F.struct(*(F.max_by(name, "node").alias(name) for name in _POSTING)).alias("centre"),
     )
     joined = join_summary(postings, buckets.where("outsiders > 0"), ["signature"], "inner")
     stored, measured = materialize_measured(
@@ -251,7 +255,7 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
     visitors = postings.where("component != home").select(
         "signature",
         F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)).alias("tile"),
-        F.struct("node", "size", "reach", "component").alias("visitor"),
+        F.struct(*_POSTING).alias("visitor"),
     )
     apart = F.expr("component = home OR component < visitor.component")
     return hosts.join(visitors, ["signature", "tile"]).where(apart & _in_reach("visitor")).selectExpr(

@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     and gets no copies. Draws depend on the seed and the row alone, ties go to the lower ``doc_id``, and each repeat
     of a row counts as a document.
     """
-    sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), F.expr(mix.priority or "0").alias("given"))
+    given = F.expr(mix.priority or "0").alias("given")
+    sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), given)
     priority = F.nanvl(F.col("given" if mix.priority else "size").cast("double"), F.lit(0.0))
     sized, measured = materialize_measured(
         sized.select(
@@ -91,7 +92,8 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         return F.struct(rows["doc_id"].alias("doc_id"), rows["source"].alias("source"), size.alias("size"))
 
     plan = plan_mix(docs, mix).where("copies > 0")
-    taken = materialize(plan.groupBy(identity(plan, plan["size"]).alias("identity")).agg(F.max("copies").alias("copies")))
+    alike = plan.groupBy(identity(plan, plan["size"]).alias("identity"))
+    taken = materialize(alike.agg(F.max("copies").alias("copies")))
     joined = docs.join(taken, identity(docs, word_count(docs["text"])) == taken["identity"])
     return joined.select(docs["*"], F.explode(F.sequence(F.lit(1), taken["copies"]))).select(docs["*"])
 
@@ -105,7 +107,8 @@ def _set_targets(sized: DataFrame, words: int, mix: Mix) -> DataFrame:
         sources = with_rank(sources.withColumn("corpus", F.lit(0)), ["corpus"], ["pool"], "place")
         weight = F.lit([float(value) for value in mix.weights])[(F.col("place") - 1) % len(mix.weights)]
     room = F.when(weight > 0, mix.most_copies * F.col("source_size")).otherwise(0)
-    sources, measured = materialize_measured(sources.withColumns({"weight": weight, "room": room}), {"room": F.sum("room")})
+    sources = sources.withColumns({"weight": weight, "room": room})
+    sources, measured = materialize_measured(sources, {"room": F.sum("room")})
     spare = (measured["room"] or 0) - mix.share * words
     found = _fill_levels(sources.withColumns({"pool": F.lit(0), "spare": F.lit(spare)})).first()
     target = F.least("room", F.greatest("weight", F.lit(0)) * (found["level"] if found else 0.0))
@@ -121,8 +124,8 @@ def _set_probabilities(sized: DataFrame, sources: DataFrame) -> DataFrame:
     sources = materialize(sources.join(_fill_levels(classes), "pool", "left"))
     has_words = (F.col("size") > 0).cast("int")
     probability = has_words * F.least(F.col("level") * F.col("priority"), F.lit(1.0))
-    rated = join_summary(sized, sources, ["pool"])
-    return rated.withColumns({"whole": has_words * F.col("whole"), "probability": probability}).drop("level", "spare", "priority")
+    rated = join_summary(sized, sources, ["pool"]).withColumn("probability", probability)
+    return rated.withColumn("whole", has_words * F.col("whole")).drop("level", "spare", "priority")
 
 
 def _fill_levels(items: DataFrame) -> DataFrame:
@@ -169,7 +172,8 @@ def _sample_sizes(rows: DataFrame) -> DataFrame:
         settled = F.struct(stratum["stratum"].alias("stratum"), size.alias("sample_size"))
         return F.struct((due - size * typical).alias("owed"), F.array_append(state["sizes"], settled).alias("sizes"))
 
-    nothing = F.expr("CAST(struct(0, array()) AS struct<owed double, sizes array<struct<stratum long, sample_size long>>>)")
+    state = "struct<owed double, sizes array<struct<stratum long, sample_size long>>>"
+    nothing = F.struct(F.lit(0), F.array()).cast(state)
     # A source has at most two strata for each power of two.
     largest_first = F.sort_array(F.collect_list(F.struct("stratum", "documents", "expected", "words")), asc=False)
     sizes = strata.groupBy("pool").agg(F.aggregate(largest_first, nothing, settle)["sizes"].alias("sizes"))

@@ -122,8 +122,9 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
     scored = model.index.answer(id_and_text(docs), ask, schema, broadcast_bytes)
     scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     # Common words were settled in the tasks, so this join has no word that was frequent in training.
+    others = scored.select("row", F.explode("rare").alias("word"))
     rare = (
-        join_summary(scored.select("row", F.explode("rare").alias("word")), vocabulary.where(~is_common), ["word"], "inner")
+        join_summary(others, vocabulary.where(~is_common), ["word"], "inner")
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("seen") + 1)).alias("rare_weight"))
     )

@@ -63,7 +63,8 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _identity(docs: DataFrame) -> Column:
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"], docs["lang"], docs["source"]).alias("hash"))
+    content = F.xxhash64(docs["text"], docs["lang"], docs["source"])
+    return F.struct(docs["doc_id"].alias("doc_id"), content.alias("hash"))
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -96,4 +97,5 @@ def _choose_groups(points: DataFrame, min_group: int) -> DataFrame:
     """For each list of ``scopes``, the narrowest with enough points as its ``group``."""
     options = points.groupBy("scopes").count().select("*", F.posexplode("scopes").alias("width", "group"))
     large = options.groupBy("group").agg(F.sum("count").alias("points")).where(F.col("points") >= min_group)
-    return join_summary(options, large, ["group"], "inner").groupBy("scopes").agg(F.min_by("group", "width").alias("group"))
+    options = join_summary(options, large, ["group"], "inner")
+    return options.groupBy("scopes").agg(F.min_by("group", "width").alias("group"))

@@ -78,7 +78,8 @@ class Coder:
         checkpoints["position"] = offsets_of(written.sum(axis=(1, 2)))[:-1]
         checkpoints["checksum"] = _stretch_checksums(ids)
         checkpoints["states"] = states
-        frame = struct.pack(_HEADER, _MAGIC, self._checksum, len(ids)) + checkpoints.tobytes() + words[written].tobytes()
+        header = struct.pack(_HEADER, _MAGIC, self._checksum, len(ids))
+        frame = header + checkpoints.tobytes() + words[written].tobytes()
         return frame + struct.pack("<I", zlib.crc32(frame))
 
     def decode(self, frame: bytes, start: int = 0, end: int | None = None) -> np.ndarray:

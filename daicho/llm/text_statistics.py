@@ -54,7 +54,8 @@ def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
 
     def doubled(halves: Column) -> Column:
         count = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count), lambda a, b: F.xxhash64(a, b))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
     return _let(_window_hashes(words, width // 2), doubled)
 
@@ -67,8 +68,8 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     ordered = F.sort_array(F.transform(windows, lambda key, start: F.struct(key.alias("hash"), start.alias("start"))))
     return F.when(_repeats(windows) > 0, _let(_let(ordered, repeated_starts), covered)).otherwise(0)

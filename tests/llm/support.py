@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and some that are awkward to refer to.
-CLASHING = ["row", "size", "shard", "group", "identity", "copies", "kept", "score", "node", "col", "_0", "a.b", "text_hash"]
+CLASHING = ["row", "size", "group", "identity", "copies", "kept", "score", "count", "col", "_0", "a.b", "text_hash"]
 
 
 def words(text):

@@ -66,10 +66,9 @@ def test_similar_sets_always_share_a_signature_within_reach(threshold):
         apart = apart[: int(len(union) * (1 - threshold))]
         levels[apart[rng.random(len(apart)) < rng.random()]] = 0
         sides = np.split(rng.permutation(apart), [rng.integers(len(apart) + 1)])
-        (left, right), (left_size, right_size) = (
-            [dict(zip(*signatures_of(np.delete(union, gone), np.delete(levels, gone), threshold), strict=True)) for gone in sides],
-            [len(union) - len(gone) for gone in sides],
-        )
+        sets = [(np.delete(union, gone), np.delete(levels, gone)) for gone in sides]
+        left, right = (dict(zip(*signatures_of(*own, threshold), strict=True)) for own in sets)
+        left_size, right_size = (len(keys) for keys, _ in sets)
         assert any(left[key] >= right_size and right[key] >= left_size for key in left.keys() & right.keys())
 
 
@@ -98,8 +97,8 @@ def test_pairs_and_membership_lose_no_link(spark):
     pairs, members = similar_pairs(documents(spark, as_rows(texts)))
     names = [sets.index(own) if own else number for number, own in enumerate(sets)]
     assert bag(members) == Counter(enumerate(names))
-    expected = [(a, b, float(f"{float(index):.12g}")) for (a, b), index in links.items() if (names[a], names[b]) == (a, b)]
-    assert bag(pairs) == Counter(expected)
+    expected = [(a, b, float(index)) for (a, b), index in links.items() if (names[a], names[b]) == (a, b)]
+    assert sorted(pairs.collect()) == expected
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
@@ -118,8 +117,8 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
 def test_the_first_document_of_each_group_stays_with_its_columns(spark):
     text = run_of("w", 0, 100)
-    rows = [*as_rows(["other", text, f"{text} more", None, None, ""]), {"doc_id": 2, "text": f"{text} more"}, {"text": text}]
-    docs = with_clashes(documents(spark, [*rows, rows[1], {"text": "no id"}]))
+    rows = as_rows(["other", text, f"{text} more", None, None, ""])
+    docs = with_clashes(documents(spark, [*rows, rows[1], rows[2], {"text": text}, {"text": "no id"}]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(0, "other"), (1, text), (3, None), (4, None), (5, ""), (None, "no id")]

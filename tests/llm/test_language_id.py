@@ -1,5 +1,7 @@
 """The network's arithmetic, its accuracy on texts it has not seen, and what it says when it cannot tell."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -51,9 +53,9 @@ def test_the_whole_text_decides_and_not_its_start(spark, model):
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = as_rows([None, "", " 12 + 3 = 15 🙂", "καλομι σονο", "kalomi sono"]) * 2 + [{"text": "kalomi sono"}]
-    found = identify_languages(with_clashes(documents(spark, rows)), model).selectExpr("doc_id", "lang_pred", "score > 0")
+    found = identify_languages(with_clashes(documents(spark, rows)), model)
     expected = [(0, "und", False), (1, "und", False), (2, "und", False), (3, "gr", True), (4, "la", True)]
-    assert bag(found) == {**dict.fromkeys(expected, 2), (None, "la", True): 1}
+    assert bag(found.selectExpr("doc_id", "lang_pred", "score > 0")) == Counter([*expected * 2, (None, "la", True)])
 
 
 def test_the_model_depends_only_on_the_usable_rows(spark, model):

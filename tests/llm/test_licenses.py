@@ -93,7 +93,8 @@ def test_odd_and_repeated_rows_have_no_license(spark, no_documents):
 
 
 def test_the_query_finds_exactly_the_notices_that_are_there(spark, corpus):
-    found = {key: {match["license"] for match in row["matches"]} for key, row in by_id(queries.license_scan(spark, corpus)).items()}
+    scanned = by_id(queries.license_scan(spark, corpus))
+    found = {key: {match["license"] for match in row["matches"]} for key, row in scanned.items()}
     texts = {row["doc_id"]: row["text"] or "" for row in read_rows(corpus)}
     assert found == {key: {name for notice, name in NOTICES.items() if notice in text} for key, text in texts.items()}
     assert set().union(*found.values()) == set(NOTICES.values())

@@ -60,7 +60,7 @@ def test_documents_are_drawn_as_often_as_their_priority_says(spark):
 
 
 def test_the_same_seed_gives_the_same_mix_however_the_rows_lie(spark):
-    rows = [{"doc_id": number, "text": "w " * (1 + number % 7), "source": "ab"[number % 3 > 0]} for number in range(300)]
+    rows = [{"doc_id": n, "text": "w " * (1 + n % 7), "source": "ab"[n % 3 > 0]} for n in range(300)]
     mix = Mix((2, 1), share=0.9, most_copies=2)
     first = bag(plan_mix(documents(spark, rows, partitions=1), mix))
     assert first == bag(plan_mix(documents(spark, rows[::-1], partitions=5), mix))

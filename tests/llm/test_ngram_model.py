@@ -15,14 +15,14 @@ END = " "
 TEXTS = [prose(seed % 40, 150, vocabulary=300) for seed in range(60)] + ODD_TEXTS
 
 
-def ngrams_ending_at_each_token(text, order):
+def ngrams_by_token(text, order):
     tokens = [END, *words(lowered(text)), END]
     for end in range(2, len(tokens) + 1):
         yield [tuple(tokens[end - length : end]) for length in range(1, min(order, end) + 1)]
 
 
 def exact_scorer(texts, smoothing):
-    counts = Counter(gram for text in texts for own in ngrams_ending_at_each_token(text, smoothing.order) for gram in own)
+    counts = Counter(gram for text in texts for own in ngrams_by_token(text, smoothing.order) for gram in own)
     denominator = sum(count + 1 for gram, count in counts.items() if len(gram) == 1) + 1
 
     def probability(single, *longer):
@@ -33,7 +33,7 @@ def exact_scorer(texts, smoothing):
             chance = (max(counts[gram] - smoothing.discount, 0) + followers * chance) / (history + followers)
         return chance
 
-    return lambda text: sum(math.log10(probability(*own)) for own in ngrams_ending_at_each_token(text, smoothing.order))
+    return lambda text: sum(math.log10(probability(*own)) for own in ngrams_by_token(text, smoothing.order))
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,8 @@ def test_the_query_matches_its_sql_and_beats_unigrams_on_unseen_text(spark, corp
     monkeypatch.setattr("daicho.llm.ngram_model.MOST_COMMON_WORDS", most_common_words)
     found = by_id(queries.lm_scores(spark, corpus))
     scores = {doc_id: row.pop("score") for doc_id, row in found.items()}
-    assert found == {key: pytest.approx(row, rel=1e-9) for key, row in sql_by_id(corpus, queries.UNIGRAM_SCORES_SQL).items()}
+    expected = sql_by_id(corpus, queries.UNIGRAM_SCORES_SQL)
+    assert found == {key: pytest.approx(row, rel=1e-9) for key, row in expected.items()}
     gains = [scores[doc_id] > row["base_score"] for doc_id, row in found.items() if row["held_out"]]
     assert sum(gains) > 0.8 * len(gains) > 0
     assert all(-math.inf < score < 0 for score in scores.values())

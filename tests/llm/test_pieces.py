@@ -27,10 +27,9 @@ def all_segmentations(content, pieces):
 
 @pytest.mark.parametrize(("text", "alpha"), [("into", 0.0), ("a théory", 0.15), ("unrelated", 0.5)])
 def test_draws_follow_the_distribution_over_all_segmentations(spark, model, text, alpha):
-    pieces = {model.surfaces[piece]: piece for piece, score in enumerate(model.log_probabilities) if not math.isnan(score)}
-    weights = {
-        ids: math.exp(alpha * model.log_probabilities[list(ids)].sum()) for ids in all_segmentations(f" {text}".encode(), pieces)
-    }
+    scores = model.log_probabilities
+    pieces = {model.surfaces[piece]: piece for piece, score in enumerate(scores) if not math.isnan(score)}
+    weights = {ids: math.exp(alpha * scores[list(ids)].sum()) for ids in all_segmentations(f" {text}".encode(), pieces)}
     encoded = sample_pieces(spark.range(40_000).selectExpr("id AS doc_id", f"'{text}' AS text"), model, alpha)
     drawn = Counter(map(tuple, encoded.toArrow()["piece_ids"].to_pylist()))
     assert len(drawn) > 5 and drawn.keys() <= weights.keys()

@@ -37,7 +37,7 @@ def plain_counts(text):
         "word_chars": sum(map(len, own)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + step for start, key in enumerate(windows) if seen[key] > 1 for step in range(8)}),
+        "n_repeat_words": len({at + step for at, key in enumerate(windows) if seen[key] > 1 for step in range(8)}),
     }
 
 
@@ -59,8 +59,8 @@ def test_estimates_ignore_a_tight_cluster_that_would_mask_itself(spark):
     covariance = np.array([[1.0, 0.9, 0.0], [0.9, 1.0, -0.2], [0.0, -0.2, 2.0]])
     means = np.array([[0, 0, 0], [10, -5, 3]])
     cloud = np.vstack([rng.multivariate_normal([0, 0, 0], covariance, 4000), rng.normal([2, -2, 0], 0.1, (1000, 3))])
-    values = np.vstack([cloud + mean for mean in means])
-    table = pa.table({"doc_id": np.arange(10_000), "group": np.arange(10_000) // 5000, **dict(zip("xyz", values.T, strict=True))})
+    x, y, z = np.vstack([cloud + mean for mean in means]).T
+    table = pa.table({"doc_id": np.arange(10_000), "group": np.arange(10_000) // 5000, "x": x, "y": y, "z": z})
     points = spark.createDataFrame(table).withColumns({name: on_grid(F.col(name)) for name in "xyz"})
     estimator = RobustCovariance(dict.fromkeys("xyz", 0.001))
     found = by_id(estimator.distances(points, estimator.fit(points)))
