@@ -8,6 +8,8 @@ empty texts and repeated rows is as each operator states; a table without rows s
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from daicho.llm.line_dedup import without_common_lines
 from daicho.llm.mixing import mix_documents
 from daicho.llm.quality import keep_good_documents
 from daicho.llm.queries import TRAINING_MIX, encode_pieces, read_documents
+from daicho.session import start_session
 from daicho.storage.scratch import materialize, passing_scratch, scratch_folder
 
 
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
