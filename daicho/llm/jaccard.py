@@ -6,9 +6,10 @@
 4. Nodes are indexed under their signatures. Nodes that share one are candidates, if their sizes allow.
 5. Candidates are verified on their whole sets.
 
-For groups, each bucket's nodes are first held against one central node only. That ties even a huge group of near
-copies together with a number of comparisons in proportion to its size. After that only nodes that are still in
-different components are compared, and all of those are, so no link that matters is missed.
+For groups, each bucket's nodes are first held against its most central node only, and then against further ones
+drawn by hash while many pairs remain. That ties even a huge group of near copies together with a number of
+comparisons in proportion to its size. After that only nodes that are still in different components are compared,
+and all of those are, so no link that matters is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ from daicho.operators.components import connected_components
 from daicho.operators.joins import join_salted, join_summary
 from daicho.storage.scratch import materialize, materialize_measured
 
-# While a bucket's open pairs outnumber its nodes by more than this, another central node is tried first.
-PAIRS_PER_POSTING = 8
+# Further centres are tried while more pairs than this are open for each posting of the index, unless so many
+# rounds in a row have failed to close a quarter of them.
+PAIRS_PER_POSTING, MOST_IDLE_ROUNDS = 8, 4
 TILE_NODES = 1000
 
 _POSTING = ("node", "size", "reach", "component")
@@ -196,33 +198,30 @@ def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    postings, pairs = _open_buckets(_index(nodes, similarity))
-    components = None
-    while True:
+    postings, measured = _open_buckets(_index(nodes, similarity))
+    affordable, goal = PAIRS_PER_POSTING * measured["postings"], 0.75 * measured["pairs"]
+    components, idle_rounds = None, 0
+    for seed in count():
         spokes = postings.where((F.col("component") != F.col("centre.component")) & _in_reach("centre"))
         links = _verify(spokes.selectExpr("node AS a", "centre.node AS b"), nodes, similarity)
         components = _merge(components, links)
         # A centre has now met all of its bucket.
         rest = postings.where("node != centre.node").select("signature", "node", "size", "reach")
-        pairs_before, (postings, pairs) = pairs, _open_buckets(_label(rest, components))
-        if not pairs.all:
+        postings, measured = _open_buckets(_label(rest, components), F.xxhash64("component", F.lit(seed)))
+        if not measured["pairs"]:
             return components
-        if not pairs.crowded or pairs.crowded > 0.75 * pairs_before.crowded:
+        idle_rounds += 1
+        if measured["pairs"] <= goal:
+            idle_rounds, goal = 0, 0.75 * measured["pairs"]
+        if measured["pairs"] <= affordable or idle_rounds == MOST_IDLE_ROUNDS:
             return _merge(components, _verify(_remaining_pairs(postings), nodes, similarity))
 
 
-@dataclass(frozen=True)
-class _OpenPairs:
-    """Upper bounds on the pairs in different components: ``all``, and those beyond ``PAIRS_PER_POSTING``."""
-
-    all: float
-    crowded: float
-
-
-def _open_buckets(postings: DataFrame) -> tuple[DataFrame, _OpenPairs]:
-    """The postings that may still link two components, with what their bucket holds.
+def _open_buckets(postings: DataFrame, precedence: Column | str = "node") -> tuple[DataFrame, dict[str, float]]:
+    """The ``postings`` that may still link two components, counted, with an upper bound on such ``pairs``.
 
-    That is its ``centre``, its number of ``nodes``, and ``home``, the component with the most of them.
+    Each tells of its bucket the number of ``nodes``, the ``home`` component that has the most of them, and the
+    ``centre``: the most central node of the component with the highest ``precedence``.
     """
     parts = postings.groupBy("signature", "component").agg(
         F.count("*").alias("nodes"),
@@ -237,15 +236,13 @@ def _open_buckets(postings: DataFrame) -> tuple[DataFrame, _OpenPairs]:
         F.max_by("component", F.shiftleft("nodes", 24) + F.pmod(F.xxhash64("component"), F.lit(1 << 24))).alias("home"),
         F.min("smallest").alias("smallest"),
         F.max("farthest").alias("farthest"),
-        F.struct(*(F.max_by(name, "node").alias(name) for name in _POSTING)).alias("centre"),
+        F.struct(*(F.max_by(name, precedence).alias(name) for name in _POSTING)).alias("centre"),
     )
     joined = join_summary(postings, buckets.where("outsiders > 0"), ["signature"], "inner")
-    stored, measured = materialize_measured(
+    return materialize_measured(
         joined.where("reach >= smallest AND size <= farthest").drop("smallest", "farthest"),
-        {"pairs": F.sum(F.col("outsiders").cast("double")), "postings": F.count("*")},
+        {"pairs": F.expr("nvl(sum(double(outsiders)), 0)"), "postings": F.count("*")},
     )
-    pairs = measured["pairs"] or 0
-    return stored, _OpenPairs(pairs, max(0, pairs - PAIRS_PER_POSTING * measured["postings"]))
 
 
 def _remaining_pairs(postings: DataFrame) -> DataFrame:

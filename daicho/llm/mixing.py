@@ -7,7 +7,8 @@
 4. The others are ranked by random odds divided by their inclusion odds, and a number fixed beforehand is taken.
    This is done in strata of similar size, so a fixed number of documents is a nearly fixed number of words.
 
-Texts are read once and never shuffled. Ranks and running sums are taken in slices, so no source is one task's.
+Planning reads the texts once and never shuffles them. Ranks and running sums are taken in slices, so no source is
+left to one task.
 """
 
 from __future__ import annotations

@@ -110,8 +110,10 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_verify", counting)
     texts = [run_of("w", 0, 200).replace(f"w{number % 200} ", f"edit{number} ") for number in range(1500)]
-    found = group_similar(documents(spark, as_rows(texts + [texts[7]] * 750)))
-    assert bag(found.select("component_id")) == {(0,): 2250}
+    # These are more central than any of the copies and share their buckets, but are too short to be linked to them.
+    excerpts = [run_of("w", start, start + 150) for start in range(12)]
+    found = group_similar(documents(spark, as_rows(texts + [texts[7]] * 750 + excerpts)))
+    assert bag(found.select("component_id")) == {(0,): 2250, (2250,): 12}
     assert sum(compared) < 4 * len(texts)
 
 
