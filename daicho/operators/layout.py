@@ -13,7 +13,6 @@ from daicho.schemas import ADDRESSES, Layout
 
 FEWEST_FILES, MOST_FILE_ROWS = 8, 1_000_000
 MOST_CODE_RANGES = 32
-ODD_AREA = -1
 
 
 def count_files(rows: int) -> int:
@@ -32,8 +31,10 @@ def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES) -> D
 
 
 def code_area() -> Column:
-    """The first three digits of ``postal_code`` as a number, or ``ODD_AREA`` if it starts in any other way."""
-    return F.expr(f"IF(postal_code RLIKE '^[0-9]{{3}}', int(left(postal_code, 3)), {ODD_AREA})")
+    """The first three digits of ``postal_code`` as a number. Other text is in the area that it sorts after, or -1."""
+    lowest = "int(rpad(regexp_extract(postal_code, '^[0-9]{0,3}', 0), 3, '0'))"
+    highest = "int(rpad(regexp_extract(postal_code, '^[0-9]{0,3}', 0), 3, '9'))"
+    return F.expr(f"IF(postal_code >= format_string('%03d', {highest}), {highest}, {lowest} - 1)")
 
 
 def in_areas(areas: Iterable[int]) -> str:
@@ -42,14 +43,13 @@ def in_areas(areas: Iterable[int]) -> str:
     It names ranges of codes, so that of a table arranged by key only the parts near these areas are read.
     """
     areas = sorted(set(areas))
-    if ODD_AREA in areas:
-        return "true"
     widest_gaps = sorted(range(1, len(areas)), key=lambda place: areas[place - 1] - areas[place])
     cuts = sorted({0, *widest_gaps[: MOST_CODE_RANGES - 1], len(areas)})
     ranges = []
     for start, end in pairwise(cuts):
-        low, last = f"{areas[start]:03d}", f"{areas[end - 1]:03d}"
-        ranges.append(f"postal_code >= '{low}' AND postal_code < '{last[:2]}{chr(ord(last[2]) + 1)}'")
+        first, beyond = areas[start], areas[end - 1] + 1
+        low = f"postal_code >= '{first:03d}'" if first >= 0 else "true"
+        ranges.append(f"{low} AND postal_code < '{beyond:03d}'" if beyond < 1000 else low)
     return " OR ".join(ranges) or "false"
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +84,14 @@ class CsvFeed:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = Folder(spark, folder)
+        self._source = self._folder.path.rpartition("/")[2]
 
     def manifest(self, names: Mapping[str, str]) -> DataFrame:
         expected = [csv_name(name) for name in names.values()]
         if absent := [name for name in expected if not self._folder.has(name)]:
-            raise RunFailure({"stage": DOWNLOAD, "file": absent[0], "count": len(absent), "message": MISSING})
+            error = {"stage": DOWNLOAD, "file": absent[0], "count": len(absent), "message": MISSING}
+            details = [{"source_system": self._source, "file_name": name, "reason": MISSING} for name in absent]
+            raise RunFailure(error, details=self._spark.createDataFrame(pa.Table.from_pylist(details)))
         parts = [
             describe_text_folder(self._spark, self._folder.path_of(name)).withColumn("file_name", F.lit(name))
             for name in expected
@@ -96,10 +100,7 @@ class CsvFeed:
         return reduce(DataFrame.union, parts).withColumn("problem", F.lit(None).cast("string"))
 
     def extract(self, names: Mapping[str, str], fetched: DataFrame, scratch: Folder) -> Extracted:
-        origin = {
-            "source_system": F.lit(self._folder.path.rpartition("/")[2]),
-            "member": F.substring_index("file_path", "/", -1),
-        }
+        origin = {"source_system": F.lit(self._source), "member": F.substring_index("file_path", "/", -1)}
         parts = [
             read_csv_lines(self._spark, self._folder.path_of(csv_name(name)), "*", scratch).withColumns(
                 {"kind": F.lit(kind), "file_name": F.lit(csv_name(name)), **origin}

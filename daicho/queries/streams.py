@@ -23,7 +23,7 @@ from daicho.queries.common import (
     store_with,
 )
 from daicho.schemas import ADDRESS, CHANGES, DELIVERIES, LINES, LOOKUPS, MASTER, RUNS, SUCCEEDED
-from daicho.session import with_state_partitions
+from daicho.session import stream_session
 from daicho.sources.tables import read_table, read_tables
 from daicho.storage.table import Version
 from daicho.streaming.address_state import AddressState
@@ -51,10 +51,10 @@ def stream_sync_ledger(spark: SparkSession, data_dir: str, *, first_month: date
     return runs.join(store.files.read().drop("file_id"), "run_id")
 
 
-def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_changes(spark: SparkSession, data_dir: str, *, state_partitions: int | None = None) -> DataFrame:
     """Keep the latest state of every changed address from rows that come late, twice and out of order."""
-    job = partial(AddressState, spark, scratch_root(spark))
-    return replay_through(job, read_table(spark, data_dir, CHANGES), scattered(*CHANGES.columns))
+    rows = read_table(stream_session(spark, state_partitions), data_dir, CHANGES)
+    return replay_through(partial(AddressState, spark, scratch_root(spark)), rows, scattered(*CHANGES.columns))
 
 
 ADDRESS_STATES_SQL = f"""{WITH_CHANGES}
@@ -79,7 +79,7 @@ FROM lines
 
 def stream_month_pairs(spark: SparkSession, data_dir: str, *, state_partitions: int = MONITOR_PARTITIONS) -> DataFrame:
     """Pair add and del deliveries as they arrive, and tell when each source's month became complete."""
-    rows = read_table(with_state_partitions(spark, state_partitions), data_dir, DELIVERIES)
+    rows = read_table(stream_session(spark, state_partitions), data_dir, DELIVERIES)
     return replay_through(partial(MonthPairs, spark, scratch_root(spark)), rows, scattered("archive_id"))
 
 
@@ -112,7 +112,7 @@ LEFT JOIN (SELECT DISTINCT {SQL_KEY}, true AS hit FROM postal_codes) USING ({SQL
 
 def stream_run_health(spark: SparkSession, data_dir: str, *, state_partitions: int = MONITOR_PARTITIONS) -> DataFrame:
     """Watch the ledger as a stream, and flag sources whose last run of a month did not succeed."""
-    rows = read_table(with_state_partitions(spark, state_partitions), data_dir, RUNS)
+    rows = read_table(stream_session(spark, state_partitions), data_dir, RUNS)
     return replay_through(partial(RunHealth, spark, scratch_root(spark)), rows, scattered("run_id"))
 
 

@@ -24,6 +24,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's default store holds a whole state in the executors' memory. This one needs only a batch's part of it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` on top of the library's own."""
@@ -43,12 +51,15 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
-def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session whose streams keep their state in so many ``partitions``. ``spark`` stays as it is.
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of the session for a stream with state, which it keeps on disk. ``spark`` itself stays as it is.
 
-    Spark saves every partition of a state in every batch, and a checkpoint keeps the number for good. So a
-    small state wants far fewer than the large shuffles of the same application.
+    Spark saves every partition of a state in every batch, and a checkpoint keeps their number for good. So a
+    small state wants far fewer ``state_partitions`` than the session's shuffle partitions, which are the default.
     """
     session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name, value in STATE_SETTINGS.items():
+        session.conf.set(name, value)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session

@@ -29,7 +29,7 @@ class AddressState(RunningAggregate):
     A late add that disagrees can undo that month, and then the one before decides again. So what is kept
     is a summary of every month of a key: whether it had a del, and the lowest and highest readings added.
     These come out the same in any order and however often a row comes. A batch looks up and stores only
-    the summaries that it changes.
+    the summaries that it changes. The state grows with the addresses, so read the stream in a ``stream_session``.
     """
 
     spec, key = ADDRESS_MONTHS, (*KEY, "version_date")

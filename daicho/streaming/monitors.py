@@ -2,7 +2,7 @@
 
 There is no watermark, because a row counts however late it comes. The state stays small anyway: one
 row per source and month. Each batch stores only the rows that it changed. The state has as many
-partitions as the stream's session; see ``with_state_partitions``.
+partitions as the stream's session; see ``stream_session``.
 """
 
 from __future__ import annotations

@@ -84,8 +84,10 @@ def test_the_ranges_of_some_areas_hold_all_their_codes_and_few_others(spark):
     for areas, most in [([], 0), ([9, 10, 999], 3), (range(0, 400, 2), 400)]:
         kept = {row.area for row in codes.where(in_areas(areas)).collect()}
         assert kept >= set(areas) and len(kept) <= most
-    odd = spark.sql("SELECT '０010001' AS postal_code")
-    assert odd.where(in_areas(odd.select(code_area()).first())).count() == 1
+    odd = {"": -1, " 001": -1, "12": 119, "12-4567": 119, "12A4567": 129, "1": 99, "０010001": 999}
+    for code, area in odd.items():
+        row = spark.sql("SELECT :code AS postal_code", {"code": code})
+        assert row.where(in_areas([area])).select(code_area()).collect() == [(area,)]
 
 
 def test_rows_without_a_key_are_kept_and_spread(skewed):
