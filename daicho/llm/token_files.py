@@ -3,7 +3,7 @@
 Spark writes and commits three Parquet tables in the folder, so a lost executor leaves no half-written file:
 
 - ``frequencies``: the table that all blocks share, from the counts of all ids;
-- ``blocks``: one file for each ``part``, with whole documents in blocks of about ``BLOCK_IDS`` ids. A block has
+- ``blocks``: one file for each ``part``, with whole documents in blocks of a few megabytes of ids. A block has
   its ``offset`` in the part, its ``doc_ids`` and their ``lengths``, a ``checksum`` of these, and the ``frame``
   that ``rans`` describes. Any block can be read without the others;
 - ``parts``: how many ids come before each part. It is written last, and a folder without it is not read.
@@ -24,34 +24,33 @@ from daicho.llm.tasks import LARGE_VALUES, chunks, per_worker
 from daicho.llm.tokenizing import ID_TYPE
 from daicho.storage.scratch import materialize, passing_folder
 
-BLOCK_IDS = 1 << 21
+BLOCK_BYTES = 4 << 20
 
 _DIRECTORY = ("part", "offset", "doc_ids", "lengths")
 
 
-def write_token_files(tokens: DataFrame, path: str, block_ids: int = BLOCK_IDS) -> None:
-    """Write the ``doc_id`` and ``ids`` that ``tokenize`` gives to the new folder ``path``.
+def write_token_files(tokens: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> None:
+    """Write the ``doc_id``, ``ids`` and ``id_bytes`` that one call of ``tokenize`` gives to the new folder ``path``.
 
     Null ids of documents come first. Rows with one id are all written, ordered by their bytes. Null ``ids``
     count as none, and an empty table gives a folder that reads as empty.
     """
     spark = tokens.sparkSession
     with passing_folder(spark, "tokens") as folder:
-        tokens = materialize(tokens.select("doc_id", "ids"), folder, compression="zstd", **LARGE_VALUES)
+        tokens = materialize(tokens.select("doc_id", "ids", "id_bytes"), folder, compression="zstd", **LARGE_VALUES)
         frequencies = scale_frequencies(_count_ids(tokens))
         _write_numbers(spark, frequencies, f"{path}/frequencies")
         coder = per_worker(spark, Coder, frequencies)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
-            for block in chunks(batches, block_ids * ID_TYPE.itemsize, by="ids"):
-                data, bounds = flat_bytes(block["ids"])
-                ids, whole = data.view(ID_TYPE), np.array([0, len(block)])
+            for block in chunks(batches, block_bytes, by="ids"):
+                (ids, bounds), whole = _flat_ids(block), np.array([0, len(block)])
                 yield pa.record_batch(
                     {
                         "offset": [offset],
                         "doc_ids": list_column(block["doc_id"], whole),
-                        "lengths": list_column(np.diff(bounds) // ID_TYPE.itemsize, whole),
+                        "lengths": list_column(np.diff(bounds), whole),
                         "frame": [coder().encode(ids)],
                     }
                 )
@@ -71,7 +70,7 @@ def write_token_files(tokens: DataFrame, path: str, block_ids: int = BLOCK_IDS)
 
 
 def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` (how many ids come before it) and ``ids``, as ``tokenize`` gives them.
+    """Each document's ``doc_id``, ``start`` (how many ids come before it) and ``ids``, in 32 bits little-endian.
 
     With ``between``, only the documents from its first to its second id are read, and decoding starts at the
     checkpoint before them. A damaged block fails the job.
@@ -104,11 +103,17 @@ def _count_ids(tokens: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for chunk in chunks(batches, by="ids"):
-            earlier, counts = counts, np.bincount(flat_bytes(chunk["ids"])[0].view(ID_TYPE), minlength=len(counts))
+            earlier, counts = counts, np.bincount(_flat_ids(chunk)[0], minlength=len(counts))
             counts[: len(earlier)] += earlier
         yield pa.record_batch({"id": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
-    return _dense(tokens.select("ids").mapInArrow(tally, "id long, seen long").groupBy("id").sum("seen"))
+    return _dense(tokens.select("ids", "id_bytes").mapInArrow(tally, "id long, seen long").groupBy("id").sum("seen"))
+
+
+def _flat_ids(tokens: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    (id_bytes,) = tokens["id_bytes"].unique().to_pylist()
+    data, offsets = flat_bytes(tokens["ids"])
+    return data.view(f"<u{id_bytes}"), offsets // id_bytes
 
 
 def _write_numbers(spark: SparkSession, numbers: np.ndarray, path: str) -> None:

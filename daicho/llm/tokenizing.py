@@ -33,21 +33,24 @@ _CLOSES = np.array([_VISIBLE * (byte > 0x20) + _LETTER * bytes([byte]).isalpha()
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> DataFrame:
-    """Give each document its ``ids``, as little-endian unsigned 32-bit numbers, with ``end_id`` after them.
+    """Give each document its ``ids``, with ``end_id`` after them.
 
+    They are little-endian unsigned numbers of ``id_bytes`` bytes each: 2 if the whole vocabulary fits, else 4.
     The tokenizer adds no special tokens. A null text counts as empty, and bytes that are not UTF-8 as U+FFFD.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, _WordEncoder if _keeps_words_apart(definition) else _Encoder, definition)
+    highest = max(end_id or 0, *Tokenizer.from_str(definition).get_vocab().values())
+    id_bytes = 2 if highest < 1 << 16 else 4
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
         ids, offsets = encoder().encode(chunk["text"])
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return pa.record_batch({"doc_id": chunk["doc_id"], "ids": binary_column(ids, offsets)})
+        return pa.record_batch({"doc_id": chunk["doc_id"], "ids": binary_column(ids.astype(f"<u{id_bytes}"), offsets)})
 
     rows = id_and_text(docs).withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
-    return map_chunks(rows, encode, "doc_id long, ids binary", CHUNK_SIZE)
+    return map_chunks(rows, encode, "doc_id long, ids binary", CHUNK_SIZE).withColumn("id_bytes", F.lit(id_bytes))
 
 
 def _keeps_words_apart(definition: str) -> bool:

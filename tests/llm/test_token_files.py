@@ -81,7 +81,8 @@ def test_ids_are_those_that_the_library_gives_for_whole_texts(spark, name, monke
     library = Tokenizer.from_file(queries.tokenizer_file(name))
     found = by_id(tokenize(with_clashes(documents(spark, as_rows(texts))), queries.tokenizer_file(name)))
     for number, text in enumerate(texts):
-        assert found[number]["ids"] == packed(library.encode(text or "", add_special_tokens=False).ids), repr(text)
+        ids = np.frombuffer(found[number]["ids"], f"<u{found[number]['id_bytes']}")
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +94,8 @@ def written(spark, tmp_path_factory):
     session = spark.newSession()
     session.conf.set(setting, "false")
     table = pa.table({"doc_id": [key for key, _ in rows[::-1]], "ids": [packed(ids) or None for _, ids in rows[::-1]]})
-    write_token_files(with_clashes(session.createDataFrame(table)), str(path), block_ids=200)
+    tokens = session.createDataFrame(table).selectExpr("*", "4 AS id_bytes")
+    write_token_files(with_clashes(tokens), str(path), block_bytes=800)
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     return path, [(key, start, packed(ids)) for (key, ids), start in zip(rows, starts, strict=False)]
 
