@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from daicho.llm.arrays import binary_column, flat_bytes, list_column, offsets_of
 from daicho.llm.rans import Coder, scale_frequencies
 from daicho.llm.tasks import LARGE_VALUES, chunks, per_worker
-from daicho.llm.tokenizing import ID_TYPE
 from daicho.storage.scratch import materialize, passing_folder
 
 BLOCK_BYTES = 4 << 20
@@ -92,7 +91,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
     blocks = spark.read.parquet(f"{path}/blocks")
     if between:
         blocks = blocks.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
-    sound = F.assert_true(F.xxhash64(*_DIRECTORY) == F.col("checksum"), "a block's directory does not match its checksum")
+    sound = F.assert_true(F.xxhash64(*_DIRECTORY) == F.col("checksum"), "a directory does not match its checksum")
     return blocks.where(sound.isNull()).mapInArrow(
         lambda batches: (decode(block) for batch in batches for block in batch.to_struct_array()),
         "doc_id long, start long, ids binary",
@@ -117,7 +116,8 @@ def _flat_ids(tokens: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _write_numbers(spark: SparkSession, numbers: np.ndarray, path: str) -> None:
-    spark.createDataFrame(pa.table({"number": np.arange(len(numbers)), "value": numbers})).coalesce(1).write.parquet(path)
+    table = pa.table({"number": np.arange(len(numbers)), "value": numbers})
+    spark.createDataFrame(table).coalesce(1).write.parquet(path)
 
 
 def _dense(pairs: DataFrame) -> np.ndarray:

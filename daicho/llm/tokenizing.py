@@ -62,7 +62,7 @@ def _keeps_words_apart(definition: str) -> bool:
         return not (cut or token["lstrip"] or token["rstrip"] or token["single_word"]) and token["content"].isascii()
 
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and not any(map(settings.get, ("normalizer", "truncation", "padding")))
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))

@@ -45,7 +45,7 @@ def test_a_frame_is_hardly_larger_than_the_entropy_of_its_ids():
     assert only_one.decode(only_one.encode(np.ones(50_000, int))).tolist() == [1] * 50_000
 
 
-@pytest.mark.parametrize(("start", "end"), [(5, 9), (STRETCH - 1, STRETCH + 1), (STRETCH, STRETCH), (3 * STRETCH, 10**9)])
+@pytest.mark.parametrize(("start", "end"), [(5, 9), (STRETCH - 1, STRETCH + 1), (STRETCH, STRETCH), (98_304, 10**9)])
 def test_decoding_can_start_at_any_checkpoint(start, end):
     assert CODER.decode(CODER.encode(IDS), start, end).tolist() == IDS[start:end].tolist()
 
