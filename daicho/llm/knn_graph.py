@@ -49,15 +49,18 @@ def _ranks(edges: np.ndarray) -> np.ndarray:
 
 
 def neighbourhoods(edges: np.ndarray, nodes: range, degree: int, seed: int) -> np.ndarray:
-    """A row for each node: itself, those it links to, and up to ``degree`` drawn from those that link to it."""
+    """A row for each node: itself, those it links to, and up to ``degree`` drawn from those that link to it.
+
+    ``nodes`` are all slots of a segment that leave one remainder.
+    """
     owners, others = edges >> LINK_BITS, targets(edges)
     draws = (rehash(edges.view(np.uint64), seed) >> 64 - LINK_BITS + SLOT_BITS).view(np.int64)
     one_way = ~np.isin(others << SLOT_BITS | owners, owners << SLOT_BITS | others, assume_unique=True)
     backward = (others << LINK_BITS | draws << SLOT_BITS | LAST_SLOT - owners)[one_way]
     rows = np.repeat(np.array(nodes)[:, None], 2 * degree + 1, axis=1)
     for first_column, side in ((1, edges), (1 + degree, backward)):
-        side = keep_best(side[(side >> LINK_BITS >= nodes.start) & (side >> LINK_BITS < nodes.stop)], degree)
-        rows[(side >> LINK_BITS) - nodes.start, first_column + _ranks(side)] = targets(side)
+        side = keep_best(side[(side >> LINK_BITS) % nodes.step == nodes.start], degree)
+        rows[(side >> LINK_BITS) // nodes.step, first_column + _ranks(side)] = targets(side)
     return rows
 
 

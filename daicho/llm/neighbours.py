@@ -37,15 +37,16 @@ type _Finder = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], tuple[n
 
 @dataclass(frozen=True)
 class Descent:
-    """The links per node, and the sizes that bound a task's memory.
+    """The links per node, the size that bounds a task's memory, and the ``blocks`` that share a segment's work.
 
+    A round sends a node to each block at most once, so its cost per node is the same at any size.
     The descent ends after ``most_rounds``, or once a round replaces less than the share ``tolerance`` of all links.
     Segments may hold up to a million vectors; the larger they are, the less a query costs.
     """
 
     degree: int = 24
     segment_size: int = 32_768
-    block_size: int = 4096
+    blocks: int = 4
     most_rounds: int = 10
     tolerance: float = 0.1
     seed: int = 0
@@ -151,12 +152,13 @@ def _link_at_random(vectors: DataFrame, segments: int, width: int, descent: Desc
 
 def _descend(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
     """One round: the nodes with their best links after it, and how many of those are ``new``."""
-    size, degree = descent.block_size, descent.degree
+    blocks, degree = descent.blocks, descent.degree
 
     def propose(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         members = members.sort_by("slot")
-        slots, edges, first = members["slot"].to_numpy(), _edges(members), key[1].as_py() * size
-        circles = graph.neighbourhoods(edges, range(first, min(first + size, slots[-1] + 1)), degree, descent.seed + number)
+        slots, edges = members["slot"].to_numpy(), _edges(members)
+        own = range(key[1].as_py(), slots[-1] + 1, blocks)
+        circles = graph.neighbourhoods(edges, own, degree, descent.seed + number)
         codes = flat_bytes(members["code"])[0].view("<i2").reshape(len(slots), -1)
         found = graph.introduce(circles, slots, codes, edges, degree)
         offsets = run_offsets(found >> graph.LINK_BITS)
@@ -171,7 +173,7 @@ def _descend(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
     nodes = nodes.select("segment", "slot", "code", "links")
     ends = nodes.selectExpr("segment", "slot", f"explode(array_append(transform(links, x -> ~x & {graph.LAST_SLOT}), slot)) AS other")
     # A block asks for a node once, however many of its own nodes are that node's neighbours.
-    wanted = ends.selectExpr("segment", f"stack(2, slot DIV {size}, other, other DIV {size}, slot) AS (block, slot)")
+    wanted = ends.selectExpr("segment", f"stack(2, slot % {blocks}, other, other % {blocks}, slot) AS (block, slot)")
     wanted = wanted.groupBy("segment", "slot").agg(F.collect_set("block").alias("blocks"))
     offers = (
         wanted.join(nodes, ["segment", "slot"])

@@ -35,7 +35,7 @@ def answers(result):
 
 def test_the_descent_ends_near_the_true_neighbour_graph(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 8))
-    index = build_index(frame(spark, vectors), Descent(degree=10, block_size=700, tolerance=0.02))
+    index = build_index(frame(spark, vectors), Descent(degree=10, blocks=5, tolerance=0.02))
     truth, _ = nearest(vectors, 10)
     shared = [len(set(targets(np.array(row.links))) & set(truth[row.vec_id])) for row in index.nodes.collect()]
     assert len(shared) == 3000 and np.mean(shared) > 9.5
@@ -47,7 +47,7 @@ def test_a_narrow_search_over_several_segments_finds_nearly_all(spark, monkeypat
     # A third of all rows are one vector.
     vectors[::3] = vectors[0]
     rows = frame(spark, vectors)
-    index, asked = build_index(rows, Descent(degree=16, segment_size=3000, block_size=1000)), rows.where("vec_id % 20 = 0")
+    index, asked = build_index(rows, Descent(degree=16, segment_size=3000)), rows.where("vec_id % 20 = 0")
     found, exact = search(index, asked, k=5, beam=64), search_exactly(index, asked, k=5)
     truth, _ = nearest(vectors, 5)
     assert answers(exact) == {query: truth[query].tolist() for query in range(0, 6000, 20)}
@@ -56,7 +56,7 @@ def test_a_narrow_search_over_several_segments_finds_nearly_all(spark, monkeypat
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = {9: [1.0, 0.0], 4: [2.0], 7: [1e300, 0.0], 2: [1e-300, 1e-300], 5: [-1.0, 0.0]}
+    usable = {9: [1.0, 0.0], 4: [2.0], 7: [2.0**1000, 0.0], 2: [1e-300, 1e-300], 5: [-1.0, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     vectors, ids = [*usable.values(), [1.0, 0.0], [1.0, 0.0], *unusable], [*usable, 9, None, *range(10, 16)]
     rows = frame(spark, vectors, ids)
