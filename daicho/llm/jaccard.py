@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from daicho.llm.arrays import binary_column, flat_bytes, mix, null_unless, sums_by
 from daicho.llm.bloom import Quantiser, build_filter, probe_levels
 from daicho.llm.counting import count_keys, shards_for, text_bytes
+from daicho.llm.decisions import identity_of, join_decisions
 from daicho.llm.sharded_index import BROADCAST_BYTES, store_index
 from daicho.llm.signatures import most_lacking, shingle_sets, signatures_of
 from daicho.llm.tasks import id_and_text, map_chunks
@@ -102,12 +103,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep of each group the document with the smallest ``doc_id``, with all its columns, once if it is repeated."""
     leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
     grouped = _group(docs, similarity, BROADCAST_BYTES).where("n_shingles > 0")
-    surplus = materialize(grouped.groupBy("doc_id", "text_hash", leads).count().where("NOT leads OR count > 1"))
-    same = docs["doc_id"].eqNullSafe(surplus["doc_id"]) & (F.xxhash64(docs["text"]) == surplus["text_hash"])
-    kept, repeated = docs.join(surplus, same, "left_anti"), surplus.where("leads")
+    alike = grouped.groupBy(F.struct("doc_id", F.col("text_hash").alias("content")).alias("identity"), leads)
+    surplus, identity = materialize(alike.count().where("NOT leads OR count > 1")), identity_of(docs, "text")
+    kept, repeated = join_decisions(docs, identity, surplus, "left_anti"), surplus.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.union(join_decisions(docs, identity, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _group(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> DataFrame:
@@ -120,7 +121,7 @@ def _group(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> Dat
 
 def _prepare(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All numbered rows; the ``node`` of each ``row`` that may have a link; and the nodes with their texts."""
-    docs = id_and_text(docs, F.xxhash64("text").alias("text_hash"))
+    docs = id_and_text(docs, identity_of(docs, "text")["content"].alias("text_hash"))
     screened = materialize(_screen(docs, similarity, broadcast_bytes), compression="zstd")
     suspects = screened.where("fingerprint IS NOT NULL")
     firsts = F.min("row").alias("node"), F.min("doc_id").alias("first_id")

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daicho.llm.decisions import identity_of, join_decisions
 from daicho.llm.words import word_count
 from daicho.operators.joins import join_summary
 from daicho.operators.ordered import with_rank, with_running
@@ -52,51 +53,49 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     and gets no copies. Draws depend on the seed and the row alone, ties go to the lower ``doc_id``, and each repeat
     of a row counts as a document.
     """
-    given = F.expr(mix.priority or "0").alias("given")
-    sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), given)
-    priority = F.nanvl(F.col("given" if mix.priority else "size").cast("double"), F.lit(0.0))
-    sized, measured = materialize_measured(
-        sized.select(
-            "doc_id",
-            "source",
-            "size",
-            F.least(F.greatest(priority, F.lit(LOWEST_PRIORITY)), F.lit(HIGHEST_PRIORITY)).alias("priority"),
-            # A name for the source that is never null, and sorts null last.
-            F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("pool"),
-        ),
-        {"words": F.sum("size")},
-    )
-    sources = materialize(_set_targets(sized, measured["words"] or 0, mix))
-    rated = materialize(_set_probabilities(sized, sources))
-    uncertain = (F.col("probability") > 0) & (F.col("probability") < 1)
-    decided = rated.where(~uncertain).withColumn("drawn", F.col("probability") == 1)
-    copies = F.col("whole") + F.col("drawn").cast("long")
-    return decided.unionByName(_draw(rated.where(uncertain), mix.seed)).select(
-        "doc_id",
+    return _plan(docs, mix).select(
+        "identity.doc_id",
         "source",
         "size",
         "source_size",
         "target",
         (F.col("whole") + F.col("probability")).alias("expected_copies"),
-        copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it.
 
-    Rows that agree in ``doc_id``, source and size all get the most copies that any of them was given.
+    Rows that agree in ``doc_id``, source and text all get the most copies that any of them was given.
     """
+    taken = materialize(_plan(docs, mix).where("copies > 0").groupBy("identity").agg(F.max("copies").alias("copies")))
+    joined = join_decisions(docs, identity_of(docs, "source", "text"), taken, "inner")
+    return joined.select(docs["*"], F.explode(F.sequence(F.lit(1), taken["copies"]))).select(docs["*"])
 
-    def identity(rows: DataFrame, size: Column) -> Column:
-        return F.struct(rows["doc_id"].alias("doc_id"), rows["source"].alias("source"), size.alias("size"))
 
-    plan = plan_mix(docs, mix).where("copies > 0")
-    alike = plan.groupBy(identity(plan, plan["size"]).alias("identity"))
-    taken = materialize(alike.agg(F.max("copies").alias("copies")))
-    joined = docs.join(taken, identity(docs, word_count(docs["text"])) == taken["identity"])
-    return joined.select(docs["*"], F.explode(F.sequence(F.lit(1), taken["copies"]))).select(docs["*"])
+def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
+    identity, given = identity_of(docs, "source", "text"), F.expr(mix.priority or "0")
+    sized = docs.select(identity, "source", word_count(docs["text"]), given).toDF("identity", "source", "size", "given")
+    priority = F.nanvl(F.col("given" if mix.priority else "size").cast("double"), F.lit(0.0))
+    sized, measured = materialize_measured(
+        sized.select(
+            "identity",
+            "source",
+            "size",
+            F.least(F.greatest(priority, F.lit(LOWEST_PRIORITY)), F.lit(HIGHEST_PRIORITY)).alias("priority"),
+            # A name for the source that is never null, and sorts null last.
+            F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("pool"),
+        ),
+        {"words": F.sum("size")},
+    )
+    sources = materialize(_set_targets(sized, measured["words"] or 0, mix))
+    rated = materialize(_set_probabilities(sized, sources))
+    uncertain = (F.col("probability") > 0) & (F.col("probability") < 1)
+    certain = rated.where(~uncertain).withColumn("drawn", F.col("probability") == 1)
+    decided = certain.unionByName(_draw(rated.where(uncertain), mix.seed))
+    return decided.withColumn("copies", F.col("whole") + F.col("drawn").cast("long"))
 
 
 def _set_targets(sized: DataFrame, words: int, mix: Mix) -> DataFrame:
@@ -150,10 +149,10 @@ def _draw(candidates: DataFrame, seed: int) -> DataFrame:
     def odds(chance: Column) -> Column:
         return chance / (1 - chance)
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "pool", "size"), 12) + 0.5) / 2**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "identity.doc_id", "pool", "size"), 12) + 0.5) / 2**52
     stratum = F.floor(STRATA_PER_DOUBLING * F.log2("size"))
     rows = candidates.withColumns({"stratum": stratum, "ranking": odds(uniform) / odds(F.col("probability"))})
-    ranked = with_rank(rows, ["pool", "stratum"], ["ranking", "doc_id"], "place")
+    ranked = with_rank(rows, ["pool", "stratum"], ["ranking", "identity"], "place")
     ranked = join_summary(ranked, _sample_sizes(rows), ["pool", "stratum"])
     return ranked.select(*candidates.columns, (F.col("place") <= F.col("sample_size")).alias("drawn"))
 

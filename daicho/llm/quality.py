@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daicho.llm.decisions import identity_of, join_decisions
 from daicho.llm.mcd import RobustCovariance, on_grid
 from daicho.llm.text_statistics import text_statistics
 from daicho.operators.joins import join_summary
@@ -26,6 +27,8 @@ FEATURES = {
 }
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_JUDGED = ("text", "lang", "source")
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -59,18 +62,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = materialize(_judge(docs, rules).where("NOT kept").select("identity"))
-    return docs.join(rejected, _identity(docs) == rejected["identity"], "left_anti")
-
-
-def _identity(docs: DataFrame) -> Column:
-    content = F.xxhash64(docs["text"], docs["lang"], docs["source"])
-    return F.struct(docs["doc_id"].alias("doc_id"), content.alias("hash"))
+    return join_decisions(docs, identity_of(docs, *_JUDGED), rejected, "left_anti")
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    counted = docs.select(
-        _identity(docs).alias("identity"), _scopes().alias("scopes"), F.inline(F.array(text_statistics(docs["text"])))
-    )
+    statistics = F.inline(F.array(text_statistics(docs["text"])))
+    counted = docs.select(identity_of(docs, *_JUDGED).alias("identity"), _scopes().alias("scopes"), statistics)
     words = F.col("n_words")
     failed = (words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.most_repeat_percent * words)
     features = {name: F.when(~failed, on_grid(F.expr(formula))) for name, (formula, _) in FEATURES.items()}
