@@ -3,7 +3,7 @@
 1. All shingles are counted, and the levels of their frequencies go into a sharded filter.
 2. A document with too many shingles of its own can be similar to nothing, and its text is not touched again.
 3. Documents with equal sets become one node, so copies cost nothing further.
-4. Nodes are indexed under their signatures. Nodes that share one are candidates, if their sizes allow.
+4. Nodes are indexed by signature. Nodes that share one are candidates, if their sizes and sketches allow.
 5. Candidates are verified on their whole sets.
 
 For groups, each bucket's nodes are first held against its most central node only, and then against further ones
@@ -31,19 +31,21 @@ from daicho.llm.bloom import Quantiser, build_filter, probe_levels
 from daicho.llm.counting import count_keys, shards_for, text_bytes
 from daicho.llm.decisions import identity_of, join_decisions
 from daicho.llm.sharded_index import BROADCAST_BYTES, store_index
-from daicho.llm.signatures import most_lacking, shingle_sets, signatures_of
+from daicho.llm.signatures import SKETCH_WORDS, most_lacking, shingle_sets, signatures_of, sketch_sets
 from daicho.llm.tasks import id_and_text, map_chunks
 from daicho.llm.words import BYTES_PER_WORD
 from daicho.operators.components import connected_components
 from daicho.operators.joins import join_salted, join_summary
 from daicho.storage.scratch import materialize, materialize_measured
 
-# Further centres are tried while more pairs than this are open for each posting of the index, unless so many
-# rounds in a row have failed to close a quarter of them.
-PAIRS_PER_POSTING, MOST_IDLE_ROUNDS = 8, 4
+# Further centres are tried while more candidates are expected than the index has postings, unless so many rounds
+# in a row have failed to settle a quarter of them.
+MOST_IDLE_ROUNDS = 3
 TILE_NODES = 1000
 
-_POSTING = ("node", "size", "reach", "component")
+_SKETCH = tuple(f"sketch_{word}" for word in range(SKETCH_WORDS))
+_TRAITS = ("size", "reach", "slack", *_SKETCH)
+_POSTING = ("node", "component", *_TRAITS)
 
 
 @dataclass(frozen=True)
@@ -183,43 +185,41 @@ def _index(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         levels, ratio = flat_bytes(chunk["levels"])[0], similarity.ratio
         found = [signatures_of(keys[start:end], levels[start:end], ratio) for start, end in pairwise(offsets)]
         signatures, reaches = zip(*found, strict=True)
-        counts = list(map(len, signatures))
+        sketches, slacks = sketch_sets(keys, levels, offsets, ratio)
+        of_nodes = {"node": chunk["node"].to_numpy(), "size": np.diff(offsets), "slack": slacks}
+        of_nodes |= dict(zip(_SKETCH, sketches.T, strict=True))
+        repeated = {name: np.repeat(values, list(map(len, signatures))) for name, values in of_nodes.items()}
         return pa.record_batch(
-            {
-                "signature": np.concatenate(signatures).view(np.int64),
-                "node": np.repeat(chunk["node"].to_numpy(), counts),
-                "size": np.repeat(np.diff(offsets), counts),
-                "reach": np.concatenate(reaches),
-            }
+            {"signature": np.concatenate(signatures).view(np.int64), "reach": np.concatenate(reaches), **repeated}
         )
 
-    indexed = materialize(map_chunks(nodes, postings, "signature long, node long, size long, reach long"))
+    schema = "signature long, reach long, node long, size long, slack double, "
+    indexed = materialize(map_chunks(nodes, postings, schema + ", ".join(f"{name} long" for name in _SKETCH)))
     return indexed.withColumn("component", F.col("node"))
 
 
 def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
     postings, measured = _open_buckets(_index(nodes, similarity))
-    affordable, goal = PAIRS_PER_POSTING * measured["postings"], 0.75 * measured["pairs"]
+    affordable, goal = measured["postings"], math.inf
     components, idle_rounds = None, 0
     for seed in count():
-        spokes = postings.where((F.col("component") != F.col("centre.component")) & _in_reach("centre"))
-        links = _verify(spokes.selectExpr("node AS a", "centre.node AS b"), nodes, similarity)
-        components = _merge(components, links)
+        spokes = postings.where(_is_spoke()).selectExpr("node AS a", "centre.node AS b")
+        components = _merge(components, _verify(spokes, nodes, similarity))
         # A centre has now met all of its bucket.
-        rest = postings.where("node != centre.node").select("signature", "node", "size", "reach")
+        rest = postings.where("node != centre.node").select("signature", "node", *_TRAITS)
         postings, measured = _open_buckets(_label(rest, components), F.xxhash64("component", F.lit(seed)))
-        if not measured["pairs"]:
+        if not measured["postings"]:
             return components
         idle_rounds += 1
-        if measured["pairs"] <= goal:
-            idle_rounds, goal = 0, 0.75 * measured["pairs"]
-        if measured["pairs"] <= affordable or idle_rounds == MOST_IDLE_ROUNDS:
+        if measured["candidates"] <= goal:
+            idle_rounds, goal = 0, 0.75 * measured["candidates"]
+        if measured["candidates"] <= affordable or idle_rounds == MOST_IDLE_ROUNDS:
             return _merge(components, _verify(_remaining_pairs(postings), nodes, similarity))
 
 
 def _open_buckets(postings: DataFrame, precedence: Column | str = "node") -> tuple[DataFrame, dict[str, float]]:
-    """The ``postings`` that may still link two components, counted, with an upper bound on such ``pairs``.
+    """The ``postings`` that may still link two components, and how many ``candidates`` their centres suggest.
 
     Each tells of its bucket the number of ``nodes``, the ``home`` component that has the most of them, and the
     ``centre``: the most central node of the component with the highest ``precedence``.
@@ -229,7 +229,7 @@ def _open_buckets(postings: DataFrame, precedence: Column | str = "node") -> tup
         F.min("size").alias("smallest"),
         F.max("reach").alias("farthest"),
         F.max("node").alias("node"),
-        *(F.max_by(name, "node").alias(name) for name in ("size", "reach")),
+        *(F.max_by(name, "node").alias(name) for name in _TRAITS),
     )
     buckets = parts.groupBy("signature").agg(
         F.sum("nodes").alias("nodes"),
@@ -242,7 +242,7 @@ def _open_buckets(postings: DataFrame, precedence: Column | str = "node") -> tup
     joined = join_summary(postings, buckets.where("outsiders > 0"), ["signature"], "inner")
     return materialize_measured(
         joined.where("reach >= smallest AND size <= farthest").drop("smallest", "farthest"),
-        {"pairs": F.expr("nvl(sum(double(outsiders)), 0)"), "postings": F.count("*")},
+        {"candidates": F.zeroifnull(F.sum(F.when(_is_spoke(), F.col("outsiders") * 1.0))), "postings": F.count("*")},
     )
 
 
@@ -261,8 +261,14 @@ def _remaining_pairs(postings: DataFrame) -> DataFrame:
     )
 
 
+def _is_spoke() -> Column:
+    return (F.col("component") != F.col("centre.component")) & _in_reach("centre")
+
+
 def _in_reach(other: str) -> Column:
-    return F.expr(f"size <= {other}.reach AND {other}.size <= reach")
+    """Whether sizes and sketches allow a link between a posting and the ``other`` one."""
+    differing = " + ".join(f"bit_count({name} ^ {other}.{name})" for name in _SKETCH)
+    return F.expr(f"size <= {other}.reach AND {other}.size <= reach AND {differing} <= slack + {other}.slack")
 
 
 def _verify(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -25,6 +25,7 @@ from daicho.llm.words import hash_words
 # The levels of frequency from which shingles are combined in twos and in threes: over 16 and over 512 documents.
 CLASS_LEVELS = (5, 10)
 SHINGLES_PER_BIN = 3
+SKETCH_WORDS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +56,23 @@ def most_lacking(size: int | np.ndarray, threshold: Fraction) -> int | np.ndarra
     return size * (threshold.denominator - threshold.numerator) // threshold.denominator
 
 
+def sketch_sets(
+    shingles: np.ndarray, levels: np.ndarray, offsets: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """A sketch of each set, and its slack. Similar sets differ in no more bits than their slacks add up to.
+
+    Each shingle that other sets may have flips one bit, so two sets differ in at least as many of those as their
+    sketches do in bits (Sandes et al., 2020). The slack is a set's part of the difference that the threshold
+    allows, less the shingles that it alone has.
+    """
+    sizes, bits = np.diff(offsets), 64 * SKETCH_WORDS
+    flips = np.repeat(np.arange(len(sizes)) * bits, sizes) + (shingles % bits).view(np.int64)
+    sketches = np.packbits(np.bincount(flips[levels > 0], minlength=len(sizes) * bits) % 2).view(np.int64)
+    # The small addition keeps rounding from losing a pair exactly at the threshold.
+    slacks = sizes * float((1 - threshold) / (1 + threshold)) - sums_by(levels == 0, offsets) + 1e-6
+    return sketches.reshape(-1, SKETCH_WORDS), slacks
+
+
 def signatures_of(shingles: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of one set, given the level of frequency of each shingle, and the reach of each signature.
 

@@ -10,7 +10,7 @@ import pytest
 
 from daicho.llm import jaccard, queries
 from daicho.llm.jaccard import Similarity, drop_near_duplicates, group_similar, similar_pairs
-from daicho.llm.signatures import CLASS_LEVELS, signatures_of
+from daicho.llm.signatures import CLASS_LEVELS, signatures_of, sketch_sets
 from tests.llm.support import ODD_TEXTS, as_rows, by_id, documents, lowered, sql_by_id, with_clashes, words
 from tests.support import bag
 
@@ -56,7 +56,7 @@ def tangled_texts():
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
-def test_similar_sets_always_share_a_signature_within_reach(threshold):
+def test_similar_sets_always_share_a_signature_and_pass_the_filters(threshold):
     rng = np.random.default_rng(0)
     for _ in range(600):
         union = np.sort(rng.integers(2**64, size=rng.choice([1, 2, 5, 9, 17, 40, 70, 300]), dtype=np.uint64))
@@ -70,6 +70,9 @@ def test_similar_sets_always_share_a_signature_within_reach(threshold):
         left, right = (dict(zip(*signatures_of(*own, threshold), strict=True)) for own in sets)
         left_size, right_size = (len(keys) for keys, _ in sets)
         assert any(left[key] >= right_size and right[key] >= left_size for key in left.keys() & right.keys())
+        offsets = np.array([0, left_size, left_size + right_size])
+        sketches, slacks = sketch_sets(*map(np.concatenate, zip(*sets, strict=True)), offsets, threshold)
+        assert np.bitwise_count((sketches[0] ^ sketches[1]).view(np.uint64)).sum() <= slacks.sum()
 
 
 def test_rare_shingles_stand_alone_and_frequent_ones_in_a_modest_number_of_combinations():
