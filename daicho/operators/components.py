@@ -9,13 +9,14 @@ the edges it holds anyway, which settles most components at once where neighbour
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daicho.operators.joins import join_summary
@@ -25,15 +26,21 @@ from daicho.storage.scratch import materialize, materialize_measured
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCHES_IN_MEMORY = 100
+RANKED_PASSES = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` in the two columns of ``edges`` its ``component``, named after one of its nodes."""
+def connected_components(edges: DataFrame, rank: Callable[[str], Column] | None = None) -> DataFrame:
+    """Give each ``node`` in the two columns of ``edges`` its ``component``, named after one of its nodes.
+
+    A caller that knows which nodes are hubs can have ``rank`` give those the lowest 64-bit numbers. The first
+    passes then go by it instead of by chance, and settle star-shaped components at once.
+    """
     edges = edges.toDF("a", "b")
     levels = []
     for seed in count():
-        stars = materialize(_collapse_within_tasks(edges, seed))
-        best = F.min(F.struct(F.xxhash64("hub", F.lit(seed)).alias("priority"), "hub"))
+        priority = rank if rank and seed < RANKED_PASSES else partial(F.xxhash64, F.lit(seed))
+        stars = materialize(_collapse_within_tasks(edges, priority))
+        best = F.min(F.struct(priority("hub").alias("priority"), "hub"))
         parents, found = materialize_measured(
             stars.groupBy("node").agg(best["hub"].alias("component"), (F.min("hub") != F.max("hub")).alias("torn")),
             {"torn": F.count_if("torn")},
@@ -55,9 +62,9 @@ def _rename(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 
 
-def _collapse_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+def _collapse_within_tasks(edges: DataFrame, priority: Callable[[str], Column]) -> DataFrame:
     """Edges from each ``node`` to the ``hub`` of its component among the edges that a task holds."""
-    ranked = edges.repartitionByRange("a", "b").select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+    ranked = edges.repartitionByRange("a", "b").select("a", "b", priority("a"), priority("b"))
     return ranked.mapInArrow(_collapse, edges.toDF("node", "hub").schema)
 
 

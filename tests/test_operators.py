@@ -150,6 +150,13 @@ def test_components_of_long_chains_and_hubs_scattered_over_tasks(spark, settings
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
+def test_ranked_hubs_settle_their_stars_in_one_pass(spark, settings, monkeypatch):
+    settings(AS_IF_LARGE)
+    monkeypatch.setattr(components, "count", lambda: [0])
+    found = components.connected_components(spark.range(3, 3000).selectExpr("id", "id % 3"), rank=F.col)
+    assert bag(found) == Counter((node, node % 3) for node in range(3000))
+
+
 def test_chains_of_steps_may_be_long_and_come_back(spark):
     days = [date(2020, 1, 1) + timedelta(days=day) for day in range(37)]
     steps = [(day, "abc"[hop % 3], "abc"[(hop + 1) % 3]) for hop, day in enumerate(days)]
