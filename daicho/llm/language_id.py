@@ -7,13 +7,12 @@ shuffled.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daicho.llm.arrays import flat_bytes, offsets_of, positions_in
@@ -21,8 +20,7 @@ from daicho.llm.byte_cnn import Network, train_network
 from daicho.llm.tasks import id_and_text, map_chunks
 
 UNDETERMINED = "und"
-# Up to this rank, Spark keeps only each group's best rows in every task before it shuffles them.
-RANKS_PER_LANE = 1000
+MOST_LANGUAGES = 10_000
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -105,21 +103,23 @@ def _has_letter() -> Column:
 
 
 def _sample_windows(docs: DataFrame, training: Training) -> DataFrame:
-    """Evenly spaced ``windows`` of the documents with the lowest hashes in each ``lang``, the languages in turns."""
+    """Evenly spaced ``windows`` of documents drawn by hash, at the rate that gives each ``lang`` its part."""
+    labelled = id_and_text(docs, F.col("lang").cast("string").alias("lang"))
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
+    wanted = min(training.documents_per_language, training.most_documents / max(len(sizes), 1))
+    rates = F.map_from_arrays(F.lit([*sizes]).cast("array<string>"), F.lit([wanted / size for size in sizes.values()]))
+
     content, count = F.col("text").cast("binary"), training.windows_per_document
     step = F.greatest(F.length(content) - training.window, F.lit(0)) / max(count - 1, 1)
     windows = F.array(*(F.substring(content, (step * n).cast("int") + 1, training.window) for n in range(count)))
-    labelled = (
-        id_and_text(docs, F.col("lang").cast("string").alias("lang"))
-        .where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"), windows.alias("windows"))
-    )
-    lanes = math.ceil(training.documents_per_language / RANKS_PER_LANE)
-    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lanes))).orderBy("draw"))
     return (
-        labelled.withColumn("rank", rank)
-        .where(F.col("rank") <= training.documents_per_language // lanes)
-        .orderBy("rank", "draw", "lang")
+        labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "text") / 2.0**64 + 0.5)
+        .where(F.col("draw") <= rates[F.col("lang")])
+        .select("draw", "lang", windows.alias("windows"))
+        .orderBy("draw", "lang")
         .limit(training.most_documents)
     )
 
