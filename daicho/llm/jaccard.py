@@ -292,9 +292,10 @@ def _verify(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 
 def _merge(components: DataFrame | None, links: DataFrame) -> DataFrame:
     links, measured = materialize_measured(links.select("a", "b"), {"links": F.count("*")})
-    if components is None:
-        return materialize(connected_components(links))
-    return materialize(connected_components(links.union(components))) if measured["links"] else components
+    if components is not None and not measured["links"]:
+        return components
+    # Most links end at a centre, and the higher a node's number, the more central it is.
+    return materialize(connected_components(links if components is None else links.union(components), F.bitwise_not))
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
