@@ -2,7 +2,7 @@
 
 The text operators take a DataFrame with a whole-number ``doc_id`` and a ``text``. Unless an operator says
 otherwise, it ignores all other columns whatever their names, gives one row for each input row, repeated or
-not, and gives no rows for an empty table.
+not, and gives no rows for an empty table. A text of any length is processed whole, in one task.
 """
 
 import sys

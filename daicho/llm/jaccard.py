@@ -75,7 +75,8 @@ def group_similar(
     """Give each document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
     A document's own id counts. Repeated rows are copies like any others. A row with a null id takes part, but
-    never gives a component its name.
+    never gives a component its name. A null or empty text has no shingles and stays alone, a long one counts
+    whole, and a pair exactly at the threshold is linked. Other columns are ignored; an empty table gives no rows.
     """
     return _group(docs, similarity, broadcast_bytes).select("doc_id", "n_shingles", "component_id")
 

@@ -70,7 +70,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give each document the likeliest language of its text, ``lang_pred``, and its mean probability, ``score``.
 
     Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as does
-    every text if the model had nothing to learn from.
+    every text if the model had nothing to learn from. All windows of a long text count. Repeated rows each get
+    their row, other columns are ignored, and an empty table gives no rows.
     """
     rows = id_and_text(docs, _has_letter().alias("has_letter"))
     if model.network is None:

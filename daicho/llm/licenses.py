@@ -25,7 +25,7 @@ from daicho.llm.arrays import flat_bytes, offsets_of
 from daicho.llm.license_templates import TEMPLATES, Template
 from daicho.llm.patience import Pair, align
 from daicho.llm.tasks import id_and_text, map_chunks, per_worker
-from daicho.llm.words import Words, hash_runs
+from daicho.llm.word_hashes import Words, hash_runs
 
 # In UTF-8, the first byte and the length of the Latin-1 signs and of general punctuation and symbols.
 _PUNCTUATION = ((0xC2, 2), (0xE2, 3))
@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Coverage is the share of a template's words that were aligned. A match runs from the code point ``start``,
     counted from 0, to just before ``end``. The best match has the most aligned words less missing and inserted
     ones; ties go to the earlier match, then the earlier template. Of overlapping matches only the best counts.
-    A text without any, as a null or empty one, has a null license and the coverage 0.
+    A text without any, as a null or empty one, has a null license and the coverage 0. Long texts are scanned
+    to their end, repeated rows each get their row, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

@@ -54,7 +54,7 @@ def drop_common_lines(
     All columns are kept, and ``n_lines`` (before) and ``n_dropped`` are added in place of any columns of those
     names. Blank lines always stay. A null or empty text is one blank line and stays as it is; a text that loses
     all its lines becomes empty. Each repeat of a row counts as a document. The counts are those of ``docs``
-    unless the ``index`` of another corpus is given.
+    unless the ``index`` of another corpus is given. Lines may be of any length, and an empty table gives no rows.
     """
     docs = docs.drop(*_FIGURES)
     return _clean(docs, min_documents, index, broadcast_bytes).toDF(*docs.columns, *_FIGURES)

@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Also gives the document's ``source`` and ``size`` in words, the ``source_size`` and ``target`` of its source,
     its ``expected_copies`` and the words ``taken``. Null is a source of its own. A null or empty text has size 0
     and gets no copies. Draws depend on the seed and the row alone, ties go to the lower ``doc_id``, and each repeat
-    of a row counts as a document.
+    of a row counts as a document. A document is never cut, so a source that is mostly one long text may miss its
+    target by half of that. Other columns are ignored, and an empty table gives no rows.
     """
     return _plan(docs, mix).select(
         "identity.doc_id",

@@ -31,7 +31,7 @@ from daicho.storage.scratch import materialize, materialize_measured, passing_fo
 QUERIES_PER_TASK = 8192
 QUERIES_AT_ONCE = 64
 
-# Given a segment's vectors and edges, makes the function from queries to the numbers of queries and of their candidates.
+# From a segment's vectors and edges, makes the function that pairs the numbers of queries with candidate slots.
 type _Finder = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]
 
 
@@ -84,7 +84,7 @@ def search(index: GraphIndex, queries: DataFrame, k: int, beam: int = 256) -> Da
     """The ``k`` nearest rows found for each query, or all if there are fewer. A wider ``beam`` finds more of them.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original vectors in double
-    precision. Ties go to the smaller id. A query never finds the row with its own id.
+    precision. Ties go to the smaller id. A query never finds the row with its own id. An empty index finds nothing.
     """
     degree, seed = index.descent.degree, index.descent.seed
 
@@ -171,7 +171,8 @@ def _descend(nodes: DataFrame, descent: Descent, number: int) -> DataFrame:
         )
 
     nodes = nodes.select("segment", "slot", "code", "links")
-    ends = nodes.selectExpr("segment", "slot", f"explode(array_append(transform(links, x -> ~x & {graph.LAST_SLOT}), slot)) AS other")
+    linked = f"transform(links, link -> ~link & {graph.LAST_SLOT})"
+    ends = nodes.selectExpr("segment", "slot", f"explode(array_append({linked}, slot)) AS other")
     # A block asks for a node once, however many of its own nodes are that node's neighbours.
     wanted = ends.selectExpr("segment", f"stack(2, slot % {blocks}, other, other % {blocks}, slot) AS (block, slot)")
     wanted = wanted.groupBy("segment", "slot").agg(F.collect_set("block").alias("blocks"))

@@ -30,7 +30,8 @@ from daicho.llm.bloom import Quantiser, build_filter, probe_levels
 from daicho.llm.counting import count_keys, shards_for, text_bytes
 from daicho.llm.sharded_index import BROADCAST_BYTES, ShardedIndex, store_index
 from daicho.llm.tasks import id_and_text, per_worker
-from daicho.llm.words import BYTES_PER_WORD, hash_words
+from daicho.llm.word_hashes import hash_words
+from daicho.llm.words import BYTES_PER_WORD
 from daicho.operators.joins import join_summary
 from daicho.storage.scratch import materialize
 
@@ -96,6 +97,8 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
 
     Two figures from exact counts come with them, as a yardstick: ``n_known``, the tokens seen in training, and
     ``base_score``, the log10 probability under add-one unigrams. An empty model gives every text the score 0.
+    A null or empty text is just the end token. Repeated rows are each counted and scored, other columns are
+    ignored, and an empty table gives no rows.
     """
     smoothing, denominator = model.smoothing, model.tokens + model.distinct_tokens + 1
     vocabulary = model.vocabulary()

@@ -64,6 +64,7 @@ def sample_pieces(
     A segmentation is drawn in proportion to its probability to the power ``alpha``; 0 makes all equally likely.
     The draw depends only on the text, ``seed`` and the row's ``key``, so retries, other partitions and repeated
     rows get the same ids. A null key is a key like any other. An empty text has no ids, and a null text null.
+    Long texts are encoded whole, other columns are ignored, and an empty table gives no rows.
     """
     table = per_worker(docs.sparkSession, PieceTable, model.surfaces, alpha * model.log_probabilities, model.byte_ids)
     leading_space = model.leading_space

@@ -54,7 +54,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``docs`` also need ``lang`` and ``source``; null is a value of its own in both. A null or empty text has no
     words and fails. Estimates come from the documents that pass the fixed rules, with repeats counted once. The
     distance is null for the others, and for all if the corpus is too small for an estimate; then no document is
-    an outlier. A distance exactly at the cutoff is kept.
+    an outlier. A distance exactly at the cutoff is kept. Long texts are counted whole, repeated rows each get their
+    row, other columns are ignored, and an empty table gives no rows.
     """
     return _judge(docs, rules).select("identity.doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 

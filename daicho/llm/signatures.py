@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 
 from daicho.llm.arrays import GOLDEN, mix, offsets_of, positions_in, rehash, run_offsets, scale_to, sums_by
-from daicho.llm.words import hash_words
+from daicho.llm.word_hashes import hash_words
 
 # The levels of frequency from which shingles are combined in twos and in threes: over 16 and over 512 documents.
 CLASS_LEVELS = (5, 10)

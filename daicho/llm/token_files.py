@@ -32,7 +32,8 @@ def write_token_files(tokens: DataFrame, path: str, block_bytes: int = BLOCK_BYT
     """Write the ``doc_id``, ``ids`` and ``id_bytes`` that one call of ``tokenize`` gives to the new folder ``path``.
 
     Null ids of documents come first. Rows with one id are all written, ordered by their bytes. Null ``ids``
-    count as none, and an empty table gives a folder that reads as empty.
+    count as none, and an empty table gives a folder that reads as empty. A long document makes its block longer,
+    and other columns are ignored.
     """
     spark = tokens.sparkSession
     with passing_folder(spark, "tokens") as folder:

@@ -14,7 +14,7 @@ from tests.llm.support import read_rows, with_clashes
 
 def frame(spark, vectors, ids=None):
     ids = range(len(vectors)) if ids is None else ids
-    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(list(vectors), pa.list_(pa.float64()))})
+    table = pa.table([ids, list(vectors)], pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}))
     return with_clashes(spark.createDataFrame(table)).selectExpr("*", "0 AS slot", "0 AS segment")
 
 
