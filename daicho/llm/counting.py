@@ -11,19 +11,18 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daicho.llm.arrays import binary_column, flat_bytes, run_offsets, scale_to, sums_by
+from daicho.llm.arrays import binary_column, flat_bytes, run_offsets, sums_by
+from daicho.llm.packing import RUN_SCHEMA, pack_keys, unpack_keys
 from daicho.llm.tasks import ChunkFunction, chunks
 
 KEYS_PER_SHARD = 2_000_000
 KEYS_PER_TALLY = 3_000_000
+KEYS_PACKED_AT_ONCE = 1 << 17
 FEWEST_SHARDS = 256
 
-_RUNS = "shard long, first long, layout long, gaps binary, counts binary"
-
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with one byte more for each so that empty ones count too."""
@@ -51,20 +50,20 @@ def count_keys(
         for chunk in chunks(batches):
             held.append(keys_of(chunk))
             if sum(map(len, held)) >= KEYS_PER_TALLY:
-                yield _pack(*_drain(held), shards)
-        if sum(map(len, held)):
-            yield _pack(*_drain(held), shards)
+                yield from _pack(*_drain(held), shards)
+        if held:
+            yield from _pack(*_drain(held), shards)
 
     def merge(runs: pa.Table) -> pa.Table:
-        parts = [_unpack(runs.filter(pc.field("layout") == layout)) for layout in runs["layout"].unique()]
-        keys, counts = map(np.concatenate, zip(*parts, strict=True))
+        keys, counts = unpack_keys(runs)[0], flat_bytes(runs["counts"])[0].view("<u4")
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         offsets = run_offsets(keys)
         summary = summarize(keys[offsets[:-1]], sums_by(counts[order], offsets))
         return pa.table({"shard": runs["shard"][:1], **{name: [value] for name, value in summary.items()}})
 
-    return docs.select("text").mapInArrow(tally, _RUNS).groupBy("shard").applyInArrow(merge, f"shard long, {schema}")
+    runs = docs.select("text").mapInArrow(tally, f"{RUN_SCHEMA}, counts binary")
+    return runs.groupBy("shard").applyInArrow(merge, f"shard long, {schema}")
 
 
 def _drain(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,36 +74,8 @@ def _drain(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys[offsets[:-1]], np.diff(offsets).astype("<u4")
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A run for each shard: its first key, and the gaps between keys without the bytes that are 0 in all of them."""
-    offsets = run_offsets(scale_to(keys, shards))
-    firsts = keys[offsets[:-1]]
-    gaps = np.empty(len(keys), "<u8")
-    np.subtract(keys[1:], keys[:-1], out=gaps[1:])
-    gaps[offsets[:-1]] = 0
-    layout = np.bitwise_or.reduce(gaps).astype(np.int64)
-    used = _used_bytes(layout)
-    return pa.record_batch(
-        {
-            "shard": scale_to(firsts, shards),
-            "first": firsts.view(np.int64),
-            "layout": np.full(len(firsts), layout),
-            "gaps": binary_column(gaps.view(np.uint8).reshape(-1, 8).take(used, axis=1).ravel(), offsets * len(used)),
-            "counts": binary_column(counts, offsets),
-        }
-    )
-
-
-def _unpack(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    counts, offsets = flat_bytes(runs["counts"])
-    counts, offsets = counts.view("<u4"), offsets // 4
-    used = _used_bytes(runs["layout"][0].as_py())
-    gaps = np.zeros((len(counts), 8), np.uint8)
-    gaps[:, used] = flat_bytes(runs["gaps"])[0].reshape(len(counts), len(used))
-    keys = np.cumsum(gaps.view("<u8"))
-    keys += np.repeat(runs["first"].to_numpy().view(np.uint64) - keys[offsets[:-1]], np.diff(offsets))
-    return keys, counts
-
-
-def _used_bytes(layout: int) -> np.ndarray:
-    return np.flatnonzero(np.array([layout], "<i8").view(np.uint8))
+def _pack(keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(keys), KEYS_PACKED_AT_ONCE):
+        part = slice(start, start + KEYS_PACKED_AT_ONCE)
+        runs, offsets = pack_keys(keys[part], shards)
+        yield runs.append_column("counts", binary_column(counts[part], offsets))

@@ -30,6 +30,7 @@ from daicho.llm.arrays import binary_column, flat_bytes, mix, null_unless, sums_
 from daicho.llm.bloom import Quantiser, build_filter, probe_levels
 from daicho.llm.counting import count_keys, shards_for, text_bytes
 from daicho.llm.decisions import identity_of, join_decisions
+from daicho.llm.packing import key_mask
 from daicho.llm.sharded_index import BROADCAST_BYTES, store_index
 from daicho.llm.signatures import SKETCH_WORDS, most_lacking, shingle_sets, signatures_of, sketch_sets
 from daicho.llm.tasks import id_and_text, map_chunks
@@ -137,9 +138,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> t
 def _screen(docs: DataFrame, similarity: Similarity, broadcast_bytes: int) -> DataFrame:
     """Number the documents, and keep text, levels and a fingerprint of the set for those that may have a link."""
     expected = text_bytes(docs) // BYTES_PER_WORD
-    # Frequencies may be too high but not too low, so hashes are cut to the bytes that tell nearly all apart.
-    unused_bits = max(0, 64 - 8 * math.ceil((expected.bit_length() + 8) / 8))
-    mask, quantiser = np.uint64(2**64 - 2**unused_bits), Quantiser()
+    # A frequency that is too high costs work but loses no link, so shortened hashes are enough to count by.
+    mask, quantiser = key_mask(expected), Quantiser()
 
     def finish(chunk: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
         sizes = np.diff(offsets)

@@ -1,7 +1,8 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 The tokens of a text are its words with A-Z lower-cased, then one end token, which also stands before the first
-word as its history. A null or empty text is just the end token. Tokens and n-grams are known by 63-bit hashes.
+word as its history. A null or empty text is just the end token. Tokens are known by 64-bit hashes. The filter's
+keys are shorter, but collide less often than the filter itself errs.
 
 Every n-gram of the training texts is counted. Each order is interpolated with the one below::
 
@@ -28,21 +29,20 @@ from pyspark.sql import functions as F
 from daicho.llm.arrays import GOLDEN, list_column, mix, offsets_of, positions_in, sums_by
 from daicho.llm.bloom import Quantiser, build_filter, probe_levels
 from daicho.llm.counting import count_keys, shards_for, text_bytes
+from daicho.llm.packing import key_mask
 from daicho.llm.sharded_index import BROADCAST_BYTES, ShardedIndex, store_index
 from daicho.llm.tasks import id_and_text, per_worker
 from daicho.llm.word_hashes import hash_words
 from daicho.llm.words import BYTES_PER_WORD
 from daicho.operators.joins import join_summary
-from daicho.storage.scratch import materialize
+from daicho.storage.scratch import materialize, materialize_measured
 
 # Heaps' law: n words of running text hold about FACTOR * n ** EXPONENT different ones.
 HEAPS_FACTOR, HEAPS_EXPONENT = 10.0, 0.7
 # A word is common if it makes up at least one in so many tokens, so there cannot be more common words than this.
 MOST_COMMON_WORDS = 1 << 22
 
-# The lowest bit of a key is set for a single token and clear for a longer n-gram.
-_SINGLE = np.uint64(1)
-_END = GOLDEN | _SINGLE
+_END = GOLDEN
 
 
 @dataclass(frozen=True)
@@ -56,40 +56,37 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter, and how many ``tokens`` and ``distinct_tokens`` it was trained on."""
+    """The filter, whose keys are hashes under ``mask``, and how many ``tokens`` and ``distinct_tokens`` went into it.
+
+    The ``vocabulary`` has the whole hash of each ``word`` and how often exactly it was ``seen``.
+    """
 
     index: ShardedIndex
+    mask: np.uint64
+    vocabulary: DataFrame
     smoothing: Smoothing
     tokens: int
     distinct_tokens: int
 
-    def vocabulary(self) -> DataFrame:
-        """The hash of each ``word`` and how often exactly it was ``seen``."""
-        return self.index.table.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "seen")
-
 
 def train_ngram_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> NgramModel:
     """Count the n-grams of all texts and build the filter, one shard in each group. No texts give an empty model."""
     docs = id_and_text(docs)
-    quantiser = Quantiser(smoothing.base)
+    vocabulary, totals = materialize_measured(
+        _count_tokens(docs), {"tokens": F.zeroifnull(F.sum("seen")), "distinct_tokens": F.count("*")}
+    )
+    expected = smoothing.order * totals["tokens"]
+    shards, mask, quantiser = shards_for(expected), key_mask(expected), Quantiser(smoothing.base)
 
-    def summarize(keys: np.ndarray, counts: np.ndarray) -> dict[str, object]:
-        single = (keys & _SINGLE).astype(bool)
-        levels = quantiser.levels(np.where(single, counts, counts - smoothing.discount))
-        return {
-            "cells": build_filter(keys, levels),
-            "words": keys[single].view(np.int64),
-            "counts": counts[single],
-            "tokens": counts[single].sum(),
-            "distinct_tokens": single.sum(),
-        }
+    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
+        return _Ngrams(chunk["text"], smoothing.order, mask).keys
+
+    def summarize(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+        discounted = np.where(keys & _single_bit(mask), counts, counts - smoothing.discount)
+        return {"cells": build_filter(keys, quantiser.levels(discounted))}
 
-    shards = shards_for(smoothing.order * text_bytes(docs) / BYTES_PER_WORD)
-    schema = "cells binary, words array<long>, counts array<long>, tokens long, distinct_tokens long"
-    table = count_keys(docs, lambda chunk: _Ngrams(chunk["text"], smoothing.order).keys, shards, summarize, schema)
-    index = store_index(table, shards, probe_levels)
-    tokens, distinct_tokens = index.table.agg(F.sum("tokens"), F.sum("distinct_tokens")).first()
-    return NgramModel(index, smoothing, tokens or 0, distinct_tokens or 0)
+    index = store_index(count_keys(docs, keys_of, shards, summarize, "cells binary"), shards, probe_levels)
+    return NgramModel(index, mask, vocabulary, smoothing, **totals)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -100,8 +97,8 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
     A null or empty text is just the end token. Repeated rows are each counted and scored, other columns are
     ignored, and an empty table gives no rows.
     """
-    smoothing, denominator = model.smoothing, model.tokens + model.distinct_tokens + 1
-    vocabulary = model.vocabulary()
+    smoothing, mask, vocabulary = model.smoothing, model.mask, model.vocabulary
+    denominator = model.tokens + model.distinct_tokens + 1
     is_common = F.col("seen") >= model.tokens / MOST_COMMON_WORDS
     common = [column.to_numpy() for column in vocabulary.where(is_common).toArrow().columns]
     common_words = per_worker(docs.sparkSession, _CommonWords, *common)
@@ -118,7 +115,7 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
         )
 
     def ask(chunk: pa.RecordBatch) -> tuple[np.ndarray, Callable[[np.ndarray], pa.RecordBatch]]:
-        ngrams = _Ngrams(chunk["text"], smoothing.order)
+        ngrams = _Ngrams(chunk["text"], smoothing.order, mask)
         return ngrams.keys, partial(finish, chunk, ngrams)
 
     schema = "doc_id long, n_tokens long, score double, common_weight double, rare array<long>"
@@ -141,18 +138,38 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
     )
 
 
+def _count_tokens(docs: DataFrame) -> DataFrame:
+    by_shard = count_keys(
+        docs,
+        lambda chunk: _tokens_of(chunk["text"])[0],
+        shards_for(text_bytes(docs) / BYTES_PER_WORD),
+        lambda keys, counts: {"word": keys.view(np.int64), "seen": counts},
+        "word array<long>, seen array<long>",
+    )
+    return by_shard.select(F.inline(F.arrays_zip("word", "seen")))
+
+
+def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = hash_words(texts)
+    return np.insert(words.hashes, words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets))
+
+
+def _single_bit(mask: np.uint64) -> np.uint64:
+    """The lowest bit of a key, which is set for a single token and clear for a longer n-gram."""
+    return ~mask + 1
+
+
 class _Ngrams:
     """The n-grams of a batch of texts. ``fits[n - 1]`` marks the tokens at which one of length n ends."""
 
-    def __init__(self, texts: pa.Array, order: int):
-        words = hash_words(texts)
-        self.tokens = np.insert(words.hashes | _SINGLE, words.offsets[1:], _END)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+    def __init__(self, texts: pa.Array, order: int, mask: np.uint64):
+        self.tokens, self.offsets = _tokens_of(texts)
         self.fits = positions_in(0, np.diff(self.offsets)) >= np.arange(-1, order - 1)[:, None]
-        keys = [self.tokens]
+        hashes, keys = self.tokens, [self.tokens | _single_bit(mask)]
         for _ in range(1, order):
-            keys.append(mix(np.roll(keys[-1], 1) * GOLDEN + self.tokens) & ~_SINGLE)
-        self.keys = np.stack(keys)[self.fits]
+            hashes = mix(np.roll(hashes, 1) * GOLDEN + self.tokens)
+            keys.append(hashes & ~_single_bit(mask))
+        self.keys = np.stack(keys)[self.fits] & mask
 
 
 def _probabilities(ngrams: _Ngrams, levels: np.ndarray, smoothing: Smoothing, denominator: int) -> np.ndarray:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daicho.llm.arrays import binary_column, flat_bytes, run_offsets, scale_to, sorted_distinct
+from daicho.llm.arrays import flat_bytes, scale_to, sorted_distinct
 from daicho.llm.counting import KEYS_PER_SHARD
+from daicho.llm.packing import RUN_SCHEMA, pack_keys, pack_numbers, unpack_keys, unpack_numbers
 from daicho.llm.tasks import LARGE_VALUES, ChunkFunction, map_chunks
 from daicho.storage.scratch import materialize_measured
 
@@ -71,23 +72,20 @@ class ShardedIndex:
         def request(blocks: pa.RecordBatch) -> pa.RecordBatch:
             requests = []
             for block, content in zip(blocks["block"], blocks["content"], strict=True):
-                keys = sorted_distinct(ask(_unwrap(content))[0])
-                shard = scale_to(keys, shards)
-                offsets = run_offsets(shard)
-                columns = [pa.repeat(block, len(offsets) - 1), shard[offsets[:-1]], binary_column(keys, offsets)]
-                requests.append(pa.record_batch(columns, ["block", "shard", "keys"]))
+                runs, _ = pack_keys(sorted_distinct(ask(_unwrap(content))[0]), shards)
+                requests.append(runs.append_column("block", pa.repeat(block, len(runs))))
             return pa.concat_batches(requests)
 
         def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
             cells = flat_bytes(shard["cells"])[0].view("<u8")
-            keys, offsets = flat_bytes(requests["keys"])
-            starts = np.zeros(len(keys) // 8, np.int64)
-            answers = _look_up(probe, cells, starts, starts + len(cells), keys.view("<u8"))
-            return requests.select(["block", "shard"]).append_column("answers", binary_column(answers, offsets // 8))
+            keys, offsets = unpack_keys(requests)
+            starts = np.zeros(len(keys), np.int64)
+            answers = _look_up(probe, cells, starts, starts + len(cells), keys)
+            return requests.select(["block", "shard"]).append_column("answers", pack_numbers(answers, offsets))
 
         def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
             keys, finish = ask(_unwrap(block["content"][0]))
-            answers = flat_bytes(replies.sort_by("shard")["answers"])[0].view(_ANSWER)
+            answers = unpack_numbers(replies.sort_by("shard")["answers"])[0].astype(_ANSWER)
             return pa.table(finish(answers[np.unique(keys, return_inverse=True)[1]]))
 
         # Blocks are written down, so that a retried task finds the same documents under the same number.
@@ -99,7 +97,7 @@ class ShardedIndex:
         )
         # A shard that would be asked too much for one task is copied to several lanes.
         lanes = math.ceil((measured["bytes"] or 1) / (shards * KEYS_PER_SHARD))
-        requests = map_chunks(blocks, request, "block long, shard long, keys binary", by="content")
+        requests = map_chunks(blocks, request, f"{RUN_SCHEMA}, block long", by="content")
         requests = requests.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
         copies = self.table.select("shard", "cells", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
         replies = (
