@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from daicho.operators.ids import fresh_id, positional_id
 from daicho.operators.layout import arrange_by_key, column_statistics, count_files
-from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, fold_months, merge_delta
+from daicho.operators.merge import INSERTED, UNCHANGED, UPDATED, Order, fold_months, merge_delta, split_master
 from daicho.schemas import ADDRESS, KEY, LONG, READINGS, TEXT, optional, required
 from daicho.session import concurrently, local_rows
 from daicho.storage.folders import Folder
@@ -33,6 +33,9 @@ MERGE_COUNTS = {
     "net_changes": f"IF(deleted, action != '{INSERTED}', action IN ('{INSERTED}', '{UPDATED}'))",
 }
 
+# When more than this share of a master's rows would lie outside its first ranges, all rows are arranged anew.
+MOST_MOVED_SHARE = 0.25
+
 _STAYS = "NOT deleted"
 
 _PROFILE = StructType(
@@ -90,8 +93,8 @@ def report_refusals(store: Store, delta: StagedDelta) -> None:
 
 def build_arranged(table: Table, master: DataFrame, row_count: int) -> Version:
     """Write a master of about ``row_count`` rows laid out for key lookups, taking statistics in the same pass."""
-    arranged = arrange_by_key(master, count_files(row_count))
-    return table.build(arranged, {"statistics": _statistics_json(table)})
+    files = count_files(row_count)
+    return table.build(arrange_by_key(master, files), {"statistics": _statistics_json(table)}).noting(ranges=files)
 
 
 def read_statistics(table: Table) -> DataFrame:
@@ -107,18 +110,32 @@ def build_full(table: Table, addresses: DataFrame, row_count: int, run_id: int |
     master = arrange_by_key(addresses, files).select(
         positional_id(table.last_id, files).alias("id"), *ADDRESS, F.lit(run_id).alias("run_id")
     )
-    return table.build(master, {"statistics": _statistics_json(table)})
+    return table.build(master, {"statistics": _statistics_json(table)}).noting(ranges=files)
 
 
 def build_merged(
     table: Table, delta: StagedDelta, order: Order = Order.ADD_FIRST, run_id: int | None = None
 ) -> Version:
-    """Build the live master with a ``delta`` of one row per key applied, laid out like ``build_arranged``."""
+    """Build the live master with a ``delta`` of one row per key applied, laid out for key lookups.
+
+    Only the rows that the delta may change are joined to it. Of a master that lies in ranges of keys, the other
+    rows are copied file by file, without a shuffle. The rows that this and earlier merges moved out of those
+    ranges, or inserted, get a second set of ranges, so a lookup reads one file of each set.
+    """
+    live = table.live
     new_id = fresh_id(KEY, table.last_id, delta.adds)
-    merged = merge_delta(table.read(), delta.rows, order, new_id=new_id, run_id=run_id)
-    counts = {name: F.expr(f"count_if({condition})") for name, condition in MERGE_COUNTS.items()}
-    arranged = arrange_by_key(merged, count_files(table.live.rows + delta.adds))
-    return table.build(arranged, {**counts, "statistics": _statistics_json(table, _STAYS)}, keep=_STAYS)
+    with passing_folder(table.spark, "merge") as folder:
+        near, untouched = split_master(table.read(live), delta.rows)
+        near, found = materialize_measured(near, {"rows": F.count("*")}, folder)
+        merged = merge_delta(near, delta.rows, order, new_id=new_id, run_id=run_id)
+        moved_rows = live.facts.get("moved_rows", 0) + found["rows"]
+        if "ranges" in live.facts and moved_rows < MOST_MOVED_SHARE * live.rows:
+            version = _build_beside_ranges(table, live, delta.rows, merged, count_files(moved_rows + delta.adds))
+        else:
+            files = count_files(live.rows + delta.adds)
+            arranged = arrange_by_key(untouched.unionByName(merged), files)
+            version = table.build(arranged, _merge_measures(table), keep=_STAYS).noting(ranges=files)
+    return replace(version, follows=live.number)
 
 
 def publish_delta(store: Store, delta: DataFrame, order: Order = Order.ADD_FIRST) -> Version:
@@ -153,5 +170,21 @@ def publish_each_month(
         report_refusals(store, staged)
 
 
+def _build_beside_ranges(table: Table, live: Version, delta: DataFrame, merged: DataFrame, files: int) -> Version:
+    """Copy the untouched rows of the first ranges as they lie, and arrange all others in ``files`` more files."""
+    ranges, others = table.files(live, live.facts["ranges"])
+    _, in_place = split_master(table.read_files(ranges), delta)
+    _, moved_before = split_master(table.read_files(others), delta)
+    moved = arrange_by_key(moved_before.unionByName(merged), files)
+    rows = in_place.withColumn("moved", F.lit(False)).unionByName(moved.withColumn("moved", F.lit(True)))
+    measures = {**_merge_measures(table), "moved_rows": F.expr(f"count_if(moved AND {_STAYS})")}
+    return table.build(rows, measures, keep=_STAYS).noting(ranges=len(ranges))
+
+
+def _merge_measures(table: Table) -> dict[str, Column]:
+    counts = {name: F.expr(f"count_if({condition})") for name, condition in MERGE_COUNTS.items()}
+    return {**counts, "statistics": _statistics_json(table, _STAYS)}
+
+
 def _statistics_json(table: Table, counted: str = "true") -> Column:
     return F.to_json(F.array(*(column_statistics(name, counted) for name in table.spec.columns)))

@@ -21,10 +21,18 @@ from daicho.functions.error_documents import DOWNLOAD, LOAD, UNZIP, errors_json
 from daicho.functions.names import OTHER, file_kind, resolve_yymm, version_date
 from daicho.operators.deliveries import count_lines, with_digest
 from daicho.operators.ids import fresh_id
-from daicho.operators.joins import join_summary, join_tiled
+from daicho.operators.joins import join_summary, join_tiled, split_by_keys
 from daicho.operators.landing import parse_lines
 from daicho.operators.layout import arrange_by_key, count_files
-from daicho.operators.merge import DECIDES, Order, fold_months, merge_delta, project_addresses, summarize_changes
+from daicho.operators.merge import (
+    DECIDES,
+    Order,
+    fold_months,
+    merge_delta,
+    project_addresses,
+    split_master,
+    summarize_changes,
+)
 from daicho.operators.ordered import slices_of, with_rank, with_running
 from daicho.operators.requests import list_needed_files
 from daicho.schemas import (
@@ -88,9 +96,10 @@ def work_off_queue(requests: DataFrame, deliveries: DataFrame, root: str) -> Que
 
         fetched = files.where("size_bytes IS NOT NULL").join(outcomes, ["request_id", "mode"], "left_semi")
         file_id = fresh_id(["request_id", "file_name"], 0, 2 * calls.count())
+        masters = _final_masters(steps, delta, archives, lines, scratch)
         contents = [
             ("call_outcomes", outcomes.select(*_OUTCOME)),
-            (SOURCE_MASTERS, arrange_by_key(_final_masters(steps, delta, lines), count_files(line_count), _BY_SOURCE)),
+            (SOURCE_MASTERS, arrange_by_key(masters, count_files(line_count), _BY_SOURCE)),
             (RUNS, _as_runs(outcomes)),
             (FILES, fetched.withColumns({"file_id": file_id, "run_id": F.col("request_id")})),
         ]
@@ -100,9 +109,10 @@ def work_off_queue(requests: DataFrame, deliveries: DataFrame, root: str) -> Que
 def _open_archives(deliveries: DataFrame, scratch: Folder) -> tuple[DataFrame, DataFrame, int]:
     """Each feed file with its digest and counts, the loadable lines of all, and their number."""
     named = deliveries.withColumn("kind", file_kind(F.col("file_name"))).where(F.col("kind") != OTHER)
-    blocks = materialize(unzip(named.select("archive_id", "kind", "content")), scratch, **BLOCK_FILE_OPTIONS)
+    origin = ("archive_id", *_SOURCE, "kind")
+    blocks = materialize(unzip(named.select(*origin, "content")), scratch, **BLOCK_FILE_OPTIONS)
     digests = with_digest(named.select("archive_id", "kind", "source_uri", "content"))
-    lines = project_addresses(parse_lines(block_lines(blocks), "archive_id", "kind"), "archive_id", "kind")
+    lines = project_addresses(parse_lines(block_lines(blocks), *origin), *origin)
     archives, (lines, found) = concurrently(
         deliveries.sparkSession,
         partial(materialize, digests.join(count_lines(blocks, ["archive_id"]), "archive_id"), scratch),
@@ -180,13 +190,16 @@ def _deltas_of(steps: DataFrame, files: DataFrame, lines: DataFrame) -> DataFram
     sizes = reads.groupBy("archive_id").agg(F.count("*").alias("left_rows"), F.max("line_count").alias("right_rows"))
     reads = reads.selectExpr(*_SOURCE, "since", "base.loads AS snapshot_id", "place AS version_date", "archive_id")
     layout = Layout((*_BY_SOURCE.key, "since", "snapshot_id"), READINGS)
-    delta = summarize_changes(join_tiled(reads, lines, "archive_id", sizes), layout).where(DECIDES)
+    changes = join_tiled(reads, lines.where(F.col("kind") != FULL).drop(*_SOURCE), "archive_id", sizes)
+    delta = summarize_changes(changes, layout).where(DECIDES)
     return delta.selectExpr(*layout.key, "version_date AS place", "del_rows", "added")
 
 
 def _growth(delta: DataFrame, lines: DataFrame) -> DataFrame:
     """By how many rows each call makes its master grow."""
-    held = lines.where(F.col("kind") == FULL).groupBy(*KEY, F.col("archive_id").alias("snapshot_id")).count()
+    snapshots = lines.where(F.col("kind") == FULL).select(*KEY, F.col("archive_id").alias("snapshot_id"))
+    near, _ = split_by_keys(snapshots, delta.select(*snapshots.columns))
+    held = near.groupBy(*snapshots.columns).count()
     deletes = F.col("del_rows") > 0
     earlier = {"last_del": F.when(deletes, F.col("place")), "last_add": F.when(~deletes, F.col("place"))}
     changes = _along_calls(delta.drop("added"), [*_BY_SOURCE.key, "since"], maxima=earlier)
@@ -195,17 +208,26 @@ def _growth(delta: DataFrame, lines: DataFrame) -> DataFrame:
     return join_summary(changes, held, [*KEY, "snapshot_id"]).groupBy(*_SOURCE, "place").agg(growth)
 
 
-def _final_masters(steps: DataFrame, delta: DataFrame, lines: DataFrame) -> DataFrame:
+def _final_masters(
+    steps: DataFrame, delta: DataFrame, archives: DataFrame, lines: DataFrame, scratch: Folder
+) -> DataFrame:
     last = steps.groupBy(*_SOURCE).agg(F.max("since").alias("since"), F.max("base")["loads"].alias("archive_id"))
-    snapshots = join_summary(lines.where(F.col("kind") == FULL), last, ["archive_id"], "inner")
-    later = join_summary(delta, last, [*_SOURCE, "since"], "left_semi").withColumnRenamed("place", "version_date")
-    merged = merge_delta(
-        snapshots.withColumns(dict.fromkeys(("id", "run_id"), F.lit(None).cast("long"))),
-        fold_months(later, layout=_BY_SOURCE),
-        Order.DELETE_FIRST,
-        layout=_BY_SOURCE,
-    )
-    return merged.where("NOT deleted").select(*SOURCE_MASTERS.columns)
+    last = materialize(last, scratch)
+    later, _ = split_by_keys(delta, last.select(*_SOURCE, "since"))
+    later = join_summary(later, last, [*_SOURCE, "since"], "left_semi").withColumnRenamed("place", "version_date")
+    net = materialize(fold_months(later, layout=_BY_SOURCE), scratch)
+    no_ids = dict.fromkeys(("id", "run_id"), F.lit(None).cast("long"))
+    near, untouched = split_master(_snapshot_lines(last, archives, lines).withColumns(no_ids), net, _BY_SOURCE)
+    merged = merge_delta(near, net, Order.DELETE_FIRST, layout=_BY_SOURCE)
+    return untouched.unionByName(merged).where("NOT deleted").select(*SOURCE_MASTERS.columns)
+
+
+def _snapshot_lines(wanted: DataFrame, archives: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the ``wanted`` snapshots. Only those that may belong to another snapshot need a join."""
+    others = archives.where(F.col("kind") == FULL).join(wanted, "archive_id", "left_anti")
+    doubtful, sure = split_by_keys(lines.where(F.col("kind") == FULL), others.select("archive_id"))
+    doubtful, _ = split_by_keys(doubtful, wanted.select("archive_id"))
+    return sure.unionByName(join_summary(doubtful, wanted, ["archive_id"], "left_semi"))
 
 
 def _as_runs(outcomes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from daicho.operators.joins import join_salted
 from daicho.operators.layout import arrange_by_key, code_area, count_files, in_areas
 from daicho.operators.lookups import count_matches
 from daicho.schemas import DATE, FLAG, INT, KEY, LONG, TEXT, Layout, TableSpec, optional, required
-from daicho.storage.scratch import materialize_measured, passing_folder
+from daicho.storage.scratch import materialize, materialize_measured, passing_folder
 from daicho.storage.table import Table
 from daicho.streaming.base import StreamJob
 
@@ -120,8 +120,9 @@ class LiveAnswers(StreamJob):
         """Store the answers to one batch, unless they were stored before a restart."""
         version = self._master.live
         self._on_batch()
-        answers = count_matches(lookups.select("lookup_id", *KEY).distinct(), self._master.read(version))
-        named = answers.withColumns(
-            {"version_no": F.lit(version.number), "version_date": F.lit(version.facts.get("version_date"))}
-        )
-        self._answers.append_once(named, batch_id)
+        with passing_folder(self.spark, "lookups") as folder:
+            arrived = materialize(lookups.select("lookup_id", *KEY).distinct(), folder)
+            named = count_matches(arrived, self._master.read(version)).withColumns(
+                {"version_no": F.lit(version.number), "version_date": F.lit(version.facts.get("version_date"))}
+            )
+            self._answers.append_once(named, batch_id)

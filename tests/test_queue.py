@@ -9,7 +9,7 @@ from daicho.operators.ledger import find_orphan_files
 from daicho.plans.queue import work_off_queue
 from daicho.schemas import DELIVERIES, REQUESTS
 from tests import plain
-from tests.support import address, archive_of, bag, delivery, frame
+from tests.support import address, archive_of, bag, delivery, frame, stages_of
 
 
 def test_masters_that_their_months_leave_empty_are_loaded_anew(spark, tmp_path):
@@ -46,3 +46,26 @@ def test_masters_that_their_months_leave_empty_are_loaded_anew(spark, tmp_path):
     assert bag(result.runs.read().select("run_id", "status")) == Counter(statuses)
     assert result.files.live.rows > len(statuses)
     assert find_orphan_files(result.files.read(), result.runs.read()).count() == 0
+
+
+def test_snapshots_are_shuffled_only_to_be_stored(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, start = [address(f"{number:07d}", "東町") for number in range(20_000)], datetime(2025, 9, 1)
+    deliveries = [
+        delivery(1, "utf_ken_all.zip", archive_of(*rows[::2])),
+        delivery(2, "utf_ken_all.zip", archive_of(*rows), delivered_at=start + timedelta(1)),
+        delivery(3, "utf_add_2508.zip", archive_of(address("0000001", "東町", "ア"), address("0000001", "西町"))),
+        delivery(4, "utf_del_2508.zip", archive_of(rows[2])),
+    ]
+    call = {"source_system": "north", "yymm": None}
+    requests = [
+        {**call, "request_id": day, "requested_at": start + timedelta(day), "force_full": day < 2} for day in range(3)
+    ]
+    inputs, results = (frame(spark, REQUESTS, requests), frame(spark, DELIVERIES, deliveries)), []
+
+    stages = stages_of(spark, lambda: results.append(work_off_queue(*inputs, str(tmp_path))))
+
+    outcomes, masters = plain.run_queue(requests, deliveries)
+    assert bag(results[0].outcomes.read()) == Counter(outcomes)
+    assert bag(results[0].masters.read()) == Counter(("north", *row.address) for row in masters["north"])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(rows)
