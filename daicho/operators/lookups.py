@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from daicho.functions.text import clean_code, clean_name
 from daicho.functions.times import month_start
 from daicho.operators.history import key_states
-from daicho.operators.joins import all_given, count_among, join_salted, join_summary, join_tiled, split_by_keys
+from daicho.operators.joins import all_given, join_nested, join_salted, join_summary, join_tiled, split_by_keys
 from daicho.schemas import ADDRESS, CODE_LENGTH, DEL, KEY, TOWN, TOWN_FIRST
 from daicho.session import concurrently
 from daicho.storage.scratch import materialize
@@ -65,12 +66,13 @@ def answer_by_key(lookups: DataFrame, master: DataFrame) -> DataFrame:
 
 def count_matches(lookups: DataFrame, master: DataFrame) -> DataFrame:
     """Add the number of master rows with each lookup's code (``code_rows``) and whole key (``key_rows``)."""
-    matched = lookups
-    for name, columns in {"key_rows": KEY, "code_rows": ["postal_code"]}.items():
-        asked = lookups.where(all_given(*columns)).select(*columns)
-        near, _ = split_by_keys(master, asked)
-        counts = count_among(near, columns, asked.distinct(), name)
-        matched = join_salted(matched, counts, columns, "lookup_id", counted=lookups)
+
+    def count_near(columns: Sequence[str], name: str) -> DataFrame:
+        near, _ = split_by_keys(master, lookups.where(all_given(*columns)).select(*columns))
+        return near.groupBy(*columns).agg(F.count("*").alias(name))
+
+    code = ["postal_code"]
+    matched = join_nested(lookups, count_near(code, "code_rows"), code, count_near(KEY, "key_rows"), KEY, "lookup_id")
     return matched.select(*lookups.columns, "code_rows", "key_rows").fillna(0, ["code_rows", "key_rows"])
 
 

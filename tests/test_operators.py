@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daicho.operators import components, ids
-from daicho.operators.joins import count_among, join_salted, join_summary, join_tiled
+from daicho.operators.joins import count_among, join_nested, join_salted, join_summary, join_tiled
 from daicho.operators.layout import arrange_by_key, code_area, in_areas
 from daicho.operators.ledger import list_run_files, search_runs
 from daicho.operators.ordered import slices_of, with_rank, with_running
@@ -78,6 +78,19 @@ def test_a_salted_join_equals_a_left_join_and_spreads_a_hot_key_without_any_sett
     assert largest_share(joined.where("count > 0 OR count IS NULL")) < 0.3
 
 
+@pytest.mark.parametrize("hot_value", ["'hot'", "NULL"])
+def test_a_nested_join_equals_two_left_joins_and_spreads_hot_keys_of_both(skewed, hot_value):
+    rows = skewed.selectExpr(
+        "id", f"IF(source = 'hot', {hot_value}, source) AS source", "IF(id % 7 < 5, 0, nullif(id % 500, 1)) AS part"
+    )
+    keys = ["source", "part"]
+    totals = rows.groupBy("source").count().where("source IS DISTINCT FROM '3'")
+    firsts = rows.groupBy(*keys).agg(F.min("id").alias("first_id")).where("part IS DISTINCT FROM 2")
+    joined = join_nested(rows, totals, ["source"], firsts, keys, "id")
+    assert bag(joined) == bag(rows.join(totals, "source", "left").join(firsts, keys, "left").select(*joined.columns))
+    assert largest_share(joined.where("count > 0 OR count IS NULL")) < 0.3
+
+
 def test_the_ranges_of_some_areas_hold_all_their_codes_and_few_others(spark):
     codes = spark.range(10_000).selectExpr("concat(lpad(string(id), 4, '0'), '𠮷00') AS postal_code")
     codes = codes.withColumn("area", code_area())

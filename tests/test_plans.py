@@ -75,6 +75,16 @@ def test_screening_shuffles_the_lookups_once(spark, folders):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= len(folders["realistic"].rows(LOOKUPS))
 
 
+def test_lookups_are_shuffled_once_for_both_of_their_counts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    master, answers = materialize(numbered_master(spark, 100)), []
+    lookups = materialize(master.selectExpr("*", "explode(sequence(id, 20000, 100)) AS lookup_id"))
+    stages = stages_of(spark, lambda: answers.extend(count_matches(lookups, master).collect()))
+    counts = sorted((row.lookup_id, row.code_rows, row.key_rows) for row in answers)
+    assert counts == [(number, 1, 1) for number in range(1, 20_001)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * len(answers)
+
+
 @pytest.mark.parametrize("operator", [answer_by_code, count_matches, verify])
 def test_no_task_gets_much_more_than_its_share_of_a_hot_code(spark, settings, operator):
     settings(
