@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ MERGE_COUNTS = {
 
 # When more than this share of a master's rows would lie outside its first ranges, all rows are arranged anew.
 MOST_MOVED_SHARE = 0.25
+# Once the newest set of ranges holds this share of the rows, it is left as it lies and a further set is begun.
+MOST_RECENT_SHARE = MOST_MOVED_SHARE / 4
 
 _STAYS = "NOT deleted"
 
@@ -120,7 +123,8 @@ def build_merged(
 
     Only the rows that the delta may change are joined to it. Of a master that lies in ranges of keys, the other
     rows are copied file by file, without a shuffle. The rows that this and earlier merges moved out of those
-    ranges, or inserted, get a second set of ranges, so a lookup reads one file of each set.
+    ranges, or inserted, lie in a few further sets of ranges, of which only the newest is ever shuffled again.
+    A lookup reads one file of each set.
     """
     live = table.live
     new_id = fresh_id(KEY, table.last_id, delta.adds)
@@ -130,7 +134,7 @@ def build_merged(
         merged = merge_delta(near, delta.rows, order, new_id=new_id, run_id=run_id)
         moved_rows = live.facts.get("moved_rows", 0) + found["rows"]
         if "ranges" in live.facts and moved_rows < MOST_MOVED_SHARE * live.rows:
-            version = _build_beside_ranges(table, live, delta.rows, merged, count_files(moved_rows + delta.adds))
+            version = _build_beside_ranges(table, live, delta.rows, merged, found["rows"] + delta.adds)
         else:
             files = count_files(live.rows + delta.adds)
             arranged = arrange_by_key(untouched.unionByName(merged), files)
@@ -170,15 +174,29 @@ def publish_each_month(
         report_refusals(store, staged)
 
 
-def _build_beside_ranges(table: Table, live: Version, delta: DataFrame, merged: DataFrame, files: int) -> Version:
-    """Copy the untouched rows of the first ranges as they lie, and arrange all others in ``files`` more files."""
+def _build_beside_ranges(table: Table, live: Version, delta: DataFrame, merged: DataFrame, merged_rows: int) -> Version:
+    """Arrange ``merged`` with the newest set of ranges, unless that is full, and copy all other rows as they lie."""
+
+    def untouched(files: list[str]) -> DataFrame:
+        return split_master(table.read_files(files), delta)[1]
+
     ranges, others = table.files(live, live.facts["ranges"])
-    _, in_place = split_master(table.read_files(ranges), delta)
-    _, moved_before = split_master(table.read_files(others), delta)
-    moved = arrange_by_key(moved_before.unionByName(merged), files)
-    rows = in_place.withColumn("moved", F.lit(False)).unionByName(moved.withColumn("moved", F.lit(True)))
-    measures = {**_merge_measures(table), "moved_rows": F.expr(f"count_if(moved AND {_STAYS})")}
-    return table.build(rows, measures, keep=_STAYS).noting(ranges=len(ranges))
+    recent, recent_rows = [], 0
+    if 0 < live.facts.get("recent_rows", 0) < MOST_RECENT_SHARE * live.rows:
+        recent, recent_rows = table.files(live, live.facts["copied_files"])[1], live.facts["recent_rows"]
+    settled = sorted(set(others) - set(recent))
+    parts = {
+        "first": untouched(ranges),
+        "settled": untouched(settled),
+        "recent": arrange_by_key(untouched(recent).unionByName(merged), count_files(recent_rows + merged_rows)),
+    }
+    rows = reduce(DataFrame.unionByName, [part.withColumn("part", F.lit(name)) for name, part in parts.items()])
+    measures = {
+        **_merge_measures(table),
+        "moved_rows": F.expr(f"count_if(part != 'first' AND {_STAYS})"),
+        "recent_rows": F.expr(f"count_if(part = 'recent' AND {_STAYS})"),
+    }
+    return table.build(rows, measures, keep=_STAYS).noting(ranges=len(ranges), copied_files=len(ranges + settled))
 
 
 def _merge_measures(table: Table) -> dict[str, Column]:

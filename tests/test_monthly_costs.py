@@ -69,6 +69,21 @@ def test_monthly_runs_report_refusals_and_leave_the_master_unshuffled(spark, sto
     assert sorted(bag(refused)) == [(1, held(8).postal_code, 2), (2, held(9).postal_code, 2)]
 
 
+def test_a_run_does_not_shuffle_all_that_earlier_runs_inserted(spark, store):
+    master, expected, shuffled = store.master, addresses_in(store.master.read()), []
+    for month, size in enumerate([1400, 100, 1400, 1400], start=1):
+        new = [held(place, town="町" * month) for place in range(0, 14 * size, 14)]
+        gone = [held(14 * month, town="町" * earlier) for earlier in range(month)]
+        changes = landed(spark, [(month, ADD, row) for row in new] + [(month, DEL, row) for row in gone])
+        shuffled.append(shuffled_rows(spark, lambda changes=changes: sync_landed_months(store, changes)))
+        expected = expected + Counter(new) - Counter(gone)
+        assert addresses_in(master.read()) == expected
+        assert master.live.facts["moved_rows"] == master.read().where("town != ''").count()
+    assert shuffled[-1] < 1.1 * shuffled[0]
+    lookup = find_addresses(master.read(), postal_code=held(1400).postal_code)
+    assert 0 < largest_scan(spark, lookup.collect) < ROWS / 4
+
+
 def test_versions_stay_whole_and_searchable_and_are_arranged_anew_only_after_many_changes(spark, store):
     master, expected = store.master, addresses_in(store.master.read())
     readings = dict.fromkeys(range(ROWS), "ヨミ")
