@@ -69,6 +69,7 @@ class TableSpec:
     """A table's columns, its identity column, defaults for omitted columns and fixed text lengths.
 
     ``searched`` names the columns that readers look values up in although the rows are not sorted by them.
+    ``compression`` names the Parquet codec of the stored table, if that is not to be the session's.
     """
 
     name: str
@@ -77,6 +78,7 @@ class TableSpec:
     defaults: Mapping[str, object] = field(default_factory=dict)
     lengths: tuple[FixedLength, ...] = ()
     searched: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -118,6 +120,8 @@ MASTER = TableSpec(
     defaults=dict.fromkeys(ADDRESS, ""),
     lengths=(FixedLength("postal_code", CODE_LENGTH, "code_length"),),
     searched=("city", "run_id"),
+    # Every month writes the whole master, and several versions are kept.
+    compression="zstd",
 )
 
 RUNS = TableSpec(

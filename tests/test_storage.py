@@ -201,6 +201,18 @@ def test_any_merge_leaves_the_master_arranged_and_with_statistics(spark, folders
     assert ("town", master.count(), 0, *bounds) in bag(read_statistics(store.master).drop("distinct_estimate"))
 
 
+def test_a_version_of_the_master_takes_less_room_than_a_plain_copy(spark, tmp_path):
+    def column_bytes(rows):
+        files = [pq.read_metadata(file.removeprefix("file:")) for file in rows.inputFiles()]
+        groups = [group for file in files for group in file.to_dict()["row_groups"]]
+        return sum(column["total_compressed_size"] for group in groups for column in group["columns"])
+
+    master, rows = Store(spark, tmp_path).master.create(), numbered_master(spark, 100_000)
+    master.switch(master.build(rows))
+    assert bag(master.read()) == bag(rows)
+    assert column_bytes(master.read()) < 0.8 * column_bytes(materialize(rows))
+
+
 @pytest.mark.parametrize("values", [40, 20_000], ids=["by_dictionary", "by_bloom_filter"])
 def test_a_lookup_of_one_city_or_run_skips_the_files_without_it(spark, tmp_path, values):
     master, value = Store(spark, tmp_path).master.create(), F.expr(f"IF(id = 777, 31, id % {values} * 2)")
