@@ -171,7 +171,7 @@ def _follow(
     steps = materialize(steps.withColumns({"base": base, "since": F.zeroifnull(base["place"])}), scratch)
     delta = materialize(_deltas_of(steps, files, lines), scratch)
 
-    grown = steps.join(_growth(delta, lines), [*_SOURCE, "place"], "left").fillna(0, ["growth"])
+    grown = steps.join(_growth(steps, delta, lines), [*_SOURCE, "place"], "left").fillna(0, ["growth"])
     sized = _along_calls(materialize(grown, scratch), [*_SOURCE, "since"], sums={"grown": F.col("growth")})
     sized = materialize(sized.withColumn("master_rows", F.expr("nvl(base.landed_rows, 0) + grown + growth")), scratch)
     outcomes = _along_calls(sized, _SOURCE, maxima={"previous": F.struct("place", "master_rows")})
@@ -195,17 +195,25 @@ def _deltas_of(steps: DataFrame, files: DataFrame, lines: DataFrame) -> DataFram
     return delta.selectExpr(*layout.key, "version_date AS place", "del_rows", "added")
 
 
-def _growth(delta: DataFrame, lines: DataFrame) -> DataFrame:
-    """By how many rows each call makes its master grow."""
-    snapshots = lines.where(F.col("kind") == FULL).select(*KEY, F.col("archive_id").alias("snapshot_id"))
-    near, _ = split_by_keys(snapshots, delta.select(*snapshots.columns))
-    held = near.groupBy(*snapshots.columns).count()
-    deletes = F.col("del_rows") > 0
-    earlier = {"last_del": F.when(deletes, F.col("place")), "last_add": F.when(~deletes, F.col("place"))}
-    changes = _along_calls(delta.drop("added"), [*_BY_SOURCE.key, "since"], maxima=earlier)
-    before = "greatest(IF(last_del IS NULL, count, 0), int(nvl(last_add, 0) > nvl(last_del, 0)))"
+def _growth(steps: DataFrame, delta: DataFrame, lines: DataFrame) -> DataFrame:
+    """By how many rows each call makes its master grow.
+
+    A key's number of lines in a snapshot goes at the head of its changes, so one window does for a join as well.
+    A snapshot may be loaded several times, and only the changes ``since`` the latest load count.
+    """
+    group = [*_BY_SOURCE.key, "snapshot_id"]
+    snapshots = lines.where(F.col("kind") == FULL).withColumnRenamed("archive_id", "snapshot_id").select(*group)
+    near, _ = split_by_keys(snapshots, delta.select(*group))
+    heads = near.groupBy(*group).count().withColumn("place", F.lit(0))
+    # Calls before the first load disregard the head, so they may share any snapshot's group.
+    time_line = delta.drop("added").fillna(0, ["snapshot_id"]).unionByName(heads, allowMissingColumns=True)
+    deletes, place = F.col("del_rows") > 0, F.col("place")
+    earlier = {"held": F.col("count"), "last_del": F.when(deletes, place), "last_add": F.when(~deletes, place)}
+    busy = steps.where(slices_of("place") > 0).select(*_SOURCE)
+    changes = _along_calls(time_line, group, busy, maxima=earlier).where("place > 0")
+    before = "greatest(IF(since = 0 OR last_del > since, 0, held), int(nvl(last_add, 0) > greatest(last_del, since)))"
     growth = F.expr(f"sum(IF(del_rows > 0, 0, greatest({before}, 1)) - {before}) AS growth")
-    return join_summary(changes, held, [*KEY, "snapshot_id"]).groupBy(*_SOURCE, "place").agg(growth)
+    return changes.groupBy(*_SOURCE, "place").agg(growth)
 
 
 def _final_masters(
@@ -245,5 +253,7 @@ def _as_runs(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _along_calls(rows: DataFrame, group: list[str], **running: dict[str, Column]) -> DataFrame:
-    return with_running(rows, group, ["place"], slices=slices_of("place"), **running)
+def _along_calls(
+    rows: DataFrame, group: list[str], spanning: DataFrame | None = None, **running: dict[str, Column]
+) -> DataFrame:
+    return with_running(rows, group, ["place"], slices=slices_of("place"), spanning=spanning, **running)

@@ -69,3 +69,39 @@ def test_snapshots_are_shuffled_only_to_be_stored(spark, tmp_path, settings):
     assert bag(results[0].outcomes.read()) == Counter(outcomes)
     assert bag(results[0].masters.read()) == Counter(("north", *row.address) for row in masters["north"])
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(rows)
+
+
+def test_changes_are_not_shuffled_again_to_meet_their_snapshot(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The calls of the north fit into one slice, and those of the south take several.
+    monkeypatch.setattr("daicho.operators.ordered.SLICE_BITS", 2)
+    rows, start = [address(f"{number:07d}", "東町") for number in range(10_000)], datetime(2025, 10, 1)
+    archives = [
+        ("south", "utf_ken_all.zip", rows[:2] * 2),
+        ("south", "utf_add_2508.zip", rows[:3]),
+        ("south", "utf_del_2508.zip", []),
+        ("south", "utf_add_2509.zip", []),
+        ("south", "utf_del_2509.zip", rows[1:4]),
+        ("north", "utf_ken_all.zip", rows[:2]),
+        ("north", "utf_add_2508.zip", rows),
+        ("north", "utf_del_2508.zip", rows[:1]),
+    ]
+    deliveries = [delivery(key, name, archive_of(*held), source) for key, (source, name, held) in enumerate(archives)]
+    months = {
+        "north": [None, "2508", None],
+        "south": ["2508", "2509", None, "2508", "2508", "2509", "2509", "2508", None, "2509", None, "2508"],
+    }
+    calls = [(source, yymm) for source, asked in months.items() for yymm in asked]
+    requests = [
+        {"request_id": key, "source_system": source, "requested_at": start, "force_full": not yymm, "yymm": yymm}
+        for key, (source, yymm) in enumerate(calls)
+    ]
+    inputs, results = (frame(spark, REQUESTS, requests), frame(spark, DELIVERIES, deliveries)), []
+
+    stages = stages_of(spark, lambda: results.append(work_off_queue(*inputs, str(tmp_path))))
+
+    outcomes, _ = plain.run_queue(requests, deliveries)
+    assert not any(stage for _, _, _, stage, *_ in outcomes)
+    assert bag(results[0].outcomes.read()) == Counter(outcomes)
+    # A change travels to its call, into the delta, into the filter of keys and to its time line.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 4.5 * len(rows)
