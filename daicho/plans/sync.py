@@ -103,7 +103,7 @@ def sync_landed_months(store: Store, changes: DataFrame, options: SyncOptions =
     complete_ledger(store)
     runs = []
     with passing_folder(store.spark, "months") as scratch:
-        delta = materialize(landed_delta(changes).sortWithinPartitions("version_date"), scratch)
+        delta = materialize(landed_delta(changes), scratch, partition_by="version_date")
         sizes = F.expr("sum(add_rows + del_rows)"), F.count("added"), F.count_if("refused")
         for month, landed_rows, adds, refused in sorted(delta.groupBy("version_date").agg(*sizes).collect()):
             run = Run(next_run_id(store), options.source_system, DIFF, month, as_utc(), landed_rows=landed_rows)

@@ -33,6 +33,10 @@ def shuffled_rows(spark, action):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
+def rows_read(spark, action):
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 @pytest.mark.parametrize(("index_bits", "most_near"), [(20, 1010), (1, ROWS)], ids=["roomy", "overfull"])
 def test_splitting_by_keys_loses_no_row_and_no_match(spark, monkeypatch, index_bits, most_near):
     monkeypatch.setattr("daicho.operators.joins.FILTER_INDEX_BITS", index_bits)
@@ -69,6 +73,24 @@ def test_monthly_runs_report_refusals_and_leave_the_master_unshuffled(spark, sto
     assert sorted(bag(refused)) == [(1, held(8).postal_code, 2), (2, held(9).postal_code, 2)]
 
 
+def test_a_run_does_not_read_the_changes_of_other_months(spark, tmp_path):
+    store = Store(spark, tmp_path).set_up()
+    changes = [(1, DEL, held(place)) for place in range(2000)] + [(month, ADD, held(month)) for month in (2, 3, 4)]
+    assert rows_read(spark, lambda: sync_landed_months(store, landed(spark, changes))) < 8 * len(changes)
+    assert addresses_in(store.master.read()) == Counter(held(month) for month in (2, 3, 4))
+
+
+def test_monthly_runs_take_repeated_rows_null_keys_and_no_rows(spark, tmp_path):
+    store = Store(spark, tmp_path).set_up()
+    disputed = [(9, ADD, held(2, reading)) for reading in "アアイ"]
+    changes = landed(spark, [(8, ADD, held(1)), (8, ADD, held(1)), (8, DEL, held(1, town=None)), *disputed])
+    assert sync_landed_months(store, changes.limit(0)) == []
+    runs = sync_landed_months(store, changes)
+    assert [(run.run_id, run.landed_rows, run.refused_adds) for run in runs] == [(1, 3, 0), (2, 3, 1)]
+    assert addresses_in(store.master.read()) == Counter([held(1)])
+    assert list(bag(store.refused.read().select("run_id", "version_date", "add_rows"))) == [(2, date(2025, 9, 1), 3)]
+
+
 def test_a_run_does_not_shuffle_all_that_earlier_runs_inserted(spark, store):
     master, expected, shuffled = store.master, addresses_in(store.master.read()), []
     for month, size in enumerate([1400, 100, 1400, 1400], start=1):
