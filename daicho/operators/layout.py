@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,13 @@ def count_files(rows: int) -> int:
     return max(FEWEST_FILES, math.ceil(rows / MOST_FILE_ROWS))
 
 
-def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES) -> DataFrame:
+def arrange_by_key(rows: DataFrame, files: int, layout: Layout = ADDRESSES, sets: Sequence[Column] = ()) -> DataFrame:
     """Give each of ``files`` partitions its own sorted range of keys, so that Parquet's bounds rule out the others.
 
     The partition that a row comes from takes part in the ranges, which lets a heavily repeated key, or
-    even row, span several files.
+    even row, span several files. Rows that differ in ``sets`` lie in separate sets of ranges, one after the other.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *layout.key, "_origin")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, *sets, *layout.key, "_origin")
     return ranged.drop("_origin").sortWithinPartitions(*layout.columns)
 
 

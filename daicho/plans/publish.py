@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
@@ -94,10 +94,11 @@ def report_refusals(store: Store, delta: StagedDelta) -> None:
         store.refused.extend(refusals)
 
 
-def build_arranged(table: Table, master: DataFrame, row_count: int) -> Version:
+def build_arranged(table: Table, master: DataFrame, row_count: int, sets: Sequence[Column] = ()) -> Version:
     """Write a master of about ``row_count`` rows laid out for key lookups, taking statistics in the same pass."""
     files = count_files(row_count)
-    return table.build(arrange_by_key(master, files), {"statistics": _statistics_json(table)}).noting(ranges=files)
+    arranged = arrange_by_key(master, files, sets=sets)
+    return table.build(arranged, {"statistics": _statistics_json(table)}).noting(ranges=files)
 
 
 def read_statistics(table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
@@ -79,7 +79,8 @@ class ArchiveSync(StreamJob):
     Sources may name the same keys, and one's August can come after another's September. To end up as
     if all months had been applied in order, the job keeps the master it started from and the rows of
     every usable archive, both arranged by key. A batch works out afresh just those keys that its newly
-    complete months name, and reads only the parts near them. Publishing then copies the master once.
+    complete months name, and reads only the parts near them. Publishing then copies the master once. The rows
+    that the stream inserted go into its last files, so that the next batch finds their ids without reading the rest.
 
     Each month that a batch applies, for however many sources, is one run in the ledger. ``on_applied`` is
     called when readers can see the new master and its runs.
@@ -190,21 +191,29 @@ class ArchiveSync(StreamJob):
         runs = F.min(adding).alias("first_run_id"), F.max(adding).alias("run_id")
         delta = materialize(summarize_changes(changes, ADDRESSES, *runs), scratch)
         if found["keys"] and self._master.live.facts.get("run_id") != last_run_id:
-            restated = materialize(self._from_baseline(touched, found["keys"], delta, near), scratch)
+            restated = materialize(self._from_baseline(touched, found["keys"], delta, near, scratch), scratch)
             master = self._master.read().join(touched, list(KEY), "left_anti").unionByName(restated)
-            version = build_arranged(self._master, master, self._master.live.rows + found["keys"])
+            version = build_arranged(self._master, master, self._master.live.rows + found["keys"], [self._inserted()])
             self._master.switch(version.noting(stream=self._name, run_id=last_run_id))
         return delta
 
-    def _from_baseline(self, keys: DataFrame, key_count: int, delta: DataFrame, near: str) -> DataFrame:
+    def _inserted(self) -> Column:
+        """Whether a row of the master was inserted by this stream."""
+        return F.col("id") > self._baseline.last_id
+
+    def _from_baseline(
+        self, keys: DataFrame, key_count: int, delta: DataFrame, near: str, scratch: Folder
+    ) -> DataFrame:
         """The rows of ``keys`` after all months of ``delta``. One that an earlier batch inserted keeps its id."""
+        # A merge reads its old rows twice, so they are picked out of the baseline first.
+        old_rows = materialize(join_summary(self._baseline.read().where(near), keys, KEY, "left_semi"), scratch)
         merged = merge_delta(
-            join_summary(self._baseline.read().where(near), keys, KEY, "left_semi"),
+            old_rows,
             fold_months(delta),
             Order.DELETE_FIRST,
             new_id=fresh_id(KEY, self._master.last_id, key_count),
         )
-        inserted_before = self._master.read().where(near).where(F.col("id") > self._baseline.last_id)
+        inserted_before = self._master.read().where(near).where(self._inserted())
         rows = join_summary(merged.where("NOT deleted"), inserted_before.selectExpr(*KEY, "id AS seen_id"), KEY)
         return join_summary(rows, _last_writers(delta), KEY).selectExpr(
             f"IF(action = '{INSERTED}', coalesce(seen_id, id), id) AS id",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daicho.operators.health import audit_runs
+from daicho.operators.lookups import find_addresses
 from daicho.plans.publish import build_arranged
 from daicho.queries import streams
 from daicho.schemas import CHANGES, DELIVERIES, KEY, LINES, LONG, LOOKUPS, MASTER, RUNS, TableSpec, required
@@ -208,6 +209,40 @@ def test_a_small_month_reads_the_master_only_to_copy_it(spark, tmp_path, monkeyp
     assert max(stage.inputRecords() for stage in stages if not stage.description().contains("copy")) < 16_000
 
 
+def absorb_month(job, batch_id, adds, dels=()):
+    files = {f"utf_{kind}_{2508 + batch_id}.zip": archive_of(*rows) for kind, rows in (("add", adds), ("del", dels))}
+    rows = [delivery(2 * batch_id + n, *file) for n, file in enumerate(files.items())]
+    job.absorb(frame(job.spark, DELIVERIES, rows), batch_id)
+
+
+def test_a_month_with_keys_everywhere_reads_the_baseline_and_the_master_once(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store, size = Store(spark, tmp_path).set_up(), 40_000
+    store.master.append(numbered_master(spark, size))
+    job, codes = ArchiveSync(store, date(2025, 8, 1)), [f"{code:07d}" for code in range(0, 10**7, 10**5)]
+    absorb_month(job, 0, [address(code, "広町") for code in codes])
+    ids = bag(job.result().where("town = '広町'").select("id", "postal_code"))
+
+    stages = stages_of(spark, lambda: absorb_month(job, 1, [address(code, "広町", "ベツ") for code in codes]))
+
+    assert sum(stage.inputRecords() for stage in stages) < 2.5 * size
+    assert len(ids) == len(codes)
+    assert bag(job.result().where("town_katakana = 'ベツ'").select("id", "postal_code")) == ids
+    lookup = find_addresses(job.result(), postal_code=codes[3])
+    assert 0 < largest_scan(spark, lookup.collect) < size / 3
+    assert lookup.count() == 2
+
+
+def test_streamed_months_take_repeated_keys_and_ids_and_empty_files(spark, tmp_path):
+    store = Store(spark, tmp_path).set_up()
+    store.master.append(master_of(spark, EAST, WEST, WEST).union(master_of(spark, EAST)))
+    job, reread = ArchiveSync(store, date(2025, 8, 1)), EAST._replace(town_katakana="")
+    absorb_month(job, 0, [])
+    absorb_month(job, 1, [reread, reread, NEW, NEW], [WEST, WEST])
+    rows = job.result().select("id", "town", "town_katakana", "run_id")
+    assert bag(rows) == {(1, "東町", "", 2): 2, (4, "新町", "ヨミ", 2): 1}
+
+
 def test_a_small_batch_of_changes_leaves_a_large_state_unread(spark, tmp_path):
     changes = numbered_master(spark, 40_000).selectExpr(
         "*", "DATE '2025-08-01' AS version_date", "'add' AS kind", "int(id <= 5) AS wave"
