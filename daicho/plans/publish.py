publish_monthly_versions: read one month's changes per version

Symptom: Each version read the changes of all months five times, so reading grew with the square of the backlog's length.
Evidence: With 507,200 addresses and 12 months, the 277,425 staged changes caused 16,922,925 rows read, because every staged file held every month.
Fix: Stage the changes in one folder per month, so that building a version opens only its own month's files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2058 -> 1786 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 3.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8761 -> 7421 s, shuffle 13.28 -> 13.27 GB, spill 0.00 -> 0.00 GB, read 54.33 -> 22.72 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2244 -> 1899 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 3.83 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -61,11 +61,12 @@ class StagedDelta:
     refused: int
 
 
-def stage_delta(delta: DataFrame, folder: Folder | None = None) -> StagedDelta:
+def stage_delta(delta: DataFrame, folder: Folder | None = None, partition_by: str | None = None) -> StagedDelta:
     rows, found = materialize_measured(
         delta,
         {"months": F.collect_set("version_date"), "adds": F.count("added"), "refused": F.count_if("refused")},
         folder,
+        partition_by=partition_by,
     )
     return StagedDelta(rows, sorted(found["months"]), found["adds"], found["refused"])
 
@@ -168,7 +169,7 @@ def publish_each_month(
     """
     switch = switch or store.master.switch
     with passing_folder(store.spark, "delta") as folder:
-        staged = stage_delta(delta, folder)
+        staged = stage_delta(delta, folder, partition_by="version_date")
         for month in staged.months:
             one_month = replace(staged, rows=staged.rows.where(F.col("version_date") == month))
             switch(build_merged(store.master, one_month, order).noting(version_date=month))

@@ -81,8 +81,13 @@ def materialize(
 
 
 def materialize_measured(
-    rows: DataFrame, measures: Mapping[str, Column], folder: Folder | None = None, **options: str
+    rows: DataFrame,
+    measures: Mapping[str, Column],
+    folder: Folder | None = None,
+    *,
+    partition_by: str | None = None,
+    **options: str,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates taken while writing."""
     observed, observation = observe(rows, measures)
-    return materialize(observed, folder, **options), observation.get
+    return materialize(observed, folder, partition_by=partition_by, **options), observation.get

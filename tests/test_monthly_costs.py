@@ -106,6 +106,25 @@ def test_a_run_does_not_shuffle_all_that_earlier_runs_inserted(spark, store):
     assert 0 < largest_scan(spark, lookup.collect) < ROWS / 4
 
 
+def test_a_version_is_built_without_reading_the_changes_of_other_months(spark, tmp_path):
+    store = Store(spark, tmp_path).set_up()
+    changes = [(1, DEL, held(place)) for place in range(2000)] + [(month, ADD, held(month)) for month in (2, 3)]
+    assert rows_read(spark, lambda: publish_each_month(store, landed_delta(landed(spark, changes)))) < 8 * len(changes)
+    assert addresses_in(store.master.read()) == Counter([held(2), held(3)])
+    assert addresses_in(store.master.read(store.master.backup())) == Counter([held(2)])
+
+
+def test_monthly_versions_take_repeated_rows_nulls_and_no_rows(spark, tmp_path):
+    store, disputed = Store(spark, tmp_path).set_up(), [(8, ADD, held(2, reading)) for reading in "アイ"]
+    changes = landed(spark, [(8, ADD, held(1)), (8, ADD, held(1)), (8, DEL, held(1, town=None)), *disputed])
+    undated = landed(spark, [(8, ADD, held(3))]).withColumn("version_date", F.lit(None).cast("date"))
+    publish_each_month(store, landed_delta(materialize(changes.limit(0))))
+    assert not store.master.live.folders
+    publish_each_month(store, landed_delta(changes.union(undated)))
+    assert addresses_in(store.master.read()) == Counter([held(1)])
+    assert list(bag(store.refused.read().select("version_date", "variants"))) == [(date(2025, 8, 1), 2)]
+
+
 def test_versions_stay_whole_and_searchable_and_are_arranged_anew_only_after_many_changes(spark, store):
     master, expected = store.master, addresses_in(store.master.read())
     readings = dict.fromkeys(range(ROWS), "ヨミ")
